@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adloom.functions.text import as_code, look_up, respell, trim
+from adloom.functions.text import as_code, as_column, look_up, respell, trim
 
 USD = "USD"
 UNKNOWN_ID = "UNKNOWN"
@@ -42,13 +42,12 @@ ALLOWED_DEVICES = (*DEVICES, UNKNOWN_DEVICE)
 
 def is_one_of(value: Column | str, allowed: tuple[str, ...]) -> Column:
     """Exact membership that is false, not null, for a null value."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(column.isin(*allowed), F.lit(False))
+    return F.coalesce(as_column(value).isin(*allowed), F.lit(False))
 
 
 def normalize_status(status: Column | str) -> Column:
     """Trim and upper-case a processing state, and spell out its short code."""
-    return respell(as_code(status), STATUS_CODES)
+    return _unless_clean(status, HEALTHY_STATUSES, respell(as_code(status), STATUS_CODES))
 
 
 def is_quarantine_code(status: Column | str) -> Column:
@@ -56,6 +55,11 @@ def is_quarantine_code(status: Column | str) -> Column:
     return is_one_of(status, QUARANTINE_CODES)
 
 
+def normalize_currency(currency: Column | str) -> Column:
+    """Trim and upper-case a currency."""
+    return _unless_clean(currency, (USD,), as_code(currency))
+
+
 def device_spelling(device: Column | str) -> Column:
     """Trim and lower-case, the form in which device spellings are listed."""
     return F.lower(trim(device))
@@ -63,4 +67,11 @@ def device_spelling(device: Column | str) -> Column:
 
 def normalize_device(device: Column | str) -> Column:
     """The canonical device of a spelling, or ``unknown``."""
-    return F.coalesce(look_up(device_spelling(device), DEVICE_SPELLINGS), F.lit(UNKNOWN_DEVICE))
+    known = _unless_clean(device, DEVICES, look_up(device_spelling(device), DEVICE_SPELLINGS))
+    return F.coalesce(known, F.lit(UNKNOWN_DEVICE))
+
+
+def _unless_clean(label: Column | str, clean_labels: tuple[str, ...], cleaned: Column) -> Column:
+    """``cleaned``, which is computed only for the few labels that are not clean already."""
+    label = as_column(label)
+    return F.when(label.isin(*clean_labels), label).otherwise(cleaned)

@@ -8,33 +8,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adloom.functions.labels import USD
-from adloom.functions.text import trim
+from adloom.functions.text import PADDING, as_column, trim
 from adloom.schemas import MONEY, MONEY_TOTAL
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?\d++)?\z"
-_MODEST_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?[01]?\d)?\z"
-_INTEGER = r"^[+-]?\d++\z"
+_NUMBER = rf"^{PADDING}{_MANTISSA}(?:[eE][+-]?\d++)?{PADDING}\z"
+_MODEST_NUMBER = rf"^{PADDING}{_MANTISSA}(?:[eE][+-]?[01]?\d)?{PADDING}\z"
+_INTEGER = rf"^{PADDING}[+-]?\d++{PADDING}\z"
 _EXACT = "decimal(38,18)"
 
 
 def is_number(text: Column | str) -> Column:
     """Whether trimmed text is a decimal numeral with optional sign, fraction and exponent."""
-    return trim(text).rlike(_NUMBER)
+    return as_column(text).rlike(_NUMBER)
 
 
 def parse_number(text: Column | str) -> Column:
     """The value of a numeral as a decimal, or null."""
     numeral = trim(text)
-    exact = F.when(numeral.rlike(_MODEST_NUMBER), numeral.try_cast(_EXACT))
+    exact = F.when(as_column(text).rlike(_MODEST_NUMBER), numeral.try_cast(_EXACT))
     # A direct cast of something like 1e-9999999 takes seconds, so far exponents go through double.
-    return exact.when(numeral.rlike(_NUMBER), numeral.try_cast("double").try_cast(_EXACT))
+    return exact.when(is_number(text), numeral.try_cast("double").try_cast(_EXACT))
 
 
 def parse_integer(text: Column | str) -> Column:
     """The value of trimmed text that is only a sign and digits and fits 64 bits, or null."""
-    numeral = trim(text)
-    return F.when(numeral.rlike(_INTEGER), numeral.try_cast("bigint"))
+    return F.when(as_column(text).rlike(_INTEGER), trim(text).try_cast("bigint"))
 
 
 def cut_count(number: Column) -> Column:
@@ -65,7 +64,7 @@ def divide_money(amount: Column, rate: Column) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient in floating point, or null for a zero denominator."""
-    return F.try_divide(F.call_function("double", numerator), F.call_function("double", denominator))
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
 def total(value: Column | str) -> Column:

@@ -22,15 +22,15 @@ def parse_sealed(text: Column) -> Column:
     """Parse text as the JSON array ``[<text>, <its hash>]``; a bare ``NaN`` reads as null.
 
     Spark's parser stops after the first value and ignores what trails it. The hash comes second in
-    the array only if the text is exactly one value, which :func:`unseal` checks.
+    the array only if the text is exactly one value, which :func:`is_sealed` checks.
     """
     repaired = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
     return F.try_parse_json(F.concat(F.lit("["), repaired, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def unseal(sealed: Column | str, text: Column) -> Column:
-    """The value inside :func:`parse_sealed`'s array, or null unless ``text`` was one JSON value."""
-    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text), field(sealed, "$[0]"))
+def is_sealed(parsed: Column | str, text: Column) -> Column:
+    """Whether ``text``, which :func:`parse_sealed` turned into ``parsed``, was exactly one JSON value."""
+    return F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
 
 
 def opens_object(text: Column) -> Column:
@@ -38,31 +38,36 @@ def opens_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
-def field(payload: Column | str, path: str) -> Column:
-    """The field at ``path`` as a variant. It is SQL null only if the field is missing."""
-    return F.try_variant_get(payload, path, "variant")
+def _get(payload: Column | str, path: str, as_type: str) -> Column:
+    # Fields are read in place, because taking the value out of its array would copy all of it.
+    return F.try_variant_get(payload, f"$[0].{path}", as_type)
 
 
 def _kind(payload: Column | str, path: str) -> Column:
-    return F.schema_of_variant(field(payload, path))
+    return F.schema_of_variant(_get(payload, path, "variant"))
+
+
+def has_field(payload: Column | str, path: str) -> Column:
+    """Whether a sealed payload has a field at the dotted path, be it an explicit null."""
+    return _get(payload, path, "variant").isNotNull()
 
 
 def is_object_field(payload: Column | str, path: str) -> Column:
     """Whether the field is a JSON object."""
-    return F.try_variant_get(payload, path, "struct<>").isNotNull()
+    return _get(payload, path, "struct<>").isNotNull()
 
 
 def text_field(payload: Column | str, path: str) -> Column:
     """The field if it is JSON text, else null."""
-    return F.when(_kind(payload, path) == "STRING", F.try_variant_get(payload, path, "string"))
+    return F.when(_kind(payload, path) == "STRING", _get(payload, path, "string"))
 
 
 def number_field(payload: Column | str, path: str, as_type: str) -> Column:
     """The field if it is a JSON number, else null. Integer types cut it and decimal types round it."""
-    return F.when(~_kind(payload, path).isin("STRING", "BOOLEAN"), F.try_variant_get(payload, path, as_type))
+    return F.when(~_kind(payload, path).isin("STRING", "BOOLEAN"), _get(payload, path, as_type))
 
 
 def lenient_count_field(payload: Column | str, path: str) -> Column:
     """A number cut toward zero, text that is a whole numeral, or 1 for true; anything else is 0."""
-    count = F.when(_kind(payload, path) == "STRING", parse_integer(F.try_variant_get(payload, path, "string")))
-    return F.coalesce(count.otherwise(F.try_variant_get(payload, path, "bigint")), F.lit(0))
+    count = F.when(_kind(payload, path) == "STRING", parse_integer(_get(payload, path, "string")))
+    return F.coalesce(count.otherwise(_get(payload, path, "bigint")), F.lit(0))

@@ -1,5 +1,6 @@
 """Trimming and translating text."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -10,11 +11,21 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
+# The same set in a regular expression, any number of times.
+PADDING = r"\p{IsWhite_Space}*+"
+
+
+def as_column(value: Column | str) -> Column:
+    """A column, given as itself or by name."""
+    return F.col(value) if isinstance(value, str) else value
 
 
 def trim(text: Column | str) -> Column:
     """Remove white space at both ends. Spark's own ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming costs in proportion to the set, and most text can hold only the ASCII part of it.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def as_code(text: Column | str) -> Column:
@@ -22,10 +33,9 @@ def as_code(text: Column | str) -> Column:
     return F.upper(trim(text))
 
 
-def look_up(text: Column | str, table: Mapping[str, str]) -> Column:
+def look_up(text: Column | str, table: Mapping[str, str | None]) -> Column:
     """The entry of a short table for ``text``, or null."""
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return F.try_element_at(entries, text)
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(table))), "map<string,string>"), text)
 
 
 def respell(text: Column | str, spellings: Mapping[str, str]) -> Column:

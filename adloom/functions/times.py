@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adloom.functions.text import trim
+from adloom.functions.text import PADDING, as_column
 
 _DATE = r"(?!0000)\d{4}(?:-\d\d-|/\d\d/)\d\d"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_STAMP = rf"^({_DATE}[ T]\d\d:\d\d(?::\d\d)?)(?:Z|{_OFFSET})?\z"
+_STAMP = rf"^{PADDING}({_DATE}[ T]\d\d:\d\d(?::\d\d)?)(?:Z|{_OFFSET})?{PADDING}\z"
 
 
 def hours(count: Column | int) -> Column:
@@ -32,19 +32,26 @@ def clock_time(text: Column | str) -> Column:
     Readable text is a real date (``yyyy-MM-dd`` or ``yyyy/MM/dd``), a blank or ``T``, ``HH:mm`` or
     ``HH:mm:ss``, and perhaps ``Z``, ``+HH:MM`` or ``-HH:MM``.
     """
-    written = F.nullif(F.regexp_extract(trim(text), _STAMP, 1), F.lit(""))
+    written = F.nullif(F.regexp_extract(text, _STAMP, 1), F.lit(""))
     return F.replace(written, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
 def offset_minutes(offset: Column) -> Column:
     """The minutes east of UTC that ``+HH:MM`` or ``-HH:MM`` stands for; null for other text."""
-    return F.when(offset.rlike(rf"^{_OFFSET}\z"), offset.try_cast("interval hour to minute").cast("int"))
+    is_offset = (offset.startswith("+") | offset.startswith("-")) & offset.rlike(rf"^{_OFFSET}\z")
+    return F.when(is_offset, _in_minutes(offset))
+
+
+def _in_minutes(offset: Column) -> Column:
+    return offset.cast("interval hour to minute").cast("int")
 
 
 def own_offset(text: Column | str) -> Column:
     """The offset in minutes at the end of a readable time, or null if it carries none."""
-    stamp = trim(text)
-    return F.when(stamp.endswith("Z"), 0).otherwise(offset_minutes(F.substring(stamp, -6, 6)))
+    text = as_column(text)
+    may_have_sign = text.contains("+") | (F.locate("-", text, 17) > 0)
+    offset = F.regexp_substr(text, F.lit(_OFFSET))
+    return F.when(text.contains("Z"), 0).when(may_have_sign, _in_minutes(offset))
 
 
 def utc_time(text: Column | str) -> Column:
@@ -57,10 +64,9 @@ def instant_in_utc(instant: Column | str) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def is_before(time: Column | str, day: date) -> Column:
-    """Whether the time lies before the start of ``day``; false for a null time."""
-    column = F.col(time) if isinstance(time, str) else time
-    return column.isNotNull() & (column < F.lit(day.isoformat()).cast("timestamp_ntz"))
+def is_before(time: Column | str, limit: date) -> Column:
+    """Whether the time lies before a date's start or a ``datetime``; false for a null time."""
+    return F.isnotnull(time) & (as_column(time) < F.lit(limit.isoformat()).cast("timestamp_ntz"))
 
 
 def floor_hour(time: Column | str) -> Column:

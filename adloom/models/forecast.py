@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.times import is_before
 from adloom.reports.facts import daily_spend
-from adloom.runtime import pin
+from adloom.runtime import broadcast_if_small, pin
 from adloom.schemas import AD
 
 HORIZON_DAYS = 7
@@ -49,7 +49,7 @@ def forecast_spend(unified: DataFrame, start: date) -> DataFrame:
         return F.coalesce(F.try_element_at("spend_by_offset", day_offset), F.lit(0))
 
     history = days(F.col("first_offset"), -1).withColumn("spend", F.greatest(spend_at(offset).cast("double"), F.lit(0.0)))
-    factors = pin(_weekday_factors(history))
+    factors = broadcast_if_small(_weekday_factors(history))
     recency = F.ceil(16 * F.pow(2, offset / HALF_LIFE_DAYS))
     levels = (
         history.join(factors, ["platform", "weekday"])

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import money_total, ratio
 from adloom.reports.facts import spend_per_ad
-from adloom.runtime import pin
+from adloom.runtime import broadcast_if_small, pin
 from adloom.schemas import AD
 from adloom.sources.literals import constant_table
 
 HOURS = 24
 MAX_NEWTON_STEPS = 200
 TOLERANCE = 1e-4
-PROFILES_PER_TASK = 200_000
+PROFILES_PER_TASK = 50_000
 
 
 def hourly_spend(unified: DataFrame) -> DataFrame:
@@ -136,4 +136,4 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     squares = F.zip_with("profile", "mean", lambda share, usual: F.pow(share - usual, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     means = assigned.groupBy("segment").agg(mean.alias("mean"))
-    return assigned.join(means, "segment").withColumn("distance", distance).drop("mean")
+    return assigned.join(broadcast_if_small(means), "segment").withColumn("distance", distance).drop("mean")

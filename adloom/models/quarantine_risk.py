@@ -8,9 +8,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.labels import is_quarantine_code
-from adloom.functions.text import as_code
 from adloom.functions.times import is_before
+from adloom.operators.full_rules import with_reason
 from adloom.operators.roles import by_role
 from adloom.runtime import pin
 from adloom.sources.feeds import PLATFORMS, Feed
@@ -33,8 +32,8 @@ FEATURES = (
 
 def score_reports(feeds: Sequence[Feed], model_path: str, start: date) -> DataFrame:
     """Train on the reports with a status before ``start``, and give all others their ``risk``."""
-    quarantined = F.when(F.isnotnull("pipeline_status"), is_quarantine_code(as_code("pipeline_status")))
-    reports = by_role(feeds).where(F.isnotnull("clock_time")).withColumn("quarantined", quarantined)
+    quarantined = F.when(F.isnotnull("pipeline_status"), F.isnotnull("reason"))
+    reports = with_reason(by_role(feeds)).where(F.isnotnull("clock_time")).withColumn("quarantined", quarantined)
     is_known = F.isnotnull("pipeline_status") & is_before("clock_time", start)
     train(reports.where(is_known), model_path)
     return score(reports.where(~is_known), model_path).select("platform", "ad_id", "clock_time", "quarantined", "risk")
@@ -42,7 +41,13 @@ def score_reports(feeds: Sequence[Feed], model_path: str, start: date) -> DataFr
 
 def train(reports: DataFrame, model_path: str) -> None:
     """Fit the model to rows read by role that are labelled ``quarantined``, and store it."""
-    patterns = reports.groupBy(_features().alias("features"), F.col("quarantined").cast("double").alias("label")).count()
+    features = {f"feature_{index}": value for index, value in enumerate(_features())}
+    patterns = (
+        reports.withColumns(features)
+        .groupBy(*features, F.col("quarantined").cast("double").alias("label"))
+        .count()
+        .select(F.array(*features).alias("features"), "label", "count")
+    )
     # Half a faultless report of each class keeps the fit defined where the data has only one class.
     prior = constant_table(reports.sparkSession, features=[[0.0] * len(FEATURES)] * 2, label=[0.0, 1.0], count=[0.5, 0.5])
     training = pin(patterns.unionByName(prior).hint("rebalance")).withColumn("features", array_to_vector("features"))
@@ -50,11 +55,11 @@ def train(reports: DataFrame, model_path: str) -> None:
 
 
 def score(reports: DataFrame, model_path: str) -> DataFrame:
-    """Add the stored model's ``risk`` to rows read by role."""
+    """Add the stored model's ``risk`` to rows read by role, as a plain expression with no vector per row."""
     model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(reports.withColumn("features", array_to_vector(_features())))
-    return scored.select(*reports.columns, vector_to_array("probability")[1].alias("risk"))
+    log_odds = model.intercept + sum(value * float(weight) for value, weight in zip(_features(), model.coefficients))
+    return reports.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
-def _features() -> Column:
-    return F.array(*(F.expr(f"coalesce(double({feature}), 0D)") for feature in FEATURES))
+def _features() -> list[Column]:
+    return [F.expr(f"coalesce(double({feature}), 0D)") for feature in FEATURES]

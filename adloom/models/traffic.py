@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import money_total, total, totals, usd_spend
 from adloom.reports.facts import timed
-from adloom.runtime import pin
+from adloom.runtime import broadcast_if_small, pin
 from adloom.schemas import AD, COUNTS
 
 MIN_OWN_DAYS = 5
@@ -83,7 +83,7 @@ def _with_baselines(days: DataFrame, names: list[str]) -> DataFrame:
         value = F.col(f"{name}.value")
         statistics.append(F.percentile_approx(value, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles"))
         statistics.append(F.percentile_approx(F.abs(value - F.col(f"{name}_own")), 0.5).alias(f"{name}_deviation"))
-    return days.join(days.groupBy("platform").agg(*statistics), "platform")
+    return days.join(broadcast_if_small(days.groupBy("platform").agg(*statistics)), "platform")
 
 
 def _excess(name: str) -> Column:

@@ -45,39 +45,46 @@ def encode(unified: DataFrame) -> DataFrame:
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
-    """Add the value as ``text``, null unless it is UTF-8, and as ``payload``, null unless it is one JSON value."""
+    """Add the value as ``text`` (null unless UTF-8), whether that ``is_json``, and if so its ``payload``."""
     # JSON lets an object repeat a key. Spark offers this choice only as a session setting.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("text")
     return (
         messages.withColumn("text", payloads.utf8_text(F.col("msg_value")))
         .withColumn("payload", computed_once(payloads.parse_sealed(text)))
-        .withColumn("payload", payloads.unseal("payload", text))
+        .withColumn("is_json", F.coalesce(payloads.is_sealed("payload", text), F.lit(False)))
     )
 
 
 def text_at(path: str) -> Column:
     """The payload's field at a dotted path if it is JSON text, else null."""
-    return payloads.text_field("payload", f"$.{path}")
+    return payloads.text_field("payload", path)
 
 
 def metrics_at(path: str) -> dict[str, Column]:
     """The four metrics in the payload's object at ``path``, each null unless it is a JSON number."""
-    return {name: payloads.number_field("payload", f"$.{path}.{name}", UNIFIED_TYPES[name]) for name in METRICS}
+    return {name: payloads.number_field("payload", f"{path}.{name}", UNIFIED_TYPES[name]) for name in METRICS}
 
 
 def sound_messages(messages: DataFrame, *topics: str) -> DataFrame:
     """The topics' messages whose value is one JSON object, with the ``ad_id`` and ``time_text`` in it."""
     return (
         with_payload(messages.where(F.col("topic").isin(*topics)))
-        .where(F.isnotnull("payload") & payloads.opens_object(F.col("text")))
+        .where(F.col("is_json") & payloads.opens_object(F.col("text")))
         .withColumns({"ad_id": text_at("ad_id"), "time_text": text_at("timestamp")})
     )
 
 
+def having(events: DataFrame, *fields: str) -> DataFrame:
+    """The events in which none of the fields is null. Each field is read from the payload only once."""
+    for name in fields:
+        events = events.withColumn(name, computed_once(F.col(name))).where(F.isnotnull(name))
+    return events
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """The events whose timestamp field is readable, with it in UTC as ``event_time``."""
-    return events.withColumn("event_time", computed_once(utc_time("time_text"))).where(F.isnotnull("event_time"))
+    return having(having(events, "time_text").withColumn("event_time", utc_time("time_text")), "event_time")
 
 
 def status_events(messages: DataFrame) -> DataFrame:
@@ -99,23 +106,23 @@ def monitor_events(messages: DataFrame) -> DataFrame:
     A missing device is ``unknown``, though an explicit null stays null. Video views may come as text
     or as a boolean, and are 0 if they cannot be read.
     """
-    no_device = F.isnull(payloads.field("payload", "$.full_record.device_type"))
+    no_device = ~payloads.has_field("payload", "full_record.device_type")
     return sound_messages(messages, STATUS_TOPIC).withColumns(
         {
             "event_time": F.col("time_text"),
             "status": text_at("status"),
             "source_platform": text_at("source_platform"),
             "device_type": F.when(no_device, UNKNOWN_DEVICE).otherwise(text_at("full_record.device_type")),
-            "video_views": payloads.lenient_count_field("payload", "$.full_record.video_views"),
+            "video_views": payloads.lenient_count_field("payload", "full_record.video_views"),
         }
     )
 
 
 def lifecycle_events(messages: DataFrame) -> DataFrame:
-    """The sound lifecycle messages with their fields. The status is trimmed and upper-cased."""
+    """The sound lifecycle messages with their fields. A missing or mistyped field is null."""
     return sound_messages(messages, LIFECYCLE_TOPIC).withColumns(
         {
-            "lifecycle_status": as_code(text_at("lifecycle_status")),
+            "lifecycle_status": text_at("lifecycle_status"),
             "device_type": text_at("device_type"),
             **metrics_at("metrics"),
         }
@@ -123,9 +130,9 @@ def lifecycle_events(messages: DataFrame) -> DataFrame:
 
 
 def announcements(messages: DataFrame) -> DataFrame:
-    """The lifecycle messages that say which ad was in which state at which time."""
-    events = with_event_time(lifecycle_events(messages)).dropna(subset=["ad_id", "lifecycle_status"])
-    return events.select("ad_id", "event_time", *ARRIVAL_ORDER, "lifecycle_status")
+    """The lifecycle messages that say which ad was in which state at which time, the state as a code."""
+    events = with_event_time(having(lifecycle_events(messages), "ad_id", "lifecycle_status"))
+    return events.select("ad_id", "event_time", *ARRIVAL_ORDER, as_code("lifecycle_status").alias("lifecycle_status"))
 
 
 def by_recency() -> Column:

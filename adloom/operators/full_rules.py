@@ -9,10 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.labels import UNKNOWN_DEVICE, UNKNOWN_ID, is_quarantine_code, normalize_device, normalize_status
-from adloom.functions.text import as_code, quoted
+from adloom.functions.evaluation import computed_once
+from adloom.functions.labels import (
+    UNKNOWN_DEVICE,
+    UNKNOWN_ID,
+    is_quarantine_code,
+    normalize_currency,
+    normalize_device,
+    normalize_status,
+)
+from adloom.functions.text import quoted
 from adloom.operators.fx import convert_hourly
-from adloom.operators.roles import by_role
+from adloom.operators.roles import by_role, with_clock_time
 from adloom.operators.zones import with_utc_time
 from adloom.schemas import UNIFIED_COLUMNS
 from adloom.sources.feeds import Feed
@@ -35,17 +43,18 @@ def conform(feeds: Sequence[Feed]) -> DataFrame:
     rows = with_utc_time(with_reason(by_role(feeds, missing_metric=0)))
     cleaned = {
         "ad_id": F.coalesce("ad_id", F.lit(UNKNOWN_ID)),
-        "currency": as_code("currency"),
-        "pipeline_status": normalize_status("pipeline_status"),
+        "currency": normalize_currency("currency"),
+        "pipeline_status": F.col("normal_status"),
         "device_type": normalize_device("device_type"),
     }
     return rows.withColumns(cleaned).select(*UNIFIED_COLUMNS, "reason")
 
 
 def with_reason(role_rows: DataFrame) -> DataFrame:
-    """Add the quarantine ``reason`` to rows read by role."""
-    reason = F.when(is_quarantine_code(as_code("pipeline_status")), "status").when(F.isnull("clock_time"), "time")
-    return role_rows.withColumn("reason", reason)
+    """Add ``clock_time``, ``normal_status`` and the quarantine ``reason`` to rows read by role."""
+    rows = with_clock_time(role_rows).withColumn("normal_status", computed_once(normalize_status("pipeline_status")))
+    reason = F.when(is_quarantine_code("normal_status"), "status").when(F.isnull("clock_time"), "time")
+    return rows.withColumn("reason", reason)
 
 
 def accepted(conformed: DataFrame) -> DataFrame:

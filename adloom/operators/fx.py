@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.evaluation import computed_once
-from adloom.functions.labels import USD
+from adloom.functions.labels import USD, normalize_currency
 from adloom.functions.numbers import divide_money
-from adloom.functions.text import as_code
 from adloom.functions.times import clock_time, floor_hour, utc_time
 from adloom.operators.scans import asof_join
+from adloom.runtime import broadcast_if_small
 from adloom.schemas import RATE
 
 
@@ -21,7 +21,7 @@ def prepare_rates(quotes: DataFrame) -> DataFrame:
 
     ``usable`` marks the rates that hourly conversion takes: on the hour, and neither null nor zero.
     """
-    cleaned = F.struct(as_code("quote_currency").alias("currency"), utc_time("fx_hour_utc").alias("rate_time"))
+    cleaned = F.struct(normalize_currency("quote_currency").alias("currency"), utc_time("fx_hour_utc").alias("rate_time"))
     usable = (F.col("rate_time") == floor_hour("rate_time")) & (F.col("rate") != 0)
     return (
         quotes.select(computed_once(cleaned).alias("quote"), _rate().alias("rate"))
@@ -84,10 +84,10 @@ def convert_at_latest_rate(unified: DataFrame, quotes: DataFrame) -> DataFrame:
     The as-of search runs once per currency and timestamp, not once per row.
     """
     moment = ["currency", "timestamp_utc"]
-    local = unified.withColumn("currency", as_code("currency")).where(F.col("currency") != USD)
+    local = unified.withColumn("currency", normalize_currency("currency")).where(F.col("currency") != USD)
     rates = prepare_rates(quotes).where(F.col("rate") > 0).select("currency", "rate_time", "rate")
     in_force = asof_join(local.select(moment).dropna().distinct(), rates, ["currency"], "timestamp_utc", "rate_time")
-    return local.join(in_force, moment, "left").select(
+    return local.join(broadcast_if_small(in_force), moment, "left").select(
         *("ad_id", "platform", "timestamp_utc", "currency", "spend", "rate_time", "rate"),
         divide_money(F.col("spend"), F.col("rate")).alias("spend_usd"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.evaluation import computed_once
 from adloom.functions.numbers import cut_count, is_number, micros_to_money, parse_number, to_money
 from adloom.functions.text import quoted, respell, trim
 from adloom.functions.times import clock_time, hours
@@ -23,14 +24,18 @@ def by_role(
 ) -> DataFrame:
     """One row per feed row, whether the feed is typed or all text.
 
-    The columns are the unified ones without ``timestamp_utc``, and ``time_text``, ``clock_time``,
-    ``zone_text`` (raw), ``zone`` (repaired) and the text columns in ``keep``. A metric that is
+    The columns are the unified ones without ``timestamp_utc``, and ``time_text``, ``added_hours``,
+    ``zone_text`` (raw), ``zone`` (repaired) and the source columns in ``keep``. A metric that is
     absent, null or no number becomes ``missing_metric``.
     """
     if not feeds:
         raise MissingTableError("None of the feeds was found")
-    rows = union_all([_one_feed(feed, missing_metric, to_count, keep) for feed in feeds])
-    return rows.withColumn("clock_time", clock_time("time_text") + hours(F.col("added_hours"))).drop("added_hours")
+    return union_all([_one_feed(feed, missing_metric, to_count, keep) for feed in feeds])
+
+
+def with_clock_time(role_rows: DataFrame) -> DataFrame:
+    """Add each row's time as written, without zone or offset, as ``clock_time``; null if it is unreadable."""
+    return role_rows.withColumn("clock_time", computed_once(clock_time("time_text") + hours(F.col("added_hours"))))
 
 
 def text_metric(text: Column | str, convert: Conversion, missing: int | None) -> Column:
@@ -49,7 +54,7 @@ def _one_feed(feed: Feed, missing_metric: int | None, to_count: Conversion, keep
         *(f"string({source(name)}) AS {role}" for role, name in spec.label_columns.items()),
         *(f"{source(name)} AS {role}" for role, name in spec.metric_columns.items()),
         f"{source(spec.hour) if spec.hour else 0} AS added_hours",
-        *(f"string({source(name)}) AS {quoted(name)}" for name in keep),
+        *(f"{source(name)} AS {quoted(name)}" for name in keep),
     )
     text_roles = {role for role, kind in renamed.dtypes if kind == "string"}
 

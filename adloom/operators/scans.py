@@ -11,11 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.runtime import pin
+from adloom.runtime import broadcast_if_small, pin
 
 RANGE_BLOCK = "range_block"
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
+# Two numbers per file: about 100 MB at this limit.
+MAX_BROADCAST_FILES = 2_000_000
 
 Measure = tuple[Callable[[str], Column], Column]
 
@@ -88,21 +90,19 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
     return scanned.where(is_left).select(*left.columns, "_latest.*")
 
 
-def file_offsets(stored: DataFrame) -> DataFrame:
-    """For each file of a stored Parquet table, how many rows the files before it hold."""
-    sizes = stored.groupBy(F.col("_metadata.file_path").alias("_file")).count()
-    offsets = with_preceding(sizes, [], hash_block("_file"), ["_file"], {"_offset": (F.sum, F.col("count"))})
-    return offsets.select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+def with_row_ids(stored: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a whole stored Parquet table from 1 without gaps.
 
-
-def with_row_ids(stored: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a stored Parquet table from 1 without gaps, given its :func:`file_offsets`.
-
-    An id follows from the row's place in its file, so nothing is sorted and a retried task hands
-    out the same ids.
+    An id is the row's place in its file plus the rows of the files before it. So nothing is sorted
+    or shuffled, and a retried task hands out the same ids.
     """
-    located = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(name))
-    return located.join(offsets, "_file").select((F.col(name) + F.col("_offset") + 1).alias(name), *stored.columns)
+    file, place = F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(name)
+    is_whole = F.count("*") == F.max(name) + 1
+    size = F.when(is_whole, F.count("*")).otherwise(F.raise_error("Row ids need whole Parquet files"))
+    sizes = pin(stored.select(file, place).groupBy("_file").agg(size.alias("_size")))
+    offsets = with_preceding(sizes, [], hash_block("_file"), ["_file"], {"_offset": (F.sum, F.col("_size"))})
+    located = stored.select("*", file, place).join(broadcast_if_small(offsets, MAX_BROADCAST_FILES), "_file")
+    return located.select((F.col(name) + F.coalesce("_offset", F.lit(0)) + 1).alias(name), *stored.columns)
 
 
 def hash_block(unique_value: Column | str, blocks: int = 1024) -> Column:

@@ -14,7 +14,7 @@ from adloom.functions.labels import DEVICE_SPELLINGS, STATUS_CODES, UNKNOWN_DEVI
 from adloom.functions.numbers import round_count
 from adloom.functions.text import look_up, respell
 from adloom.operators.fx import convert_by_clock_hour
-from adloom.operators.roles import by_role
+from adloom.operators.roles import by_role, with_clock_time
 from adloom.operators.scans import union_all
 from adloom.schemas import UNIFIED_COLUMNS
 from adloom.sources.feeds import META, TIKTOK, YOUTUBE, Feed
@@ -58,10 +58,11 @@ def transform(feeds: Sequence[Feed], quotes: DataFrame) -> DataFrame:
 
 def rejected(feeds: Sequence[Feed]) -> DataFrame:
     """The other rows, each with the ``reason`` and its whole ``raw_record`` as JSON."""
-    raw_record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    judged = [_judged(Feed(spec, rows.withColumn("raw_record", raw_record)), ["raw_record"]) for spec, rows in feeds]
-    columns = ("ad_id", "platform", "timestamp_utc", "pipeline_status", "reason", "raw_record")
-    return union_all(judged).where(F.isnotnull("reason")).select(*columns)
+    whole = (Feed(spec, rows.withColumn("raw_row", F.struct("*"))) for spec, rows in feeds)
+    refused = (_judged(feed, keep=["raw_row"]).where(F.isnotnull("reason")) for feed in whole)
+    raw_record = F.to_json("raw_row", {"ignoreNullFields": "false"}).alias("raw_record")
+    columns = ("ad_id", "platform", "timestamp_utc", "pipeline_status", "reason", raw_record)
+    return union_all([rows.select(*columns) for rows in refused])
 
 
 def _judged(feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +72,7 @@ def _judged(feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
         .when(F.upper("pipeline_status").isin(*VOCABULARIES[feed.spec.platform].refused), "status")
         .when(F.isnull("clock_time"), "time")
     )
-    rows = by_role([feed], to_count=round_count, keep=keep)
+    rows = with_clock_time(by_role([feed], to_count=round_count, keep=keep))
     return rows.withColumn("reason", reason).withColumnRenamed("clock_time", "timestamp_utc")
 
 

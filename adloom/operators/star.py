@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from adloom.functions.times import instant_in_utc
 from adloom.operators.dimensions import AccountDimension, Dimension, TimeDimension
-from adloom.operators.scans import file_offsets, with_row_ids
-from adloom.runtime import run_concurrently
+from adloom.operators.scans import with_row_ids
+from adloom.runtime import run_concurrently, spread
 from adloom.schemas import UNIFIED_COLUMNS
 from adloom.sources.files import scratch_folder
 from adloom.sources.warehouse import Warehouse
@@ -93,5 +93,5 @@ class Star:
 
 
 def _numbered(unified: DataFrame, as_stored: bool, scratch: Warehouse) -> DataFrame:
-    stored = unified if as_stored else scratch.replace("timed_rows", unified.where(F.isnotnull("timestamp_utc")))
-    return with_row_ids(stored, scratch.replace("file_offsets", file_offsets(stored)), "fact_id")
+    stored = unified if as_stored else scratch.replace("timed_rows", spread(unified).dropna(subset="timestamp_utc"))
+    return with_row_ids(stored, "fact_id")

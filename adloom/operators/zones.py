@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.functions.evaluation import computed_once
 from adloom.functions.times import hours, minutes, offset_minutes, own_offset
 from adloom.sources.literals import constant_table
 
@@ -62,5 +63,6 @@ def with_utc_time(rows: DataFrame) -> DataFrame:
         )
         .withColumn("_change", on_the_clock(earliest + one_day) - clock - one_day)
         .withColumn("zone_outcome", outcome)
-        .select(*rows.columns, "zone_outcome", F.coalesce(by_offset, by_zone, clock).alias("timestamp_utc"))
+        .withColumn("timestamp_utc", computed_once(F.coalesce(by_offset, by_zone, clock)))
+        .select(*rows.columns, "zone_outcome", "timestamp_utc")
     )

@@ -1,6 +1,7 @@
 """Jobs that read uploaded CSV files."""
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,12 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the platforms' CSV uploads into typed rows, counting the metrics that are no number."""
 
-    def per_feed(value_of) -> Column:
+    def per_feed(value_of: Callable[[FeedSpec], str | None]) -> Column:
         return look_up("table_name", {spec.raw_table: value_of(spec) for spec in ALL_SPECS})
 
     parsed = parse_uploads(read_uploads(Warehouse(spark, data_dir)), [spec.raw_table for spec in ALL_SPECS])
-    described = parsed.withColumns(
-        {"platform": per_feed(lambda spec: spec.platform), "in_micros": per_feed(lambda spec: spec.spend_in_micros)}
-    )
+    in_micros = F.col("table_name").isin(*(spec.raw_table for spec in ALL_SPECS if spec.spend_in_micros))
+    described = parsed.withColumns({"platform": per_feed(lambda spec: spec.platform), "in_micros": in_micros})
     headers = {"ad_id": per_feed(lambda spec: spec.ad), "ad_name": "ad_name"}
     headers |= {role: per_feed(lambda spec, role=role: spec.metric_columns[role]) for role in METRICS}
     records = records_of(described, headers, keep=["file_path", "record_no", "platform", "in_micros"])

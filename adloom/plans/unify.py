@@ -19,7 +19,8 @@ def clean_feed_devices(spark: SparkSession, data_dir: str, out_dir: str | None =
     target = Warehouse(spark, out_dir)
     cleaned = [full_rules.clean_devices(feed) for feed in find_feeds(Warehouse(spark, data_dir), DEVICE_SPECS)]
     run_concurrently(spark, (partial(target.export_csv, spec.clean_table, rows) for spec, rows in cleaned))
-    return by_role(cleaned, keep=["ad_name"]).select("platform", "ad_id", "ad_name", "impressions", "device_type")
+    rows = by_role(cleaned, keep=["ad_name"])
+    return rows.selectExpr("platform", "ad_id", "string(ad_name)", "impressions", "device_type")
 
 
 def standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

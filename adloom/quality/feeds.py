@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from adloom.functions import labels
 from adloom.functions.numbers import money_total, ratio, total, usd_spend
-from adloom.functions.text import as_code, quoted, trim
+from adloom.functions.text import quoted, trim
 from adloom.functions.times import whole_units
 from adloom.operators.full_rules import with_reason
-from adloom.operators.roles import by_role
+from adloom.operators.roles import by_role, with_clock_time
 from adloom.operators.scans import union_all
 from adloom.operators.zones import with_utc_time
 from adloom.schemas import ADS_QUARANTINE, METRICS, MONEY_TOTAL, UNIFIED_ADS
@@ -39,7 +39,7 @@ def zone_outcomes(feeds: Sequence[Feed]) -> DataFrame:
     """Per platform and zone spelling, how times became UTC and the range of offsets applied."""
     offset = whole_units(F.col("clock_time") - F.col("timestamp_utc"), "minute").cast("int")
     return (
-        with_utc_time(by_role(feeds))
+        with_utc_time(with_clock_time(by_role(feeds)))
         .groupBy("platform", "zone_text", F.col("zone_outcome").alias("outcome"))
         .agg(F.count("*").alias("row_count"), F.min(offset).alias("min_offset"), F.max(offset).alias("max_offset"))
     )
@@ -128,11 +128,11 @@ def daily_health(feeds: Sequence[Feed], prior_days: int = 7, alert_factor: int =
     """Faults per platform and day, with an alert where the quarantine rate jumps against the days before."""
     impossible = (F.least(*METRICS) < 0) | (F.col("clicks") > F.col("impressions"))
     days = (
-        by_role(feeds)
+        with_reason(by_role(feeds))
         .groupBy("platform", F.to_date("clock_time").alias("day"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(labels.is_quarantine_code(as_code("pipeline_status"))).alias("quarantined"),
+            F.count_if(F.col("reason") == "status").alias("quarantined"),
             F.count_if(F.isnull("ad_id")).alias("no_ad"),
             F.count_if(F.isnull("impressions") | F.isnull("clicks") | F.isnull("spend")).alias("incomplete"),
             F.count_if(impossible).alias("impossible"),

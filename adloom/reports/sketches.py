@@ -20,12 +20,9 @@ def daily_ad_sketches(unified: DataFrame) -> DataFrame:
 
     Unlike a HyperLogLog estimate, a theta sketch's does not depend on the order of the rows.
     """
-    days = timed(unified).groupBy("platform", F.to_date("timestamp_utc").alias("day"), F.xxhash64(*AD).alias("ad"))
-    return (
-        days.count()
-        .groupBy("platform", "day")
-        .agg(F.sum("count").alias("facts"), F.theta_sketch_agg("ad", SKETCH_LOG_SIZE).alias("sketch"))
-    )
+    sketch = F.theta_sketch_agg(F.xxhash64(*AD), SKETCH_LOG_SIZE)
+    days = timed(unified).groupBy("platform", F.to_date("timestamp_utc").alias("day"))
+    return days.agg(F.count("*").alias("facts"), sketch.alias("sketch"))
 
 
 def active_ads(sketches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from adloom.functions.numbers import money_total, ratio, total
 from adloom.functions.times import month_start, week_start
 from adloom.operators.scans import RANGE_BLOCK, range_blocks, with_preceding
 from adloom.reports.facts import daily_spend, in_dollars, spend_per_ad, timed
-from adloom.runtime import pin
+from adloom.runtime import broadcast_if_small, pin
 from adloom.schemas import AD, MONEY_TOTAL
 
 
@@ -26,7 +26,7 @@ def top_ads_by_month(unified: DataFrame, count: int = 10) -> DataFrame:
     spend, mark_spend = F.col("spend"), F.col("mark_spend")
     not_behind = (spend > mark_spend) | ((spend == mark_spend) & (F.col("ad_id") <= F.col("mark_id")))
     previous = (
-        monthly.join(marks, ["platform", "month"])
+        monthly.join(broadcast_if_small(marks), ["platform", "month"])
         .groupBy("platform", F.col("mark_id").alias("ad_id"), F.add_months("month", 1).alias("month"))
         .agg(F.count_if(not_behind).cast("int").alias("previous_position"))
     )
@@ -163,9 +163,10 @@ def reallocate_budgets(unified: DataFrame, max_growth: int = 2) -> DataFrame:
     price = ratio(left_over, F.col("all_clicks") - F.coalesce("capped_clicks", F.lit(0)))
     prices = (
         with_preceding(ads, ["platform"], F.col(RANGE_BLOCK), order, capped)
-        .join(platforms, "platform")
+        .join(broadcast_if_small(platforms), "platform")
         .groupBy("platform")
         .agg(F.max(price).alias("price"))
     )
     new_budget = F.least((F.col("spend") * max_growth).cast("double"), F.col("price") * F.col("clicks"))
-    return ads.join(prices, "platform").select(*AD, "spend", "clicks", new_budget.alias("new_budget"))
+    priced = ads.join(broadcast_if_small(prices), "platform")
+    return priced.select(*AD, "spend", "clicks", new_budget.alias("new_budget"))

@@ -13,6 +13,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+_TINY_BYTES = 512 * 1024
+_SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,6 +42,27 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Compute and count a join's smaller side, and broadcast it if it has at most ``max_rows``.
+
+    Spark cannot foresee that an aggregate is small, and would shuffle the large side before finding
+    out. A side that is too large is left to a shuffle join.
+    """
+    rows = pin(rows)
+    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+
+
+def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores ahead of heavy work per row; leave a large one as it is.
+
+    A few megabytes of Parquet make one task, however much text they unpack to. For a stream, the
+    size is taken from the ``stored`` table that it reads.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = (rows if stored is None else stored)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if _TINY_BYTES < size < cores * _SMALL_BYTES_PER_CORE else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. What is lost with an executor is computed again."""

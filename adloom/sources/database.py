@@ -1,6 +1,6 @@
 """Tables in a relational database, over JDBC."""
 
-import uuid
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
@@ -55,15 +55,16 @@ def configured_database(spark: SparkSession) -> Database | None:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A new in-memory Derby database that lasts for the block. Only a local session can reach it."""
+    """A new Derby database inside this process that lasts for the block. Only a local session can reach it."""
     if not is_local(spark):
         raise RuntimeError(f"Executors cannot reach an embedded database; set {URL_SETTING}")
-    name = f"jdbc:derby:memory:adloom_{uuid.uuid4().hex}"
     # Otherwise Derby writes a log file into the working folder.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    try:
-        yield Database(f"{name};create=true", connections=2)
-    finally:
-        # Derby reports a successful drop by throwing.
-        with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{name};drop=true")
+    with tempfile.TemporaryDirectory(prefix="adloom-") as folder:
+        url = f"jdbc:derby:{folder}/database"
+        try:
+            yield Database(f"{url};create=true", connections=2)
+        finally:
+            # Derby reports a successful shutdown by throwing.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")

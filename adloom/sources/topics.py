@@ -7,12 +7,14 @@ Both publish rows of ``topic``, ``msg_key`` and ``msg_value``, and both deliver
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.times import instant_in_utc
+from adloom.functions.times import instant_in_utc, is_before
+from adloom.runtime import spread
 from adloom.schemas import MESSAGE_SCHEMA, TOPIC_MESSAGES
 from adloom.sources import files
 from adloom.sources.batch_tables import BatchTable
@@ -28,8 +30,11 @@ class Broker(Protocol):
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         """A stream of the topics from their earliest message."""
 
-    def subscribe_from_now(self, topics: Sequence[str], consumer: Warehouse) -> DataFrame:
-        """A stream of what arrives after the first start of the consumer that keeps its state there."""
+    def subscribe_since(self, topics: Sequence[str], state: Warehouse, since: datetime | None = None) -> DataFrame:
+        """A stream of what arrives from a UTC time on: by default, from the consumer's first start.
+
+        ``state`` is the consumer's own folder. A consumer that resumes keeps its first starting point.
+        """
 
 
 @dataclass(frozen=True)
@@ -44,30 +49,32 @@ class KafkaBroker:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
-        started = time.time_ns() // 1_000_000
+        started = time.time()
         to_kafka_records(messages).write.format("kafka").options(**self._connection()).save()
-        period = {
-            "startingTimestamp": started,
-            "endingTimestamp": time.time_ns() // 1_000_000 + 1,
-            "startingOffsetsByTimestampStrategy": "latest",
-        }
+        period = {**_starting_at(started), "endingTimestamp": int(time.time() * 1000) + 1}
         reader = self.spark.read.format("kafka").options(**self._connection(), **period)
         return from_kafka_records(reader.option("subscribe", ",".join(topics)).load())
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        return self._stream(topics, "earliest")
+        return self._stream(topics, {"startingOffsets": "earliest"})
 
-    def subscribe_from_now(self, topics: Sequence[str], consumer: Warehouse) -> DataFrame:
-        return self._stream(topics, "latest")
+    def subscribe_since(self, topics: Sequence[str], state: Warehouse, since: datetime | None = None) -> DataFrame:
+        if since is None:
+            return self._stream(topics, {"startingOffsets": "latest"})
+        return self._stream(topics, _starting_at(since.replace(tzinfo=timezone.utc).timestamp()))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-    def _stream(self, topics: Sequence[str], start: str) -> DataFrame:
-        options = {**self._connection(), "subscribe": ",".join(topics), "startingOffsets": start}
+    def _stream(self, topics: Sequence[str], start: Mapping[str, object]) -> DataFrame:
+        options = {**self._connection(), "subscribe": ",".join(topics), **start}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
 
+def _starting_at(epoch_seconds: float) -> dict[str, object]:
+    return {"startingTimestamp": int(epoch_seconds * 1000), "startingOffsetsByTimestampStrategy": "latest"}
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns that the Kafka sink expects."""
     return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
@@ -91,6 +98,10 @@ class FileBroker:
     partitions: int = 3
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self) -> None:
+        """Make the empty log, so that consumers can start before anything is published."""
+        files.make_folder(self.warehouse.spark, self.warehouse.path(TOPIC_MESSAGES))
+
     def publish(self, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
         first_offset = self._end_offset()
         enveloped = messages.select(
@@ -109,17 +120,15 @@ class FileBroker:
         return self.warehouse.read_or_empty(TOPIC_MESSAGES, MESSAGE_SCHEMA)
 
     def subscribe(self, topics: Sequence[str] | None = None) -> DataFrame:
-        if not self.warehouse.exists(TOPIC_MESSAGES):
-            files.make_folder(self.warehouse.spark, self.warehouse.path(TOPIC_MESSAGES))
         messages = self.warehouse.stream(TOPIC_MESSAGES, MESSAGE_SCHEMA, **self.options)
-        return messages if topics is None else messages.where(F.col("topic").isin(*topics))
+        return spread(messages if topics is None else messages.where(F.col("topic").isin(*topics)), self.read())
 
-    def subscribe_from_now(self, topics: Sequence[str], consumer: Warehouse) -> DataFrame:
+    def subscribe_since(self, topics: Sequence[str], state: Warehouse, since: datetime | None = None) -> DataFrame:
         messages = self.subscribe(topics)
-        start = BatchTable(consumer, "start_offsets", "topic string, msg_partition int, last_old_offset bigint")
+        start = BatchTable(state, "start_offsets", "topic string, msg_partition int, last_old_offset bigint")
         if not start.batch_ids():
-            old = self.read().groupBy("topic", "msg_partition").agg(F.max("msg_offset").alias("last_old_offset"))
-            start.write(old, 0)
+            old = self.read() if since is None else self.read().where(is_before("arrived_at", since))
+            start.write(old.groupBy("topic", "msg_partition").agg(F.max("msg_offset").alias("last_old_offset")), 0)
         is_new = F.isnull("last_old_offset") | (F.col("msg_offset") > F.col("last_old_offset"))
         return messages.join(start.read(), ["topic", "msg_partition"], "left").where(is_new).select(*messages.columns)
 

@@ -14,6 +14,7 @@ from adloom.functions.csv_text import ends_inside_quotes, null_if_missing, split
 from adloom.functions.evaluation import computed_once
 from adloom.functions.payloads import utf8_text
 from adloom.functions.times import instant_in_utc
+from adloom.runtime import spread
 from adloom.schemas import CSV_FILES, UPLOAD_SCHEMA
 from adloom.sources.warehouse import Warehouse
 
@@ -24,14 +25,14 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_uploads(source: Warehouse) -> DataFrame:
     """The ``csv_files`` table of ``source`` or, if it has none, the files under its ``uploads`` folder."""
     if source.exists(CSV_FILES):
-        return source.read(CSV_FILES)
+        return spread(source.read(CSV_FILES))
     return read_folder(source.spark, source.area(UPLOAD_FOLDER).root)
 
 
 def stream_uploads(source: Warehouse, **options) -> DataFrame:
     """:func:`read_uploads` as a stream of arriving files."""
     if source.exists(CSV_FILES):
-        return source.stream(CSV_FILES, UPLOAD_SCHEMA, **options)
+        return spread(source.stream(CSV_FILES, UPLOAD_SCHEMA, **options), source.read(CSV_FILES))
     return read_folder(source.spark, source.area(UPLOAD_FOLDER).root, streaming=True, **options)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adloom.functions.evaluation import computed_once
 from adloom.functions.payloads import opens_object
-from adloom.functions.times import hours, utc_time
+from adloom.functions.times import clock_time, hours
 from adloom.operators.events import text_at, with_payload
-from adloom.runtime import cached
+from adloom.runtime import broadcast_if_small, cached
 from adloom.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA
 from adloom.sources.batch_tables import BatchTable, KeyedTable
 from adloom.sources.warehouse import Warehouse
@@ -23,12 +24,12 @@ class DeadLetters(AppendingConsumer):
         reason = (
             F.when(F.isnull("msg_value") | (F.length("msg_value") == 0), "no_value")
             .when(F.isnull("text"), "not_utf8")
-            .when(F.isnull("payload"), "not_json")
+            .when(~F.col("is_json"), "not_json")
             .when(~opens_object(F.col("text")), "not_object")
             .when(text_at("ad_id").isNull(), "no_ad")
-            .when(utc_time(text_at("timestamp")).isNull(), "no_time")
+            .when(clock_time(text_at("timestamp")).isNull(), "no_time")
         )
-        return with_payload(source).withColumn("reason", reason).where(F.isnotnull("reason"))
+        return with_payload(source).withColumn("reason", computed_once(reason)).where(F.isnotnull("reason"))
 
 
 class Deduplicator(MicroBatchConsumer):
@@ -71,7 +72,7 @@ class Deduplicator(MicroBatchConsumer):
 
 
 def _still_recent(seen: DataFrame) -> DataFrame:
-    clocks = seen.groupBy("topic").agg(F.max("last_seen").alias("now"))
+    clocks = broadcast_if_small(seen.groupBy("topic").agg(F.max("last_seen").alias("now")))
     return seen.join(clocks, "topic").where(F.col("now") - F.col("last_seen") <= hours(24))
 
 

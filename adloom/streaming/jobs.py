@@ -4,6 +4,7 @@ Run again with the same ``out_dir``, a job takes only the files that have been a
 without end, or on Kafka, call the consumer's ``start`` with a broker's subscription.
 """
 
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
@@ -56,15 +57,19 @@ def recent_views_by_platform(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def relay_status_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sink: Sink | None = None, replay: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sink: Sink | None = None,
+    first_start: datetime | None = datetime(1970, 1, 1),
 ) -> DataFrame:
     """Forward every JSON message on the status topic to a push channel, skipping those that fail.
 
-    With ``replay`` the relay counts as having listened since before the first stored message.
-    Without it, a first start takes only what arrives later.
+    Only messages that arrive after ``first_start`` are taken. The default lies before any stored
+    message; None means now.
     """
-    relay, broker = StatusRelay(Warehouse(spark, out_dir), sink), FileBroker(Warehouse(spark, data_dir))
-    return relay.catch_up(broker.subscribe([STATUS_TOPIC]) if replay else relay.listen(broker))
+    relay = StatusRelay(Warehouse(spark, out_dir), sink)
+    return relay.catch_up(relay.listen(FileBroker(Warehouse(spark, data_dir)), first_start))
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,7 +108,7 @@ def stream_lifecycle_changes(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_budget_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Decimal | int = 50
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Decimal = Decimal(50)
 ) -> DataFrame:
     """Alert once when an ad's dollar spend for a day reaches the budget."""
     return ordered.BudgetAlerts(Warehouse(spark, out_dir), budget).catch_up(_messages(spark, data_dir, STATUS_TOPIC))

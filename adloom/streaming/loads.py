@@ -11,7 +11,7 @@ from adloom.functions.numbers import total
 from adloom.functions.payloads import is_object_field
 from adloom.functions.text import quoted
 from adloom.operators import full_rules, raw_tables
-from adloom.operators.events import status_events, with_event_time
+from adloom.operators.events import having, status_events, with_event_time
 from adloom.operators.star import Star
 from adloom.runtime import pin, run_concurrently
 from adloom.schemas import ADS_QUARANTINE, ARRIVAL_ORDER, UNIFIED_ADS, UNIFIED_SCHEMA
@@ -133,9 +133,8 @@ class FactUpsert(MicroBatchConsumer):
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (
-            with_event_time(status_events(source))
-            .dropna(subset=["ad_id", "platform"])
-            .where(is_object_field("payload", "$.full_record") & ~is_quarantine_code("status"))
+            with_event_time(having(status_events(source), "ad_id", "platform"))
+            .where(is_object_field("payload", "full_record") & ~is_quarantine_code("status"))
             .withColumnRenamed("event_time", "timestamp_utc")
             .fillna({"device_type": UNKNOWN_DEVICE})
             .select(*self.KEY, F.lit(1).alias("versions"), F.struct(*ARRIVAL_ORDER, *self.VALUES).alias("latest"))

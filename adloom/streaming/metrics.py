@@ -109,7 +109,7 @@ class TopicReconciliation(AccumulatingConsumer):
 
     def transform(self, source: DataFrame) -> DataFrame:
         on_status_topic = (F.col("topic") == STATUS_TOPIC).cast("int")
-        usable = events.with_event_time(events.sound_messages(source, *TOPICS)).where(F.isnotnull("ad_id"))
+        usable = events.with_event_time(events.having(events.sound_messages(source, *TOPICS), "ad_id"))
         return usable.select(
             *self.keys,
             on_status_topic.alias("status_messages"),
@@ -143,8 +143,8 @@ class DeliverySessions(AccumulatingConsumer):
     def transform(self, source: DataFrame) -> DataFrame:
         time = F.col("event_time")
         hour_number = F.unix_date(F.to_date(time)) * 24 + F.hour(time)
-        delivering = events.with_event_time(events.lifecycle_events(source)).where("ad_id IS NOT NULL AND impressions >= 1")
-        return delivering.select(
+        reports = events.with_event_time(events.having(events.lifecycle_events(source), "ad_id", "impressions"))
+        return reports.where(F.col("impressions") >= 1).select(
             "ad_id",
             F.floor(hour_number / self.MAX_PAUSE_HOURS).alias("slot"),
             time.alias("session_start"),

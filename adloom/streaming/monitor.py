@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.labels import UNKNOWN_ID, is_quarantine_code
-from adloom.functions.payloads import field
+from adloom.functions.payloads import has_field
 from adloom.functions.times import iso_millis_text
 from adloom.operators.events import monitor_events
 from adloom.operators.scans import with_position
@@ -29,7 +29,7 @@ class StatusEventLog(AppendingConsumer):
     )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        status = F.when(field("payload", "$.status").isNull(), UNKNOWN_ID).otherwise(F.col("status"))
+        status = F.when(has_field("payload", "status"), F.col("status")).otherwise(UNKNOWN_ID)
         return monitor_events(source).withColumn("status", status)
 
 

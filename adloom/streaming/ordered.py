@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.labels import USD
-from adloom.operators.events import announcements, by_recency, status_events, with_event_time
+from adloom.operators.events import announcements, by_recency, having, status_events, with_event_time
 from adloom.operators.scans import RANGE_BLOCK, range_blocks, with_preceding
 from adloom.runtime import cached, pin
 from adloom.schemas import ARRIVAL_ORDER
@@ -78,7 +78,7 @@ class BudgetAlerts(MicroBatchConsumer):
     KEY = ("platform", "ad_id", "day")
     KEY_SCHEMA = "platform string, ad_id string, day date"
 
-    def __init__(self, warehouse: Warehouse, budget: Decimal | int):
+    def __init__(self, warehouse: Warehouse, budget: Decimal):
         super().__init__(warehouse)
         self.budget = budget
         alert_schema = f"{self.KEY_SCHEMA}, spend_so_far decimal(28,6), events_so_far bigint, alerted_at timestamp_ntz"
@@ -88,12 +88,9 @@ class BudgetAlerts(MicroBatchConsumer):
         self.state = KeyedTable(self.state_area, "state", state_schema, self.KEY, combine)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return (
-            with_event_time(status_events(source))
-            .where(F.col("currency") == USD)
-            .select("platform", "ad_id", F.to_date("event_time").alias("day"), *ARRIVAL_ORDER, "spend")
-            .dropna()
-        )
+        in_dollars = status_events(source).where(F.col("currency") == USD)
+        events = with_event_time(having(in_dollars, "platform", "ad_id", "spend"))
+        return events.select("platform", "ad_id", F.to_date("event_time").alias("day"), *ARRIVAL_ORDER, "spend")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):

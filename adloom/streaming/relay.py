@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -39,16 +40,16 @@ class StatusRelay(MicroBatchConsumer):
         self.skipped = BatchTable(warehouse, f"{self.name}_skipped", self.POSITION)
         self.sink = sink or self.outbox.write
 
-    def listen(self, broker: Broker) -> DataFrame:
-        """The relay's usual source: the status messages that arrive after its first start."""
-        return broker.subscribe_from_now([STATUS_TOPIC], self.state_area)
+    def listen(self, broker: Broker, first_start: datetime | None = None) -> DataFrame:
+        """The relay's source: the status messages that arrive after its first start, by default now."""
+        return broker.subscribe_since([STATUS_TOPIC], self.state_area, first_start)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return with_payload(source.where(F.col("topic") == STATUS_TOPIC)).select(
             *("msg_partition", "msg_offset"),
             F.lit(CHANNEL).alias("channel"),
             F.lit(EVENT_NAME).alias("event_name"),
-            F.when(F.isnotnull("payload"), F.col("text")).alias("payload"),
+            F.when(F.col("is_json"), F.col("text")).alias("payload"),
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -19,6 +19,7 @@ from adloom.catalog import duckdb_sql
 from adloom.schemas import LIFECYCLE_TOPIC, STATUS_TOPIC
 
 START = datetime(2024, 1, 1)
+QUOTE_SCHEMA = "fx_hour_utc string, quote_currency string, rate decimal(18,8)"
 
 
 def at(hours: float = 0, days: float = 0) -> datetime:
