@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from adloom import catalog
@@ -20,6 +20,7 @@ _READERS: dict[type, Callable[[str], object]] = {
     str: str,
     Decimal: Decimal,
     date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
     tuple: lambda text: tuple(text.split(",")),
 }
 

@@ -7,9 +7,15 @@ Commas separate fields and LF or CRLF ends a record. A field that starts with a
 hold commas, line breaks and doubled quotes. A backslash is plain text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adloom.functions.numbers import is_number, parse_integer
+
+ValueTest = Callable[[Column], Column]
+
 # What spreadsheets and data frame libraries write for a missing value.
 MISSING_VALUES = (
     "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
@@ -49,3 +55,14 @@ def _unquote(field: Column) -> Column:
 def null_if_missing(value: Column) -> Column:
     """Null for the spellings of a missing value."""
     return F.when(~value.isin(*MISSING_VALUES), value)
+
+
+def inferred_type(value_count: Column, all_values_pass: Callable[[ValueTest], Column]) -> Column:
+    """The first of ``empty``, ``bigint``, ``double``, ``boolean`` and ``string`` that fits a column's values."""
+    return (
+        F.when(value_count == 0, "empty")
+        .when(all_values_pass(lambda value: parse_integer(value).isNotNull()), "bigint")
+        .when(all_values_pass(is_number), "double")
+        .when(all_values_pass(lambda value: F.lower(value).isin("true", "false")), "boolean")
+        .otherwise("string")
+    )

@@ -43,12 +43,14 @@ def forecast_spend(unified: DataFrame, start: date) -> DataFrame:
     )
 
     def days(first: Column | int, last: int) -> DataFrame:
-        return ads.withColumn("offset", F.explode(F.sequence(F.lit(first), F.lit(last)))).withColumn("weekday", F.pmod(offset, 7))
+        offsets = F.sequence(F.lit(first), F.lit(last))
+        return ads.withColumn("offset", F.explode(offsets)).withColumn("weekday", F.pmod(offset, 7))
 
     def spend_at(day_offset: Column) -> Column:
         return F.coalesce(F.try_element_at("spend_by_offset", day_offset), F.lit(0))
 
-    history = days(F.col("first_offset"), -1).withColumn("spend", F.greatest(spend_at(offset).cast("double"), F.lit(0.0)))
+    spend = F.greatest(spend_at(offset).cast("double"), F.lit(0.0))
+    history = days(F.col("first_offset"), -1).withColumn("spend", spend)
     factors = broadcast_if_small(_weekday_factors(history))
     recency = F.ceil(16 * F.pow(2, offset / HALF_LIFE_DAYS))
     levels = (
@@ -75,4 +77,5 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
     """Per platform and weekday, spend relative to each ad's own mean, so that all ads weigh the same."""
     index = F.try_divide("spend", F.avg("spend").over(Window.partitionBy(*AD)))
     shrunk = (F.sum(F.least("index", F.lit(MAX_DAY_INDEX))) + PRIOR_DAYS) / (F.count("*") + PRIOR_DAYS)
-    return history.withColumn("index", F.coalesce(index, F.lit(1.0))).groupBy("platform", "weekday").agg(shrunk.alias("factor"))
+    indexed = history.withColumn("index", F.coalesce(index, F.lit(1.0)))
+    return indexed.groupBy("platform", "weekday").agg(shrunk.alias("factor"))

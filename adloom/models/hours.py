@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import money_total, ratio
 from adloom.reports.facts import spend_per_ad
-from adloom.runtime import broadcast_if_small, pin
+from adloom.runtime import broadcast_if_small, cached, pin
 from adloom.schemas import AD
 from adloom.sources.literals import constant_table
 
@@ -45,20 +45,25 @@ def hour_factors(unified: DataFrame) -> DataFrame:
     which leaves 24 unknowns per platform. Each Newton step is one pass over the ads that adds up a
     24 x 24 matrix. Hours that ads connect get factors with a mean of 1.
     """
-    ads = pin(hourly_spend(unified))
-    hour_totals = pin(
-        ads.select("platform", F.explode("hours").alias("hour", "cell"))
+    ads = pin(hourly_spend(unified).withColumn("facts_by_hour", _by_hour("facts")))
+    at_ad_average = F.col("cell.facts") * ratio("spend", "facts")
+    first_guess = pin(
+        ads.select("platform", "facts", "spend", F.explode("hours").alias("hour", "cell"))
         .groupBy("platform", "hour")
-        .agg(F.sum("cell.facts").alias("facts"), money_total("cell.spend").alias("spend"))
+        .agg(
+            F.sum("cell.facts").alias("facts"),
+            money_total("cell.spend").alias("spend"),
+            ratio(F.sum("cell.spend"), F.sum(at_ad_average)).alias("factor"),
+        )
     )
-    actual: dict[str, np.ndarray] = {}
-    for row in hour_totals.collect():
+    actual, factors = {}, {}
+    for row in first_guess.collect():
         actual.setdefault(row.platform, np.zeros(HOURS))[row.hour] = row.spend
+        factors.setdefault(row.platform, np.ones(HOURS))[row.hour] = row.factor
     if not actual:
-        return hour_totals.withColumn("factor", F.lit(1.0))
+        return first_guess
 
-    counts = ads.select("platform", F.col("spend").cast("double"), _by_hour("facts").alias("facts"))
-    factors = {platform: np.ones(HOURS) for platform in actual}
+    counts = ads.select("platform", F.col("spend").cast("double"), "facts_by_hour")
     unsettled = set(actual)
     for _ in range(MAX_NEWTON_STEPS):
         for platform, moments in _share_moments(counts, {name: factors[name] for name in unsettled}).items():
@@ -67,7 +72,7 @@ def hour_factors(unified: DataFrame) -> DataFrame:
                 unsettled.remove(platform)
         if not unsettled:
             fitted = constant_table(ads.sparkSession, platform=factors, factors=factors.values())
-            return hour_totals.join(fitted, "platform").withColumn("factor", F.get("factors", "hour")).drop("factors")
+            return first_guess.join(fitted, "platform").withColumn("factor", F.get("factors", "hour")).drop("factors")
     raise ArithmeticError(f"The hour factors of {sorted(unsettled)} did not converge")
 
 
@@ -78,13 +83,14 @@ def _share_moments(counts: DataFrame, factors: Mapping[str, np.ndarray]) -> dict
         sums = {}
         for batch in batches:
             for platform, ads in batch.groupby("platform"):
-                weights = np.stack(ads["facts"].to_numpy()) * factors[platform]
+                weights = np.stack(ads["facts_by_hour"].to_numpy()) * factors[platform]
                 shares = weights / weights.sum(axis=1, keepdims=True)
                 sums[platform] = sums.get(platform, 0) + (shares.T * ads["spend"].to_numpy()) @ shares
         for platform, matrix in sums.items():
             yield pd.DataFrame({"platform": platform, "cell": np.arange(matrix.size), "value": matrix.ravel()})
 
-    partials = counts.where(F.col("platform").isin(*factors)).mapInPandas(partial_sums, "platform string, cell int, value double")
+    unsettled = counts.where(F.col("platform").isin(*factors))
+    partials = unsettled.mapInPandas(partial_sums, "platform string, cell int, value double")
     moments = {platform: np.zeros((HOURS, HOURS)) for platform in factors}
     for platform, cell, value in partials.groupBy("platform", "cell").sum("value").collect():
         moments[platform].flat[cell] = value
@@ -118,8 +124,10 @@ def daypart_segments(unified: DataFrame, segments: int = 5, seed: int = 1) -> Da
 
     # The starting centres are sampled per partition, so the layout is made to depend on the data alone.
     points = ads.repartition(math.ceil(count / PROFILES_PER_TASK), *AD).sortWithinPartitions(*AD)
-    points = points.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=100).fit(points)
+    with cached(points.withColumn("features", array_to_vector("profile"))) as points:
+        # Spread-out starts tend to spend segments on outliers and random ones may miss a small group.
+        starts = (KMeans(k=segments, seed=seed, maxIter=100, initMode=mode) for mode in ("k-means||", "random"))
+        model = min((start.fit(points) for start in starts), key=lambda fit: round(fit.summary.trainingCost, 6))
     assigned = _with_distance(model.transform(points).select(*ads.columns, (F.col("prediction") + 1).alias("segment")))
 
     # K-means may leave a segment empty. It then goes to the profile that fits its own segment worst.

@@ -41,10 +41,12 @@ def project_states(unified: DataFrame, steps: int = 14) -> DataFrame:
     """
 
     def project(chain: pd.DataFrame) -> pd.DataFrame:
-        origin, states = pd.factorize(chain["lifecycle_status"])
+        states = sorted(set(chain["lifecycle_status"]))
+        number = {state: index for index, state in enumerate(states)}
         moves, is_move = chain["moves"].to_numpy(), chain["next_status"].notna().to_numpy()
+        origin = np.fromiter(map(number.get, chain["lifecycle_status"]), int)
+        source, target = origin[is_move], np.fromiter(map(number.get, chain["next_status"][is_move]), int)
         leaving = np.bincount(origin, moves)
-        source, target = origin[is_move], states.get_indexer(chain["next_status"][is_move])
         chance = moves[is_move] / leaving[source]
         expected = [np.bincount(origin, chain["last_days"])]
         for _ in range(steps):
@@ -54,7 +56,7 @@ def project_states(unified: DataFrame, steps: int = 14) -> DataFrame:
             {
                 "platform": chain["platform"].iloc[0],
                 "step": np.repeat(np.arange(steps + 1), len(states)),
-                "lifecycle_status": np.tile(states, steps + 1),
+                "lifecycle_status": states * (steps + 1),
                 "expected_ads": np.concatenate(expected),
             }
         )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +49,8 @@ def train(reports: DataFrame, model_path: str) -> None:
         .select(F.array(*features).alias("features"), "label", "count")
     )
     # Half a faultless report of each class keeps the fit defined where the data has only one class.
-    prior = constant_table(reports.sparkSession, features=[[0.0] * len(FEATURES)] * 2, label=[0.0, 1.0], count=[0.5, 0.5])
+    faultless = [0.0] * len(FEATURES)
+    prior = constant_table(reports.sparkSession, features=[faultless, faultless], label=[0.0, 1.0], count=[0.5, 0.5])
     training = pin(patterns.unionByName(prior).hint("rebalance")).withColumn("features", array_to_vector("features"))
     LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(training).write().overwrite().save(model_path)
 

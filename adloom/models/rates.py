@@ -33,11 +33,9 @@ class RateModel:
         """Learn ``events`` per impression from unified rows with a timestamp, and store the model."""
         weight = F.lit(1.0) if weight is None else weight
         observed, expected = total("observed"), total("expected")
-        cells = pin(
-            _with_levels(rows)
-            .groupBy(*AD, "_device", "_hour")
-            .agg(F.sum(weight * F.col(events)).alias("observed"), F.sum(weight * F.col("impressions")).alias("expected"))
-        )
+        weighted = {"observed": weight * F.col(events), "expected": weight * F.col("impressions")}
+        groups = _with_levels(rows).withColumns(weighted).groupBy(*AD, "_device", "_hour")
+        cells = pin(groups.agg(*totals(*weighted)))
         overall = self.tables.replace("overall", cells.agg(((observed + 0.5) / (expected + 1)).alias("factor")))
         cells = cells.withColumn("expected", F.col("expected") * overall.scalar())
         for level, keys in self.LEVELS.items():
@@ -71,7 +69,8 @@ def predict_click_rates(unified: DataFrame, model: RateModel, start: date, half_
     is_earlier = is_before("timestamp_utc", start)
     age = F.datediff(F.lit(start), F.to_date("timestamp_utc"))
     model.fit(plausible.where(is_earlier), "clicks", weight=F.pow(0.5, age / half_life_days))
-    later = plausible.where(~is_earlier).groupBy(*AD, "timestamp_utc", "device_type").agg(*totals("impressions", "clicks"))
+    slots = plausible.where(~is_earlier).groupBy(*AD, "timestamp_utc", "device_type")
+    later = slots.agg(*totals("impressions", "clicks"))
     inside_unit_interval = F.greatest(F.least("rate", F.lit(1 - 1e-6)), F.lit(1e-9))
     return model.score(later).withColumn("predicted_rate", inside_unit_interval).drop("rate")
 
@@ -86,4 +85,5 @@ def estimate_video_views(unified: DataFrame, model: RateModel, start: date) -> D
     possible_views = F.greatest(F.least("video_views", "impressions"), F.lit(0))
     model.fit(rows.where(is_known).withColumn("video_views", possible_views), "video_views")
     others = rows.where(~is_known).select(*AD, "timestamp_utc", "device_type", "impressions", "video_views")
-    return model.score(others).withColumn("estimated_views", F.least("rate", F.lit(1.0)) * F.col("impressions")).drop("rate")
+    estimate = F.least("rate", F.lit(1.0)) * F.col("impressions")
+    return model.score(others).withColumn("estimated_views", estimate).drop("rate")

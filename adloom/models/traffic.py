@@ -74,10 +74,10 @@ def _log_ratio(numerator: Column, denominator: Column) -> Column:
 def _with_baselines(days: DataFrame, names: list[str]) -> DataFrame:
     """Add each ratio's median for the ad, and its platform's quartiles and usual deviation within an ad."""
     ad = Window.partitionBy(*AD)
-    own_medians = {
-        f"{name}_own": F.when(F.count(name).over(ad) >= MIN_OWN_DAYS, F.median(f"{name}.value").over(ad)) for name in names
-    }
-    days = pin(days.withColumns(own_medians))
+    for name in names:
+        has_history = F.count(name).over(ad) >= MIN_OWN_DAYS
+        days = days.withColumn(f"{name}_own", F.when(has_history, F.median(f"{name}.value").over(ad)))
+    days = pin(days)
     statistics = []
     for name in names:
         value = F.col(f"{name}.value")

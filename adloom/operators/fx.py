@@ -21,11 +21,10 @@ def prepare_rates(quotes: DataFrame) -> DataFrame:
 
     ``usable`` marks the rates that hourly conversion takes: on the hour, and neither null nor zero.
     """
-    cleaned = F.struct(normalize_currency("quote_currency").alias("currency"), utc_time("fx_hour_utc").alias("rate_time"))
     usable = (F.col("rate_time") == floor_hour("rate_time")) & (F.col("rate") != 0)
     return (
-        quotes.select(computed_once(cleaned).alias("quote"), _rate().alias("rate"))
-        .select("quote.*", "rate")
+        quotes.withColumn("rate_time", computed_once(utc_time("fx_hour_utc")))
+        .select(normalize_currency("quote_currency").alias("currency"), "rate_time", _rate().alias("rate"))
         .dropna(subset=["currency", "rate_time"])
         .groupBy("currency", "rate_time")
         .agg(F.max("rate").alias("rate"), F.count("*").alias("quotes"))
@@ -87,9 +86,10 @@ def convert_at_latest_rate(unified: DataFrame, quotes: DataFrame) -> DataFrame:
     local = unified.withColumn("currency", normalize_currency("currency")).where(F.col("currency") != USD)
     rates = prepare_rates(quotes).where(F.col("rate") > 0).select("currency", "rate_time", "rate")
     in_force = asof_join(local.select(moment).dropna().distinct(), rates, ["currency"], "timestamp_utc", "rate_time")
-    return local.join(broadcast_if_small(in_force), moment, "left").select(
-        *("ad_id", "platform", "timestamp_utc", "currency", "spend", "rate_time", "rate"),
-        divide_money(F.col("spend"), F.col("rate")).alias("spend_usd"),
+    return (
+        local.join(broadcast_if_small(in_force), moment, "left")
+        .select("ad_id", "platform", "timestamp_utc", "currency", "spend", "rate_time", "rate")
+        .withColumn("spend_usd", divide_money(F.col("spend"), F.col("rate")))
     )
 
 

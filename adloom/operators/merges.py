@@ -5,34 +5,43 @@ from pyspark.sql import functions as F
 
 from adloom.functions.labels import UNKNOWN_DEVICE
 from adloom.functions.numbers import money_total, totals, usd_spend
+from adloom.functions.times import instant_in_utc
+from adloom.runtime import clustered
 from adloom.schemas import COUNTS, UNIFIED_COLUMNS, UNIFIED_SCHEMA
-from adloom.sources.batch_tables import KeyedTable
+from adloom.sources.batch_tables import BatchTable, KeyedTable
 from adloom.sources.warehouse import Warehouse
 
 
 class DailyHistory:
-    """Unified rows, partitioned by UTC day and platform so that a load rewrites only what it covers."""
+    """Unified rows, partitioned by UTC day and platform so that a load rewrites only what it covers.
+
+    A load is logged when it is complete. One that stopped half way is simply run again.
+    """
 
     NAME = "ad_history"
     PARTITION = ("day", "platform")
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.log = BatchTable(warehouse, f"{self.NAME}_loads", "finished_at timestamp_ntz")
 
     def exists(self) -> bool:
-        """Whether any day is stored."""
-        return self.warehouse.exists(self.NAME)
+        """Whether a load has been completed."""
+        return bool(self.log.batch_ids())
 
     def read(self) -> DataFrame:
         """The stored rows, each with its ``day`` and the number of the ``load`` that wrote it."""
         return self.warehouse.read_or_empty(self.NAME, f"{UNIFIED_SCHEMA}, day date, load int")
 
-    def replace_days(self, unified: DataFrame, load: int) -> DataFrame:
-        """Replace every platform day that has a new row with a timestamp, and return the table."""
+    def replace_days(self, unified: DataFrame) -> int:
+        """Replace every platform day that has a new row with a timestamp, and return this load's number."""
+        load = max(self.log.batch_ids(), default=0) + 1
         rows = unified.where(F.isnotnull("timestamp_utc"))
         dated = rows.withColumns({"day": F.to_date("timestamp_utc"), "load": F.lit(load)})
-        # Rebalancing gives a small day one file and splits a large day over several tasks.
-        return self.warehouse.replace_partitions(self.NAME, dated.hint("rebalance", *self.PARTITION), self.PARTITION)
+        self.warehouse.replace_partitions(self.NAME, clustered(dated, *self.PARTITION), self.PARTITION)
+        finished_at = instant_in_utc(F.current_timestamp()).alias("finished_at")
+        self.log.write(self.warehouse.spark.range(1, numPartitions=1).select(finished_at), load)
+        return load
 
 
 class HourlyFacts:

@@ -47,9 +47,8 @@ def file_outcomes(staged: DataFrame) -> DataFrame:
     """Per file, whether it loads, how many records it has, and what is wrong with it."""
     loaded = F.isnull("error")
     row_count = F.when(loaded, F.array_size("records").cast("bigint"))
-    return staged.select(
-        "file_path", "table_name", loaded.alias("loaded"), row_count.alias("row_count"), "error", "landed_at", "stored_as"
-    )
+    outcome = (loaded.alias("loaded"), row_count.alias("row_count"), "error")
+    return staged.select("file_path", "table_name", *outcome, "landed_at", "stored_as")
 
 
 def header_names(staged: DataFrame) -> dict[str, list[str]]:

@@ -4,7 +4,8 @@ SELECT * EXCLUDE (reason),
     CASE
         WHEN ad_id IS NULL THEN 'no_ad'
         WHEN status IS NULL THEN 'no_status'
-        WHEN upper(status) IN ('QRN', 'QUAR', 'ERROR') OR (platform = 'meta' AND upper(status) = 'QUARANTINED') THEN 'status'
+        WHEN upper(status) IN ('QRN', 'QUAR', 'ERROR') OR (platform = 'meta' AND upper(status) = 'QUARANTINED')
+            THEN 'status'
         WHEN clock_time IS NULL THEN 'time'
     END AS refusal
 FROM feed_rows

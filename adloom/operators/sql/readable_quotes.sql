@@ -1,7 +1,9 @@
 -- The exchange quotes that have a currency and a readable stamp, with its clock time and its UTC time.
 -- uses: white_space
 SELECT quote_currency, rate, upper(trim(quote_currency, (FROM white_space))) AS currency,
-    try_strptime(replace(parts.day, '/', '-') || ' ' || parts.clock, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) AS clock_time,
+    try_strptime(
+        replace(parts.day, '/', '-') || ' ' || parts.clock, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']
+    ) AS clock_time,
     clock_time - to_minutes(
         if(length(parts.shift) = 6, parts.shift[1:3]::INT * 60 + (parts.shift[1] || parts.shift[5:6])::INT, 0)
     ) AS rate_time

@@ -22,7 +22,9 @@ tried AS (
 ),
 matched AS (
     SELECT *,
-        list_distinct([guess FOR guess IN guesses IF timezone(zone_id, timezone('UTC', guess)) = clock_time]) AS instants
+        list_distinct(
+            [guess FOR guess IN guesses IF timezone(zone_id, timezone('UTC', guess)) = clock_time]
+        ) AS instants
     FROM tried
 )
 SELECT *,

@@ -48,9 +48,10 @@ class Star:
         if not allow_empty and unified.isEmpty():
             return
         spark = self.warehouse.spark
+        dimensions = (self.time, self.platform, self.status, self.device)
         with scratch_folder(spark) as folder:
             number = partial(_numbered, unified, as_stored, Warehouse(spark, folder))
-            extensions = (partial(each.extend, unified) for each in (self.time, self.platform, self.status, self.device))
+            extensions = (partial(dimension.extend, unified) for dimension in dimensions)
             numbered, *_ = run_concurrently(spark, [number, *extensions, self.account.ensure_default])
             facts = self._keyed(numbered).sortWithinPartitions("platform_id", "time_id")
             self.warehouse.replace(FACT_TABLE, facts, partition_by=["platform_id"])

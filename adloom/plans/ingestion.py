@@ -1,21 +1,14 @@
 """Jobs that read uploaded CSV files."""
 
 import hashlib
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.numbers import cut_count, is_number, micros_to_money, parse_integer, parse_number, to_money
-from adloom.functions.text import look_up
-from adloom.functions.times import utc_time
-from adloom.operators import full_rules
+from adloom.operators import full_rules, upload_scans
 from adloom.operators.migrations import add_column
 from adloom.operators.raw_tables import replace_raw_tables
-from adloom.operators.roles import text_metric
-from adloom.schemas import COUNTS, METRICS, UNIFIED_ADS, UNIFIED_COLUMNS
-from adloom.sources.feeds import ALL_SPECS, AUDIO, Feed, FeedSpec
-from adloom.sources.uploads import loadable, parse_uploads, read_uploads, records_of, with_names
+from adloom.sources.feeds import AUDIO, FeedSpec
+from adloom.sources.uploads import read_uploads
 from adloom.sources.warehouse import Warehouse
 
 
@@ -30,82 +23,23 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the platforms' CSV uploads into typed rows, counting the metrics that are no number."""
-
-    def per_feed(value_of: Callable[[FeedSpec], str | None]) -> Column:
-        return look_up("table_name", {spec.raw_table: value_of(spec) for spec in ALL_SPECS})
-
-    parsed = parse_uploads(read_uploads(Warehouse(spark, data_dir)), [spec.raw_table for spec in ALL_SPECS])
-    in_micros = F.col("table_name").isin(*(spec.raw_table for spec in ALL_SPECS if spec.spend_in_micros))
-    described = parsed.withColumns({"platform": per_feed(lambda spec: spec.platform), "in_micros": in_micros})
-    headers = {"ad_id": per_feed(lambda spec: spec.ad), "ad_name": "ad_name"}
-    headers |= {role: per_feed(lambda spec, role=role: spec.metric_columns[role]) for role in METRICS}
-    records = records_of(described, headers, keep=["file_path", "record_no", "platform", "in_micros"])
-
-    def to_spend(number: Column) -> Column:
-        return F.when(F.col("in_micros"), micros_to_money(number)).otherwise(to_money(number))
-
-    metrics = {role: text_metric(role, to_spend if role == "spend" else cut_count, missing=0) for role in METRICS}
-    bad_numbers = sum(F.when(~is_number(role), 1).otherwise(0) for role in METRICS)
-    return records.withColumns({**metrics, "bad_numbers": bad_numbers}).drop("in_micros")
+    return upload_scans.typed_records(read_uploads(Warehouse(spark, data_dir)))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each column of each loadable upload from all its values, without a shuffle."""
-
-    def describe(name: Column, index: Column) -> Column:
-        values = F.array_compact(F.transform("records", lambda record: F.get(record, index)))
-        return F.struct((index + 1).alias("position"), name.alias("column_name"), values.alias("values"))
-
-    value_count = F.array_size("values").cast("bigint")
-    inferred_type = (
-        F.when(value_count == 0, "empty")
-        .when(F.forall("values", lambda value: parse_integer(value).isNotNull()), "bigint")
-        .when(F.forall("values", is_number), "double")
-        .when(F.forall("values", lambda value: F.lower(value).isin("true", "false")), "boolean")
-        .otherwise("string")
-    )
-    return (
-        loadable(parse_uploads(read_uploads(Warehouse(spark, data_dir))))
-        .select("file_path", F.array_size("records").alias("size"), F.transform("header", describe).alias("columns"))
-        .select("file_path", "size", F.inline_outer("columns"))
-        .select(
-            *("file_path", "position", "column_name"),
-            inferred_type.alias("inferred_type"),
-            value_count.alias("value_count"),
-            (F.col("size") - value_count).alias("missing_count"),
-        )
-    )
+    """Infer the type of every column of every upload, as loading a file of unknown schema needs."""
+    return upload_scans.column_types(read_uploads(Warehouse(spark, data_dir)))
 
 
 def resolve_feed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide per upload folder and platform which table to standardize: the cleaned, the raw or none."""
-    uploads = read_uploads(Warehouse(spark, data_dir))
-    candidates = {
-        spec.platform: [spec.clean_table, spec.raw_table] if spec.device else [spec.raw_table] for spec in ALL_SPECS
-    }
-    tables = [table for choices in candidates.values() for table in choices]
-    sizes = loadable(parse_uploads(uploads, tables)).select("folder", "table_name", F.array_size("records").alias("size"))
-    folders = (
-        sizes.unionByName(with_names(uploads).select("folder"), allowMissingColumns=True)
-        .groupBy("folder")
-        .agg(*(F.sum(F.when(F.col("table_name") == table, F.col("size"))).alias(table) for table in tables))
-    )
-
-    def choice(platform: str, choices: list[str]) -> Column:
-        return F.struct(
-            F.lit(platform).alias("platform"),
-            F.coalesce(*(F.when(F.isnotnull(table), table) for table in choices)).alias("source_table"),
-            F.coalesce(*choices, F.lit(0)).alias("row_count"),
-        )
-
-    return folders.select("folder", F.inline(F.array(*(choice(*entry) for entry in candidates.items()))))
+    return upload_scans.feed_sources(read_uploads(Warehouse(spark, data_dir)))
 
 
 def conform_custom_feed(spark: SparkSession, data_dir: str, spec: FeedSpec = AUDIO) -> DataFrame:
     """Conform the uploads of a source that ``spec`` describes, without quarantine or conversion."""
-    parsed = parse_uploads(read_uploads(Warehouse(spark, data_dir)), [spec.raw_table])
-    records = records_of(parsed, {name: name for name in spec.source_columns})
-    return full_rules.conform([Feed(spec, records)]).drop("reason")
+    feed = upload_scans.uploaded_feed(read_uploads(Warehouse(spark, data_dir)), spec)
+    return full_rules.conform([feed]).drop("reason")
 
 
 def migrate_add_video_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,20 +47,11 @@ def migrate_add_video_views(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Old rows read 0 without being rewritten; a newer row's own null stays null.
     """
-    exports = parse_uploads(read_uploads(Warehouse(spark, data_dir)), [UNIFIED_ADS])
-    exports = exports.withColumn("is_old", ~F.array_contains("header", "video_views"))
-    records = records_of(exports, {name: name for name in UNIFIED_COLUMNS}, keep=["file_path", "is_old"])
-    typed = records.withColumns(
-        {
-            "timestamp_utc": utc_time("timestamp_utc"),
-            "spend": to_money(parse_number("spend")),
-            **{name: cut_count(parse_number(name)) for name in COUNTS},
-        }
-    )
+    exports = upload_scans.unified_exports(read_uploads(Warehouse(spark, data_dir)))
     path = Warehouse(spark, out_dir).path("unified_exports")
     # Warehouses share the session's catalog, so the table is named after its location.
     table = f"unified_exports_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-    typed.where("is_old").drop("video_views").write.saveAsTable(table, "parquet", "overwrite", path=path)
+    exports.where("is_old").drop("video_views").write.saveAsTable(table, "parquet", "overwrite", path=path)
     add_column(spark, table, "video_views", "bigint", default_sql="0")
-    typed.where("NOT is_old").write.saveAsTable(table, "parquet", "append")
+    exports.where("NOT is_old").write.saveAsTable(table, "parquet", "append")
     return spark.table(table).select("file_path", "ad_id", "platform", "impressions", "video_views", "is_old")

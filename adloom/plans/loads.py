@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import money_total, total, totals, usd_spend
+from adloom.functions.numbers import money_total, total, usd_spend
 from adloom.functions.times import is_before
 from adloom.operators import full_rules, sql_rules
 from adloom.operators.dimensions import TimeDimension
@@ -87,20 +87,22 @@ def reload_overlapping_days(spark: SparkSession, data_dir: str, out_dir: str | N
     A new history starts as the staging table.
     """
     source, history = Warehouse(spark, data_dir), DailyHistory(Warehouse(spark, out_dir))
-    stored = history.read() if history.exists() else history.replace_days(source.read(STAGED_ADS), load=0)
-    before = pin(stored.groupBy("platform", "day").agg(F.count("*").alias("rows_before"), F.max("load").alias("load")))
-    load = before.agg(F.coalesce(F.max("load"), F.lit(0)) + 1).first()[0]
-    after = history.replace_days(standardized_rows(source), load).groupBy("platform", "day").agg(
+    if not history.exists():
+        history.replace_days(source.read(STAGED_ADS))
+    before = pin(history.read().groupBy("platform", "day").agg(F.count("*").alias("rows_before")))
+    load = history.replace_days(standardized_rows(source))
+    days = history.read().groupBy("platform", "day")
+    after = days.agg(
         F.count("*").alias("rows_after"),
-        *totals("impressions"),
+        total("impressions").alias("impressions"),
         money_total(usd_spend()).alias("spend_usd"),
-        (F.max("load") == load).alias("is_loaded"),
+        F.max("load").alias("load"),
     )
-    return after.join(before, ["platform", "day"], "left").select(
-        *("platform", "day"),
-        _action(F.col("is_loaded"), F.isnotnull("rows_before"), "replaced", "added"),
-        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
-        *("rows_after", "impressions", "spend_usd"),
+    action = _action(F.col("load") == load, F.col("rows_before") > 0, "replaced", "added")
+    return (
+        after.join(before, ["platform", "day"], "left")
+        .fillna({"rows_before": 0})
+        .select("platform", "day", action, "rows_before", "rows_after", "impressions", "spend_usd")
     )
 
 

@@ -9,7 +9,8 @@ SELECT platform, ad_id, ad_name, impressions,
 FROM (
     SELECT *, lower(trim(device, (FROM white_space))) AS spelling
     FROM (
-        SELECT 'meta' AS platform, meta_ad_id AS ad_id, ad_name, impressions, device_platform AS device FROM raw_meta_ads_hourly
+        SELECT 'meta' AS platform, meta_ad_id AS ad_id, ad_name, impressions,
+            device_platform AS device FROM raw_meta_ads_hourly
         UNION ALL SELECT 'tiktok', ad_id, ad_name, impressions, device_type FROM raw_tiktok_ads_hourly
         UNION ALL SELECT 'youtube', ad_id, ad_name, impressions, device_category FROM raw_youtube_ads_hourly
     )

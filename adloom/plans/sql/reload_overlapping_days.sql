@@ -7,7 +7,8 @@ WITH sides AS (
     WHERE timestamp_utc IS NOT NULL
     GROUP BY ALL
 )
-SELECT platform, day, CASE WHEN count(*) = 2 THEN 'replaced' WHEN bool_or(is_new) THEN 'added' ELSE 'kept' END AS action,
+SELECT platform, day, CASE WHEN count(*) = 2 THEN 'replaced' WHEN bool_or(is_new) THEN 'added'
+    ELSE 'kept' END AS action,
     max(if(is_new, 0, row_count)) AS rows_before, last(row_count ORDER BY is_new) AS rows_after,
     last(impressions ORDER BY is_new) AS impressions, last(spend_usd ORDER BY is_new) AS spend_usd
 FROM sides

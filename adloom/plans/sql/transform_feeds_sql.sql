@@ -3,7 +3,9 @@ WITH winners AS (
     SELECT quote_currency, date_trunc('hour', clock_time) AS quote_hour, rate
     FROM readable_quotes
     WHERE quote_currency <> 'USD'
-    QUALIFY row_number() OVER (PARTITION BY quote_currency, quote_hour ORDER BY clock_time DESC, rate DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY quote_currency, quote_hour ORDER BY clock_time DESC, rate DESC NULLS LAST
+    ) = 1
 ),
 priced AS (
     SELECT *, quote_hour IS NOT NULL AND rate IS DISTINCT FROM 0 AS converts,
@@ -14,7 +16,9 @@ priced AS (
     WHERE refusal IS NULL
 )
 SELECT ad_id, platform, clock_time AS timestamp_utc, impressions, clicks,
-    if(converts, try_cast(micros::DECIMAL(30, 0) * 0.000001 AS DECIMAL(18, 6)), try_cast(spend AS DECIMAL(18, 6))) AS spend,
+    if(
+        converts, try_cast(micros::DECIMAL(30, 0) * 0.000001 AS DECIMAL(18, 6)), try_cast(spend AS DECIMAL(18, 6))
+    ) AS spend,
     if(converts, 'USD', currency) AS currency,
     CASE
         WHEN upper(status) IN ('VAL', 'VALID') THEN 'VALIDATED'
@@ -25,7 +29,8 @@ SELECT ad_id, platform, clock_time AS timestamp_utc, impressions, clicks,
     video_views,
     CASE
         WHEN lower(device) IN ('mobile', 'desktop') THEN lower(device)
-        WHEN platform || ':' || lower(device) IN ('meta:moblie', 'tiktok:phone', 'tiktok:ph0ne', 'youtube:mobil') THEN 'mobile'
+        WHEN platform || ':' || lower(device) IN ('meta:moblie', 'tiktok:phone', 'tiktok:ph0ne', 'youtube:mobil')
+            THEN 'mobile'
         WHEN platform || ':' || lower(device) = 'meta:deskotp' THEN 'desktop'
         WHEN platform || ':' || lower(device) IN ('tiktok:tablet', 'youtube:tablet', 'youtube:tv') THEN lower(device)
         ELSE 'unknown'

@@ -1,6 +1,8 @@
 -- The uploads of meta, tiktok and youtube with their columns named by role and counts rounded half to even.
 -- uses: upload_rows
-WITH roles(platform, ad, stamp, clicks_in, spend_in, unit, currency_in, lifecycle_in, status_in, views_in, device_in) AS (
+WITH roles(
+    platform, ad, stamp, clicks_in, spend_in, unit, currency_in, lifecycle_in, status_in, views_in, device_in
+) AS (
     VALUES
         ('meta', 'meta_ad_id', 'hour_start_local', 'clicks_all', 'spend', 1.0, 'currency', 'delivery_status',
             'pipeline_status', 'video_view_2s', 'device_platform'),

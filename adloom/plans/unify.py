@@ -23,6 +23,11 @@ def clean_feed_devices(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rows.selectExpr("platform", "ad_id", "string(ad_name)", "impressions", "device_type")
 
 
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show all feed rows conformed but not yet split or converted, as a dry run that stores nothing."""
+    return conformed_rows(Warehouse(spark, data_dir))
+
+
 def standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Conform all feeds to UTC and US dollars, set bad rows aside, and return the unified table.
 
@@ -40,7 +45,7 @@ def standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def standardize_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``ads_quarantine`` by the rows that standardization sets aside, in their own currency."""
-    conformed = full_rules.conform(find_feeds(Warehouse(spark, data_dir), prefer_cleaned=True))
+    conformed = conformed_rows(Warehouse(spark, data_dir))
     return Warehouse(spark, out_dir).replace(ADS_QUARANTINE, full_rules.quarantined(conformed))
 
 
@@ -68,9 +73,14 @@ def fx_convert_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.convert_at_latest_rate(source.read(STAGED_ADS), source.read(FX_QUOTES))
 
 
+def conformed_rows(source: Warehouse) -> DataFrame:
+    """The rows of the feeds in ``source``, cleaned ones preferred, before the quarantine split."""
+    return full_rules.conform(find_feeds(source, prefer_cleaned=True))
+
+
 def standardized_rows(source: Warehouse) -> DataFrame:
     """What the full rules make of the feeds in ``source``, without storing it."""
-    return full_rules.standardize(full_rules.conform(find_feeds(source, prefer_cleaned=True)), source.read(FX_QUOTES))
+    return full_rules.standardize(conformed_rows(source), source.read(FX_QUOTES))
 
 
 def store_by_full_rules(feeds: Sequence[Feed], quotes: DataFrame, target: Warehouse) -> DataFrame:

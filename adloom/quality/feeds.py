@@ -14,7 +14,7 @@ from adloom.operators.full_rules import with_reason
 from adloom.operators.roles import by_role, with_clock_time
 from adloom.operators.scans import union_all
 from adloom.operators.zones import with_utc_time
-from adloom.schemas import ADS_QUARANTINE, METRICS, MONEY_TOTAL, UNIFIED_ADS
+from adloom.schemas import AD, ADS_QUARANTINE, COUNTS, METRICS, MONEY_TOTAL, UNIFIED_ADS
 from adloom.sources.feeds import Feed
 from adloom.sources.literals import constant_table
 
@@ -35,6 +35,29 @@ def status_domains(feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def quarantine_losses(conformed: DataFrame) -> DataFrame:
+    """Per platform and UTC day, the quarantined rows and the counts lost with them.
+
+    A row is covered, and nothing is lost, if an accepted row has the same ad, time and device.
+    """
+    is_quarantined, is_covered = F.isnotnull("reason"), F.col("is_covered")
+    return (
+        conformed.groupBy(*AD, "timestamp_utc", "device_type")
+        .agg(
+            F.count_if(is_quarantined).alias("rows"),
+            F.bool_or(~is_quarantined).alias("is_covered"),
+            *(F.try_sum(F.when(is_quarantined, F.col(name))).alias(name) for name in COUNTS),
+        )
+        .where(F.col("rows") > 0)
+        .groupBy("platform", F.to_date("timestamp_utc").alias("day"))
+        .agg(
+            F.sum("rows").alias("quarantined_rows"),
+            total(F.when(is_covered, F.col("rows"))).alias("covered_rows"),
+            *(total(F.when(~is_covered, F.col(name))).alias(f"lost_{name}") for name in COUNTS),
+        )
+    )
+
+
 def zone_outcomes(feeds: Sequence[Feed]) -> DataFrame:
     """Per platform and zone spelling, how times became UTC and the range of offsets applied."""
     offset = whole_units(F.col("clock_time") - F.col("timestamp_utc"), "minute").cast("int")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators import full_rules, sql_rules
 from adloom.plans.loads import star_by_full_rules, star_from_staging
-from adloom.quality import feeds, rates, staging, uploads, warehouse
+from adloom.plans.unify import conformed_rows
+from adloom.quality import feeds, rates, staging, topics, uploads, warehouse
 from adloom.quality.verdicts import with_logged_verdict
-from adloom.schemas import FX_QUOTES, STAGED_ADS, STORED_DIM_TIME
+from adloom.runtime import spread
+from adloom.schemas import FX_QUOTES, STAGED_ADS, STORED_DIM_TIME, TOPIC_MESSAGES
 from adloom.sources.feeds import ALL_SPECS, DEVICE_SPECS, ZONE_SPECS, find_feeds, require_feeds
 from adloom.sources.uploads import read_uploads
 from adloom.sources.warehouse import Warehouse
@@ -60,6 +62,11 @@ def status_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.status_domains(find_feeds(Warehouse(spark, data_dir)))
 
 
+def quarantine_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per platform and day what quarantine really costs: the rows that no accepted report covers."""
+    return feeds.quarantine_losses(conformed_rows(Warehouse(spark, data_dir)))
+
+
 def timezone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each zone spelling how local times became UTC, and where the conversion fell back."""
     return feeds.zone_outcomes(find_feeds(Warehouse(spark, data_dir), ZONE_SPECS))
@@ -81,13 +88,13 @@ def rule_set_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much standardized spend was really converted and how much was only labelled as dollars."""
     source = Warehouse(spark, data_dir)
-    return rates.coverage(_accepted_rows(source), source.read(FX_QUOTES))
+    return rates.coverage(full_rules.accepted(conformed_rows(source)), source.read(FX_QUOTES))
 
 
 def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of hours without a usable exchange rate, and the rows that each left unconverted."""
     source = Warehouse(spark, data_dir)
-    return rates.rate_gaps(_accepted_rows(source), source.read(FX_QUOTES))
+    return rates.rate_gaps(full_rules.accepted(conformed_rows(source)), source.read(FX_QUOTES))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +136,12 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str, out_dir: str |
     return with_logged_verdict("row_count_reconciliation", warehouse.reconcile_counts(find_feeds(source), star))
 
 
-def _accepted_rows(source: Warehouse) -> DataFrame:
-    return full_rules.accepted(full_rules.conform(find_feeds(source, prefer_cleaned=True)))
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the offsets that are missing from the stored topics, where messages may have been lost."""
+    return topics.offset_gaps(Warehouse(spark, data_dir).read(TOPIC_MESSAGES))
+
+
+def publication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the status topic with the staging table day by day, to find facts that were never published."""
+    source = Warehouse(spark, data_dir)
+    return topics.publication_coverage(source.read(STAGED_ADS), spread(source.read(TOPIC_MESSAGES)))

@@ -15,6 +15,7 @@ reached(file_path, other_path) AS (
     UNION
     SELECT reached.file_path, links.other_path FROM reached JOIN links ON links.file_path = reached.other_path
 )
-SELECT file_path, min(other_path) AS group_path, count(*) AS group_files, coalesce(any_value(shared), 0) AS shared_records
+SELECT file_path, min(other_path) AS group_path, count(*) AS group_files,
+    coalesce(any_value(shared), 0) AS shared_records
 FROM reached LEFT JOIN (SELECT file_path, count(DISTINCT record) AS shared FROM links GROUP BY ALL) USING (file_path)
 GROUP BY file_path

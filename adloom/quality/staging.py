@@ -52,9 +52,8 @@ def device_domain(unified: DataFrame) -> DataFrame:
     """Each non-null device value, whether it is allowed, and where it occurs."""
     return (
         unified.where(F.isnotnull("device_type"))
-        .groupBy("device_type")
+        .groupBy("device_type", F.col("device_type").isin(*ALLOWED_DEVICES).alias("is_expected"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("platform").alias("platforms"))
-        .select("device_type", F.col("device_type").isin(*ALLOWED_DEVICES).alias("is_expected"), "row_count", "platforms")
     )
 
 
@@ -78,15 +77,17 @@ def stratified_sample(unified: DataFrame, size: int, seed: int) -> DataFrame:
 
     # The hash skips nulls, so which columns are null is hashed as well.
     row_hash = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    by_priority = Window.partitionBy(*stratum).orderBy(priority(F.col("copy")), *columns)
     drawn = (
         unified.groupBy(*columns)
         .count()
         .withColumn("row_hash", row_hash)
         .withColumn("copy", F.explode(F.sequence(one, F.least(copies, F.lit(size)))))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*stratum).orderBy(priority(F.col("copy")), *columns)))
+        .withColumn("rank", F.row_number().over(by_priority))
         .where(F.col("rank") <= size)
     )
-    strata = unified.groupBy(*stratum).agg(F.count("*").alias("stratum_rows")).toDF("_platform", "_status", "stratum_rows")
-    same_stratum = F.col("platform").eqNullSafe(F.col("_platform")) & F.col("pipeline_status").eqNullSafe(F.col("_status"))
+    # Structs are equal even where their fields are null.
+    strata = unified.groupBy(*stratum).count().select(F.struct(*stratum), "count").toDF("stratum", "stratum_rows")
+    same_stratum = F.struct(*stratum) == F.col("stratum")
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return drawn.join(strata, same_stratum).select(*stratum, "stratum_rows", weight.alias("weight"), *columns[2:])

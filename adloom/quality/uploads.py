@@ -29,7 +29,8 @@ def check_clean_feeds(uploads: DataFrame) -> DataFrame:
         parse_uploads(uploads, [spec.clean_table for spec in DEVICE_SPECS])
         .withColumn("bad_values", F.when(F.isnull("error") & (place > 0), bad_values))
         .select(
-            *("folder", "file_name"),
+            "folder",
+            "file_name",
             outcome.alias("outcome"),
             F.array_size("bad_values").cast("bigint").alias("bad_rows"),
             F.array_size(F.array_distinct("bad_values")).cast("bigint").alias("bad_kinds"),
@@ -48,7 +49,8 @@ def header_drift(uploads: DataFrame, expected_columns: Mapping[str, Sequence[str
 
     files = loadable(parse_uploads(uploads, list(expected_columns))).join(schemas, "table_name")
     return files.select(
-        *("file_path", "table_name"),
+        "file_path",
+        "table_name",
         only_in("expected", "header").alias("absent_columns"),
         only_in("header", "expected").alias("extra_columns"),
         (F.array_intersect("header", "expected") != F.array_intersect("expected", "header")).alias("reordered"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.labels import is_quarantine_code
 from adloom.functions.numbers import total
+from adloom.operators.dimensions import Dimension
 from adloom.operators.scans import union_all, with_position
 from adloom.operators.star import Star
 from adloom.quality.staging import count_violations, device_domain, repeats
@@ -21,9 +22,9 @@ from adloom.sources.warehouse import Warehouse
 def check_load(staged: DataFrame, star: Star) -> DataFrame:
     """Compare the stored star with the rows that it was loaded from: one row per check."""
     is_fact = F.col("is_fact")
-    facts = _with_members(star, star.platform, star.time, star.device).withColumns(
-        {"is_fact": F.lit(True), "is_faulty": F.isnull("platform") | F.isnull("timestamp_utc") | F.isnull("device_type")}
-    )
+    is_unjoined = F.isnull("platform") | F.isnull("timestamp_utc") | F.isnull("device_type")
+    joined = _with_members(star, star.platform, star.time, star.device)
+    facts = joined.withColumns({"is_fact": F.lit(True), "is_faulty": is_unjoined})
     inputs = staged.withColumns({"is_fact": F.lit(False), "is_faulty": is_quarantine_code("pipeline_status")})
 
     def differs(value: Column) -> Column:
@@ -70,11 +71,14 @@ def key_violations(star: Star) -> DataFrame:
         for dimension in dimensions
     }
     fact_rules = {"fact_id_unique": repeats("fact_id"), "ad_id_null": F.count_if(F.isnull("ad_id"))}
-    of_facts = [count_violations(star.facts(), fact_rules), count_violations(_with_members(star, *dimensions), references)]
+    of_facts = [
+        count_violations(star.facts(), fact_rules),
+        count_violations(_with_members(star, *dimensions), references),
+    ]
     return union_all(of_dimensions + of_facts)
 
 
-def _with_members(star: Star, *dimensions) -> DataFrame:
+def _with_members(star: Star, *dimensions: Dimension) -> DataFrame:
     """All facts, each with its member of every given dimension or null."""
     facts = star.facts()
     for dimension in dimensions:
@@ -123,7 +127,8 @@ def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         columns = enumerate(table.dtypes, start=1)
         return [(name, position, column, kind.removesuffix("_ntz"), True) for position, (column, kind) in columns]
 
-    rows = [row for table in run_concurrently(warehouse.spark, (partial(describe, name) for name in names)) for row in table]
+    descriptions = run_concurrently(warehouse.spark, (partial(describe, name) for name in names))
+    rows = [row for description in descriptions for row in description]
     columns = dict(zip(("table_name", "position", "column_name", "data_type", "found"), zip(*rows)))
     return constant_table(warehouse.spark, **columns).selectExpr(
         "table_name", "int(position)", "string(column_name)", "string(data_type)", "found"

@@ -24,7 +24,8 @@ def spend_per_ad(unified: DataFrame, *periods: Column) -> DataFrame:
     The aggregation is partial in each task, so even an ad with most of the rows comes out as one row
     per period. Windows over an ad are safe after it.
     """
-    return timed(in_dollars(unified)).groupBy(*AD, *periods).agg(F.count("*").alias("facts"), F.sum("spend").alias("spend"))
+    facts = timed(in_dollars(unified))
+    return facts.groupBy(*AD, *periods).agg(F.count("*").alias("facts"), F.sum("spend").alias("spend"))
 
 
 def daily_spend(unified: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators.events import announcements
 from adloom.reports import lifecycle, sketches, spend, summary
+from adloom.runtime import spread
 from adloom.schemas import STAGED_ADS, TOPIC_MESSAGES
 from adloom.sources.warehouse import Warehouse
 
@@ -85,7 +86,7 @@ def ad_fatigue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_announced_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute spend to the state last announced on the lifecycle topic, to find spend while paused."""
-    messages = Warehouse(spark, data_dir).read(TOPIC_MESSAGES)
+    messages = spread(Warehouse(spark, data_dir).read(TOPIC_MESSAGES))
     return lifecycle.spend_by_announced_status(_staged(spark, data_dir), announcements(messages))
 
 

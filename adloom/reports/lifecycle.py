@@ -26,7 +26,10 @@ def status_history(unified: DataFrame) -> DataFrame:
     daily_runs = _merge_runs(moments.withColumn("day", F.to_date("valid_from")), *AD, "day")
     valid_to = F.lead("valid_from").over(Window.partitionBy(*AD).orderBy("version"))
     return _merge_runs(daily_runs, *AD).select(
-        *(*AD, "version", "lifecycle_status", "valid_from"),
+        *AD,
+        "version",
+        "lifecycle_status",
+        "valid_from",
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
         "observed_times",
@@ -84,9 +87,14 @@ def fatigue_cohorts(unified: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_ads"), *totals("impressions", "clicks"))
         .withColumn("ctr", ratio("clicks", "impressions"))
         .select(
-            *("platform", "launch_week", "age_weeks"),
+            "platform",
+            "launch_week",
+            "age_weeks",
             at_launch("active_ads").alias("cohort_ads"),
-            *("active_ads", "impressions", "clicks", "ctr"),
+            "active_ads",
+            "impressions",
+            "clicks",
+            "ctr",
             ratio("ctr", at_launch("ctr")).alias("ctr_index"),
         )
     )

@@ -52,7 +52,10 @@ def rolling_spend(unified: DataFrame) -> DataFrame:
         .select(*AD, F.posexplode(F.sequence("day", "until")).alias("days_silent", "day"), "facts", "spend")
         .withColumns({name: F.when(reported, F.col(name)).otherwise(0) for name in ("facts", "spend")})
         .select(
-            *(*AD, "day", "facts", "spend"),
+            *AD,
+            "day",
+            "facts",
+            "spend",
             F.sum("spend").over(week).try_cast(MONEY_TOTAL).alias("spend_7d"),
             F.sum("spend").over(lifetime).try_cast(MONEY_TOTAL).alias("spend_to_date"),
             F.count_if(reported).over(week).cast("int").alias("active_days_7d"),
@@ -110,7 +113,9 @@ def anomalies(unified: DataFrame, min_days: int = 7, threshold: int = 5) -> Data
         with_median(centred, F.abs(excess), "deviation")
         .where((deviation > 0) & (F.abs(excess) > deviation * threshold))
         .select(
-            *(*AD, "day", "spend"),
+            *AD,
+            "day",
+            "spend",
             F.col("median_spend").cast("double"),
             deviation.cast("double"),
             ratio(excess, deviation).alias("score"),
@@ -157,8 +162,9 @@ def reallocate_budgets(unified: DataFrame, max_growth: int = 2) -> DataFrame:
         .withColumn("cost_per_click", ratio("spend", "clicks"))
     )
     ads = range_blocks(eligible, "platform", *order)
-    platforms = ads.groupBy("platform").agg(F.sum("spend").alias("budget"), F.sum("clicks").alias("all_clicks"))
-    capped = {"capped_spend": (F.sum, F.col("spend")), "capped_clicks": (F.sum, F.col("clicks"))}
+    clicks = F.col("clicks").cast("decimal(19,0)")
+    platforms = ads.groupBy("platform").agg(F.sum("spend").alias("budget"), F.sum(clicks).alias("all_clicks"))
+    capped = {"capped_spend": (F.sum, F.col("spend")), "capped_clicks": (F.sum, clicks)}
     left_over = F.col("budget") - F.coalesce("capped_spend", F.lit(0)) * max_growth
     price = ratio(left_over, F.col("all_clicks") - F.coalesce("capped_clicks", F.lit(0)))
     prices = (

@@ -80,7 +80,12 @@ def kpi_cube(unified: DataFrame) -> DataFrame:
         .cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *measures)
         .select(
-            *("rolled_up", *dimensions, "facts", "impressions", "clicks", "spend"),
+            "rolled_up",
+            *dimensions,
+            "facts",
+            "impressions",
+            "clicks",
+            "spend",
             ratio("clicks", "impressions").alias("ctr"),
             ratio("spend", "clicks").alias("cpc"),
             ratio(F.col("spend") * 1000, "impressions").alias("cpm"),

@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a shared folder, reliable checkpoints and concurrent actions."""
+"""What jobs need from the cluster: a shared folder, reliable checkpoints, size checks and concurrent actions."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -58,11 +58,30 @@ def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     A few megabytes of Parquet make one task, however much text they unpack to. For a stream, the
     size is taken from the ``stored`` table that it reads.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = (rows if stored is None else stored)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores, size = _cores(rows), _input_bytes(rows if stored is None else stored)
     return rows.repartition(cores) if _TINY_BYTES < size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows for a write that is partitioned by ``columns``.
+
+    A small partition gets one file and a large one is split over several tasks. Rebalancing would
+    merge a small input into one task that creates every file in turn, so that is hashed instead.
+    """
+    if _input_bytes(rows) < _cores(rows) * _SMALL_BYTES_PER_CORE:
+        return rows.repartition(_cores(rows), *columns)
+    return rows.hint("rebalance", *columns)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. What is lost with an executor is computed again."""

@@ -1,9 +1,12 @@
 """Tables kept as headed CSV, read and written by Spark's own CSV source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
 
-from adloom.functions.csv_text import null_if_missing
-from adloom.functions.text import quoted
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adloom.functions.csv_text import inferred_type, null_if_missing
+from adloom.functions.text import quoted, trim
 
 # Quotes are escaped by doubling and padding is data, unlike in Spark's default dialect.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -11,7 +14,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with one headed CSV file per task."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path, mode="overwrite")
+    # As text, a time shows a fraction of a second only if it has one.
+    times = {name: rows[quoted(name)].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(times).write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -21,3 +26,17 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     """
     table = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     return table.select([null_if_missing(table[quoted(name)]).alias(name) for name in table.columns])
+
+
+def with_inferred_types(table: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
+    """Cast each text column to the type that all its values fit, which takes one pass over the table.
+
+    Name id columns in ``keep_text``, or they may lose their leading zeros.
+    """
+
+    def type_of(value: Column) -> Column:
+        return inferred_type(F.count(value), lambda test: F.bool_and(value.isNull() | test(value)))
+
+    kinds = table.agg(*(type_of(table[quoted(name)]).alias(name) for name in table.columns)).first().asDict()
+    typed = {name: kind for name, kind in kinds.items() if kind not in ("empty", "string") and name not in keep_text}
+    return table.withColumns({name: trim(quoted(name)).cast(kind) for name, kind in typed.items()})

@@ -69,18 +69,17 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's schema and rows, and return the stored table."""
-        return self._overwrite(name, rows, partition_by, "static")
+        self._overwrite(name, rows, partition_by, "static")
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*map(quoted, rows.columns))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Replace only the partitions that ``rows`` fall into, and return the stored table."""
-        return self._overwrite(name, rows, partition_by, "dynamic")
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace only the partitions that ``rows`` fall into."""
+        self._overwrite(name, rows, partition_by, "dynamic")
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Replace the CSV table of that name."""
         write_csv(rows, self.path(name, "csv"))
 
-    def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame:
+    def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", scope).partitionBy(*partition_by)
         writer.parquet(self.path(name), mode="overwrite")
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return stored.select(*map(quoted, rows.columns))

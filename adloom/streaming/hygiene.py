@@ -85,6 +85,7 @@ class HeavyKeys(MicroBatchConsumer):
 
     name = "heavy_keys"
     COUNTERS = 800
+    # Far enough below 1% that no counter's error can hide a key with that share.
     REPORTED_SHARE = 0.0075
 
     def __init__(self, warehouse: Warehouse):
@@ -113,5 +114,6 @@ class HeavyKeys(MicroBatchConsumer):
         self.summaries.write(totals.join(counters, "topic", "left"), batch_id)
 
     def result(self) -> DataFrame:
-        heavy = self.summaries.latest().where(F.col("estimated_messages") >= F.col("keyed_messages") * self.REPORTED_SHARE)
+        is_heavy = F.col("estimated_messages") >= F.col("keyed_messages") * self.REPORTED_SHARE
+        heavy = self.summaries.latest().where(is_heavy)
         return heavy.select("topic", F.lower(F.hex("msg_key")).alias("key_hex"), "keyed_messages", "estimated_messages")

@@ -33,11 +33,12 @@ class FileIngestion(MicroBatchConsumer):
         "file_path string, table_name string, stored_as string, landed_at timestamp_ntz, loaded boolean, "
         "row_count bigint, error string"
     )
+    COLUMN_SCHEMA = "stored_as string, place int, name string, stored_name string"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.log = BatchTable(warehouse, self.name, self.LOG_SCHEMA)
-        self.columns = BatchTable(warehouse, "raw_columns", "stored_as string, place int, name string, stored_name string")
+        self.columns = BatchTable(warehouse, "raw_columns", self.COLUMN_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         spark, known = self.warehouse.spark, self._layouts(before=batch_id)

@@ -15,7 +15,10 @@ class HourlyMetrics(UpsertingConsumer):
     """Delivery totals per event hour and device from the lifecycle topic."""
 
     name = "hourly_metrics"
-    schema = "hour_start timestamp_ntz, device_type string, events bigint, impressions bigint, clicks bigint, video_views bigint"
+    schema = (
+        "hour_start timestamp_ntz, device_type string, events bigint, impressions bigint, clicks bigint, "
+        "video_views bigint"
+    )
     keys = ("hour_start", "device_type")
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -150,7 +153,8 @@ class DeliverySessions(AccumulatingConsumer):
             time.alias("session_start"),
             time.alias("session_end"),
             F.lit(1).alias("events"),
-            *("impressions", "clicks"),
+            "impressions",
+            "clicks",
         )
 
     def result(self) -> DataFrame:

@@ -82,7 +82,9 @@ class StatusCounters(MicroBatchConsumer):
         # Summing the one stored row gives zeros before the first message too.
         counters = latest.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in latest.columns))
         return counters.withColumn("valid_count", F.col("total_events") - F.col("quarantined_count")).select(
-            *("total_events", "valid_count", "quarantined_count"),
+            "total_events",
+            "valid_count",
+            "quarantined_count",
             percentage("valid_count").alias("valid_pct"),
             percentage("quarantined_count").alias("quarantined_pct"),
             "total_video_views",
@@ -126,4 +128,5 @@ class RecentEvents(MicroBatchConsumer):
     def views_by_platform(self) -> DataFrame:
         """The window's video views per platform."""
         events = self.snapshots.latest().withColumnRenamed("source_platform", "platform")
-        return events.where(F.isnotnull("platform")).groupBy("platform").agg(F.try_sum("video_views").alias("video_views"))
+        platforms = events.where(F.isnotnull("platform")).groupBy("platform")
+        return platforms.agg(F.try_sum("video_views").alias("video_views"))

@@ -52,7 +52,8 @@ class LifecycleChanges(MicroBatchConsumer):
 
         # The last accepted announcement is the most recent of all that came before, stale or not.
         accepted = F.col("accepted")
-        is_change = (F.col("event_time") >= accepted.event_time) & (F.col("lifecycle_status") != accepted.lifecycle_status)
+        is_fresh = F.col("event_time") >= accepted.event_time
+        is_change = is_fresh & (F.col("lifecycle_status") != accepted.lifecycle_status)
         found = pin(scan(events, accepted=(F.max, by_recency())).where(accepted.isNull() | is_change))
         numbered = scan(found, changes=(F.sum, F.lit(1))).withColumns(
             {

@@ -33,10 +33,11 @@ class StatusRelay(MicroBatchConsumer):
 
     name = "status_relay"
     POSITION = "msg_partition int, msg_offset bigint"
+    SCHEMA = f"{POSITION}, channel string, event_name string, payload string"
 
     def __init__(self, warehouse: Warehouse, sink: Sink | None = None):
         super().__init__(warehouse)
-        self.outbox = BatchTable(warehouse, self.name, f"{self.POSITION}, channel string, event_name string, payload string")
+        self.outbox = BatchTable(warehouse, self.name, self.SCHEMA)
         self.skipped = BatchTable(warehouse, f"{self.name}_skipped", self.POSITION)
         self.sink = sink or self.outbox.write
 
@@ -46,7 +47,8 @@ class StatusRelay(MicroBatchConsumer):
 
     def transform(self, source: DataFrame) -> DataFrame:
         return with_payload(source.where(F.col("topic") == STATUS_TOPIC)).select(
-            *("msg_partition", "msg_offset"),
+            "msg_partition",
+            "msg_offset",
             F.lit(CHANNEL).alias("channel"),
             F.lit(EVENT_NAME).alias("event_name"),
             F.when(F.col("is_json"), F.col("text")).alias("payload"),

@@ -1,6 +1,8 @@
 -- uses: lifecycle_events
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY ad_id ORDER BY event_time) + INTERVAL 3 HOUR AS follows_pause
+    SELECT *, event_time > lag(event_time) OVER (
+        PARTITION BY ad_id ORDER BY event_time
+    ) + INTERVAL 3 HOUR AS follows_pause
     FROM lifecycle_events
     WHERE ad_id IS NOT NULL AND event_time IS NOT NULL AND impressions >= 1
 )

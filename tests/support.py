@@ -30,7 +30,8 @@ def at(hours: float = 0, days: float = 0) -> datetime:
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as mappings or as tuples, in a Spark schema."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows], layout)
+    mappings = [row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(mappings, layout)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
@@ -63,7 +64,9 @@ def unified_row(**values) -> dict:
     return row | {"spend": None if row["spend"] is None else Decimal(str(row["spend"]))}
 
 
-def message(offset: int, value, topic: str = STATUS_TOPIC, arrived_at: datetime | None = None, key: bytes | None = b"a") -> dict:
+def message(
+    offset: int, value, topic: str = STATUS_TOPIC, arrived_at: datetime | None = None, key: bytes | None = b"a"
+) -> dict:
     """A message. A mapping is sent as JSON and text as UTF-8; by default one arrives each second."""
     text = json.dumps(value) if isinstance(value, Mapping) else value
     return {
@@ -110,7 +113,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) if both_floats else one == other
 
     surplus, lacking = (sorted(rows.elements(), key=exact_part) for rows in (actual - expected, expected - actual))
-    assert len(surplus) == len(lacking), f"{len(surplus)} unexpected: {surplus[:3]}; {len(lacking)} missing: {lacking[:3]}"
+    assert len(surplus) == len(lacking), f"unexpected: {surplus[:3]}; missing: {lacking[:3]}"
     for got, wanted in zip(surplus, lacking):
         assert len(got) == len(wanted) and all(map(close, got, wanted)), f"{got} is not {wanted}"
 

@@ -39,11 +39,15 @@ def test_messages_hold_the_whole_row(spark, tmp_path):
 
 
 def test_each_run_sends_everything_again_and_consumers_can_read_it(spark, tmp_path, warehouse):
-    source = write_table(tmp_path, STAGED_ADS, UNIFIED_SCHEMA, [unified_row(), unified_row(), unified_row(pipeline_status="QRN")])
+    source = write_table(
+        tmp_path, STAGED_ADS, UNIFIED_SCHEMA, [unified_row(), unified_row(), unified_row(pipeline_status="QRN")]
+    )
     for _ in range(2):
         assert delivery.publish_events(spark, source, warehouse.root).count() == 6
     assert FileBroker(warehouse).read().select("topic", "msg_partition", "msg_offset").distinct().count() == 12
-    assert tuples(streaming.monitor_status_stream(spark, warehouse.root)) == [(6, 4, 2, Decimal("66.7"), Decimal("33.3"), 60)]
+    assert tuples(streaming.monitor_status_stream(spark, warehouse.root)) == [
+        (6, 4, 2, Decimal("66.7"), Decimal("33.3"), 60)
+    ]
 
 
 def test_nothing_is_published_after_a_failed_load(spark, tmp_path, warehouse):
@@ -60,7 +64,9 @@ def test_kafka_records_map_to_messages_and_back(spark):
 
 
 def test_rows_survive_the_database_unchanged(spark):
-    rows = frame(spark, UNIFIED_SCHEMA, [ODD_ROW, ODD_ROW, unified_row(ad_id="x" * 50000, timestamp_utc=None, currency="")])
+    rows = frame(
+        spark, UNIFIED_SCHEMA, [ODD_ROW, ODD_ROW, unified_row(ad_id="x" * 50000, timestamp_utc=None, currency="")]
+    )
     with embedded_database(spark) as database:
         database.replace("ads", rows)
         database.replace("ads", rows, keep_definition=True)

@@ -26,11 +26,18 @@ def check(spark, function, expected: dict, kind: str = "string") -> None:
 def test_trim_removes_exactly_unicode_white_space(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace() and not 0x1C <= code <= 0x1F]
     expected = {padded: "a b" for space in spaces for padded in (f"{space}a b", f"a b{space}{space}")}
-    check(spark, text.trim, expected | {"": "", " \t": "", None: None, "é~": "é~", "​a\x1f": "​a\x1f"})
+    check(spark, text.trim, expected | {"": "", " \t": "", None: None, "é~": "é~", "\u200ba\x1f": "\u200ba\x1f"})
 
 
 def test_statuses_and_devices_are_normalized(spark):
-    statuses = {" val ": "VALIDATED", "pub\xa0": "PUBLISHED", "recv": "RECEIVED", " quar": "QUARANTINED", "odd": "ODD", None: None}
+    statuses = {
+        " val ": "VALIDATED",
+        "pub\xa0": "PUBLISHED",
+        "recv": "RECEIVED",
+        " quar": "QUARANTINED",
+        "odd": "ODD",
+        None: None,
+    }
     check(spark, labels.normalize_status, statuses)
     devices = {"PH0NE": "mobile", "deskotp\t": "desktop", "tv": "tv", "móbile": "unknown", None: "unknown"}
     check(spark, labels.normalize_device, devices)
@@ -39,7 +46,7 @@ def test_statuses_and_devices_are_normalized(spark):
 def test_readable_times_become_utc(spark):
     readable = {
         "2024-03-10 02:30": datetime(2024, 3, 10, 2, 30),
-        "\t2024/02/29T08:00:01　": datetime(2024, 2, 29, 8, 0, 1),
+        "\t2024/02/29T08:00:01\u3000": datetime(2024, 2, 29, 8, 0, 1),
         "2024-01-01T06:00Z": datetime(2024, 1, 1, 6),
         "2024-01-01 08:00:00+08:00 ": datetime(2024, 1, 1),
         "2024-01-01 08:00-00:30": datetime(2024, 1, 1, 8, 30),
@@ -47,7 +54,8 @@ def test_readable_times_become_utc(spark):
     }
     unreadable = [
         None, "", "pending", "2024-01-01", "2023-02-29 00:00", "0000-01-01 00:00", "2024-01/01 00:00", "2024-1-1 00:00",
-        "2024-01-01 24:00", "2024-01-01 00:00:60", "2024-01-01 00:00:00.5", "2024-01-01 00:00+0800", "2024-01-01 00:00 UTC",
+        "2024-01-01 24:00", "2024-01-01 00:00:60", "2024-01-01 00:00:00.5", "2024-01-01 00:00+0800",
+        "2024-01-01 00:00 UTC",
     ]
     check(spark, times.utc_time, readable | dict.fromkeys(unreadable))
 
@@ -73,7 +81,9 @@ def test_counts_are_cut_or_rounded_half_to_even(spark):
 
 
 def test_micros_too_large_for_money_are_null(spark):
-    check(spark, numbers.micros_to_money, {1234567: Decimal("1.234567"), -1: Decimal("-0.000001"), 10**18: None}, "bigint")
+    check(
+        spark, numbers.micros_to_money, {1234567: Decimal("1.234567"), -1: Decimal("-0.000001"), 10**18: None}, "bigint"
+    )
 
 
 def test_money_is_divided_with_one_rounding(spark):
@@ -105,7 +115,15 @@ def test_exactly_one_json_value_is_accepted(spark):
     generator = random.Random(2)
     pieces = ["{", "}", "[", "]", ",", ":", '"a"', '"NaN"', '"\\""', "NaN", "-", "1", "null", " ", "'a'", '{"a":NaN}']
     texts = ["".join(generator.choices(pieces, k=generator.randint(0, 5))) for _ in range(4000)]
-    texts += ['{"a":1,"a":2}', '{"a":1} x', '{"a":1},0]', '{"a":Infinity}', "﻿{}", '{"a":01}', '["' + "\\\\" * 50000 + '",NaN]']
+    texts += [
+        '{"a":1,"a":2}',
+        '{"a":1} x',
+        '{"a":1},0]',
+        '{"a":Infinity}',
+        "\ufeff{}",
+        '{"a":01}',
+        '["' + "\\\\" * 50000 + '",NaN]',
+    ]
     values = {each.encode() for each in texts} | {None, b'{"a":"\xff"}', b'"\xed\xa0\x80"'}
     parsed = with_payload(frame(spark, "msg_value binary", [(value,) for value in values]))
     assert dict(tuples(parsed, "msg_value", "is_json")) == {value: is_json(value) for value in values}
@@ -138,7 +156,7 @@ def test_payload_fields_keep_their_json_types(spark):
 
 def read_with_csv_module(content: str) -> tuple | None:
     """The header and records of a loadable file, or None for a broken one."""
-    lines = io.StringIO(content.removeprefix("﻿") + "\nend", newline="")
+    lines = io.StringIO(content.removeprefix("\ufeff") + "\nend", newline="")
     *rows, last = (row for row in csv.reader(lines) if row)
     if last != ["end"] or not rows or max(map(len, rows)) > len(set(rows[0])):
         return None
@@ -148,10 +166,14 @@ def read_with_csv_module(content: str) -> tuple | None:
 def test_csv_text_is_split_like_the_csv_module_does(spark):
     generator = random.Random(3)
     pieces = ["a", "é", "NA", " ", "\\", ",", ",", '"', '""', '"x,\ny"', "\n", "\n", "\r\n"]
-    starts = ["", "a,b,c,d\n", '﻿"a",b,c\r\n', "﻿\n"]
-    contents = [generator.choice(starts) + "".join(generator.choices(pieces, k=generator.randint(0, 12))) for _ in range(3000)]
+    starts = ["", "a,b,c,d\n", '\ufeff"a",b,c\r\n', "\ufeff\n"]
+    contents = [
+        generator.choice(starts) + "".join(generator.choices(pieces, k=generator.randint(0, 12))) for _ in range(3000)
+    ]
     contents.append('a\n"' + 'x""' * 40000 + '"')
-    uploads = frame(spark, UPLOAD_SCHEMA, [(f"{index}/t.csv", START, content) for index, content in enumerate(contents)])
+    uploads = frame(
+        spark, UPLOAD_SCHEMA, [(f"{index}/t.csv", START, content) for index, content in enumerate(contents)]
+    )
     parsed = tuples(parse_uploads(uploads), "folder", "header", "records", "error")
     assert len(parsed) == len(contents)
     for folder, header, records, error in parsed:

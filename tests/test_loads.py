@@ -13,7 +13,16 @@ from adloom.plans import loads, unify
 from adloom.quality import warehouse as checks
 from adloom.schemas import FX_QUOTES, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from adloom.sources.warehouse import MissingTableError
-from tests.support import QUOTE_SCHEMA, assert_matches_sql, assert_same_rows, at, frame, tuples, unified_row, write_table
+from tests.support import (
+    QUOTE_SCHEMA,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    tuples,
+    unified_row,
+    write_table,
+)
 
 
 def test_standardizing_prefers_cleaned_feeds_and_skips_missing_ones(spark, tmp_path, warehouse):
@@ -47,7 +56,12 @@ def test_the_star_holds_the_staged_rows_under_one_to_one_keys(spark, small_dir):
     assert_matches_sql(facts, "star_facts", small_dir)
     rows = facts.toArrow()
     assert sorted(rows["fact_id"].to_pylist()) == list(range(1, rows.num_rows + 1))
-    members = {"platform_id": "platform", "time_id": "timestamp_utc", "status_id": "ad_lifecycle_status", "device_id": "device_type"}
+    members = {
+        "platform_id": "platform",
+        "time_id": "timestamp_utc",
+        "status_id": "ad_lifecycle_status",
+        "device_id": "device_type",
+    }
     for key, member in members.items():
         pairs = set(tuples(rows, key, member))
         assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
@@ -57,9 +71,16 @@ def test_the_star_holds_the_staged_rows_under_one_to_one_keys(spark, small_dir):
 
 def test_reloading_replaces_facts_but_keeps_members_and_keys(spark, warehouse):
     star = Star(warehouse)
-    star.load(frame(spark, UNIFIED_SCHEMA, [unified_row(device_type="tv"), unified_row(timestamp_utc=None, device_type="TV ")]))
+    star.load(
+        frame(
+            spark, UNIFIED_SCHEMA, [unified_row(device_type="tv"), unified_row(timestamp_utc=None, device_type="TV ")]
+        )
+    )
     first_keys = dict(tuples(star.device.read(), "device_type", "device_id"))
-    second = [unified_row(device_type="a", timestamp_utc=at(-0.5)), unified_row(device_type=None, ad_lifecycle_status=None)]
+    second = [
+        unified_row(device_type="a", timestamp_utc=at(-0.5)),
+        unified_row(device_type=None, ad_lifecycle_status=None),
+    ]
     for rows in (second, []):
         star.load(frame(spark, UNIFIED_SCHEMA, rows))
     assert dict(tuples(star.device.read(), "device_type", "device_id")) == first_keys | {"a": 3}
@@ -102,20 +123,29 @@ def test_label_keys_rise_with_the_load_and_never_change(spark, small_dir, wareho
 def test_replacing_days_leaves_the_files_of_other_days_alone(spark, warehouse):
     history = DailyHistory(warehouse)
     stored = [unified_row(ad_id="replaced"), unified_row(platform="x"), unified_row(timestamp_utc=at(24))]
-    files = set(history.replace_days(frame(spark, UNIFIED_SCHEMA, stored), load=0).inputFiles())
+    history.replace_days(frame(spark, UNIFIED_SCHEMA, stored))
+    files = set(history.read().inputFiles())
     for _ in range(2):
-        table = history.replace_days(frame(spark, UNIFIED_SCHEMA, [unified_row(ad_id="new", timestamp_utc=at(23))] * 2), load=1)
+        history.replace_days(frame(spark, UNIFIED_SCHEMA, [unified_row(ad_id="new", timestamp_utc=at(23))] * 2))
+    table = history.read()
     assert sorted(tuples(table, "ad_id")) == [("a",), ("a",), ("new",), ("new",)]
     assert len(files & set(table.inputFiles())) == 2
 
 
 def test_a_restated_hour_replaces_the_stored_one_and_a_stop_loses_nothing(spark, warehouse):
     facts = HourlyFacts(warehouse)
-    stored = [unified_row(device_type=None), unified_row(device_type=None), unified_row(device_type="unknown"), unified_row()]
+    stored = [
+        unified_row(device_type=None),
+        unified_row(device_type=None),
+        unified_row(device_type="unknown"),
+        unified_row(),
+    ]
     facts.merge(frame(spark, UNIFIED_SCHEMA, stored))
     update = frame(spark, UNIFIED_SCHEMA, [unified_row(clicks=None, currency="EUR")])
     Path(facts.table.changes.folder(facts.merge(update)), "_SUCCESS").unlink()
     assert_same_rows(tuples(facts.read(), "device_type", "clicks", "spend_usd"), [("unknown", 10, 2), ("mobile", 5, 1)])
     for _ in range(2):
         facts.merge(update)
-        assert_same_rows(tuples(facts.read(), "device_type", "clicks", "spend_usd"), [("unknown", 10, 2), ("mobile", 0, 0)])
+        assert_same_rows(
+            tuples(facts.read(), "device_type", "clicks", "spend_usd"), [("unknown", 10, 2), ("mobile", 0, 0)]
+        )

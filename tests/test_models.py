@@ -22,6 +22,11 @@ def platform_rates(learning_rows, events: str) -> dict[str, float]:
     return dict(tuples(learning_rows.groupBy("platform").agg(F.sum(events) / F.sum("impressions"))))
 
 
+def positive_spend(staged) -> pd.DataFrame:
+    eligible = staged.where("currency = 'USD' AND spend > 0 AND timestamp_utc IS NOT NULL")
+    return eligible.selectExpr("platform", "ad_id", "hour(timestamp_utc) AS hour", "double(spend)").toPandas()
+
+
 def test_click_rates_beat_the_platform_average(spark, medium_dir, staged):
     scored = jobs.click_rate_model(spark, medium_dir).toPandas()
     earlier = staged.where("timestamp_utc < '2024-02-15' AND impressions > 0 AND clicks BETWEEN 0 AND impressions")
@@ -35,7 +40,9 @@ def test_click_rates_beat_the_platform_average(spark, medium_dir, staged):
 
 def test_view_estimates_beat_the_platform_average(spark, medium_dir, staged):
     rows = jobs.impute_video_views(spark, medium_dir).toPandas()
-    known = staged.where("timestamp_utc < '2024-02-15' AND impressions BETWEEN 0 AND 2147483647 AND video_views IS NOT NULL")
+    known = staged.where(
+        "timestamp_utc < '2024-02-15' AND impressions BETWEEN 0 AND 2147483647 AND video_views IS NOT NULL"
+    )
     average = rows.impressions * rows.platform.map(platform_rates(known, "video_views"))
     assert rows.estimated_views.between(0, rows.impressions).all() and rows.video_views.isna().any()
     assert (rows.estimated_views - rows.video_views).abs().sum() < (average - rows.video_views).abs().sum()
@@ -45,7 +52,9 @@ def test_click_rates_ignore_later_clicks_and_cover_unseen_values(spark, warehous
     def predict(later_clicks: int) -> list[tuple]:
         later = [unified_row(), unified_row(ad_id="new", platform="x", device_type=None)]
         rows = [unified_row(clicks=0)] + [row | {"timestamp_utc": at(days=9), "clicks": later_clicks} for row in later]
-        scored = rates.predict_click_rates(frame(spark, UNIFIED_SCHEMA, rows), rates.RateModel(warehouse, "m"), date(2024, 1, 5))
+        scored = rates.predict_click_rates(
+            frame(spark, UNIFIED_SCHEMA, rows), rates.RateModel(warehouse, "m"), date(2024, 1, 5)
+        )
         return tuples(scored, "ad_id", "predicted_rate")
 
     predictions = predict(0)
@@ -67,16 +76,19 @@ def test_forecasts_beat_last_week_and_ignore_later_rows(staged):
     result = forecast.forecast_spend(staged, start)
     rows = result.toPandas().astype({"actual_spend": float, "last_week_spend": float})
     assert (rows.groupby(["platform", "ad_id"]).size() == 7).all() and (rows.forecast_spend >= 0).all()
-    assert (rows.forecast_spend - rows.actual_spend).abs().sum() < (rows.last_week_spend - rows.actual_spend).abs().sum()
+    error_of_last_week = (rows.last_week_spend - rows.actual_spend).abs().sum()
+    assert (rows.forecast_spend - rows.actual_spend).abs().sum() < error_of_last_week
     columns = ("platform", "ad_id", "day", "forecast_spend")
     blind = forecast.forecast_spend(staged.where("timestamp_utc < '2024-02-27'"), start)
     assert_same_rows(tuples(blind, *columns), tuples(result, *columns))
 
 
 def test_hour_factors_match_proportional_fitting(staged):
-    fitted = {(platform, hour): factor for platform, hour, factor in tuples(hours.hour_factors(staged), "platform", "hour", "factor")}
-    eligible = staged.where("currency = 'USD' AND spend > 0 AND timestamp_utc IS NOT NULL")
-    for platform, rows in eligible.selectExpr("platform", "ad_id", "hour(timestamp_utc) AS hour", "double(spend)").toPandas().groupby("platform"):
+    fitted = {
+        (platform, hour): factor
+        for platform, hour, factor in tuples(hours.hour_factors(staged), "platform", "hour", "factor")
+    }
+    for platform, rows in positive_spend(staged).groupby("platform"):
         counts = pd.crosstab(rows.ad_id, rows.hour).to_numpy()
         per_ad, per_hour = (rows.groupby(key).spend.sum().to_numpy() for key in ("ad_id", "hour"))
         factors = np.ones(24)
@@ -89,7 +101,11 @@ def test_hour_factors_cross_weak_links_and_scale_each_connected_set(spark):
     # Only two tiny ads connect hours 0, 1 and 2. Hours 5 and 6 form a set of their own, and 9 stands alone.
     spends = [("big", 0, 10**6), ("huge", 1, 10**7), ("a", 0, 0.01), ("a", 1, 0.1), ("b", 1, 0.01), ("b", 2, 0.19)]
     spends += [("c", 5, 1), ("c", 6, 3), ("d", 9, 7)]
-    rows = frame(spark, UNIFIED_SCHEMA, [unified_row(ad_id=ad, timestamp_utc=at(hour), spend=spend) for ad, hour, spend in spends])
+    rows = frame(
+        spark,
+        UNIFIED_SCHEMA,
+        [unified_row(ad_id=ad, timestamp_utc=at(hour), spend=spend) for ad, hour, spend in spends],
+    )
     expected = {0: 1 / 67, 1: 10 / 67, 2: 190 / 67, 5: 0.5, 6: 1.5, 9: 1}
     assert dict(tuples(hours.hour_factors(rows), "hour", "factor")) == pytest.approx(expected, rel=1e-4)
 
@@ -97,8 +113,7 @@ def test_hour_factors_cross_weak_links_and_scale_each_connected_set(spark):
 def test_segments_are_compact_and_repeatable(staged):
     result = hours.daypart_segments(staged)
     ads = result.toPandas().set_index(["platform", "ad_id"]).sort_index()
-    eligible = staged.where("currency = 'USD' AND spend > 0 AND timestamp_utc IS NOT NULL")
-    rows = eligible.selectExpr("platform", "ad_id", "hour(timestamp_utc) AS hour", "double(spend)").toPandas()
+    rows = positive_spend(staged)
     spend = rows.pivot_table("spend", ["platform", "ad_id"], "hour", "sum", fill_value=0).loc[ads.index].to_numpy()
     profiles = spend / spend.sum(axis=1, keepdims=True)
     means = np.array([profiles[ads.segment == segment].mean(axis=0) for segment in range(1, 6)])
@@ -110,8 +125,17 @@ def test_segments_are_compact_and_repeatable(staged):
 
 
 def test_proportional_ads_share_a_segment_and_near_ones_need_not(spark):
-    evenings = [("a", 0.1, 0.2), ("b", 1, 2), ("c", 10**6, "2000000.01"), ("d", 9, 1), ("e", 9, "1.000001"), ("f", 1, 1)]
-    rows = [unified_row(ad_id=ad, timestamp_utc=at(hour), spend=spends[hour]) for ad, *spends in evenings for hour in (0, 1)]
+    evenings = [
+        ("a", 0.1, 0.2),
+        ("b", 1, 2),
+        ("c", 10**6, "2000000.01"),
+        ("d", 9, 1),
+        ("e", 9, "1.000001"),
+        ("f", 1, 1),
+    ]
+    rows = [
+        unified_row(ad_id=ad, timestamp_utc=at(hour), spend=spends[hour]) for ad, *spends in evenings for hour in (0, 1)
+    ]
     segments = dict(tuples(hours.daypart_segments(frame(spark, UNIFIED_SCHEMA, rows)), "ad_id", "segment"))
     assert segments["a"] == segments["b"] and set(segments.values()) == {1, 2, 3, 4, 5}
 
@@ -119,7 +143,12 @@ def test_proportional_ads_share_a_segment_and_near_ones_need_not(spark):
 def test_planted_fraud_is_flagged_and_small_counts_are_not(spark):
     noise = np.random.default_rng(1)
     days = {
-        (str(ad), day): {"impressions": 5000, "clicks": int(noise.poisson(40 + ad)), "video_views": int(noise.poisson(500)), "spend": 20}
+        (str(ad), day): {
+            "impressions": 5000,
+            "clicks": int(noise.poisson(40 + ad)),
+            "video_views": int(noise.poisson(500)),
+            "spend": 20,
+        }
         for ad in range(30)
         for day in range(10)
     }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from adloom import Warehouse, catalog
 from adloom.operators import events
 from adloom.plans.unify import standardized_rows
+from adloom.runtime import broadcast_if_small, clustered, spread
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -30,6 +31,20 @@ def test_messages_are_parsed_once_and_only_for_their_topic(spark, small_dir):
     assert plan.count("parseJson") == 1 and "EqualTo(topic,ad_lifecycle_events)" in plan
 
 
+def test_a_side_is_broadcast_only_up_to_its_limit(spark):
+    def is_hinted(rows: DataFrame) -> bool:
+        return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
+
+    assert is_hinted(broadcast_if_small(spark.range(5), max_rows=5))
+    assert not is_hinted(broadcast_if_small(spark.range(6), max_rows=5))
+
+
+def test_only_small_inputs_are_dealt_out_to_the_cores(spark):
+    small, large = spark.range(10**5), spark.range(10**13)
+    assert "RoundRobin" in physical_plan(spread(small)) and spread(large) is large
+    assert "REBALANCE" in physical_plan(clustered(large, "id"))
+
+
 def test_reports_read_only_what_they_need_and_aggregate_before_shuffling(spark, small_dir):
     plan = physical_plan(catalog.jobs()["rolling_ad_spend"](spark, small_dir))
     assert "EqualTo(currency,USD)" in plan and "impressions" not in plan and "partial_sum" in plan

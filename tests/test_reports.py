@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from adloom import Warehouse, catalog
 from adloom.quality.staging import stratified_sample
@@ -12,10 +13,10 @@ from adloom.schemas import STAGED_ADS, UNIFIED_SCHEMA
 from tests.support import assert_matches_sql, at, frame, run_sql, tuples, unified_row, write_table
 
 EXACT_JOBS = (
-    "views_by_platform_device", "platform_scorecard", "clicks_by_month", "calendar_rollup", "kpi_cube", "daypart_profile",
+    "views_by_platform_device", "platform_scorecard", "clicks_by_month", "calendar_rollup", "kpi_cube",
     "top_ads_by_month", "rolling_ad_spend", "weekly_platform_change", "spend_anomalies", "spend_concentration",
     "budget_reallocation", "lifecycle_history", "delivery_gaps", "ad_fatigue_cohorts", "spend_response_curves",
-    "lifecycle_outlook", "device_domain_check",
+    "daypart_profile", "lifecycle_outlook", "device_domain_check",
 )
 
 
@@ -24,7 +25,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     pick = random.Random(1).choice
     rows = [
         unified_row(
-            ad_id=pick(["hot"] * 15 + [*map(str, range(26)), " 1", "é", "😀", "￿"]),
+            ad_id=pick(["hot"] * 15 + [*map(str, range(26)), " 1", "é", "😀", "\uffff"]),
             platform=pick(["meta", "meta", "x"]),
             timestamp_utc=pick([at(days=pick(range(-3, 75)), hours=pick([0, 0, 2.5, 23.9999]))] * 20 + [None]),
             impressions=pick([None, 0, 10, 2**40]),
@@ -66,7 +67,8 @@ def test_ad_estimates_are_close_for_many_ads_and_ignore_repeats(spark):
 
 def test_cost_quantiles_are_real_costs_of_about_the_right_rank(spark, medium_dir):
     costs = defaultdict(list)
-    eligible = Warehouse(spark, medium_dir).read(STAGED_ADS).where("currency = 'USD' AND spend IS NOT NULL AND clicks > 0")
+    staged = Warehouse(spark, medium_dir).read(STAGED_ADS)
+    eligible = staged.where("currency = 'USD' AND spend IS NOT NULL AND clicks > 0")
     for platform, device, spend, clicks in tuples(eligible, "platform", "device_type", "spend", "clicks"):
         costs[platform, device].append(float(spend) / clicks)
     quantiles = tuples(jobs.approx_cpc_quantiles(spark, medium_dir))
@@ -79,7 +81,7 @@ def test_cost_quantiles_are_real_costs_of_about_the_right_rank(spark, medium_dir
 
 
 def test_a_sample_fills_each_stratum_and_depends_only_on_rows_and_seed(spark, awkward_dir):
-    staged = Warehouse(spark, awkward_dir).read(STAGED_ADS).withColumnsRenamed({"pipeline_status": "unused", "currency": "pipeline_status"})
+    staged = Warehouse(spark, awkward_dir).read(STAGED_ADS).withColumn("pipeline_status", F.col("currency"))
     columns = ("platform", "pipeline_status", "ad_id", "timestamp_utc", "impressions", "spend")
     sample = stratified_sample(staged, 25, seed=1).toArrow()
     sizes, drawn = Counter(tuples(staged, *columns[:2])), Counter(tuples(sample, *columns))
@@ -101,4 +103,5 @@ def test_copies_are_as_likely_to_be_sampled_as_other_rows(spark):
 def test_the_awkward_rows_reach_the_rare_branches(awkward_dir):
     assert run_sql("spend_anomalies", awkward_dir).num_rows > 0
     assert max(filter(None, run_sql("top_ads_by_month", awkward_dir)["previous_position"].to_pylist())) > 10
-    assert any(budget == 2 * float(spend) for spend, budget in tuples(run_sql("budget_reallocation", awkward_dir), "spend", "new_budget"))
+    budgets = tuples(run_sql("budget_reallocation", awkward_dir), "spend", "new_budget")
+    assert any(budget == 2 * float(spend) for spend, budget in budgets)

@@ -19,7 +19,10 @@ def text_feed(spark, spec: FeedSpec, *rows: dict) -> Feed:
     time = {"time": "2024-01-01", "hour": "8"} if spec.hour else {"time": "2024-01-01 08:00"}
     usual = {"ad": "a", "status": "VAL", "currency": "USD", "spend": "100", **time}
     schema = ", ".join(f"{name} string" for name in spec.source_columns if name not in spec.other_names.values())
-    return Feed(spec, frame(spark, schema, [{getattr(spec, role): value for role, value in (usual | row).items()} for row in rows]))
+    return Feed(
+        spec,
+        frame(spark, schema, [{getattr(spec, role): value for role, value in (usual | row).items()} for row in rows]),
+    )
 
 
 @pytest.fixture
@@ -38,14 +41,19 @@ def test_clock_times_convert_as_zoneinfo_says(spark):
             return zone.swapcase(), clock, "converted", first.replace(tzinfo=None)
         return zone.swapcase(), clock, "repeated" if first < second else "skipped", clock
 
-    rows = frame(spark, "zone string, clock_time timestamp_ntz, time_text string", [(z.swapcase(), c, "") for z, c in cases])
+    rows = frame(
+        spark, "zone string, clock_time timestamp_ntz, time_text string", [(z.swapcase(), c, "") for z, c in cases]
+    )
     converted = tuples(with_utc_time(rows), "zone", "clock_time", "zone_outcome", "timestamp_utc")
     assert_same_rows(converted, (expected(*case) for case in cases))
 
 
 def test_each_platform_has_its_own_zone_repairs(spark):
     zones = ["Asai/Manila", " Asia/Tokyo ", "-03:30", "PST", None]
-    feeds = [text_feed(spark, spec, *({"ad": str(zone), "zone": zone} for zone in zones)) for spec in (META, PINTEREST, YOUTUBE)]
+    feeds = [
+        text_feed(spark, spec, *({"ad": str(zone), "zone": zone} for zone in zones))
+        for spec in (META, PINTEREST, YOUTUBE)
+    ]
     rows = tuples(full_rules.conform(feeds), "platform", "ad_id", "timestamp_utc")
     shifted = {(platform, zone): time for platform, zone, time in rows if time != at(8)}
     assert len(rows) == 15
@@ -67,15 +75,24 @@ def test_own_offsets_win_and_hours_roll_over(spark):
             {"ad": "not a date", "time": "2024-01-01 08:00"},
         ),
     ]
-    expected = [("offset", at(6), None), ("rolls", at(25), None), ("fraction", None, "time"), ("not a date", None, "time")]
+    expected = [
+        ("offset", at(6), None),
+        ("rolls", at(25), None),
+        ("fraction", None, "time"),
+        ("not a date", None, "time"),
+    ]
     assert_same_rows(tuples(full_rules.conform(feeds), "ad_id", "timestamp_utc", "reason"), expected)
 
 
 def test_the_rule_sets_differ_on_statuses(spark, no_quotes):
     statuses = [" val ", "PUB", " quar", "QUARANTINED", "error", None]
-    feeds = [text_feed(spark, spec, *({"ad": str(each), "status": each} for each in statuses)) for spec in (META, TIKTOK)]
+    feeds = [
+        text_feed(spark, spec, *({"ad": str(each), "status": each} for each in statuses)) for spec in (META, TIKTOK)
+    ]
     by_full = full_rules.standardize(full_rules.conform(feeds), no_quotes)
-    assert_same_rows(tuples(by_full, "ad_id", "pipeline_status"), [(" val ", "VALIDATED"), ("PUB", "PUBLISHED"), ("None", None)] * 2)
+    assert_same_rows(
+        tuples(by_full, "ad_id", "pipeline_status"), [(" val ", "VALIDATED"), ("PUB", "PUBLISHED"), ("None", None)] * 2
+    )
     assert_same_rows(
         tuples(sql_rules.transform(feeds, no_quotes), "platform", "pipeline_status"),
         [("meta", each) for each in (" VAL ", "PUBLISHED", " QUAR")]
@@ -121,7 +138,8 @@ def test_the_latest_rate_is_never_a_later_one(spark):
     stamps = [("2023-06-01 00:10", 2), ("2024-01-01 09:00+01:00", 4), ("2024-01-01 08:00", 5), ("2024-01-01 09:00", 0)]
     quotes = frame(spark, QUOTE_SCHEMA, [(time, "eur ", Decimal(rate)) for time, rate in stamps])
     expected = {None: None, datetime(2023, 6, 1): None, at(7.99): 10, at(8): 4, at(days=400): 4}
-    rows = [unified_row(timestamp_utc=time, currency=" EUR", spend=20) for time in expected] + [unified_row(currency="usd")]
+    rows = [unified_row(timestamp_utc=time, currency=" EUR", spend=20) for time in expected]
+    rows.append(unified_row(currency="usd"))
     converted = fx.convert_at_latest_rate(frame(spark, UNIFIED_SCHEMA, rows), quotes)
     assert_same_rows(tuples(converted, "timestamp_utc", "spend_usd"), expected.items())
 

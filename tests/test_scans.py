@@ -37,7 +37,9 @@ def test_asof_join_takes_the_latest_row_at_or_before(spark):
         since = max((moment for other, moment in right if other == key and moment <= time), default=None)
         return key, time, since, right.get((key, since))
 
-    changes = frame(spark, "key string, since timestamp_ntz, value int", [(*key, value) for key, value in right.items()])
+    changes = frame(
+        spark, "key string, since timestamp_ntz, value int", [(*key, value) for key, value in right.items()]
+    )
     joined = scans.asof_join(frame(spark, "key string, time timestamp_ntz", left), changes, ["key"], "time", "since")
     assert_same_rows(tuples(joined), (expected(*row) for row in left))
 
@@ -56,6 +58,8 @@ def test_row_ids_refuse_a_filtered_table(spark, warehouse):
 def test_components_follow_long_chains_and_large_stars(spark):
     generator = random.Random(3)
     chain = generator.sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (1001, 1000), (1000, 1001), (2000, 2000)]
+    edges = [
+        *zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (1001, 1000), (1000, 1001), (2000, 2000)
+    ]
     expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 600), 999], 500) | {1001: 1000}
     assert_same_rows(tuples(connected_components(frame(spark, "one int, other int", edges))), expected.items())

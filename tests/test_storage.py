@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adloom.runtime import run_concurrently, shared_folder
 from adloom.sources.batch_tables import BatchTable, KeyedTable
+from adloom.sources.csv_tables import with_inferred_types
 from adloom.sources.files import list_names, scratch_folder
 from adloom.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_same_rows, frame, tuples
@@ -21,11 +22,31 @@ def test_an_unfinished_write_is_no_table(warehouse):
 
 
 def test_text_survives_a_csv_export(spark, warehouse):
-    values = ["a,b", 'say "hi"', "two\nlines", "two\r\nlines", "lone\rreturn", " padded\t", "back\\", '\\"', "007", "日本", "#x", None]
+    values = [
+        "a,b",
+        'say "hi"',
+        "two\nlines",
+        "two\r\nlines",
+        "lone\rreturn",
+        " padded\t",
+        "back\\",
+        '\\"',
+        "007",
+        "日本",
+        "#x",
+        None,
+    ]
     warehouse.export_csv("names", frame(spark, "name string, n int", [(value, 1) for value in [*values, "N/A"]]))
     assert_same_rows(tuples(warehouse.read("names")), [(value, "1") for value in [*values, None]])
 
 
+def test_a_csv_table_gets_the_types_that_its_values_fit(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id,n,x,flag,mixed,none\n007, 1,1e3,TRUE,1,\n008,NA,2,false,one,null\n")
+    table = with_inferred_types(Warehouse(spark, str(tmp_path)).read("t"), keep_text=["id"])
+    assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "boolean", "string", "string"]
+    assert tuples(table) == [("007", 1, 1000.0, True, "1", None), ("008", None, 2.0, False, "one", None)]
+
+
 def test_an_incomplete_batch_is_ignored_and_then_replaced(spark, warehouse):
     table = BatchTable(warehouse, "log", "id bigint")
     table.write(spark.range(1), 0)

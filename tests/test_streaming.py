@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from adloom import Warehouse, catalog
-from adloom.schemas import ARRIVAL_ORDER, CSV_FILES, FX_QUOTES, MESSAGE_SCHEMA, STATUS_TOPIC, TOPIC_MESSAGES, UPLOAD_SCHEMA
+from adloom.schemas import (
+    ARRIVAL_ORDER,
+    CSV_FILES,
+    FX_QUOTES,
+    MESSAGE_SCHEMA,
+    STATUS_TOPIC,
+    TOPIC_MESSAGES,
+    UPLOAD_SCHEMA,
+)
 from adloom.sources.feeds import ALL_SPECS
 from adloom.sources.topics import FileBroker
 from adloom.streaming import jobs
@@ -103,7 +111,10 @@ def test_a_running_consumer_refreshes_as_messages_arrive(spark, replay, warehous
     try:
         assert tuples(counters.result()) == [(0, 0, 0, 0, 0, 0)]
         statuses = ["QRN", *["error"] * 15]
-        replay.arrive(TOPIC_MESSAGES, arrow_table(MESSAGE_SCHEMA, [message(n, {"status": each}) for n, each in enumerate(statuses)]))
+        replay.arrive(
+            TOPIC_MESSAGES,
+            arrow_table(MESSAGE_SCHEMA, [message(n, {"status": each}) for n, each in enumerate(statuses)]),
+        )
         query.processAllAvailable()
         assert tuples(counters.result()) == [(16, 15, 1, Decimal("93.8"), Decimal("6.2"), 0)]
     finally:
@@ -126,10 +137,16 @@ def test_the_relay_starts_from_now_and_skips_what_fails(spark, replay, tmp_path)
             log.write(f"{channel} {event} {payload}\n")
 
     sink = push_sink(lambda: push)
-    later = [message(n, value) for n, value in enumerate(["null", "{'a': 1}", '"refused"', "[ NaN ]", b"\xff"], start=1)]
+    later = [
+        message(n, value) for n, value in enumerate(["null", "{'a': 1}", '"refused"', "[ NaN ]", b"\xff"], start=1)
+    ]
     replay.through(jobs.relay_status_stream, [message(0, "42")], later, sink=sink, first_start=None)
-    assert sorted(pushed.read_text().splitlines()) == [f"pipeline-updates new-status {each}" for each in ("[ NaN ]", "null")]
-    assert sorted(tuples(StatusRelay(Warehouse(spark, str(replay.target))).skipped.read(), "msg_offset")) == [(2,), (5,)]
+    assert sorted(pushed.read_text().splitlines()) == [
+        f"pipeline-updates new-status {each}" for each in ("[ NaN ]", "null")
+    ]
+    assert sorted(
+        tuples(StatusRelay(Warehouse(spark, str(replay.target))).skipped.read(), "msg_offset")
+    ) == [(2,), (5,)]
 
 
 def test_a_dropped_copy_still_suppresses_the_next_and_old_values_are_forgotten(spark, replay, warehouse):
@@ -155,7 +172,9 @@ def test_stale_announcements_change_nothing(replay):
 def test_a_credit_neither_withdraws_nor_repeats_an_alert(replay):
     def spent(offset: int, amount: int) -> dict:
         record = {"spend": amount, "currency": "USD"}
-        return message(offset, {"ad_id": "a", "source_platform": "x", "timestamp": "2024-01-01 10:00", "full_record": record})
+        return message(
+            offset, {"ad_id": "a", "source_platform": "x", "timestamp": "2024-01-01 10:00", "full_record": record}
+        )
 
     pieces = [[spent(0, 6)], [spent(1, 4), spent(2, -8)], [spent(3, 20)]]
     alerts = replay.through(jobs.stream_budget_alerts, *pieces, budget=Decimal(10))
@@ -176,6 +195,8 @@ def test_heavy_keys_are_found_within_bounds_from_a_small_state(spark, replay):
     true_counts = dict(tuples(run_sql("exact_key_counts", replay.source), "key_hex", "messages"))
     rows = tuples(reported, "key_hex", "keyed_messages", "estimated_messages")
     assert {key for key, _, _ in rows} == {b"even".hex(), "ff"}
-    assert all(size == len(keys) - 1 and abs(estimate - true_counts[key]) <= 0.0025 * size for key, size, estimate in rows)
+    assert all(
+        size == len(keys) - 1 and abs(estimate - true_counts[key]) <= 0.0025 * size for key, size, estimate in rows
+    )
     summaries = Warehouse(spark, str(replay.target)).read("heavy_keys")
     assert max(Counter(tuples(summaries, "batch_id")).values()) <= 800

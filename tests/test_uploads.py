@@ -27,7 +27,9 @@ def test_the_ingest_report_adds_up_to_the_stored_tables(spark, small_dir, wareho
 
 def test_files_merge_by_header_and_broken_ones_add_nothing(spark, tmp_path, warehouse):
     broken = {"3/t.csv": None, "4/t.csv": "\n", "5/t.csv": "x,x\n", "6/t.csv": 'y\n"open', "7/t.csv": "z\n1\n1,2"}
-    source = uploads(tmp_path, {"1/t.csv": "id,a\n007,NA\n008", "2/T.csv": "b,id\r\nx,009\r\n", "8/t.CSV": "id\n1", **broken})
+    source = uploads(
+        tmp_path, {"1/t.csv": "id,a\n007,NA\n008", "2/T.csv": "b,id\r\nx,009\r\n", "8/t.CSV": "id\n1", **broken}
+    )
     for _ in range(2):
         report = tuples(ingestion.ingest_csv_folder(spark, source, warehouse.root), "file_path", "row_count", "error")
         table = warehouse.area("raw").read("t")
@@ -55,7 +57,9 @@ def test_a_folder_of_real_files_loads_into_the_star(spark, tmp_path, warehouse):
     drop = tmp_path / "input" / "uploads" / "monday"
     drop.mkdir(parents=True)
     source = write_table(tmp_path / "input", FX_QUOTES, QUOTE_SCHEMA, [])
-    (drop / "raw_meta_ads_hourly.csv").write_text("meta_ad_id,hour_start_local,pipeline_status,clicks_all\n01,2024-01-07 08:00,pub,2.5")
+    (drop / "raw_meta_ads_hourly.csv").write_text(
+        "meta_ad_id,hour_start_local,pipeline_status,clicks_all\n01,2024-01-07 08:00,pub,2.5"
+    )
     (drop / "raw_tiktok_ads_hourly.csv").write_text("ad_id\n")
     with pytest.raises(MissingTableError, match="raw_youtube_ads_hourly"):
         loads.run_elt(spark, source, warehouse.root)
@@ -69,7 +73,8 @@ def test_a_folder_of_real_files_loads_into_the_star(spark, tmp_path, warehouse):
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
-    content = f"none,whole,huge,flag,padded_flag,text\nNA, 007,{2**63},TRUE, true,1\n,-1,1e3,false,true,\"1,204.50\"\nnull"
+    header = "none,whole,huge,flag,padded_flag,text"
+    content = f'{header}\nNA, 007,{2**63},TRUE, true,1\n,-1,1e3,false,true,"1,204.50"\nnull'
     types = tuples(ingestion.csv_infer_types(spark, uploads(tmp_path, {"x/t.csv": content})).orderBy("position"))
     assert [row[3] for row in types] == ["empty", "bigint", "double", "boolean", "string", "string"]
     assert [row[4:] for row in types[:2]] == [(0, 3), (2, 1)]
@@ -77,7 +82,9 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 
 def test_a_callers_own_feed_spec_is_conformed(spark, tmp_path):
     spec = FeedSpec("billboard", ad="site", time="shown", zone="tz", lifecycle="state", impressions="passers-by")
-    source = uploads(tmp_path, {"x/raw_billboard_ads_hourly.csv": "tz,shown,passers-by\nasia/tokyo,2024/01/01 09:00,7.9"})
+    source = uploads(
+        tmp_path, {"x/raw_billboard_ads_hourly.csv": "tz,shown,passers-by\nasia/tokyo,2024/01/01 09:00,7.9"}
+    )
     row = ("UNKNOWN", "billboard", at(0), 7, 0, 0, None, None, None, 0, "unknown")
     assert tuples(ingestion.conform_custom_feed(spark, source, spec)) == [row]
 
@@ -93,8 +100,13 @@ def test_a_new_column_defaults_only_for_old_rows_and_is_added_once(spark, tmp_pa
 def test_the_clean_feed_verdict_fails_unless_every_file_passes(spark, tmp_path):
     good = {f"a/clean_{platform}_ads_hourly.csv": "device_type\ntv" for platform in ("meta", "tiktok", "youtube")}
     assert passes("verify_clean_feeds", quality.verify_clean_feeds(spark, uploads(tmp_path / "good", good)))
-    bad = {"b/clean_meta_ads_hourly.csv": "n,device_type\n1,TV\n2,TV\n3,NA\n4\n5,tv", "b/clean_tiktok_ads_hourly.csv": "n\n1"}
-    report = quality.verify_clean_feeds(spark, uploads(tmp_path / "bad", bad | {"b/Clean_youtube_ads_hourly.csv": "device_type"}))
+    bad = {
+        "b/clean_meta_ads_hourly.csv": "n,device_type\n1,TV\n2,TV\n3,NA\n4\n5,tv",
+        "b/clean_tiktok_ads_hourly.csv": "n\n1",
+    }
+    report = quality.verify_clean_feeds(
+        spark, uploads(tmp_path / "bad", bad | {"b/Clean_youtube_ads_hourly.csv": "device_type"})
+    )
     assert not passes("verify_clean_feeds", report)
     expected = [("bad_values", 4, 2), ("no_column", None, None), ("absent", None, None)]
     assert_same_rows(tuples(report, "outcome", "bad_rows", "bad_kinds"), expected)
