@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.numbers import money_total, ratio
 from adloom.reports.facts import spend_per_ad
-from adloom.runtime import broadcast_if_small, cached, pin
+from adloom.runtime import broadcast_if_small, cached, pin, run_concurrently
 from adloom.schemas import AD
 from adloom.sources.literals import constant_table
 
@@ -20,6 +21,7 @@ HOURS = 24
 MAX_NEWTON_STEPS = 200
 TOLERANCE = 1e-4
 PROFILES_PER_TASK = 50_000
+MIN_TASKS = 8
 
 
 def hourly_spend(unified: DataFrame) -> DataFrame:
@@ -123,11 +125,15 @@ def daypart_segments(unified: DataFrame, segments: int = 5, seed: int = 1) -> Da
         return ads.select(*AD, "facts", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
 
     # The starting centres are sampled per partition, so the layout is made to depend on the data alone.
-    points = ads.repartition(math.ceil(count / PROFILES_PER_TASK), *AD).sortWithinPartitions(*AD)
-    with cached(points.withColumn("features", array_to_vector("profile"))) as points:
-        # Spread-out starts tend to spend segments on outliers and random ones may miss a small group.
-        starts = (KMeans(k=segments, seed=seed, maxIter=100, initMode=mode) for mode in ("k-means||", "random"))
-        model = min((start.fit(points) for start in starts), key=lambda fit: round(fit.summary.trainingCost, 6))
+    tasks = max(MIN_TASKS, math.ceil(count / PROFILES_PER_TASK))
+    points = ads.withColumn("features", array_to_vector("profile"))
+    # The block solver fails if equal profiles leave it with fewer starting centres than segments.
+    k_means = partial(KMeans, k=segments, seed=seed, maxIter=60, tol=5e-4, solver="row")
+    with cached(points.repartition(tasks, *AD).sortWithinPartitions(*AD)) as training:
+        # Spread-out starts tend to spend segments on outliers, and random ones may miss a small group.
+        starts = [k_means(initMode="k-means||"), k_means(initMode="random")]
+        fits = run_concurrently(ads.sparkSession, (partial(start.fit, training) for start in starts))
+    model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     assigned = _with_distance(model.transform(points).select(*ads.columns, (F.col("prediction") + 1).alias("segment")))
 
     # K-means may leave a segment empty. It then goes to the profile that fits its own segment worst.

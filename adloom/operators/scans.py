@@ -8,7 +8,7 @@ per block.
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adloom.runtime import broadcast_if_small, pin
@@ -22,9 +22,9 @@ MAX_BROADCAST_FILES = 2_000_000
 Measure = tuple[Callable[[str], Column], Column]
 
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all tables, matched by column name, repeats kept."""
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all tables by column name, repeats kept. With ``fill_missing``, an absent column is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), tables)
 
 
 def with_preceding(
@@ -44,7 +44,7 @@ def with_preceding(
     ``rows`` is read twice, so pin it first if it is costly or not deterministic.
     """
 
-    def preceding(window) -> dict[str, Column]:
+    def preceding(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(frame) for name, (aggregate, _) in measures.items()}
 
@@ -81,13 +81,28 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
     either side is null. The sides are merged in time order a day at a time, so no pairs are formed.
     Aggregate ``left`` first if very many of its rows share their keys and time.
     """
-    carried = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
-    changes = right.select(*keys, F.col(right_time).alias(left_time), F.struct(*carried).alias("_change"))
-    merged = pin(left.unionByName(changes, allowMissingColumns=True))
-    is_left = F.isnull("_change")
-    latest = {"_latest": (F.max, F.col("_change"))}
-    scanned = with_preceding(merged, keys, F.to_date(left_time), [left_time, is_left], latest)
-    return scanned.where(is_left).select(*left.columns, "_latest.*")
+
+    def latest(window: WindowSpec) -> Column:
+        return F.last("_change", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    day, is_left = F.to_date(left_time).alias(_BLOCK), F.col(_IS_ROW)
+    carried = F.struct(right_time, *(name for name in right.columns if name not in (*keys, right_time)))
+    changes = pin(right.select(*keys, F.col(right_time).alias(left_time), carried.alias("_change"))).select("*", day)
+    probes = left.select("*", day, F.lit(True).alias(_IS_ROW))
+    closing = changes.groupBy(*keys, _BLOCK).agg(F.max_by("_change", left_time).alias("_change"))
+    opening = (
+        union_all([probes.select(*keys, _BLOCK, _IS_ROW).distinct(), closing], fill_missing=True)
+        .withColumn("_change", latest(Window.partitionBy(*keys).orderBy(_BLOCK, is_left.asc_nulls_last())))
+        .where(is_left)
+        .drop(_IS_ROW)
+    )
+    # A day's opening row has no time, so it sorts first.
+    return (
+        union_all([probes, changes, opening], fill_missing=True)
+        .withColumn("_change", latest(Window.partitionBy(*keys, _BLOCK).orderBy(left_time, is_left)))
+        .where(is_left)
+        .select(*left.columns, "_change.*")
+    )
 
 
 def with_row_ids(stored: DataFrame, name: str) -> DataFrame:

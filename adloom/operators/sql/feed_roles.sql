@@ -27,5 +27,6 @@ SELECT 'pinterest', pin_id, "date", true, "hour", timezone, timezone,
 FROM raw_pinterest_ads_hourly
 UNION ALL
 SELECT 'youtube', ad_id, segments_date, true, segments_hour, account_tz, trim(account_tz, (FROM white_space)),
-    impressions, clicks, cost_micros * 0.000001, currency_code, primary_status, pipeline_status, "views", device_category
+    impressions, clicks, cost_micros * 0.000001, currency_code, primary_status, pipeline_status, "views",
+    device_category
 FROM raw_youtube_ads_hourly

@@ -13,7 +13,8 @@ SELECT *,
     if(json_type(record, '$.device_type') IS NULL, 'unknown', device_type) AS shown_device,
     CASE json_type(record, '$.video_views')
         WHEN 'BOOLEAN' THEN ((record ->> '$.video_views') = 'true')::BIGINT
-        WHEN 'VARCHAR' THEN coalesce(try_cast(regexp_extract(record ->> '$.video_views', '^\s*([+-]?\d+)\s*$', 1) AS BIGINT), 0)
+        WHEN 'VARCHAR'
+            THEN coalesce(try_cast(regexp_extract(record ->> '$.video_views', '^\s*([+-]?\d+)\s*$', 1) AS BIGINT), 0)
         ELSE coalesce(video_views, 0)
     END AS shown_views
 FROM (SELECT *, body -> '$.full_record' AS record FROM message_bodies WHERE is_sound AND topic = 'ad_pipeline_status')

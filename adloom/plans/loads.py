@@ -39,8 +39,11 @@ def run_elt(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
 
 def feeds_to_views_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, standardize and load all feeds, then report video views by platform and device."""
-    star = star_by_full_rules(Warehouse(spark, data_dir), Warehouse(spark, out_dir))
-    return star.serving_view().groupBy("platform", "device_type").agg(
+    source = Warehouse(spark, data_dir)
+    star = open_star(source, Warehouse(spark, out_dir))
+    load_by_full_rules(source, star)
+    devices = star.serving_view().groupBy("platform", "device_type")
+    return devices.agg(
         F.count("*").alias("facts"),
         total("video_views").alias("total_views"),
         money_total("spend").alias("spend_usd"),
@@ -118,28 +121,27 @@ def upsert_hourly_facts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def star_from_staging(source: Warehouse, target: Warehouse) -> Star:
     """Load the star from the staging table."""
-    star = _open_star(source, target)
+    star = open_star(source, target)
     star.load(source.read(STAGED_ADS))
     return star
 
 
-def star_by_full_rules(source: Warehouse, target: Warehouse) -> Star:
+def load_by_full_rules(source: Warehouse, star: Star) -> None:
     """Clean the feeds' devices, store what the full rules make of them, and load the star from that."""
     feeds = [full_rules.clean_devices(feed) if feed.spec.device else feed for feed in find_feeds(source)]
-    star = _open_star(source, target)
-    star.load(store_by_full_rules(feeds, source.read(FX_QUOTES), target), as_stored=True)
-    return star
+    star.load(store_by_full_rules(feeds, source.read(FX_QUOTES), star.warehouse), as_stored=True)
 
 
 def star_by_sql_rules(source: Warehouse, target: Warehouse, raw_tables: Warehouse | None = None) -> Star:
     """Store what the SQL rules make of the three feeds and load the star from that, even if it is nothing."""
     feeds = require_feeds(raw_tables or source, sql_rules.SPECS)
-    star = _open_star(source, target, sunday_first=True)
+    star = open_star(source, target, sunday_first=True)
     star.load(store_by_sql_rules(feeds, source.read(FX_QUOTES), target), as_stored=True, allow_empty=True)
     return star
 
 
-def _open_star(source: Warehouse, target: Warehouse, sunday_first: bool = False) -> Star:
+def open_star(source: Warehouse, target: Warehouse, sunday_first: bool = False) -> Star:
+    """The star in ``target``. A new one takes over the time dimension in ``source``, if there is one."""
     star = Star(target, sunday_first)
     star.time.start_from(source.find(STORED_DIM_TIME))
     return star

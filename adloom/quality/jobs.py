@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators import full_rules, sql_rules
-from adloom.plans.loads import star_by_full_rules, star_from_staging
+from adloom.operators.star import Star
+from adloom.plans.loads import load_by_full_rules, star_from_staging
 from adloom.plans.unify import conformed_rows
 from adloom.quality import feeds, rates, staging, topics, uploads, warehouse
 from adloom.quality.verdicts import with_logged_verdict
@@ -131,8 +132,8 @@ def star_join_preview(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run a full load and show that every feed row ended up in the facts or in quarantine."""
-    source = Warehouse(spark, data_dir)
-    star = star_by_full_rules(source, Warehouse(spark, out_dir))
+    source, star = Warehouse(spark, data_dir), Star(Warehouse(spark, out_dir))
+    load_by_full_rules(source, star)
     return with_logged_verdict("row_count_reconciliation", warehouse.reconcile_counts(find_feeds(source), star))
 
 

@@ -11,8 +11,9 @@ DEFAULT_SETTINGS = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A load compiles several hundred generated classes; the default cache holds 100.
+    # A load generates several hundred classes. Keep them all, and let equal stages share one.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a longer method, so Spark should generate smaller pieces instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column makes plans several times slower to build.

@@ -19,6 +19,8 @@ from adloom.schemas import CSV_FILES, UPLOAD_SCHEMA
 from adloom.sources.warehouse import Warehouse
 
 UPLOAD_FOLDER = "uploads"
+# A row holds at most 2 GB, and a parsed file is several times the size of its text.
+MAX_UPLOAD_BYTES = 256 * 1024 * 1024
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -36,15 +38,19 @@ def stream_uploads(source: Warehouse, **options) -> DataFrame:
     return read_folder(source.spark, source.area(UPLOAD_FOLDER).root, streaming=True, **options)
 
 
-def read_folder(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
-    """Every non-empty file in a folder tree. The content of a file that is not UTF-8 is null."""
+def read_folder(
+    spark: SparkSession, path: str, streaming: bool = False, max_bytes: int = MAX_UPLOAD_BYTES, **options
+) -> DataFrame:
+    """Every non-empty file in a folder tree.
+
+    The content is null for a file that is not UTF-8 or too large for a row, so that it is reported as
+    unreadable instead of failing the others.
+    """
     reader = spark.readStream if streaming else spark.read
     found = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options)
-    return found.select(
-        F.col("path").alias("file_path"),
-        instant_in_utc("modificationTime").alias("landed_at"),
-        utf8_text(F.col("content")).alias("content"),
-    )
+    listed = (F.col("path").alias("file_path"), instant_in_utc("modificationTime").alias("landed_at"))
+    readable = found.where(F.col("length") <= max_bytes).select(*listed, utf8_text(F.col("content")).alias("content"))
+    return readable.unionByName(found.where(F.col("length") > max_bytes).select(*listed), allowMissingColumns=True)
 
 
 def with_names(uploads: DataFrame) -> DataFrame:

@@ -140,6 +140,13 @@ def test_proportional_ads_share_a_segment_and_near_ones_need_not(spark):
     assert segments["a"] == segments["b"] and set(segments.values()) == {1, 2, 3, 4, 5}
 
 
+@pytest.mark.parametrize("profiles", [1, 3, 5])
+def test_many_ads_with_few_profiles_get_one_segment_per_profile(spark, profiles):
+    rows = [unified_row(ad_id=str(ad), timestamp_utc=at(ad if ad < profiles else 0)) for ad in range(200)]
+    result = tuples(hours.daypart_segments(frame(spark, UNIFIED_SCHEMA, rows)), "segment", "distance")
+    assert len(result) == 200 and len(set(result)) == profiles and {distance for _, distance in result} == {0}
+
+
 def test_planted_fraud_is_flagged_and_small_counts_are_not(spark):
     noise = np.random.default_rng(1)
     days = {

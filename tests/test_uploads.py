@@ -10,7 +10,9 @@ from adloom.plans import ingestion, loads
 from adloom.quality import jobs as quality
 from adloom.quality.verdicts import passes
 from adloom.schemas import CSV_FILES, FX_QUOTES, UPLOAD_SCHEMA
+from adloom.sources.uploads import read_folder, with_names
 from adloom.sources.warehouse import MissingTableError
+from adloom.streaming.jobs import stream_ingest_files
 from tests.support import QUOTE_SCHEMA, START, assert_matches_sql, assert_same_rows, at, frame, tuples, write_table
 
 
@@ -72,6 +74,26 @@ def test_a_folder_of_real_files_loads_into_the_star(spark, tmp_path, warehouse):
     assert loads.run_elt(spark, source, warehouse.root).isEmpty()
 
 
+def test_files_that_cannot_be_held_as_text_are_listed_without_content(spark, tmp_path):
+    for name, content in {"fine.csv": b"a\n1", "latin.csv": b"a\n\xe9", "large.csv": b"a" * 100}.items():
+        (tmp_path / name).write_bytes(content)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    try:
+        found = tuples(with_names(read_folder(spark, str(tmp_path), max_bytes=10)), "file_name", "content")
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert dict(found) == {"fine.csv": "a\n1", "latin.csv": None, "large.csv": None}
+
+
+def test_a_folder_of_real_files_can_be_watched(spark, tmp_path, warehouse):
+    for count, day in enumerate(("monday", "tuesday"), start=1):
+        drop = tmp_path / "input" / "uploads" / day
+        drop.mkdir(parents=True)
+        (drop / "t.csv").write_text("a\n1\n2")
+        state = stream_ingest_files(spark, str(tmp_path / "input"), warehouse.root)
+        assert tuples(state, "table_name", "files_loaded", "row_count") == [("t", count, 2 * count)]
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     header = "none,whole,huge,flag,padded_flag,text"
     content = f'{header}\nNA, 007,{2**63},TRUE, true,1\n,-1,1e3,false,true,"1,204.50"\nnull'
