@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adloom.functions.labels import normalize_device
 from adloom.functions.numbers import total, totals
 from adloom.functions.times import is_before
+from adloom.operators.lookups import join_lookup
 from adloom.reports.facts import timed
 from adloom.runtime import pin
 from adloom.schemas import AD
@@ -57,7 +58,9 @@ def _with_levels(rows: DataFrame) -> DataFrame:
 
 def _scaled(rows: DataFrame, column: str, factors: DataFrame, keys: list[str]) -> DataFrame:
     product = F.col(column) * F.coalesce("factor", F.lit(1.0))
-    return rows.join(factors, keys, "left").withColumn(column, product).drop("factor")
+    # Only the table of ads grows with the data.
+    joined = join_lookup(rows, factors, keys, "left") if "ad_id" in keys else rows.join(factors, keys, "left")
+    return joined.withColumn(column, product).drop("factor")
 
 
 def predict_click_rates(unified: DataFrame, model: RateModel, start: date, half_life_days: float = 14) -> DataFrame:

@@ -2,12 +2,13 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The
 number of edges never grows, and a chain of n nodes takes about log n passes. Minima are found by
-aggregation and joined back, so no node's neighbours are ever gathered in one place.
+aggregation and joined back with salting, so no node's neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.operators.lookups import join_lookup
 from adloom.runtime import pin
 
 
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = pin(oriented.distinct())
     while not _is_star_forest(links):
-        links = pin(_small_star(_large_star(links)))
+        links = pin(_small_star(pin(_large_star(links))))
     return links.toDF("node", "root")
 
 
@@ -31,13 +32,15 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    joined = join_lookup(links, onward, ["low"], "left")
+    return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_smallest_neighbours(links), "high").select(moved, "smallest").toDF("high", "low").distinct()
+    joined = join_lookup(links, _smallest_neighbours(links), ["high"])
+    return joined.select(moved, "smallest").toDF("high", "low").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -1,7 +1,7 @@
 """Exchange rates and the conversion of spend to US dollars. A rate is units of its currency per dollar.
 
 Quotes are reduced to one per join key first, so a repeated quote never multiplies ad rows. The
-joins carry no hint: Spark broadcasts the rates while their measured size allows it.
+hourly joins carry no hint: Spark broadcasts the rates while their measured size allows it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from adloom.functions.evaluation import computed_once
 from adloom.functions.labels import USD, normalize_currency
 from adloom.functions.numbers import divide_money
 from adloom.functions.times import clock_time, floor_hour, utc_time
+from adloom.operators.lookups import join_lookup
 from adloom.operators.scans import asof_join
-from adloom.runtime import broadcast_if_small
 from adloom.schemas import RATE
 
 
@@ -87,7 +87,7 @@ def convert_at_latest_rate(unified: DataFrame, quotes: DataFrame) -> DataFrame:
     rates = prepare_rates(quotes).where(F.col("rate") > 0).select("currency", "rate_time", "rate")
     in_force = asof_join(local.select(moment).dropna().distinct(), rates, ["currency"], "timestamp_utc", "rate_time")
     return (
-        local.join(broadcast_if_small(in_force), moment, "left")
+        join_lookup(local, in_force, moment, "left")
         .select("ad_id", "platform", "timestamp_utc", "currency", "spend", "rate_time", "rate")
         .withColumn("spend_usd", divide_money(F.col("spend"), F.col("rate")))
     )

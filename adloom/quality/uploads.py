@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.labels import ALLOWED_DEVICES, is_one_of
 from adloom.operators.components import connected_components
+from adloom.operators.lookups import join_lookup
 from adloom.runtime import pin
 from adloom.sources.feeds import DEVICE_SPECS
 from adloom.sources.literals import constant_table
@@ -66,15 +67,19 @@ def overlap_groups(uploads: DataFrame) -> DataFrame:
     """
     files = pin(_record_digests(loadable(parse_uploads(uploads))))
     records = files.select("file_path", F.explode("digests").alias("digest"))
-    shared = records.groupBy("digest").agg(F.min("file_path").alias("first_path"), F.count("*").alias("files"))
-    links = pin(records.join(shared.where("files > 1"), "digest").groupBy("file_path", "first_path").count())
+    holders = records.groupBy("digest").agg(F.min("file_path").alias("first_path"), F.count("*").alias("files"))
+    shared = join_lookup(records, holders.where("files > 1"), ["digest"])
+    links = pin(shared.groupBy("file_path", "first_path").count())
     roots = connected_components(links.select("file_path", "first_path")).toDF("file_path", "group_path")
-    sizes = roots.groupBy("group_path").agg((F.count("*") + 1).alias("group_files"))
-    return (
-        files.join(roots, "file_path", "left")
+    members = (
+        files.select("file_path")
+        .join(roots, "file_path", "left")
         .join(links.groupBy("file_path").agg(F.sum("count").alias("shared_records")), "file_path", "left")
         .withColumn("group_path", F.coalesce("group_path", "file_path"))
-        .join(sizes, "group_path", "left")
+    )
+    sizes = roots.groupBy("group_path").agg((F.count("*") + 1).alias("group_files"))
+    return (
+        join_lookup(members, sizes, ["group_path"], "left")
         .select("file_path", "group_path", "group_files", "shared_records")
         .fillna({"group_files": 1, "shared_records": 0})
     )

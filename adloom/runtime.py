@@ -13,6 +13,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+MAX_BROADCAST_ROWS = 500_000
 _TINY_BYTES = 512 * 1024
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
@@ -42,7 +43,7 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute and count a join's smaller side, and broadcast it if it has at most ``max_rows``.
 
     Spark cannot foresee that an aggregate is small, and would shuffle the large side before finding

@@ -4,6 +4,7 @@ Both publish rows of ``topic``, ``msg_key`` and ``msg_value``, and both deliver
 :data:`adloom.schemas.MESSAGE_SCHEMA`, so publishers and consumers work with either.
 """
 
+import secrets
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -112,7 +113,9 @@ class FileBroker:
             (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
             instant_in_utc(F.current_timestamp()).alias("arrived_at"),
         )
-        enveloped.write.partitionBy("topic").parquet(self.warehouse.path(TOPIC_MESSAGES), mode="append")
+        # Under an attempt id of its own, this write cannot commit files that a stopped one left behind.
+        writer = enveloped.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.partitionBy("topic").parquet(self.warehouse.path(TOPIC_MESSAGES), mode="append")
         return self.read().where(F.col("topic").isin(*topics) & (F.col("msg_offset") >= first_offset))
 
     def read(self) -> DataFrame:

@@ -3,12 +3,13 @@
 import json
 from datetime import datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from adloom.plans import delivery
-from adloom.schemas import LIFECYCLE_TOPIC, METRICS, STAGED_ADS, STATUS_TOPIC, UNIFIED_SCHEMA
-from adloom.sources.database import embedded_database
+from adloom.schemas import LIFECYCLE_TOPIC, METRICS, STAGED_ADS, STATUS_TOPIC, TOPIC_MESSAGES, UNIFIED_SCHEMA
+from adloom.sources.database import Database, embedded_database
 from adloom.sources.topics import FileBroker, from_kafka_records, to_kafka_records
 from adloom.sources.warehouse import MissingTableError
 from adloom.streaming import jobs as streaming
@@ -50,6 +51,13 @@ def test_each_run_sends_everything_again_and_consumers_can_read_it(spark, tmp_pa
     ]
 
 
+def test_the_files_of_a_stopped_run_are_never_published(spark, tmp_path, warehouse):
+    left_behind = Path(warehouse.path(TOPIC_MESSAGES), "_temporary/0/task_1_0000_m_000000", f"topic={STATUS_TOPIC}")
+    write_table(left_behind, "part-0", "msg_offset bigint", [(0,)])
+    source = write_table(tmp_path, STAGED_ADS, UNIFIED_SCHEMA, [unified_row()])
+    assert delivery.publish_events(spark, source, warehouse.root).count() == 2
+
+
 def test_nothing_is_published_after_a_failed_load(spark, tmp_path, warehouse):
     with pytest.raises(MissingTableError):
         delivery.refresh_and_publish(spark, str(tmp_path), warehouse.root)
@@ -73,3 +81,10 @@ def test_rows_survive_the_database_unchanged(spark):
         database.append("ads", rows)
         assert_same_rows(tuples(database.read(spark, "ads", split_by=("clicks", 0, 10))), tuples(rows) * 2)
         assert tuples(database.query(spark, 'SELECT MAX("impressions") AS most FROM ads')) == [(2**62,)]
+
+
+def test_a_copy_with_rows_inserted_twice_is_made_again(spark, tmp_path, monkeypatch):
+    append, times = Database.append, iter([2, 1])
+    monkeypatch.setattr(Database, "append", lambda *arguments: [append(*arguments) for _ in range(next(times))])
+    source = write_table(tmp_path, STAGED_ADS, UNIFIED_SCHEMA, [ODD_ROW, ODD_ROW, unified_row(timestamp_utc=None)])
+    assert_matches_sql(delivery.database_round_trip(spark, source), "database_round_trip", source)

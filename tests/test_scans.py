@@ -1,4 +1,4 @@
-"""Blocked scans and connected components against brute force, with one key holding most rows."""
+"""Blocked scans, lookups and connected components against brute force, with one key holding most rows."""
 
 import random
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.operators import scans
 from adloom.operators.components import connected_components
+from adloom.operators.lookups import join_lookup
 from tests.support import assert_same_rows, at, frame, tuples
 
 
@@ -55,6 +56,25 @@ def test_row_ids_refuse_a_filtered_table(spark, warehouse):
         scans.with_row_ids(stored.where("id <> 3"), "number")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_splits_frequent_keys(spark, many_partitions, how):
+    rows = [("hot", 0)] * 300 + [("hot", n) for n in range(300)] + [("absent", n) for n in range(50)] + [
+        ("b", 1),
+        (None, 1),
+    ]
+    names = {"hot": "H", "b": "B", "unused": "U"}
+    tables = frame(spark, "key string, n int", rows), frame(spark, "key string, name string", names.items())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_lookup(*tables, ["key"], how, max_broadcast_rows=1, rows_per_salt=20)
+        found = tuples(joined.withColumn("task", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expected = [(key, n, names.get(key)) for key, n in rows if how == "left" or key in names]
+    assert_same_rows((row[:3] for row in found), expected)
+    assert len({task for key, _, _, task in found if key == "hot"}) == 4
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     generator = random.Random(3)
     chain = generator.sample(range(300), 300)
