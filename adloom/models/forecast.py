@@ -12,9 +12,9 @@ from adloom.schemas import AD
 
 HORIZON_DAYS = 7
 HISTORY_DAYS = 28
-HALF_LIFE_DAYS = 7
+HALF_LIFE_DAYS = 3
 # Some ads stop each day, so the spend to expect falls a little with every day ahead.
-DAILY_SURVIVAL = 0.98
+DAILY_SURVIVAL = 0.96
 # A weekday factor starts from this many average ad-days, and one ad-day counts at most this many times its usual.
 PRIOR_DAYS = 20
 MAX_DAY_INDEX = 3.0
@@ -52,7 +52,8 @@ def forecast_spend(unified: DataFrame, start: date) -> DataFrame:
     spend = F.greatest(spend_at(offset).cast("double"), F.lit(0.0))
     history = days(F.col("first_offset"), -1).withColumn("spend", spend)
     factors = broadcast_if_small(_weekday_factors(history))
-    recency = F.ceil(16 * F.pow(2, offset / HALF_LIFE_DAYS))
+    # The weights of a percentile are whole numbers, so they are scaled up.
+    recency = F.ceil(1024 * F.pow(2, offset / HALF_LIFE_DAYS))
     levels = (
         history.join(factors, ["platform", "weekday"])
         .groupBy(*AD)

@@ -1,27 +1,22 @@
-"""Spend by hour of day: each platform's hour factors, and segments of ads with similar days."""
+"""How spend depends on the hour of day."""
 
 import math
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import money_total, ratio
 from adloom.reports.facts import spend_per_ad
-from adloom.runtime import broadcast_if_small, cached, pin, run_concurrently
+from adloom.runtime import pin
 from adloom.schemas import AD
 from adloom.sources.literals import constant_table
 
 HOURS = 24
 MAX_NEWTON_STEPS = 200
 TOLERANCE = 1e-4
-PROFILES_PER_TASK = 50_000
-MIN_TASKS = 8
 
 
 def hourly_spend(unified: DataFrame) -> DataFrame:
@@ -34,7 +29,7 @@ def hourly_spend(unified: DataFrame) -> DataFrame:
     )
 
 
-def _by_hour(measure: str) -> Column:
+def by_hour(measure: str) -> Column:
     """A measure of the ``hours`` map as an array of 24 values."""
     all_hours = F.sequence(F.lit(0), F.lit(HOURS - 1))
     return F.transform(all_hours, lambda hour: F.coalesce(F.try_element_at("hours", hour)[measure], F.lit(0)))
@@ -47,7 +42,7 @@ def hour_factors(unified: DataFrame) -> DataFrame:
     which leaves 24 unknowns per platform. Each Newton step is one pass over the ads that adds up a
     24 x 24 matrix. Hours that ads connect get factors with a mean of 1.
     """
-    ads = pin(hourly_spend(unified).withColumn("facts_by_hour", _by_hour("facts")))
+    ads = pin(hourly_spend(unified).withColumn("facts_by_hour", by_hour("facts")))
     at_ad_average = F.col("cell.facts") * ratio("spend", "facts")
     first_guess = pin(
         ads.select("platform", "facts", "spend", F.explode("hours").alias("hour", "cell"))
@@ -113,41 +108,3 @@ def _newton_step(factors: np.ndarray, actual: np.ndarray, moments: np.ndarray) -
     spread = float(np.ptp(step))
     improved = factors * np.exp(step * (math.log1p(spread) / spread if spread else 1))
     return improved * connected.sum(axis=1) / (connected @ improved), spread
-
-
-def daypart_segments(unified: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Cluster the ads by their shares of spend per hour, and give each its distance to its segment's mean."""
-    # In whole millionths both sides are exact, so ads with proportional spend get identical shares.
-    profile = F.transform(_by_hour("spend"), lambda spend: ratio(spend * 10**6, F.col("spend") * 10**6))
-    ads = pin(hourly_spend(unified).select(*AD, "facts", profile.alias("profile")))
-    count = ads.count()
-    if count == 0:
-        return ads.select(*AD, "facts", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
-
-    # The starting centres are sampled per partition, so the layout is made to depend on the data alone.
-    tasks = max(MIN_TASKS, math.ceil(count / PROFILES_PER_TASK))
-    points = ads.withColumn("features", array_to_vector("profile"))
-    # The block solver fails if equal profiles leave it with fewer starting centres than segments.
-    k_means = partial(KMeans, k=segments, seed=seed, maxIter=60, tol=5e-4, solver="row")
-    with cached(points.repartition(tasks, *AD).sortWithinPartitions(*AD)) as training:
-        # Spread-out starts tend to spend segments on outliers, and random ones may miss a small group.
-        starts = [k_means(initMode="k-means||"), k_means(initMode="random")]
-        fits = run_concurrently(ads.sparkSession, (partial(start.fit, training) for start in starts))
-    model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
-    assigned = _with_distance(model.transform(points).select(*ads.columns, (F.col("prediction") + 1).alias("segment")))
-
-    # K-means may leave a segment empty. It then goes to the profile that fits its own segment worst.
-    used = {index + 1 for index, size in enumerate(model.summary.clusterSizes) if size}
-    for unused in sorted(set(range(1, segments + 1)) - used):
-        for worst in assigned.where(F.col("distance") > 1e-12).orderBy(F.desc("distance"), *AD).take(1):
-            moved = F.when(F.col("profile") == F.lit(worst.profile), unused).otherwise(F.col("segment"))
-            assigned = _with_distance(assigned.withColumn("segment", moved))
-    return assigned.select(*AD, "facts", "segment", "distance")
-
-
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(HOURS)))
-    squares = F.zip_with("profile", "mean", lambda share, usual: F.pow(share - usual, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    means = assigned.groupBy("segment").agg(mean.alias("mean"))
-    return assigned.join(broadcast_if_small(means), "segment").withColumn("distance", distance).drop("mean")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.models import forecast, hours, outlook, quarantine_risk, rates, response, traffic
+from adloom.models import forecast, hours, outlook, quarantine_risk, rates, response, segments, traffic
 from adloom.schemas import STAGED_ADS
 from adloom.sources.feeds import find_feeds
 from adloom.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def click_rate_model(
 def impute_video_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date = date(2024, 2, 15)
 ) -> DataFrame:
-    """Estimate the video views that reports left out, with a held-out period to judge the estimates by."""
+    """Estimate the video views that reports left out, with a held-out period that shows how good they are."""
     model = rates.RateModel(Warehouse(spark, out_dir), "view_rate")
     return rates.estimate_video_views(_staged(spark, data_dir), model, start)
 
@@ -51,7 +51,7 @@ def hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_daypart_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster ads into five segments by the hours of the day at which they spend."""
-    return hours.daypart_segments(_staged(spark, data_dir))
+    return segments.daypart_segments(_staged(spark, data_dir))
 
 
 def lifecycle_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,11 @@ def text_metric(text: Column | str, convert: Conversion, missing: int | None) ->
 
 
 def _one_feed(feed: Feed, missing_metric: int | None, to_count: Conversion, keep: Sequence[str]) -> DataFrame:
-    spec, types = feed.spec, dict(feed.rows.dtypes)
+    spec, headers = feed.spec, feed.rows.columns
 
     def source(name: str | None) -> str:
-        found = name if name in types else spec.other_names.get(name)
-        return quoted(found) if found in types else "NULL"
+        found = [quoted(header) for header in (name, spec.other_names.get(name)) if header in headers]
+        return f"coalesce({', '.join(found)})" if found else "NULL"
 
     renamed = feed.rows.selectExpr(
         *(f"string({source(name)}) AS {role}" for role, name in spec.label_columns.items()),
@@ -57,9 +57,10 @@ def _one_feed(feed: Feed, missing_metric: int | None, to_count: Conversion, keep
         *(f"{source(name)} AS {quoted(name)}" for name in keep),
     )
     text_roles = {role for role, kind in renamed.dtypes if kind == "string"}
+    to_spend = micros_to_money if spec.spend_in_micros else to_money
 
     def metric(role: str) -> Column:
-        convert = to_count if role != "spend" else micros_to_money if spec.spend_in_micros else to_money
+        convert = to_spend if role == "spend" else to_count
         if role in text_roles:
             return text_metric(role, convert, missing_metric)
         return convert(F.coalesce(role, F.lit(missing_metric)))

@@ -59,13 +59,13 @@ def transform(feeds: Sequence[Feed], quotes: DataFrame) -> DataFrame:
 def rejected(feeds: Sequence[Feed]) -> DataFrame:
     """The other rows, each with the ``reason`` and its whole ``raw_record`` as JSON."""
     whole = (Feed(spec, rows.withColumn("raw_row", F.struct("*"))) for spec, rows in feeds)
-    refused = (_judged(feed, keep=["raw_row"]).where(F.isnotnull("reason")) for feed in whole)
+    refused = (_screened(feed, keep=["raw_row"]).where(F.isnotnull("reason")) for feed in whole)
     raw_record = F.to_json("raw_row", {"ignoreNullFields": "false"}).alias("raw_record")
     columns = ("ad_id", "platform", "timestamp_utc", "pipeline_status", "reason", raw_record)
     return union_all([rows.select(*columns) for rows in refused])
 
 
-def _judged(feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def _screened(feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     reason = (
         F.when(F.isnull("ad_id"), "no_ad")
         .when(F.isnull("pipeline_status"), "no_status")
@@ -83,7 +83,7 @@ def _admitted(feed: Feed) -> DataFrame:
         "pipeline_status": respell(F.upper("pipeline_status"), _subset(STATUS_CODES, vocabulary.short_codes)),
         "device_type": F.coalesce(device, F.lit(UNKNOWN_DEVICE)),
     }
-    return _judged(feed).where(F.isnull("reason")).withColumns(labels).select(*UNIFIED_COLUMNS)
+    return _screened(feed).where(F.isnull("reason")).withColumns(labels).select(*UNIFIED_COLUMNS)
 
 
 def _subset(table: Mapping[str, str], keys: Sequence[str]) -> dict[str, str]:

@@ -1,5 +1,5 @@
 -- The rows that the SQL rules refuse, without their raw records.
--- uses: judged_rows
+-- uses: screened_rows
 SELECT ad_id, platform, clock_time AS timestamp_utc, status AS pipeline_status, refusal AS reason
-FROM judged_rows
+FROM screened_rows
 WHERE refusal IS NOT NULL

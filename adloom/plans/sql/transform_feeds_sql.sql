@@ -1,4 +1,4 @@
--- uses: judged_rows, readable_quotes
+-- uses: screened_rows, readable_quotes
 WITH winners AS (
     SELECT quote_currency, date_trunc('hour', clock_time) AS quote_hour, rate
     FROM readable_quotes
@@ -12,7 +12,7 @@ priced AS (
         (spend::DECIMAL(38, 6) * 100000000000000)::HUGEINT AS dividend,
         nullif((rate::DECIMAL(38, 8) * 100000000)::HUGEINT, 0) AS divisor,
         sign(dividend) * sign(divisor) * ((2 * abs(dividend) + abs(divisor)) // (2 * abs(divisor))) AS micros
-    FROM judged_rows LEFT JOIN winners ON quote_currency = currency AND quote_hour = date_trunc('hour', clock_time)
+    FROM screened_rows LEFT JOIN winners ON quote_currency = currency AND quote_hour = date_trunc('hour', clock_time)
     WHERE refusal IS NULL
 )
 SELECT ad_id, platform, clock_time AS timestamp_utc, impressions, clicks,

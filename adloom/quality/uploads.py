@@ -43,12 +43,13 @@ def check_clean_feeds(uploads: DataFrame) -> DataFrame:
 
 def header_drift(uploads: DataFrame, expected_columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """How the header of each loadable file differs from the columns expected for its table."""
+    # One row per feed.
     schemas = constant_table(uploads.sparkSession, table_name=expected_columns, expected=expected_columns.values())
 
     def only_in(one: str, other: str) -> Column:
         return F.array_join(F.sort_array(F.array_except(one, other)), ",")
 
-    files = loadable(parse_uploads(uploads, list(expected_columns))).join(schemas, "table_name")
+    files = loadable(parse_uploads(uploads, list(expected_columns))).join(F.broadcast(schemas), "table_name")
     return files.select(
         "file_path",
         "table_name",

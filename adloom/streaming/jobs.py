@@ -24,6 +24,8 @@ from adloom.streaming import hygiene, loads, metrics, monitor, ordered
 from adloom.streaming.relay import Sink, StatusRelay
 
 _ENVELOPE = ("topic", "msg_partition", "msg_offset", "arrived_at")
+# A long backlog is worked off in steps, so that a stop loses only the last one.
+_BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
 def decode_status_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +71,8 @@ def relay_status_stream(
     message; None means now.
     """
     relay = StatusRelay(Warehouse(spark, out_dir), sink)
-    return relay.catch_up(relay.listen(FileBroker(Warehouse(spark, data_dir)), first_start))
+    broker = FileBroker(Warehouse(spark, data_dir), options=_BOUNDED_BATCHES)
+    return relay.catch_up(relay.listen(broker, first_start))
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,14 +107,16 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_lifecycle_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the lifecycle topic, which repeats every state, into a stream of real state changes."""
-    return ordered.LifecycleChanges(Warehouse(spark, out_dir)).catch_up(_messages(spark, data_dir, LIFECYCLE_TOPIC))
+    consumer = ordered.LifecycleChanges(Warehouse(spark, out_dir))
+    return consumer.catch_up(_whole_backlog(spark, data_dir, LIFECYCLE_TOPIC))
 
 
 def stream_budget_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Decimal = Decimal(50)
 ) -> DataFrame:
     """Alert once when an ad's dollar spend for a day reaches the budget."""
-    return ordered.BudgetAlerts(Warehouse(spark, out_dir), budget).catch_up(_messages(spark, data_dir, STATUS_TOPIC))
+    consumer = ordered.BudgetAlerts(Warehouse(spark, out_dir), budget)
+    return consumer.catch_up(_whole_backlog(spark, data_dir, STATUS_TOPIC))
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,7 +127,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the copies that a rerun of the publisher puts on the topics."""
-    passed = hygiene.Deduplicator(Warehouse(spark, out_dir)).catch_up(_messages(spark, data_dir))
+    passed = hygiene.Deduplicator(Warehouse(spark, out_dir)).catch_up(_whole_backlog(spark, data_dir))
     return passed.select(*_ENVELOPE, F.length("msg_value").alias("value_bytes"))
 
 
@@ -138,13 +143,14 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each new CSV upload to its raw table exactly once, and return the state of every table."""
-    return loads.FileIngestion(Warehouse(spark, out_dir)).catch_up(stream_uploads(Warehouse(spark, data_dir)))
+    uploads = stream_uploads(Warehouse(spark, data_dir), **_BOUNDED_BATCHES)
+    return loads.FileIngestion(Warehouse(spark, out_dir)).catch_up(uploads)
 
 
 def stream_standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly arrived feed rows to the unified and quarantine tables, and total both by day."""
     source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
-    conformed = conform(stream_feeds(source))
+    conformed = conform(stream_feeds(source, **_BOUNDED_BATCHES))
     consumers = (loads.UnifiedAppender(target, source.read(FX_QUOTES)), loads.QuarantineAppender(target))
     tables = run_concurrently(spark, (partial(consumer.catch_up, conformed) for consumer in consumers))
     named = [
@@ -159,6 +165,11 @@ def stream_standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+    return FileBroker(Warehouse(spark, data_dir), options=_BOUNDED_BATCHES).subscribe(topics or None)
+
+
+def _whole_backlog(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+    """For consumers that need arrival order: stored files may be in any order, so all new ones form one batch."""
     return FileBroker(Warehouse(spark, data_dir)).subscribe(topics or None)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adloom import Warehouse
 from adloom.models import forecast, hours, jobs, rates, traffic
+from adloom.models.segments import daypart_segments, fill_segments
 from adloom.schemas import STAGED_ADS, UNIFIED_SCHEMA
 from tests.support import assert_same_rows, at, frame, tuples, unified_row
 
@@ -111,7 +112,7 @@ def test_hour_factors_cross_weak_links_and_scale_each_connected_set(spark):
 
 
 def test_segments_are_compact_and_repeatable(staged):
-    result = hours.daypart_segments(staged)
+    result = daypart_segments(staged)
     ads = result.toPandas().set_index(["platform", "ad_id"]).sort_index()
     rows = positive_spend(staged)
     spend = rows.pivot_table("spend", ["platform", "ad_id"], "hour", "sum", fill_value=0).loc[ads.index].to_numpy()
@@ -121,7 +122,7 @@ def test_segments_are_compact_and_repeatable(staged):
     assert ads.distance.to_numpy() == pytest.approx(distances[np.arange(len(ads)), ads.segment - 1], abs=1e-9)
     assert (distances.argmin(axis=1) + 1 == ads.segment).mean() >= 0.95
     assert (ads.distance**2).sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    assert_same_rows(tuples(hours.daypart_segments(staged.repartition(5))), tuples(result))
+    assert_same_rows(tuples(daypart_segments(staged.repartition(5))), tuples(result))
 
 
 def test_proportional_ads_share_a_segment_and_near_ones_need_not(spark):
@@ -136,17 +137,25 @@ def test_proportional_ads_share_a_segment_and_near_ones_need_not(spark):
     rows = [
         unified_row(ad_id=ad, timestamp_utc=at(hour), spend=spends[hour]) for ad, *spends in evenings for hour in (0, 1)
     ]
-    segments = dict(tuples(hours.daypart_segments(frame(spark, UNIFIED_SCHEMA, rows)), "ad_id", "segment"))
+    segments = dict(tuples(daypart_segments(frame(spark, UNIFIED_SCHEMA, rows)), "ad_id", "segment"))
     assert segments["a"] == segments["b"] and set(segments.values()) == {1, 2, 3, 4, 5}
 
 
 @pytest.mark.parametrize("profiles", [1, 3, 5])
 def test_many_ads_with_few_profiles_get_one_segment_per_profile(spark, profiles):
     rows = [unified_row(ad_id=str(ad), timestamp_utc=at(ad if ad < profiles else 0)) for ad in range(200)]
-    result = tuples(hours.daypart_segments(frame(spark, UNIFIED_SCHEMA, rows)), "segment", "distance")
+    result = tuples(daypart_segments(frame(spark, UNIFIED_SCHEMA, rows)), "segment", "distance")
     assert len(result) == 200 and len(set(result)) == profiles and {distance for _, distance in result} == {0}
 
 
+def test_empty_segments_go_to_the_worst_fitting_profiles(spark):
+    shares = {"a": 0.5, "b": 0.5, "c": 0.5, "near": 0.625, "far": 0.0, "far too": 0.0}
+    rows = [("meta", ad, [share, 1 - share] + [0.0] * 22, 1) for ad, share in shares.items()]
+    assigned = frame(spark, "platform string, ad_id string, profile array<double>, segment int", rows)
+    filled = dict(tuples(fill_segments(assigned, [2, 3, 4]), "ad_id", "segment"))
+    assert filled == {"a": 1, "b": 1, "c": 1, "far": 2, "far too": 2, "near": 3}
+
+
 def test_planted_fraud_is_flagged_and_small_counts_are_not(spark):
     noise = np.random.default_rng(1)
     days = {

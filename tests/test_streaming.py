@@ -24,6 +24,7 @@ from adloom.sources.topics import FileBroker
 from adloom.streaming import jobs
 from adloom.streaming.hygiene import Deduplicator
 from adloom.streaming.loads import FileIngestion
+from adloom.streaming.metrics import QuarantineAlerts
 from adloom.streaming.monitor import StatusCounters
 from adloom.streaming.relay import StatusRelay, push_sink
 from tests.support import announcement, arrow_table, assert_matches_sql, assert_same_rows, at, message, run_sql, tuples
@@ -84,6 +85,18 @@ def test_restarts_and_retries_do_not_change_the_result(replay, many_partitions,
     assert_matches_sql(result, name, medium_dir)
 
 
+def test_a_backlog_may_take_many_batches_and_outlive_a_compaction(spark, replay, warehouse, medium_dir):
+    for piece in pq.read_table(f"{medium_dir}/{TOPIC_MESSAGES}.parquet").combine_chunks().to_batches(1300):
+        replay.arrive(TOPIC_MESSAGES, pa.table(piece))
+    broker = FileBroker(Warehouse(spark, str(replay.source)), options={"maxFilesPerTrigger": "1"})
+    consumer = QuarantineAlerts(warehouse)
+    consumer.table.compact_every = 3
+    windows = consumer.catch_up(broker.subscribe([STATUS_TOPIC]))
+    assert consumer.table.bases.batch_ids() == [2] and consumer.table.last_batch_id() == 4
+    assert_matches_sql(windows, "stream_quarantine_alerts", medium_dir)
+    assert_same_rows(tuples(warehouse.read(consumer.ALERT_TABLE)), tuples(windows.where("alert")))
+
+
 def test_feed_rows_are_appended_once_across_a_restart(replay, small_dir):
     replay.arrive(FX_QUOTES, pq.read_table(f"{small_dir}/{FX_QUOTES}.parquet"))
     for half in (0, 1):
