@@ -95,6 +95,6 @@ def store_by_sql_rules(feeds: Sequence[Feed], quotes: DataFrame, target: Warehou
 
 
 def _store(unified: DataFrame, set_aside: DataFrame, target: Warehouse) -> DataFrame:
-    # Each write filters the feeds at the scan, which costs less than caching all rows for both.
+    # Each write reads the feeds for itself, so that nothing of their size has to be cached.
     writes = [partial(target.replace, UNIFIED_ADS, unified), partial(target.replace, ADS_QUARANTINE, set_aside)]
     return run_concurrently(target.spark, writes)[0]
