@@ -8,12 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from adloom.models import jobs as model_jobs
-from adloom.plans import delivery, ingestion, loads, unify
+from adloom.plans import delivery, ingestion, loads, serving, unify
 from adloom.quality import jobs as quality_jobs
 from adloom.reports import jobs as report_jobs
 from adloom.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (ingestion, unify, loads, delivery, quality_jobs, report_jobs, model_jobs, streaming_jobs)
+JOB_MODULES = (ingestion, unify, loads, delivery, serving, quality_jobs, report_jobs, model_jobs, streaming_jobs)
 
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from adloom import catalog
+from adloom.operators.star import SERVING_VIEW, Star
 from adloom.quality import verdicts
 from adloom.runtime import pin
 from adloom.session import build_session
@@ -35,7 +36,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
     if arguments.command == "preview":
-        Warehouse(build_session(arguments.master), arguments.data).read(arguments.table).show(arguments.rows)
+        source = Warehouse(build_session(arguments.master), arguments.data)
+        table = Star.open(source).serving_view() if arguments.table == SERVING_VIEW else source.read(arguments.table)
+        table.show(arguments.rows)
         return 0
 
     job = catalog.jobs()[arguments.job]
@@ -62,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adloom", description="Advertising analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    commands.add_parser("preview", parents=[shared], help="show a table's first rows").add_argument("table")
+    commands.add_parser("preview", parents=[shared], help="show a table or fact_denorm").add_argument("table")
     run = commands.add_parser("run", parents=[shared], help="run a job")
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("--out", help="folder for the tables that the job keeps")

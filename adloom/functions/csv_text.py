@@ -66,3 +66,13 @@ def inferred_type(value_count: Column, all_values_pass: Callable[[ValueTest], Co
         .when(all_values_pass(lambda value: F.lower(value).isin("true", "false")), "boolean")
         .otherwise("string")
     )
+
+
+def common_type(inferred: Column | str) -> Column:
+    """Aggregate: the type that fits all of a column, from the types that :func:`inferred_type` gave its pieces."""
+    kinds = F.sort_array(F.array_remove(F.collect_set(inferred), "empty"))
+    return (
+        F.when(F.size(kinds) <= 1, F.coalesce(F.get(kinds, 0), F.lit("empty")))
+        .when(kinds == F.lit(["bigint", "double"]), "double")
+        .otherwise("string")
+    )

@@ -12,6 +12,22 @@ from adloom.functions.numbers import parse_integer
 # Everything up to the next NaN that stands outside a JSON string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
+# Spark's variant parser refuses long numbers, strings and keys and deep nesting, none of which fits into a
+# text of this length. Its general JSON parser can lift all those limits but the one on keys.
+_ALWAYS_WITHIN_LIMITS = 1000
+# Spark builds a variant by recursion, so nesting needs a limit that the stack of a task can bear.
+MAX_NESTING = 2000
+_LIFTED_LIMITS = {
+    "maxNestingDepth": str(MAX_NESTING + 2),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,10000}+"'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_SHORT_STRING}|{_VALID_STRING}(?!\s*+:))*+){_VALID_STRING}'
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
@@ -22,10 +38,14 @@ def parse_sealed(text: Column) -> Column:
     """Parse text as the JSON array ``[<text>, <its hash>]``; a bare ``NaN`` reads as null.
 
     Spark's parser stops after the first value and ignores what trails it. The hash comes second in
-    the array only if the text is exactly one value, which :func:`is_sealed` checks.
+    the array only if the text is exactly one value, which :func:`is_sealed` checks. A long text that
+    is refused gets a second try with the parser's limits lifted and its overlong keys emptied.
     """
     repaired = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
-    return F.try_parse_json(F.concat(F.lit("["), repaired, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), repaired, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    wrapped = F.concat(F.lit("["), F.regexp_replace(sealed, _UP_TO_LONG_KEY, '$1""'), F.lit("]"))
+    second_try = F.get(F.from_json(wrapped, "array<variant>", _LIFTED_LIMITS), 0)
+    return F.coalesce(F.try_parse_json(sealed), F.when(F.octet_length(text) > _ALWAYS_WITHIN_LIMITS, second_try))
 
 
 def is_sealed(parsed: Column | str, text: Column) -> Column:

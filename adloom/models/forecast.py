@@ -11,8 +11,9 @@ from adloom.runtime import broadcast_if_small, pin
 from adloom.schemas import AD
 
 HORIZON_DAYS = 7
-HISTORY_DAYS = 28
-HALF_LIFE_DAYS = 3
+# All history is used, but a day counts half as much for every so many days of age.
+LEVEL_HALF_LIFE_DAYS = 3
+WEEKDAY_HALF_LIFE_DAYS = 28
 # Some ads stop each day, so the spend to expect falls a little with every day ahead.
 DAILY_SURVIVAL = 0.96
 # A weekday factor starts from this many average ad-days, and one ad-day counts at most this many times its usual.
@@ -21,14 +22,13 @@ MAX_DAY_INDEX = 3.0
 
 
 def forecast_spend(unified: DataFrame, start: date) -> DataFrame:
-    """Forecast the week from ``start`` for each ad that spent in the week before, from earlier rows only.
+    """Forecast the week from ``start`` for each ad that spent in the week before, from all earlier rows.
 
     A forecast is the ad's level times its platform's weekday factor. The level is a median that
     favours recent days, so a single runaway day does not carry over. Actual spend and that of a week
     earlier are shown beside it.
     """
-    first_day, end = start - timedelta(HISTORY_DAYS), start + timedelta(HORIZON_DAYS)
-    period = unified.where(is_before("timestamp_utc", end) & ~is_before("timestamp_utc", first_day))
+    period = unified.where(is_before("timestamp_utc", start + timedelta(HORIZON_DAYS)))
     offset = F.col("offset")
     ads = pin(
         daily_spend(period)
@@ -37,12 +37,13 @@ def forecast_spend(unified: DataFrame, start: date) -> DataFrame:
         .agg(
             F.map_from_entries(F.collect_list(F.struct(offset, "spend"))).alias("spend_by_offset"),
             F.min(offset).alias("first_offset"),
-            F.bool_or(offset.between(-7, -1)).alias("is_running"),
+            F.max(F.when(offset < 0, offset)).alias("last_offset"),
         )
-        .where("is_running")
+        .where(F.isnotnull("last_offset"))
     )
+    is_running = F.col("last_offset") >= -7
 
-    def days(first: Column | int, last: int) -> DataFrame:
+    def days(first: Column | int, last: Column | int) -> DataFrame:
         offsets = F.sequence(F.lit(first), F.lit(last))
         return ads.withColumn("offset", F.explode(offsets)).withColumn("weekday", F.pmod(offset, 7))
 
@@ -50,12 +51,14 @@ def forecast_spend(unified: DataFrame, start: date) -> DataFrame:
         return F.coalesce(F.try_element_at("spend_by_offset", day_offset), F.lit(0))
 
     spend = F.greatest(spend_at(offset).cast("double"), F.lit(0.0))
-    history = days(F.col("first_offset"), -1).withColumn("spend", spend)
+    last_day = F.when(is_running, -1).otherwise(F.col("last_offset"))
+    history = days(F.col("first_offset"), last_day).withColumn("spend", spend)
     factors = broadcast_if_small(_weekday_factors(history))
     # The weights of a percentile are whole numbers, so they are scaled up.
-    recency = F.ceil(1024 * F.pow(2, offset / HALF_LIFE_DAYS))
+    recency = F.ceil(2**30 * F.pow(2, offset / LEVEL_HALF_LIFE_DAYS))
     levels = (
-        history.join(factors, ["platform", "weekday"])
+        history.where(is_running)
+        .join(factors, ["platform", "weekday"])
         .groupBy(*AD)
         .agg(F.percentile(F.col("spend") / F.col("factor"), 0.5, recency).alias("level"))
     )
@@ -77,6 +80,7 @@ def forecast_spend(unified: DataFrame, start: date) -> DataFrame:
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Per platform and weekday, spend relative to each ad's own mean, so that all ads weigh the same."""
     index = F.try_divide("spend", F.avg("spend").over(Window.partitionBy(*AD)))
-    shrunk = (F.sum(F.least("index", F.lit(MAX_DAY_INDEX))) + PRIOR_DAYS) / (F.count("*") + PRIOR_DAYS)
+    weight = F.pow(2, F.col("offset") / WEEKDAY_HALF_LIFE_DAYS)
+    shrunk = (F.sum(weight * F.least("index", F.lit(MAX_DAY_INDEX))) + PRIOR_DAYS) / (F.sum(weight) + PRIOR_DAYS)
     indexed = history.withColumn("index", F.coalesce(index, F.lit(1.0)))
     return indexed.groupBy("platform", "weekday").agg(shrunk.alias("factor"))

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.models import forecast, hours, outlook, quarantine_risk, rates, response, segments, traffic
-from adloom.schemas import STAGED_ADS
+from adloom.operators.star import read_facts
+from adloom.schemas import TRAFFIC_REVIEWS
 from adloom.sources.feeds import find_feeds
 from adloom.sources.warehouse import Warehouse
 
@@ -64,5 +65,11 @@ def suspicious_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_scores(_staged(spark, data_dir))
 
 
+def traffic_score_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the traffic scores against people's verdicts, to choose the threshold at which an ad-day is flagged."""
+    reviews = Warehouse(spark, data_dir).read(TRAFFIC_REVIEWS)
+    return traffic.review_agreement(suspicious_traffic_scores(spark, data_dir), reviews)
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read(STAGED_ADS)
+    return read_facts(Warehouse(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import money_total, total, totals, usd_spend
+from adloom.functions.numbers import money_total, ratio, total, totals, usd_spend
 from adloom.reports.facts import timed
 from adloom.runtime import broadcast_if_small, pin
 from adloom.schemas import AD, COUNTS
@@ -64,6 +64,34 @@ def traffic_scores(unified: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
+def review_agreement(scores: DataFrame, reviews: DataFrame, highest_threshold: int = 10) -> DataFrame:
+    """For each whole threshold, the ad-days that it flags, and its precision and recall among those reviewed.
+
+    An ad-day's verdict is its latest decided review. Doubtful days are reviewed more often, so the figures
+    compare thresholds with each other and are no estimates for all traffic.
+    """
+    latest = F.max_by("is_invalid", F.struct("reviewed_at", "review_id")).alias("is_invalid")
+    verdicts = reviews.where(F.isnotnull("is_invalid")).groupBy(*AD, "day").agg(latest)
+    is_flagged, is_invalid = F.col("band") >= F.col("threshold"), F.col("is_invalid")
+    counted = {
+        "flagged_days": is_flagged,
+        "confirmed": is_flagged & is_invalid,
+        "false_alarms": is_flagged & ~is_invalid,
+        "missed": ~is_flagged & is_invalid,
+    }
+    confirmed = F.col("confirmed")
+    return (
+        scores.join(verdicts, [*AD, "day"], "left")
+        .groupBy(F.floor(F.least("score", F.lit(highest_threshold))).alias("band"), is_invalid)
+        .count()
+        .withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(highest_threshold))))
+        .groupBy("threshold")
+        .agg(*(total(F.when(test, F.col("count"))).alias(name) for name, test in counted.items()))
+        .withColumn("precision", ratio(confirmed, confirmed + F.col("false_alarms")))
+        .withColumn("recall", ratio(confirmed, confirmed + F.col("missed")))
+    )
+
+
 def _log_ratio(numerator: Column, denominator: Column) -> Column:
     """Aggregate: the log ratio of two counts over the rows that have both, with its sampling variance."""
     has_both = (numerator >= 0) & (denominator >= 0)

@@ -7,7 +7,8 @@ from adloom.functions.labels import UNKNOWN_ID
 from adloom.functions.times import calendar_parts
 from adloom.operators.scans import hash_block, with_preceding
 from adloom.runtime import pin
-from adloom.sources.batch_tables import BATCH_ID, BatchTable
+from adloom.sources.batch_tables import BatchTable
+from adloom.sources.files import BATCH_ID
 from adloom.sources.literals import constant_table
 from adloom.sources.warehouse import Warehouse
 
@@ -19,8 +20,17 @@ class Dimension:
     the dimension as it was.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, member: str, source: str, schema: str | None = None):
-        self.table = BatchTable(warehouse, name, schema or f"{key} bigint, {member} string")
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: str,
+        member: str,
+        source: str,
+        schema: str | None = None,
+        storage: type[BatchTable] = BatchTable,
+    ):
+        self.table = storage(warehouse, name, schema or f"{key} bigint, {member} string")
         self.key = key
         self.member = member
         self.source = source
@@ -67,8 +77,8 @@ class TimeDimension(Dimension):
 
     SCHEMA = "time_id bigint, timestamp_utc timestamp_ntz, year int, month int, day int, hour int, day_of_week int"
 
-    def __init__(self, warehouse: Warehouse, sunday_first: bool = False):
-        super().__init__(warehouse, "dim_time", "time_id", "timestamp_utc", "timestamp_utc", self.SCHEMA)
+    def __init__(self, warehouse: Warehouse, sunday_first: bool = False, storage: type[BatchTable] = BatchTable):
+        super().__init__(warehouse, "dim_time", "time_id", "timestamp_utc", "timestamp_utc", self.SCHEMA, storage)
         self.sunday_first = sunday_first
 
     def start_from(self, members: DataFrame | None) -> None:

@@ -11,7 +11,7 @@ from adloom.functions.evaluation import computed_once
 from adloom.functions.labels import UNKNOWN_DEVICE
 from adloom.functions.text import as_code
 from adloom.functions.times import iso_text, utc_time
-from adloom.schemas import ARRIVAL_ORDER, LIFECYCLE_TOPIC, METRICS, STATUS_TOPIC, UNIFIED_COLUMNS, UNIFIED_TYPES
+from adloom.schemas import ARRIVAL_ORDER, LIFECYCLE_TOPIC, METRICS, MONEY, STATUS_TOPIC, UNIFIED_COLUMNS, UNIFIED_TYPES
 
 
 def encode(unified: DataFrame) -> DataFrame:
@@ -44,6 +44,23 @@ def encode(unified: DataFrame) -> DataFrame:
     )
 
 
+def contents(messages: DataFrame) -> DataFrame:
+    """The publisher's own messages with their fields under the same names, whichever topic they are on."""
+    record = f"struct<device_type string, impressions bigint, clicks bigint, spend {MONEY}, video_views bigint>"
+    labels = "timestamp string, status string, lifecycle_status string, device_type string"
+    layout = f"{labels}, full_record {record}, metrics {record}"
+    text = F.col("msg_value").cast("string")
+    return messages.withColumn("body", computed_once(F.from_json(text, layout))).select(
+        "topic",
+        F.col("msg_key").cast("string"),
+        text.alias("msg_value"),
+        F.col("body.timestamp").alias("event_time"),
+        F.coalesce("body.status", "body.lifecycle_status").alias("status"),
+        F.coalesce("body.full_record.device_type", "body.device_type").alias("device_type"),
+        *(F.coalesce(f"body.full_record.{name}", f"body.metrics.{name}").alias(name) for name in METRICS),
+    )
+
+
 def with_payload(messages: DataFrame) -> DataFrame:
     """Add the value as ``text`` (null unless UTF-8), whether that ``is_json``, and if so its ``payload``."""
     # JSON lets an object repeat a key. Spark offers this choice only as a session setting.

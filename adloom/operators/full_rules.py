@@ -35,19 +35,20 @@ def clean_devices(feed: Feed) -> Feed:
     return Feed(spec.cleaned(), cleaned if spec.device == "device_type" else cleaned.drop(spec.device))
 
 
-def conform(feeds: Sequence[Feed]) -> DataFrame:
+def conform(feeds: Sequence[Feed], keep: Sequence[str] = ()) -> DataFrame:
     """All feed rows in the unified columns and their own currency, with a quarantine ``reason``.
 
-    The reason is ``status``, else ``time`` for an unreadable time, else null.
+    The reason is ``status``, else ``time`` for an unreadable time, else null. ``keep`` names further
+    columns of the feeds to carry along.
     """
-    rows = with_utc_time(with_reason(by_role(feeds, missing_metric=0)))
+    rows = with_utc_time(with_reason(by_role(feeds, missing_metric=0, keep=keep)))
     cleaned = {
         "ad_id": F.coalesce("ad_id", F.lit(UNKNOWN_ID)),
         "currency": normalize_currency("currency"),
         "pipeline_status": F.col("normal_status"),
         "device_type": normalize_device("device_type"),
     }
-    return rows.withColumns(cleaned).select(*UNIFIED_COLUMNS, "reason")
+    return rows.withColumns(cleaned).select(*UNIFIED_COLUMNS, "reason", *keep)
 
 
 def with_reason(role_rows: DataFrame) -> DataFrame:
@@ -70,3 +71,10 @@ def quarantined(conformed: DataFrame) -> DataFrame:
 def standardize(conformed: DataFrame, quotes: DataFrame) -> DataFrame:
     """The accepted rows in US dollars."""
     return convert_hourly(accepted(conformed), quotes).select(*UNIFIED_COLUMNS)
+
+
+def converted_if_accepted(conformed: DataFrame, quotes: DataFrame) -> DataFrame:
+    """All conformed rows: the accepted ones in US dollars, and the others as they are."""
+    is_accepted = F.isnull("reason")
+    money = {name: F.when(is_accepted, F.col(name)).otherwise(F.col(f"local_{name}")) for name in ("spend", "currency")}
+    return convert_hourly(conformed, quotes).withColumns(money).select(*UNIFIED_COLUMNS, "reason")

@@ -1,14 +1,16 @@
-"""Bringing new unified rows into stored history: by whole platform days, or key by key."""
+"""Bringing new unified rows into stored history: by whole platform days or key by key, and ageing them out."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.labels import UNKNOWN_DEVICE
 from adloom.functions.numbers import money_total, totals, usd_spend
-from adloom.functions.times import instant_in_utc
+from adloom.functions.times import instant_in_utc, is_before
 from adloom.runtime import clustered
-from adloom.schemas import COUNTS, UNIFIED_COLUMNS, UNIFIED_SCHEMA
-from adloom.sources.batch_tables import BatchTable, KeyedTable
+from adloom.schemas import COUNTS, MONEY_TOTAL, UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adloom.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 from adloom.sources.warehouse import Warehouse
 
 
@@ -80,3 +82,50 @@ class HourlyFacts:
         )
         self.table.upsert(hourly.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}), load)
         return load
+
+
+class AgeingFacts:
+    """Recent facts by the hour, and older ones summed by day.
+
+    Archiving adds a batch to the daily table and then stores a new version of the hourly one. The batch
+    counts only once that version is complete, so a stop at any point loses and doubles nothing.
+    """
+
+    KEY = ("period_start", "platform", "ad_id", "device_type", "currency")
+    MEASURES = ("facts", *COUNTS, "spend")
+    DAILY_SCHEMA = (
+        "period_start timestamp_ntz, platform string, ad_id string, device_type string, currency string, "
+        f"facts bigint, impressions bigint, clicks bigint, video_views bigint, spend {MONEY_TOTAL}"
+    )
+
+    def __init__(self, warehouse: Warehouse):
+        self.hourly = SnapshotTable(warehouse, "facts_by_hour", UNIFIED_SCHEMA)
+        sums = dict.fromkeys(self.MEASURES, F.try_sum)
+        self.daily = KeyedTable(warehouse, "facts_by_day", self.DAILY_SCHEMA, self.KEY, sums, sort_by="period_start")
+
+    def exists(self) -> bool:
+        """Whether the hourly table has been stored."""
+        return bool(self.hourly.batch_ids())
+
+    def start_from(self, unified: DataFrame) -> None:
+        """Store the rows that have a timestamp as the first hourly table."""
+        self.hourly.write(unified.where(F.isnotnull("timestamp_utc")), 0)
+
+    def archive(self, cut_off: date) -> None:
+        """Sum the facts before ``cut_off`` into the daily table, and keep only the others by the hour."""
+        facts, version = self.hourly.read(), self._next_version()
+        is_old = is_before("timestamp_utc", cut_off)
+        if not facts.where(is_old).isEmpty():
+            day = F.to_date("timestamp_utc").cast("timestamp_ntz")
+            self.daily.accumulate([facts.where(is_old).withColumns({"period_start": day, "facts": F.lit(1)})], version)
+            self.hourly.write(facts.where(~is_old), version)
+
+    def read(self) -> DataFrame:
+        """Both tables in one layout, told apart by their ``grain``."""
+        days = self.daily.read(before=self._next_version())
+        hours = self.hourly.read().withColumns({"period_start": F.col("timestamp_utc"), "facts": F.lit(1)})
+        by_day = days.select(F.lit("day").alias("grain"), *self.KEY, *self.MEASURES)
+        return by_day.union(hours.select(F.lit("hour"), *self.KEY, *self.MEASURES))
+
+    def _next_version(self) -> int:
+        return max(self.hourly.batch_ids(), default=-1) + 1

@@ -1,22 +1,33 @@
 """From uploaded CSV files to raw tables of text columns, one table per file name."""
 
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.csv_text import common_type
+from adloom.functions.text import quoted
+from adloom.operators.scans import union_all
+from adloom.operators.upload_scans import types_per_part
 from adloom.runtime import run_concurrently
-from adloom.sources.batch_tables import BATCH_ID
-from adloom.sources.files import scratch_folder
-from adloom.sources.uploads import loadable, parse_uploads, records_of
+from adloom.sources.csv_tables import with_types
+from adloom.sources.files import BATCH_ID, scratch_folder
+from adloom.sources.literals import empty_table
+from adloom.sources.uploads import first_parts, loadable, parse_uploads, records_of
 from adloom.sources.warehouse import Warehouse
 
 # Raw tables have a folder of their own, so that no upload can replace a warehouse table.
 RAW_AREA = "raw"
 INGEST_REPORT = "ingest_report"
+_TOTALS = {
+    **dict.fromkeys(("table_name", "column_name", "data_type"), "string"),
+    **dict.fromkeys(("row_count", "value_count"), "bigint"),
+    **dict.fromkeys(("smallest", "largest", "total"), "double"),
+}
+_TOTALS_SCHEMA = ", ".join(map(" ".join, _TOTALS.items()))
 
 
 def replace_raw_tables(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -34,6 +45,31 @@ def replace_raw_tables(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
         return run_concurrently(warehouse.spark, [*writes, partial(warehouse.replace, INGEST_REPORT, report)])[-1]
 
 
+def replace_typed_tables(uploads: DataFrame, warehouse: Warehouse, id_columns: Collection[str]) -> DataFrame:
+    """Replace each raw table with its columns in inferred types, and return control totals of what was stored.
+
+    A column gets the type that its values fit in all the table's files, or ``double`` if it has none.
+    ``id_columns`` stay text, so that they keep their leading zeros.
+    """
+    spark, raw = warehouse.spark, warehouse.area(RAW_AREA)
+    inferred = F.replace(common_type("inferred_type"), F.lit("empty"), F.lit("double"))
+    kind = F.when(F.col("column_name").isin(list(id_columns)), "string").otherwise(inferred).alias("kind")
+    with staged_uploads(uploads) as staged:
+        typed = types_per_part(staged, "stored_as", "table_name").groupBy("stored_as", "table_name", "column_name")
+        found = typed.agg(kind, F.avg("position").alias("place")).collect()
+        layouts: dict[tuple[str, str], dict[str, str]] = {}
+        for column in sorted(found, key=lambda column: (column.place, column.column_name)):
+            layouts.setdefault((column.stored_as, column.table_name), {})[column.column_name] = column.kind
+
+        def replace(table: str, table_name: str, kinds: Mapping[str, str]) -> DataFrame:
+            columns = stored_columns(kinds)
+            rows = with_types(table_rows(staged, table, columns), {columns[name]: kinds[name] for name in kinds})
+            return _control_totals(raw.replace(table, rows), table_name, list(columns))
+
+        totals = run_concurrently(spark, [partial(replace, *names, kinds) for names, kinds in layouts.items()])
+    return union_all([empty_table(spark, _TOTALS_SCHEMA), *totals])
+
+
 @contextmanager
 def staged_uploads(uploads: DataFrame) -> Iterator[DataFrame]:
     """The parsed CSV files, stored for the block by table so that each table reads only its own."""
@@ -46,9 +82,9 @@ def staged_uploads(uploads: DataFrame) -> Iterator[DataFrame]:
 def file_outcomes(staged: DataFrame) -> DataFrame:
     """Per file, whether it loads, how many records it has, and what is wrong with it."""
     loaded = F.isnull("error")
-    row_count = F.when(loaded, F.array_size("records").cast("bigint"))
+    row_count = F.when(loaded, F.col("file_records"))
     outcome = (loaded.alias("loaded"), row_count.alias("row_count"), "error")
-    return staged.select("file_path", "table_name", *outcome, "landed_at", "stored_as")
+    return first_parts(staged).select("file_path", "table_name", *outcome, "landed_at", "stored_as")
 
 
 def header_names(staged: DataFrame) -> dict[str, list[str]]:
@@ -83,6 +119,18 @@ def table_rows(staged: DataFrame, table: str, columns: Mapping[str, str]) -> Dat
     return records_of(staged.where(F.col("stored_as") == table), {stored: name for name, stored in columns.items()})
 
 
+def _control_totals(table: DataFrame, table_name: str, names: list[str]) -> DataFrame:
+    """Per column, the counts and the extremes and sum of its values. A text counts as its length."""
+
+    def of_column(name: str, stored: str, kind: str) -> Column:
+        size = f"double(length({quoted(stored)}))" if kind == "string" else f"double({quoted(stored)})"
+        figures = F.expr(f"struct(count(*), count({size}), min({size}), max({size}), sum({size}))")
+        return F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind"), figures.alias("figures"))
+
+    columns = table.agg(F.array(*(of_column(name, *column) for name, column in zip(names, table.dtypes))).alias("all"))
+    return columns.select(F.inline("all")).select(F.lit(table_name), "name", "kind", "figures.*").toDF(*_TOTALS)
+
+
 def _storage_name() -> Column:
     """The table name if it is safe in a path, else a safe name that is unique to it."""
     name = F.col("table_name")

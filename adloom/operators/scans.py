@@ -16,8 +16,9 @@ from adloom.runtime import broadcast_if_small, pin
 RANGE_BLOCK = "range_block"
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
-# Two numbers per file: about 100 MB at this limit.
-MAX_BROADCAST_FILES = 2_000_000
+_BLOCK_PARTS = ("path", "block_start", "block_length")
+# Two numbers per block of a file: about 100 MB at this limit.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 Measure = tuple[Callable[[str], Column], Column]
 
@@ -106,18 +107,22 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time:
 
 
 def with_row_ids(stored: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a whole stored Parquet table from 1 without gaps.
+    """Number the rows of a stored table, which may be filtered, from 1 without gaps.
 
-    An id is the row's place in its file plus the rows of the files before it. So nothing is sorted
-    or shuffled, and a retried task hands out the same ids.
+    A first pass counts the rows of each block of a file. An id is then the row's place in its block plus
+    the rows of the blocks before it. So nothing is copied, sorted or shuffled, and a retried task hands
+    out the same ids. Use the result within :func:`adloom.runtime.fixed_file_splits`; it raises an error if
+    the files are cut into other blocks than were counted.
     """
-    file, place = F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(name)
-    is_whole = F.count("*") == F.max(name) + 1
-    size = F.when(is_whole, F.count("*")).otherwise(F.raise_error("Row ids need whole Parquet files"))
-    sizes = pin(stored.select(file, place).groupBy("_file").agg(size.alias("_size")))
-    offsets = with_preceding(sizes, [], hash_block("_file"), ["_file"], {"_offset": (F.sum, F.col("_size"))})
-    located = stored.select("*", file, place).join(broadcast_if_small(offsets, MAX_BROADCAST_FILES), "_file")
-    return located.select((F.col(name) + F.coalesce("_offset", F.lit(0)) + 1).alias(name), *stored.columns)
+    block = F.xxhash64(F.spark_partition_id(), *(f"_metadata.file_{part}" for part in _BLOCK_PARTS))
+    placed = stored.select("*", block.alias("_file_block"), F.monotonically_increasing_id().alias(name))
+    sizes = pin(placed.groupBy("_file_block").agg(F.count("*").alias("_size"), F.min(name).alias("_first")))
+    before = {"_before": (F.sum, F.col("_size"))}
+    offsets = with_preceding(sizes, [], hash_block("_file_block"), ["_file_block"], before)
+    shifts = offsets.selectExpr("_file_block", "coalesce(_before, 0) - _first + 1 AS _shift")
+    shift = F.coalesce("_shift", F.raise_error("The files were split differently when their rows were counted"))
+    located = placed.join(broadcast_if_small(shifts, MAX_BROADCAST_BLOCKS), "_file_block", "left")
+    return located.select((F.col(name) + shift).alias(name), *stored.columns)
 
 
 def hash_block(unique_value: Column | str, blocks: int = 1024) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from adloom.functions.times import instant_in_utc
 from adloom.operators.dimensions import AccountDimension, Dimension, TimeDimension
 from adloom.operators.scans import with_row_ids
-from adloom.runtime import run_concurrently, spread
-from adloom.schemas import UNIFIED_COLUMNS
-from adloom.sources.files import scratch_folder
-from adloom.sources.warehouse import Warehouse
+from adloom.runtime import fixed_file_splits, pin, run_concurrently
+from adloom.schemas import STAGED_ADS, UNIFIED_COLUMNS
+from adloom.sources import files
+from adloom.sources.batch_tables import BatchTable
+from adloom.sources.warehouse import MissingTableError, Warehouse
 
 FACT_TABLE = "fact_ad_performance"
 SERVING_VIEW = "fact_denorm"
@@ -30,32 +31,48 @@ class Star:
     and broadcasts them as long as they are small, so that loading shuffles no facts.
     """
 
-    def __init__(self, warehouse: Warehouse, sunday_first: bool = False):
+    def __init__(self, warehouse: Warehouse, sunday_first: bool = False, storage: type[BatchTable] = BatchTable):
+        labels = partial(Dimension, warehouse, storage=storage)
         self.warehouse = warehouse
-        self.platform = Dimension(warehouse, "dim_platform", "platform_id", "platform_name", "platform")
-        self.status = Dimension(warehouse, "dim_ad_status", "status_id", "lifecycle_status", "ad_lifecycle_status")
-        self.device = Dimension(warehouse, "dim_device", "device_id", "device_type", "device_type")
-        self.time = TimeDimension(warehouse, sunday_first)
+        self.platform = labels("dim_platform", "platform_id", "platform_name", "platform")
+        self.status = labels("dim_ad_status", "status_id", "lifecycle_status", "ad_lifecycle_status")
+        self.device = labels("dim_device", "device_id", "device_type", "device_type")
+        self.time = TimeDimension(warehouse, sunday_first, storage)
         self.account = AccountDimension(warehouse)
 
+    @classmethod
+    def open(cls, warehouse: Warehouse) -> "Star":
+        """The star that an earlier run has loaded, with ``fact_denorm`` made known to this session's SQL."""
+        star = cls(warehouse)
+        if not star.exists():
+            raise MissingTableError(f"No table {FACT_TABLE} in {warehouse.root}")
+        star.serving_view().createOrReplaceTempView(SERVING_VIEW)
+        return star
+
+    def exists(self) -> bool:
+        """Whether a load has stored the facts, be it none at all."""
+        is_marked = files.is_file(self.warehouse.spark, f"{self.warehouse.path(FACT_TABLE)}/_SUCCESS")
+        return is_marked or self.warehouse.exists(FACT_TABLE)
+
     def load(self, unified: DataFrame, as_stored: bool = False, allow_empty: bool = False) -> None:
         """Extend the dimensions, replace the facts by the rows with a timestamp, and expose the view.
 
-        Fact ids come from the rows' places in Parquet files. Pass ``as_stored`` if ``unified`` is a
-        whole stored table in which every row has a timestamp; other input is copied first. An empty
-        input leaves the star untouched, unless ``allow_empty`` lets it empty the facts.
+        Fact ids come from the rows' places in files. Pass ``as_stored`` if ``unified`` is read straight
+        from a stored table; other input is stored first. An empty input leaves the star untouched, unless
+        ``allow_empty`` lets it empty the facts.
         """
-        if not allow_empty and unified.isEmpty():
-            return
         spark = self.warehouse.spark
-        dimensions = (self.time, self.platform, self.status, self.device)
-        with scratch_folder(spark) as folder:
-            number = partial(_numbered, unified, as_stored, Warehouse(spark, folder))
-            extensions = (partial(dimension.extend, unified) for dimension in dimensions)
-            numbered, *_ = run_concurrently(spark, [number, *extensions, self.account.ensure_default])
-            facts = self._keyed(numbered).sortWithinPartitions("platform_id", "time_id")
-            self.warehouse.replace(FACT_TABLE, facts, partition_by=["platform_id"])
-        self.serving_view().createOrReplaceTempView(SERVING_VIEW)
+        if not as_stored:
+            with files.scratch_folder(spark) as folder:
+                self.load(Warehouse(spark, folder).replace("rows", unified), True, allow_empty)
+        elif allow_empty or not unified.isEmpty():
+            with fixed_file_splits(spark):
+                number = partial(with_row_ids, unified.where(F.isnotnull("timestamp_utc")), "fact_id")
+                extend = partial(self._extend_dimensions, unified)
+                numbered, *_ = run_concurrently(spark, [number, extend, self.account.ensure_default])
+                facts = self._keyed(numbered).sortWithinPartitions("platform_id", "time_id")
+                self.warehouse.replace(FACT_TABLE, facts, partition_by=["platform_id"])
+            self.serving_view().createOrReplaceTempView(SERVING_VIEW)
 
     def facts(self) -> DataFrame:
         """The stored facts; none before the first load."""
@@ -73,9 +90,16 @@ class Star:
         )
 
     def serving_view(self) -> DataFrame:
-        """The facts as unified rows. After a load, SQL finds them as ``fact_denorm``."""
+        """The facts as unified rows. After :meth:`load` or :meth:`open`, SQL finds them as ``fact_denorm``."""
         return self.joined().select(*UNIFIED_COLUMNS)
 
+    def _extend_dimensions(self, unified: DataFrame) -> None:
+        """Find the members of all dimensions in one pass."""
+        labels = (self.platform, self.status, self.device)
+        names = [dimension.source for dimension in labels]
+        members = pin(unified.groupingSets([[self.time.source], names], self.time.source, *names).count())
+        run_concurrently(self.warehouse.spark, (partial(each.extend, members) for each in (self.time, *labels)))
+
     def _keyed(self, numbered: DataFrame) -> DataFrame:
         return (
             numbered.join(self.platform.lookup(), "platform")
@@ -93,6 +117,9 @@ class Star:
         )
 
 
-def _numbered(unified: DataFrame, as_stored: bool, scratch: Warehouse) -> DataFrame:
-    stored = unified if as_stored else scratch.replace("timed_rows", spread(unified).dropna(subset="timestamp_utc"))
-    return with_row_ids(stored, "fact_id")
+def read_facts(source: Warehouse) -> DataFrame:
+    """A folder's unified rows: its staging table or, if it has none, the facts of its star."""
+    staged = source.find(STAGED_ADS)
+    if staged is None and not Star(source).exists():
+        raise MissingTableError(f"Neither {STAGED_ADS} nor {FACT_TABLE} is in {source.root}")
+    return Star.open(source).serving_view() if staged is None else staged

@@ -5,14 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.csv_text import inferred_type
-from adloom.functions.numbers import cut_count, is_number, micros_to_money, parse_number, to_money
+from adloom.functions.csv_text import common_type, inferred_type
+from adloom.functions.numbers import cut_count, is_number, micros_to_money, parse_number, to_money, totals
 from adloom.functions.text import look_up
 from adloom.functions.times import utc_time
 from adloom.operators.roles import text_metric
 from adloom.schemas import COUNTS, METRICS, UNIFIED_ADS, UNIFIED_COLUMNS
 from adloom.sources.feeds import ALL_SPECS, Feed, FeedSpec
-from adloom.sources.uploads import loadable, parse_uploads, records_of, with_names
+from adloom.sources.uploads import has_parts, loadable, parse_uploads, records_of, with_names
 
 
 def uploaded_feed(uploads: DataFrame, spec: FeedSpec) -> Feed:
@@ -61,7 +61,16 @@ def unified_exports(uploads: DataFrame) -> DataFrame:
 
 
 def column_types(uploads: DataFrame) -> DataFrame:
-    """One row per loadable file and column, with the type that all its values fit. Needs no shuffle."""
+    """One row per loadable file and column, with the type that all its values fit. Whole files need no shuffle."""
+    types = types_per_part(parse_uploads(uploads), "file_path")
+    if not has_parts(uploads):
+        return types
+    columns = types.groupBy("file_path", "position", "column_name")
+    return columns.agg(common_type("inferred_type").alias("inferred_type"), *totals("value_count", "missing_count"))
+
+
+def types_per_part(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per loadable part and column, with the type that its values there fit and their counts."""
 
     def with_values(name: Column, index: Column) -> Column:
         values = F.array_compact(F.transform("records", lambda record: F.get(record, index)))
@@ -69,11 +78,11 @@ def column_types(uploads: DataFrame) -> DataFrame:
 
     value_count = F.array_size("values").cast("bigint")
     return (
-        loadable(parse_uploads(uploads))
-        .select("file_path", F.array_size("records").alias("size"), F.transform("header", with_values).alias("columns"))
-        .select("file_path", "size", F.inline_outer("columns"))
+        loadable(parsed)
+        .select(*keep, F.array_size("records").alias("size"), F.transform("header", with_values).alias("columns"))
+        .select(*keep, "size", F.inline_outer("columns"))
         .select(
-            "file_path",
+            *keep,
             "position",
             "column_name",
             inferred_type(value_count, lambda test: F.forall("values", test)).alias("inferred_type"),
@@ -83,6 +92,32 @@ def column_types(uploads: DataFrame) -> DataFrame:
     )
 
 
+def first_records(uploads: DataFrame, count: int) -> DataFrame:
+    """One row per CSV file, record among its first ``count``, and header column.
+
+    A file without a record to show gives its columns as record 0. A broken one gives one row at position 0.
+    """
+    broken, shown = F.col("broken"), F.slice("records", 1, (count - F.col("records_before")).cast("int"))
+    return (
+        parse_uploads(uploads)
+        .withColumn("broken", F.isnotnull("error"))
+        .withColumn("is_bare", broken | (F.least("file_records", F.lit(count)) <= 0))
+        .withColumn("shown", F.when(~broken & (F.col("records_before") < count), shown))
+        .drop("records")
+        .select("*", F.posexplode_outer("shown").alias("index", "record"))
+        .where(F.when(F.col("is_bare"), F.col("part") == 0).otherwise(F.isnotnull("index")))
+        .select("*", F.posexplode_outer(F.when(~broken, F.col("header"))).alias("place", "column_name"))
+        .select(
+            "file_path",
+            F.coalesce(F.col("records_before") + F.col("index") + 1, F.lit(0)).cast("int").alias("record_no"),
+            F.coalesce(F.col("place") + 1, F.lit(0)).alias("position"),
+            "column_name",
+            F.get("record", F.col("place")).alias("value"),
+            "broken",
+        )
+    )
+
+
 def feed_sources(uploads: DataFrame, specs: Sequence[FeedSpec] = ALL_SPECS) -> DataFrame:
     """Per folder and platform, the cleaned table if a loadable file has it, else the raw one, else none."""
     choices = {spec.platform: [spec.clean_table, spec.raw_table] if spec.device else [spec.raw_table] for spec in specs}

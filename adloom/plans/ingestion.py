@@ -1,13 +1,14 @@
 """Jobs that read uploaded CSV files."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators import full_rules, upload_scans
 from adloom.operators.migrations import add_column
-from adloom.operators.raw_tables import replace_raw_tables
-from adloom.sources.feeds import AUDIO, FeedSpec
+from adloom.operators.raw_tables import replace_raw_tables, replace_typed_tables
+from adloom.sources.feeds import AUDIO, ID_COLUMNS, FeedSpec
 from adloom.sources.uploads import read_uploads
 from adloom.sources.warehouse import Warehouse
 
@@ -21,6 +22,18 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replace_raw_tables(read_uploads(Warehouse(spark, data_dir)), Warehouse(spark, out_dir))
 
 
+def ingest_typed_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, id_columns: Sequence[str] = ID_COLUMNS
+) -> DataFrame:
+    """Store uploads of unknown schema as raw tables with inferred types and ids as text; return control totals."""
+    return replace_typed_tables(read_uploads(Warehouse(spark, data_dir)), Warehouse(spark, out_dir), id_columns)
+
+
+def preview_uploads(spark: SparkSession, data_dir: str, records: int = 5) -> DataFrame:
+    """Show the first records of every CSV upload under its own header, to look over before a load."""
+    return upload_scans.first_records(read_uploads(Warehouse(spark, data_dir)), records)
+
+
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the platforms' CSV uploads into typed rows, counting the metrics that are no number."""
     return upload_scans.typed_records(read_uploads(Warehouse(spark, data_dir)))

@@ -10,7 +10,7 @@ from adloom.functions.numbers import money_total, total, usd_spend
 from adloom.functions.times import is_before
 from adloom.operators import full_rules, sql_rules
 from adloom.operators.dimensions import TimeDimension
-from adloom.operators.merges import DailyHistory, HourlyFacts
+from adloom.operators.merges import AgeingFacts, DailyHistory, HourlyFacts
 from adloom.operators.raw_tables import RAW_AREA, replace_raw_tables
 from adloom.operators.scans import union_all
 from adloom.operators.star import Star
@@ -41,7 +41,8 @@ def feeds_to_views_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Clean, standardize and load all feeds, then report video views by platform and device."""
     source = Warehouse(spark, data_dir)
     star = open_star(source, Warehouse(spark, out_dir))
-    load_by_full_rules(source, star)
+    feeds = [full_rules.clean_devices(feed) if feed.spec.device else feed for feed in find_feeds(source)]
+    star.load(store_by_full_rules(feeds, source.read(FX_QUOTES), star.warehouse), as_stored=True)
     devices = star.serving_view().groupBy("platform", "device_type")
     return devices.agg(
         F.count("*").alias("facts"),
@@ -67,12 +68,16 @@ def dim_time_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def label_dims_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, second_load_from: date = date(2024, 2, 1)
 ) -> DataFrame:
-    """Extend the label dimensions in two loads, split at a date, and list their members and keys."""
+    """Extend the label dimensions in two loads, split at a date, and list their members and keys.
+
+    Loads are numbered on from the last one that added a member to the stored dimensions.
+    """
     staged = Warehouse(spark, data_dir).read(STAGED_ADS)
     star = Star(Warehouse(spark, out_dir))
     labels = {"platform": star.platform, "device": star.device, "status": star.status}
     in_first_load = is_before("timestamp_utc", second_load_from)
-    for load, rows in enumerate((staged.where(in_first_load), staged.where(~in_first_load)), start=1):
+    first_load = max(dimension.next_load() for dimension in labels.values())
+    for load, rows in enumerate((staged.where(in_first_load), staged.where(~in_first_load)), start=first_load):
         extensions = [partial(dimension.extend, rows, load) for dimension in labels.values()]
         run_concurrently(spark, [*extensions, star.account.ensure_default])
     members = [
@@ -119,19 +124,27 @@ def upsert_hourly_facts(spark: SparkSession, data_dir: str, out_dir: str | None
     return facts.read().select("*", action).drop("first_load", "last_load")
 
 
+def archive_old_facts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2024, 2, 1)
+) -> DataFrame:
+    """Move the hourly facts before a date into a daily table with the same totals, and return both tables.
+
+    A new hourly table starts as the staging table.
+    """
+    facts = AgeingFacts(Warehouse(spark, out_dir))
+    if not facts.exists():
+        facts.start_from(Warehouse(spark, data_dir).read(STAGED_ADS))
+    facts.archive(cut_off)
+    return facts.read()
+
+
 def star_from_staging(source: Warehouse, target: Warehouse) -> Star:
     """Load the star from the staging table."""
     star = open_star(source, target)
-    star.load(source.read(STAGED_ADS))
+    star.load(source.read(STAGED_ADS), as_stored=True)
     return star
 
 
-def load_by_full_rules(source: Warehouse, star: Star) -> None:
-    """Clean the feeds' devices, store what the full rules make of them, and load the star from that."""
-    feeds = [full_rules.clean_devices(feed) if feed.spec.device else feed for feed in find_feeds(source)]
-    star.load(store_by_full_rules(feeds, source.read(FX_QUOTES), star.warehouse), as_stored=True)
-
-
 def star_by_sql_rules(source: Warehouse, target: Warehouse, raw_tables: Warehouse | None = None) -> Star:
     """Store what the SQL rules make of the three feeds and load the star from that, even if it is nothing."""
     feeds = require_feeds(raw_tables or source, sql_rules.SPECS)

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators import full_rules, fx, sql_rules
+from adloom.operators.replay import replay_quarantine
 from adloom.operators.roles import by_role
 from adloom.runtime import run_concurrently
-from adloom.schemas import ADS_QUARANTINE, FX_QUOTES, STAGED_ADS, UNIFIED_ADS, UNIFIED_SCHEMA
+from adloom.schemas import ADS_QUARANTINE, FEED_CORRECTIONS, FX_QUOTES, STAGED_ADS, UNIFIED_ADS, UNIFIED_SCHEMA
 from adloom.sources.feeds import DEVICE_SPECS, Feed, find_feeds, require_feeds
 from adloom.sources.literals import empty_table
 from adloom.sources.warehouse import Warehouse
@@ -49,6 +50,18 @@ def standardize_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     return Warehouse(spark, out_dir).replace(ADS_QUARANTINE, full_rules.quarantined(conformed))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Release quarantined rows into the unified table once corrected statuses or times have arrived.
+
+    ``out_dir`` holds the tables that standardizing these feeds has left; if not, they are standardized first.
+    """
+    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
+    feeds, quotes = find_feeds(source, prefer_cleaned=True), source.read(FX_QUOTES)
+    if not target.exists(UNIFIED_ADS):
+        store_by_full_rules(feeds, quotes, target)
+    return replay_quarantine(feeds, source.read(FEED_CORRECTIONS), quotes, target)
+
+
 def transform_feeds_sql(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``unified_ads`` by the SQL rules. Fails if meta, tiktok or youtube is missing."""
     source = Warehouse(spark, data_dir)
@@ -84,17 +97,13 @@ def standardized_rows(source: Warehouse) -> DataFrame:
 
 
 def store_by_full_rules(feeds: Sequence[Feed], quotes: DataFrame, target: Warehouse) -> DataFrame:
-    """Replace the unified and the quarantine table by the full rules, and return the first."""
-    conformed = full_rules.conform(feeds)
-    return _store(full_rules.standardize(conformed, quotes), full_rules.quarantined(conformed), target)
+    """Replace the unified and the quarantine table by the full rules in one pass, and return the first."""
+    rows = full_rules.converted_if_accepted(full_rules.conform(feeds), quotes)
+    return target.replace_split(rows, "reason", if_null=UNIFIED_ADS, otherwise=ADS_QUARANTINE)
 
 
 def store_by_sql_rules(feeds: Sequence[Feed], quotes: DataFrame, target: Warehouse) -> DataFrame:
     """Replace the unified and the quarantine table by the SQL rules, and return the first."""
-    return _store(sql_rules.transform(feeds, quotes), sql_rules.rejected(feeds), target)
-
-
-def _store(unified: DataFrame, set_aside: DataFrame, target: Warehouse) -> DataFrame:
-    # Each write reads the feeds for itself, so that nothing of their size has to be cached.
-    writes = [partial(target.replace, UNIFIED_ADS, unified), partial(target.replace, ADS_QUARANTINE, set_aside)]
-    return run_concurrently(target.spark, writes)[0]
+    # The tables differ in layout, and only the second needs the feeds' long text columns.
+    tables = {UNIFIED_ADS: sql_rules.transform(feeds, quotes), ADS_QUARANTINE: sql_rules.rejected(feeds)}
+    return run_concurrently(target.spark, (partial(target.replace, *table) for table in tables.items()))[0]

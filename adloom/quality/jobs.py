@@ -1,13 +1,14 @@
 """The audits as jobs over a folder of tables."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators import full_rules, sql_rules
-from adloom.operators.star import Star
-from adloom.plans.loads import load_by_full_rules, star_from_staging
-from adloom.plans.unify import conformed_rows
+from adloom.operators.star import Star, read_facts
+from adloom.plans.loads import star_from_staging
+from adloom.plans.unify import conformed_rows, store_by_full_rules
 from adloom.quality import feeds, rates, staging, topics, uploads, warehouse
 from adloom.quality.verdicts import with_logged_verdict
 from adloom.runtime import spread
@@ -16,6 +17,8 @@ from adloom.sources.feeds import ALL_SPECS, DEVICE_SPECS, ZONE_SPECS, find_feeds
 from adloom.sources.uploads import read_uploads
 from adloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The last name never exists, so every report also shows how a missing table appears.
 REPORTED_TABLES = (*(spec.raw_table for spec in ALL_SPECS), FX_QUOTES, STAGED_ADS, "raw_absent_ads_hourly")
 
@@ -82,7 +85,8 @@ def rule_set_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare day by day what the full rules and the SQL rules make of the same three feeds."""
     source = Warehouse(spark, data_dir)
     shared, quotes = require_feeds(source, sql_rules.SPECS), source.read(FX_QUOTES)
-    by_full_rules = full_rules.standardize(full_rules.conform(shared), quotes)
+    preferred = find_feeds(source, sql_rules.SPECS, prefer_cleaned=True)
+    by_full_rules = full_rules.standardize(full_rules.conform(preferred), quotes)
     return feeds.compare_rule_sets(by_full_rules, sql_rules.transform(shared, quotes))
 
 
@@ -106,12 +110,12 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the device values in the staging table that lie outside the allowed set."""
-    return staging.device_domain(Warehouse(spark, data_dir).read(STAGED_ADS))
+    return staging.device_domain(read_facts(Warehouse(spark, data_dir)))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 1) -> DataFrame:
     """Draw a repeatable random sample of staging rows from every platform and status, to check by hand."""
-    return staging.stratified_sample(Warehouse(spark, data_dir).read(STAGED_ADS), size, seed)
+    return staging.stratified_sample(read_facts(Warehouse(spark, data_dir)), size, seed)
 
 
 def verify_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,21 +124,34 @@ def verify_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return warehouse.check_load(source.read(STAGED_ADS), star_from_staging(source, Warehouse(spark, out_dir)))
 
 
+def check_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the warehouse in ``data_dir`` without writing to it, to find a load that stopped half way."""
+    return warehouse.check_stored_tables(Warehouse(spark, data_dir))
+
+
 def star_key_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the staging table and count breaches of the stored star's primary, unique and foreign keys."""
-    return warehouse.key_violations(star_from_staging(Warehouse(spark, data_dir), Warehouse(spark, out_dir)))
+    """Count breaches of the stored star's primary, unique and foreign keys, without writing to it.
+
+    The star is the one in ``out_dir``, else the one in ``data_dir``. If neither has one, the staging table
+    gets a trial load in a scratch folder.
+    """
+    return warehouse.key_violations(_star_to_examine(spark, data_dir, out_dir))
 
 
 def star_join_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10) -> DataFrame:
-    """Load the staging table and preview the newest facts with readable members, to see that the star joins."""
-    return warehouse.newest_facts(star_from_staging(Warehouse(spark, data_dir), Warehouse(spark, out_dir)), count)
+    """Preview the newest facts with readable members, to see that the star joins.
+
+    The star is found as for :func:`star_key_audit`, and only read.
+    """
+    return warehouse.newest_facts(_star_to_examine(spark, data_dir, out_dir), count)
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run a full load and show that every feed row ended up in the facts or in quarantine."""
     source, star = Warehouse(spark, data_dir), Star(Warehouse(spark, out_dir))
-    load_by_full_rules(source, star)
-    return with_logged_verdict("row_count_reconciliation", warehouse.reconcile_counts(find_feeds(source), star))
+    found = find_feeds(source, prefer_cleaned=True)
+    star.load(store_by_full_rules(found, source.read(FX_QUOTES), star.warehouse), as_stored=True, allow_empty=True)
+    return with_logged_verdict("row_count_reconciliation", warehouse.reconcile_counts(found, star))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +160,14 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the status topic with the staging table day by day, to find facts that were never published."""
+    """Compare the status topic with the facts day by day, to find facts that were never published."""
     source = Warehouse(spark, data_dir)
-    return topics.publication_coverage(source.read(STAGED_ADS), spread(source.read(TOPIC_MESSAGES)))
+    return topics.publication_coverage(read_facts(source), spread(source.read(TOPIC_MESSAGES)))
+
+
+def _star_to_examine(spark: SparkSession, data_dir: str, out_dir: str | None) -> Star:
+    for folder in filter(None, (out_dir, data_dir)):
+        if (star := Star(Warehouse(spark, folder))).exists():
+            return star
+    log.warning("No star is stored in %s, so a trial load of the staging table is examined", out_dir or data_dir)
+    return star_from_staging(Warehouse(spark, data_dir), Warehouse(spark))

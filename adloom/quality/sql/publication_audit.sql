@@ -11,7 +11,7 @@ published AS (
     WHERE platform IS NOT NULL AND ad_id IS NOT NULL AND event_time IS NOT NULL
 )
 SELECT platform, timestamp_utc::DATE AS day, count(is_fact) AS facts, count(is_message) AS messages,
-    count(*) - count(is_message) AS unpublished_facts, count(*) - count(is_fact) AS surplus_messages
+    count(*) - count(is_message) AS unpublished_facts, count(*) - count(is_fact) AS surplus_messages,
+    bool_or(coalesce(timestamp_utc < (SELECT min(timestamp_utc)::DATE FROM published), false)) AS before_log
 FROM stored FULL JOIN published USING (platform, ad_id, timestamp_utc, nth)
 GROUP BY ALL
-HAVING messages > 0

@@ -1,6 +1,6 @@
 """Audits of the stored topics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import total
@@ -31,15 +31,17 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def publication_coverage(unified: DataFrame, messages: DataFrame) -> DataFrame:
-    """Facts against status messages, for each platform and event day on which the topic has any.
+    """Facts against status messages, for each platform and event day that has either.
 
     They are paired off by ad and time. What is left over is ``unpublished_facts`` on one side and
-    ``surplus_messages``, which are copies or unknown to the warehouse, on the other.
+    ``surplus_messages``, which are copies or unknown to the warehouse, on the other. A day
+    is ``before_log`` if it precedes the earliest event on the topic, so that its messages may merely have expired.
     """
     events = with_event_time(having(status_events(messages), *AD))
     published = events.select(*AD, F.col("event_time").alias("timestamp_utc"), F.lit(False).alias("is_fact"))
     stored = unified.where(F.isnotnull("timestamp_utc")).select(*AD, "timestamp_utc", F.lit(True).alias("is_fact"))
     excess = F.col("facts") - F.col("messages")
+    first_logged_day = F.min(F.when(F.col("messages") > 0, F.col("day"))).over(Window.partitionBy())
     return (
         stored.unionByName(published)
         .groupBy(*AD, "timestamp_utc")
@@ -51,5 +53,5 @@ def publication_coverage(unified: DataFrame, messages: DataFrame) -> DataFrame:
             total(F.when(excess > 0, excess)).alias("unpublished_facts"),
             total(F.when(excess < 0, -excess)).alias("surplus_messages"),
         )
-        .where(F.col("messages") > 0)
+        .withColumn("before_log", F.coalesce(F.col("day") < first_logged_day, F.lit(False)))
     )

@@ -6,36 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.labels import ALLOWED_DEVICES, is_one_of
+from adloom.functions.numbers import total
 from adloom.operators.components import connected_components
 from adloom.operators.lookups import join_lookup
 from adloom.runtime import pin
 from adloom.sources.feeds import DEVICE_SPECS
 from adloom.sources.literals import constant_table
-from adloom.sources.uploads import loadable, parse_uploads, with_names
+from adloom.sources.uploads import first_parts, has_parts, loadable, parse_uploads, with_names
 
 
 def check_clean_feeds(uploads: DataFrame) -> DataFrame:
     """Per folder and expected cleaned feed, whether it is there, loads and holds only allowed devices."""
     expected = [f"{spec.clean_table}.csv" for spec in DEVICE_SPECS]
+    file = ("folder", "file_name", "unchecked")
     place = F.array_position("header", "device_type").cast("int")
     devices = F.transform("records", lambda record: F.get(record, place - 1))
     bad_values = F.filter(devices, lambda device: ~is_one_of(device, ALLOWED_DEVICES))
-    outcome = (
-        F.when(F.isnotnull("error"), "broken")
-        .when(F.isnull("bad_values"), "no_column")
-        .when(F.array_size("bad_values") > 0, "bad_values")
-        .otherwise("passed")
-    )
+    is_checked = F.col("unchecked").isNull()
+    outcome = F.coalesce("unchecked", F.when(F.count("rows") > 0, "bad_values").otherwise("passed"))
     checked = (
         parse_uploads(uploads, [spec.clean_table for spec in DEVICE_SPECS])
-        .withColumn("bad_values", F.when(F.isnull("error") & (place > 0), bad_values))
-        .select(
-            "folder",
-            "file_name",
+        .withColumn("unchecked", F.when(F.isnotnull("error"), "broken").when(place == 0, "no_column"))
+        .select(*file, F.posexplode_outer(F.when(is_checked, bad_values)).alias("index", "value"))
+        .groupBy(*file, "value")
+        .agg(F.nullif(F.count("index"), F.lit(0)).alias("rows"))
+        .groupBy(*file)
+        .agg(
             outcome.alias("outcome"),
-            F.array_size("bad_values").cast("bigint").alias("bad_rows"),
-            F.array_size(F.array_distinct("bad_values")).cast("bigint").alias("bad_kinds"),
+            F.when(is_checked, total("rows")).alias("bad_rows"),
+            F.when(is_checked, F.count("rows")).alias("bad_kinds"),
         )
+        .drop("unchecked")
     )
     wanted = with_names(uploads).select("folder").distinct().withColumn("file_name", F.explode(F.lit(expected)))
     return wanted.join(checked, ["folder", "file_name"], "left").fillna({"outcome": "absent"})
@@ -50,7 +51,7 @@ def header_drift(uploads: DataFrame, expected_columns: Mapping[str, Sequence[str
         return F.array_join(F.sort_array(F.array_except(one, other)), ",")
 
     files = loadable(parse_uploads(uploads, list(expected_columns))).join(F.broadcast(schemas), "table_name")
-    return files.select(
+    return first_parts(files).select(
         "file_path",
         "table_name",
         only_in("expected", "header").alias("absent_columns"),
@@ -68,12 +69,14 @@ def overlap_groups(uploads: DataFrame) -> DataFrame:
     """
     files = pin(_record_digests(loadable(parse_uploads(uploads))))
     records = files.select("file_path", F.explode("digests").alias("digest"))
+    records = records.distinct() if has_parts(uploads) else records
     holders = records.groupBy("digest").agg(F.min("file_path").alias("first_path"), F.count("*").alias("files"))
     shared = join_lookup(records, holders.where("files > 1"), ["digest"])
     links = pin(shared.groupBy("file_path", "first_path").count())
     roots = connected_components(links.select("file_path", "first_path")).toDF("file_path", "group_path")
     members = (
-        files.select("file_path")
+        first_parts(files)
+        .select("file_path")
         .join(roots, "file_path", "left")
         .join(links.groupBy("file_path").agg(F.sum("count").alias("shared_records")), "file_path", "left")
         .withColumn("group_path", F.coalesce("group_path", "file_path"))
@@ -87,7 +90,7 @@ def overlap_groups(uploads: DataFrame) -> DataFrame:
 
 
 def _record_digests(parsed: DataFrame) -> DataFrame:
-    """Per file, a digest of each different record: its table and its named values, in name order."""
+    """Per part of a file, a digest of each different record: its table and its named values, in name order."""
 
     def named_values(record: Column) -> Column:
         pairs = F.zip_with("header", record, lambda name, value: F.when(value.isNotNull(), F.array(name, value)))
@@ -97,4 +100,4 @@ def _record_digests(parsed: DataFrame) -> DataFrame:
         return F.sha2(F.to_json(F.struct("table_name", pairs.alias("values"))), 224)
 
     filled = F.filter(F.transform("records", named_values), lambda pairs: F.array_size(pairs) > 0)
-    return parsed.select("file_path", F.array_distinct(F.transform(filled, digest)).alias("digests"))
+    return parsed.select("file_path", "part", F.array_distinct(F.transform(filled, digest)).alias("digests"))

@@ -11,6 +11,7 @@ log = logging.getLogger(__name__)
 # For each check, the rows of its report that make it fail.
 FAILING_ROWS = {
     "verify_warehouse": "NOT passed",
+    "check_stored_warehouse": "NOT passed",
     "verify_clean_feeds": "outcome <> 'passed'",
     "row_count_reconciliation": (
         "raw_count <> staging_count + quarantine_count OR fact_count <> staging_count"

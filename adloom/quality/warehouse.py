@@ -3,28 +3,27 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.labels import is_quarantine_code
-from adloom.functions.numbers import total
+from adloom.functions.labels import ALLOWED_DEVICES, is_quarantine_code
+from adloom.functions.numbers import money_total, total, totals
 from adloom.operators.dimensions import Dimension
 from adloom.operators.scans import union_all, with_position
-from adloom.operators.star import Star
+from adloom.operators.star import FACT_TABLE, Star
 from adloom.quality.staging import count_violations, device_domain, repeats
 from adloom.runtime import run_concurrently
-from adloom.schemas import ADS_QUARANTINE, UNIFIED_ADS
+from adloom.schemas import ADS_QUARANTINE, UNIFIED_ADS, UNIFIED_SCHEMA
 from adloom.sources.feeds import PLATFORMS, Feed
-from adloom.sources.literals import constant_table
+from adloom.sources.literals import constant_table, empty_table
 from adloom.sources.warehouse import Warehouse
 
 
 def check_load(staged: DataFrame, star: Star) -> DataFrame:
     """Compare the stored star with the rows that it was loaded from: one row per check."""
     is_fact = F.col("is_fact")
-    is_unjoined = F.isnull("platform") | F.isnull("timestamp_utc") | F.isnull("device_type")
     joined = _with_members(star, star.platform, star.time, star.device)
-    facts = joined.withColumns({"is_fact": F.lit(True), "is_faulty": is_unjoined})
+    facts = joined.withColumns({"is_fact": F.lit(True), "is_faulty": _is_unjoined()})
     inputs = staged.withColumns({"is_fact": F.lit(False), "is_faulty": is_quarantine_code("pipeline_status")})
 
     def differs(value: Column) -> Column:
@@ -52,6 +51,50 @@ def check_load(staged: DataFrame, star: Star) -> DataFrame:
     return union_all(checks).withColumn("passed", passed)
 
 
+def check_stored_tables(warehouse: Warehouse) -> DataFrame:
+    """Check the stored unified, quarantine and fact tables against the rules and each other, reading each once.
+
+    There is a row with totals for each table, for each of its statuses, platforms and devices, and for the
+    facts that lack a member. A missing table counts as empty, and a column that a table lacks as null.
+    """
+    spark, star = warehouse.spark, Star(warehouse)
+    blank = empty_table(spark, UNIFIED_SCHEMA)
+    tables = {name: warehouse.find(name) or blank for name in (UNIFIED_ADS, ADS_QUARANTINE)}
+    tables[FACT_TABLE] = _with_members(star, star.platform, star.time, star.device)
+    rows = union_all([blank, *(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())], True)
+
+    table, check, value = map(F.col, ("table_name", "check_name", "value"))
+    figures = ("row_count", "spend", "video_views")
+    sums = (total("row_count").alias("row_count"), money_total("spend").alias("spend"), *totals("video_views"))
+    labels = "'status', pipeline_status, 'platform', platform, 'device', device_type"
+    values = f"map('rows', NULL, 'unjoined', NULL, {labels})"
+    always = constant_table(spark, table_name=[*tables, FACT_TABLE], check_name=["rows"] * len(tables) + ["unjoined"])
+    checks = (
+        rows.withColumn("row_count", F.lit(1))
+        .groupBy(table, "pipeline_status", "platform", "device_type", _is_unjoined().alias("is_unjoined"))
+        .agg(*sums)
+        .select("*", F.explode(F.expr(values)).alias("check_name", "value"))
+        .where((check != "unjoined") | (F.col("is_unjoined") & (table == FACT_TABLE)))
+        .unionByName(always, allowMissingColumns=True)
+        .groupBy(table, check, value)
+        .agg(*sums)
+    )
+    side, same_check = F.when(table == UNIFIED_ADS, 1).when(table == FACT_TABLE, -1), Window.partitionBy(check, value)
+    sides_agree = F.least(*(total(side * F.col(name)).over(same_check) == 0 for name in figures))
+    passed = (
+        F.when(check == "rows", (table != FACT_TABLE) | (F.col("row_count") > 0))
+        .when(check == "unjoined", F.col("row_count") == 0)
+        .when(check == "status", is_quarantine_code(value) == (table == ADS_QUARANTINE))
+        .when(check == "device", value.isNull() | value.isin(*ALLOWED_DEVICES))
+        .otherwise((table == ADS_QUARANTINE) | sides_agree)
+    )
+    return checks.withColumn("passed", passed)
+
+
+def _is_unjoined() -> Column:
+    return F.isnull("platform") | F.isnull("timestamp_utc") | F.isnull("device_type")
+
+
 def key_violations(star: Star) -> DataFrame:
     """Breaches of the stored star's primary, unique and foreign keys, which Parquet does not enforce."""
     dimensions = (star.platform, star.time, star.account, star.status, star.device)

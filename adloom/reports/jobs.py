@@ -1,11 +1,12 @@
-"""The reports as jobs over the staging table in a folder."""
+"""The reports as jobs over the staging table in a folder, or over the star of a loaded warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators.events import announcements
+from adloom.operators.star import read_facts
 from adloom.reports import lifecycle, sketches, spend, summary
 from adloom.runtime import spread
-from adloom.schemas import STAGED_ADS, TOPIC_MESSAGES
+from adloom.schemas import TOPIC_MESSAGES
 from adloom.sources.warehouse import Warehouse
 
 
@@ -102,4 +103,4 @@ def approx_cpc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read(STAGED_ADS)
+    return read_facts(Warehouse(spark, data_dir))

@@ -92,6 +92,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def fixed_file_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, every scan of a table cuts it into the same tasks, even if executors come or go."""
+    setting = "spark.sql.files.minPartitionNum"
+    is_fixed = spark.conf.get(setting, None) is not None
+    if not is_fixed:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if not is_fixed:
+            spark.conf.unset(setting)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

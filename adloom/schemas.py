@@ -9,6 +9,8 @@ STAGED_ADS = "staged_ads"
 STORED_DIM_TIME = "stored_dim_time"
 TOPIC_MESSAGES = "topic_messages"
 CSV_FILES = "csv_files"
+FEED_CORRECTIONS = "feed_corrections"
+TRAFFIC_REVIEWS = "traffic_reviews"
 UNIFIED_ADS = "unified_ads"
 ADS_QUARANTINE = "ads_quarantine"
 

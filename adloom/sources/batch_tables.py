@@ -2,6 +2,9 @@
 
 Each batch goes to its own ``batch_id=N`` partition and counts once Spark has marked it complete.
 A retry replaces that one partition and never touches the rows of earlier batches.
+
+A writer removes superseded batches that it wrote itself, so a stream that runs for months keeps a
+bounded number of folders. What earlier runs left is listed by ``superseded_folders`` and not touched.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.sources import files
+from adloom.sources.files import BATCH_ID, SNAPSHOT_MARKER
 from adloom.sources.literals import empty_table
 from adloom.sources.warehouse import Warehouse
 
-BATCH_ID = "batch_id"
+# A superseded batch stays for this many more writes, for retries and for readers that are under way.
+GRACE_BATCHES = 8
+_MAX_LISTED_VALUES = 1000
 
 
 class BatchTable:
@@ -24,25 +30,23 @@ class BatchTable:
         self.spark = warehouse.spark
         self.path = warehouse.path(name)
         self.schema = schema
+        self._written: set[int] = set()
 
     def folder(self, batch_id: int) -> str:
         """Where one batch is stored."""
-        return f"{self.path}/{BATCH_ID}={batch_id}"
+        return files.batch_folder(self.path, batch_id)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of ``rows`` as one batch, and return that batch as stored."""
         typed = rows.to(empty_table(self.spark, self.schema).schema)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder(batch_id), mode="overwrite")
+        self._written.add(batch_id)
         return self.spark.read.schema(self.schema).parquet(self.folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, all of them or those below ``before``."""
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        ids = sorted(int(number) for key, _, number in names if key == BATCH_ID)
-        if ids and not files.is_file(self.spark, f"{self.folder(ids[-1])}/_SUCCESS"):
-            ids.pop()
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        return [batch_id for batch_id in files.batch_ids(self.spark, self.path) if before is None or batch_id < before]
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_id``."""
@@ -52,23 +56,56 @@ class BatchTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, batch_ids))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All batches together, for a table that is only appended to."""
+        """All batches together."""
         return self.read_batches(self.batch_ids(before)).drop(BATCH_ID)
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The last batch, for a table in which each batch is a whole snapshot."""
+    def discard_own(self, before: int) -> None:
+        """Remove the batches below ``before`` that this object has written."""
+        for batch_id in sorted(batch_id for batch_id in self._written if batch_id < before):
+            files.remove_folder(self.spark, self.folder(batch_id))
+            self._written.remove(batch_id)
+
+
+class SnapshotTable(BatchTable):
+    """A table of which each batch is a whole new version."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        files.make_folder(self.spark, f"{self.path}/{SNAPSHOT_MARKER}")
+        stored = super().write(rows, batch_id)
+        self.discard_own(before=sorted(self._written)[-GRACE_BATCHES - 1 :][0])
+        return stored
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The last version, or the last one below ``before``."""
         return self.read_batches(self.batch_ids(before)[-1:]).drop(BATCH_ID)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither a read nor a retry of the last write needs, for a retention job."""
+        return [self.folder(batch_id) for batch_id in self.batch_ids()[:-2]]
+
+
+class GrowingTable(SnapshotTable):
+    """A small table that is appended to very often. Each batch repeats the earlier rows, so a read opens one folder."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        earlier = self.read(before=batch_id)
+        return super().write(earlier.union(rows.to(earlier.schema)).hint("rebalance"), batch_id)
+
 
 class KeyedTable:
     """A table with one row per key, kept up to date by upserts.
 
     Plain Parquet has no ``MERGE``, and rewriting the table would make every upsert cost as much as
     the table. So an upsert stores only its own rows, and reading groups them by key: a column takes
-    its newest value, unless ``combine`` names an aggregate such as ``sum`` or ``max`` for it. Every
-    ``compact_every`` upserts, the merged rows that pass ``retain`` are stored as a new base.
+    its newest value, unless ``combine`` names an aggregate such as ``sum`` or ``max`` for it.
+
+    Every ``compact_every`` batches of a tier are merged into one of the next, keeping the rows that pass
+    ``retain``. Only the last tier holds the whole table; by default it is rewritten once in 32,768 upserts.
+    Files are sorted by ``sort_by``, so that a read with a condition on that column skips most of them.
     """
 
+    TIERS = ("changes", "merged_once", "merged_twice", "base")
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -77,55 +114,89 @@ class KeyedTable:
         keys: Sequence[str],
         combine: Mapping[str, Callable[[str], Column]] | None = None,
         retain: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = 64,
+        compact_every: int = 32,
+        sort_by: str | None = None,
     ):
-        self.changes = BatchTable(warehouse.area(name), "changes", schema)
-        self.bases = BatchTable(warehouse.area(name), "base", schema)
+        self.tiers = [BatchTable(warehouse.area(name), tier, schema) for tier in self.TIERS]
+        self.changes, *_, self.base = self.tiers
         self.keys = tuple(keys)
         self.combine = combine or {}
         self.retain = retain
         self.compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge in ``rows``, which hold at most one row per key. Repeating a batch changes nothing."""
-        self.changes.write(rows, batch_id)
-        _, pending = self._live_batches()
-        if len(pending) >= self.compact_every:
-            merged = self.read()
-            self.bases.write(self.retain(merged) if self.retain else merged, batch_id)
+        self.sort_by = sort_by
+        self._recent: list[int] = []
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Merge in ``rows``, at most one per key, and return them as stored. Repeating a batch changes nothing."""
+        live = self._live_batches(before=batch_id)
+        stored = self.changes.write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, batch_id)
+        for tier, higher in zip(self.tiers, self.tiers[1:]):
+            if len(live[tier]) + 1 < self.compact_every:
+                break
+            merged = self._read({tier: [*live[tier], batch_id], higher: live[higher] if higher is self.base else []})
+            merged = self.retain(merged) if self.retain else merged
+            higher.write(merged.orderBy(self.sort_by) if self.sort_by else merged, batch_id)
+        self._recent = sorted({*self._recent, batch_id})[-GRACE_BATCHES:]
+        for tier, limit in self._needed_from(self._recent[0]).items():
+            tier.discard_own(before=limit)
+        return stored
 
     def accumulate(self, contributions: Sequence[DataFrame], batch_id: int) -> None:
         """Reduce tables that each have the keys and some ``combine`` columns to one row per key, and upsert that."""
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), contributions)
         self.upsert(rows.groupBy(*self.keys).agg(*map(self._merged, self.combine)), batch_id)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """One row per key, as things stood ``before`` a batch and for the keys in ``only``, if given."""
-        base, pending = self._live_batches(before)
-        rows = self.bases.read_batches(base).unionByName(self.changes.read_batches(pending))
-        columns = [name for name in rows.columns if name != BATCH_ID]
-        if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(base) + len(pending) > 1:
-            rows = rows.groupBy(*self.keys).agg(*(self._merged(name) for name in columns if name not in self.keys))
-        return rows.select(*columns)
+    def read(self, before: int | None = None, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """One row per key, as things stood ``before`` a batch and for the keys in ``only``, if given.
+
+        ``where`` filters the stored rows before they are merged, and is pushed down to the files.
+        """
+        return self._read(self._live_batches(before), only, where)
 
     def last_batch_id(self) -> int | None:
         """The number of the last complete upsert, or None for a new table."""
-        base, pending = self._live_batches()
-        return max(base + pending, default=None)
+        return max((batch_id for batch_ids in self._live_batches().values() for batch_id in batch_ids), default=None)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a retry of the last upsert needs, for a retention job."""
-        for base_id in self.bases.batch_ids(before=self.last_batch_id())[-1:]:
-            old_changes = map(self.changes.folder, self.changes.batch_ids(before=base_id + 1))
-            return [*map(self.bases.folder, self.bases.batch_ids(before=base_id)), *old_changes]
-        return []
-
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        base = self.bases.batch_ids(before)[-1:]
-        return base, [batch_id for batch_id in self.changes.batch_ids(before) if not base or batch_id > base[0]]
+        limits = self._needed_from(self.last_batch_id())
+        return [tier.folder(batch_id) for tier, limit in limits.items() for batch_id in tier.batch_ids(before=limit)]
+
+    def _live_batches(self, before: int | None = None) -> dict[BatchTable, list[int]]:
+        """From the last tier down, the batches that no higher tier includes."""
+        live, included = {}, -1
+        for tier in reversed(self.tiers):
+            batch_ids = [batch_id for batch_id in tier.batch_ids(before) if batch_id > included]
+            live[tier] = batch_ids[-1:] if tier is self.base else batch_ids
+            included = max(batch_ids, default=included)
+        return live
+
+    def _needed_from(self, batch_id: int | None) -> dict[BatchTable, int]:
+        """Per tier, the lowest batch that the table is made of just before ``batch_id`` or at any later time."""
+        return {tier: min(live, default=batch_id or 0) for tier, live in self._live_batches(batch_id).items()}
+
+    def _read(
+        self, batches: Mapping[BatchTable, Sequence[int]], only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        parts = [tier.read_batches(batch_ids) for tier, batch_ids in batches.items() if batch_ids]
+        rows = reduce(DataFrame.unionByName, parts or [self.changes.read_batches([])])
+        columns = [name for name in rows.columns if name != BATCH_ID]
+        if where is not None:
+            rows = rows.where(where)
+        if only is not None:
+            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        if sum(map(len, batches.values())) > 1:
+            rows = rows.groupBy(*self.keys).agg(*(self._merged(name) for name in columns if name not in self.keys))
+        return rows.select(*columns)
 
     def _merged(self, name: str) -> Column:
         aggregate = self.combine.get(name)
         return (aggregate(name) if aggregate else F.max_by(name, BATCH_ID)).alias(name)
+
+
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A condition that Parquet can test and every value of the column meets: their list if short, else their range."""
+    values = [value for (value,) in rows.select(column).dropna().distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(values) <= _MAX_LISTED_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

@@ -1,6 +1,6 @@
 """Tables kept as headed CSV, read and written by Spark's own CSV source."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,4 +39,9 @@ def with_inferred_types(table: DataFrame, keep_text: Collection[str] = ()) -> Da
 
     kinds = table.agg(*(type_of(table[quoted(name)]).alias(name) for name in table.columns)).first().asDict()
     typed = {name: kind for name, kind in kinds.items() if kind not in ("empty", "string") and name not in keep_text}
-    return table.withColumns({name: trim(quoted(name)).cast(kind) for name, kind in typed.items()})
+    return with_types(table, typed)
+
+
+def with_types(table: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Cast text columns to types that their values are known to fit. Text that stays text is not trimmed."""
+    return table.withColumns({name: trim(quoted(name)).cast(kind) for name, kind in kinds.items() if kind != "string"})

@@ -173,6 +173,7 @@ ALL_SPECS = (META, TIKTOK, X, LINKEDIN, SNAPCHAT, PINTEREST, YOUTUBE)
 DEVICE_SPECS = tuple(spec for spec in ALL_SPECS if spec.device)
 ZONE_SPECS = tuple(spec for spec in ALL_SPECS if spec.zone)
 PLATFORMS = tuple(spec.platform for spec in ALL_SPECS)
+ID_COLUMNS = tuple(dict.fromkeys(spec.ad for spec in (*ALL_SPECS, AUDIO)))
 
 
 def find_feeds(source: Warehouse, specs: Iterable[FeedSpec] = ALL_SPECS, prefer_cleaned: bool = False) -> list[Feed]:

@@ -3,28 +3,55 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from adloom.runtime import shared_folder
 
+BATCH_ID = "batch_id"
+# Stands in the folder of a table of which only the last batch counts.
+SNAPSHOT_MARKER = "_snapshots"
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """Joined in the JVM, an array reaches Python in one call however long it is."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a plain file."""
     system, hadoop_path = _resolve(spark, path)
     return system.isFile(hadoop_path)
 
 
-def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, or a file's own name; nothing for a path that does not exist."""
     system, hadoop_path = _resolve(spark, path)
-    if system.exists(hadoop_path):
-        yield from (status.getPath().getName() for status in system.listStatus(hadoop_path))
+    if not system.exists(hadoop_path):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(hadoop_path))
+    return [entry.rpartition("/")[2] for entry in _as_texts(spark, paths)]
+
+
+def batch_folder(table_path: str, batch_id: int) -> str:
+    """Where one batch of a table is stored."""
+    return f"{table_path}/{BATCH_ID}={batch_id}"
+
+
+def batch_ids(spark: SparkSession, table_path: str) -> list[int]:
+    """The complete batches of a table, in order."""
+    names = (name.partition("=") for name in list_names(spark, table_path))
+    ids = sorted(int(number) for key, _, number in names if key == BATCH_ID)
+    if ids and not is_file(spark, f"{batch_folder(table_path, ids[-1])}/_SUCCESS"):
+        ids.pop()
+    return ids
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -33,18 +60,35 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(hadoop_path)
 
 
-def fresh_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/adloom-{uuid.uuid4().hex}"
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to an unused path in the same file system."""
+    system, source_path = _resolve(spark, source)
+    if not system.rename(source_path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    system, hadoop_path = _resolve(spark, path)
+    system.delete(hadoop_path, True)
+
+
+def fresh_folder(spark: SparkSession, parent: str | None = None) -> str:
+    """An unused path inside ``parent``, by default the shared folder."""
+    return f"{parent or shared_folder(spark)}/adloom-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """Make a new folder for intermediate tables, and remove that folder when the block ends."""
-    path = fresh_folder(spark)
-    system, hadoop_path = _resolve(spark, path)
-    system.mkdirs(hadoop_path)
+    path = fresh_folder(spark, parent)
+    make_folder(spark, path)
     try:
         yield path
     finally:
-        system.delete(hadoop_path, True)
+        remove_folder(spark, path)
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files behind a table, spelled as Hadoop spells paths."""
+    return [unquote(uri).replace(":///", ":/", 1) for uri in _as_texts(rows.sparkSession, rows._jdf.inputFiles())]

@@ -11,16 +11,20 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.times import instant_in_utc, is_before
-from adloom.runtime import spread
+from adloom.runtime import MAX_BROADCAST_ROWS, pin, spread
 from adloom.schemas import MESSAGE_SCHEMA, TOPIC_MESSAGES
 from adloom.sources import files
-from adloom.sources.batch_tables import BatchTable
+from adloom.sources.batch_tables import BatchTable, SnapshotTable
+from adloom.sources.literals import empty_table
 from adloom.sources.warehouse import Warehouse
 
+_PARTITION = ["topic", "msg_partition"]
+_PARTITION_SCHEMA = "topic string, msg_partition int"
+
 
 class Broker(Protocol):
     """What publishers and consumers need from a transport."""
@@ -104,19 +108,17 @@ class FileBroker:
         files.make_folder(self.warehouse.spark, self.warehouse.path(TOPIC_MESSAGES))
 
     def publish(self, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
-        first_offset = self._end_offset()
-        enveloped = messages.select(
-            "msg_key",
-            "msg_value",
-            "topic",
-            F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
-            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
-            instant_in_utc(F.current_timestamp()).alias("arrived_at"),
-        )
+        spark, path = self.warehouse.spark, self.warehouse.path(TOPIC_MESSAGES)
+        enveloped = self._with_offsets(messages).withColumn("arrived_at", instant_in_utc(F.current_timestamp()))
+        old_files = set(files.input_paths(self.read()))
         # Under an attempt id of its own, this write cannot commit files that a stopped one left behind.
         writer = enveloped.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.partitionBy("topic").parquet(self.warehouse.path(TOPIC_MESSAGES), mode="append")
-        return self.read().where(F.col("topic").isin(*topics) & (F.col("msg_offset") >= first_offset))
+        writer.partitionBy("topic").parquet(path, mode="append")
+        own_files = [file for file in files.input_paths(self.read()) if file not in old_files]
+        if not own_files:
+            return empty_table(spark, MESSAGE_SCHEMA)
+        sent = spark.read.schema(MESSAGE_SCHEMA).option("basePath", path).parquet(*own_files)
+        return sent.where(F.col("topic").isin(*topics))
 
     def read(self) -> DataFrame:
         """All stored messages, as a table."""
@@ -128,14 +130,42 @@ class FileBroker:
 
     def subscribe_since(self, topics: Sequence[str], state: Warehouse, since: datetime | None = None) -> DataFrame:
         messages = self.subscribe(topics)
-        start = BatchTable(state, "start_offsets", "topic string, msg_partition int, last_old_offset bigint")
-        if not start.batch_ids():
-            old = self.read() if since is None else self.read().where(is_before("arrived_at", since))
-            start.write(old.groupBy("topic", "msg_partition").agg(F.max("msg_offset").alias("last_old_offset")), 0)
-        is_new = F.isnull("last_old_offset") | (F.col("msg_offset") > F.col("last_old_offset"))
-        return messages.join(start.read(), ["topic", "msg_partition"], "left").where(is_new).select(*messages.columns)
-
-    def _end_offset(self) -> int:
-        if not self.warehouse.exists(TOPIC_MESSAGES):
-            return 0
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        start_time = BatchTable(state, "start_time", "since timestamp_ntz")
+        end_schema = f"{_PARTITION_SCHEMA}, last_old_offset bigint, latest timestamp_ntz"
+        log_end = BatchTable(state, "start_offsets", end_schema)
+        if not start_time.batch_ids() and not log_end.batch_ids():
+            if since is None:
+                ends = (F.max("msg_offset").alias("last_old_offset"), F.max("arrived_at").alias("latest"))
+                log_end.write(self.read().groupBy(_PARTITION).agg(*ends), 0)
+            else:
+                start_time.write(state.spark.range(1).select(F.lit(str(since)).cast("timestamp_ntz").alias("since")), 0)
+        if start_time.batch_ids():
+            return messages.where(~is_before("arrived_at", start_time.read().first().since))
+        # Arrival need not rise with the offset, so a message is new if it lies beyond the old log in either.
+        is_old = (F.col("msg_offset") <= F.col("last_old_offset")) & (F.col("arrived_at") <= F.col("latest"))
+        marked = messages.join(log_end.read(), _PARTITION, "left")
+        return marked.where(~is_old.eqNullSafe(True)).select(*messages.columns)
+
+    def _with_offsets(self, messages: DataFrame) -> DataFrame:
+        """Give each message a partition by its key, and that partition's next offset.
+
+        Each task's messages for one partition form a run, so only the runs' sizes are added up. The new
+        ends are stored first: a publication that stops leaves a gap, and never an offset used twice.
+        """
+        partitioned = messages.withColumn("msg_partition", F.pmod(F.hash("msg_key"), F.lit(self.partitions)))
+        places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        placed = pin(partitioned.sortWithinPartitions(_PARTITION).withColumns(places))
+        runs = placed.groupBy(*_PARTITION, "task").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+
+        ends = SnapshotTable(self.warehouse, "topic_end_offsets", f"{_PARTITION_SCHEMA}, size bigint")
+        versions = ends.batch_ids()
+        # Only a log that was written by other means has to be scanned, and only once.
+        old = ends.read() if versions else self.read().groupBy(_PARTITION).agg((F.max("msg_offset") + 1).alias("size"))
+        end = F.sum("size").over(Window.partitionBy(_PARTITION).orderBy("task"))
+        numbered = pin(runs.unionByName(old, allowMissingColumns=True).withColumn("end", end))
+        ends.write(numbered.groupBy(_PARTITION).agg(F.max("end").alias("size")), max(versions, default=-1) + 1)
+
+        is_small = numbered.count() <= MAX_BROADCAST_ROWS
+        joined = placed.join(F.broadcast(numbered) if is_small else numbered, [*_PARTITION, "task"])
+        offset = (F.col("end") - 1 - (F.col("last") - F.col("place"))).alias("msg_offset")
+        return joined.select("msg_key", "msg_value", *_PARTITION, offset)

@@ -1,56 +1,94 @@
-"""Uploaded files, held one per row as ``file_path``, ``landed_at`` and ``content``.
+"""Uploaded files, held as rows of ``file_path``, ``landed_at`` and ``content``.
 
-Each file is parsed inside the task that reads it, so parsing needs no shuffle and a broken file
-affects only its own row. An export too large to hold in one row should be read as a CSV table
-instead (:mod:`adloom.sources.csv_tables`).
+A row is parsed inside the task that reads it, so parsing needs no shuffle and a broken file affects
+no other. A large file in a folder takes several rows: each is a ``part`` with the header and some of the
+records, so the same rules read files of any size.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.csv_text import ends_inside_quotes, null_if_missing, split_fields, split_records
 from adloom.functions.evaluation import computed_once
 from adloom.functions.payloads import utf8_text
 from adloom.functions.times import instant_in_utc
-from adloom.runtime import spread
+from adloom.runtime import pin, spread
 from adloom.schemas import CSV_FILES, UPLOAD_SCHEMA
+from adloom.sources import csv_ranges
+from adloom.sources.files import input_paths
+from adloom.sources.literals import constant_table
 from adloom.sources.warehouse import Warehouse
 
 UPLOAD_FOLDER = "uploads"
-# A row holds at most 2 GB, and a parsed file is several times the size of its text.
-MAX_UPLOAD_BYTES = 256 * 1024 * 1024
+# Files above this size are read in parts of about that size. Parsed, a part is several times as large.
+PART_BYTES_SETTING = "spark.adloom.uploads.partBytes"
+DEFAULT_PART_BYTES = 8 * 1024 * 1024
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_UNCLOSED = "the file ends inside quotes"
+# What a part knows about the rest of its file, with the values for a file that is in one piece.
+_WHOLE_FILE = {"part": "0L", "records_before": "0L", "file_records": "bigint(NULL)", "file_error": "string(NULL)"}
 
 
 def read_uploads(source: Warehouse) -> DataFrame:
     """The ``csv_files`` table of ``source`` or, if it has none, the files under its ``uploads`` folder."""
-    if source.exists(CSV_FILES):
-        return spread(source.read(CSV_FILES))
-    return read_folder(source.spark, source.area(UPLOAD_FOLDER).root)
+    folder = upload_folder(source)
+    return spread(source.read(CSV_FILES)) if folder is None else read_folder(source.spark, folder)
 
 
 def stream_uploads(source: Warehouse, **options) -> DataFrame:
-    """:func:`read_uploads` as a stream of arriving files."""
-    if source.exists(CSV_FILES):
+    """:func:`read_uploads` as a stream of arriving files. Pass each batch from a folder through :func:`in_parts`."""
+    folder = upload_folder(source)
+    if folder is None:
         return spread(source.stream(CSV_FILES, UPLOAD_SCHEMA, **options), source.read(CSV_FILES))
-    return read_folder(source.spark, source.area(UPLOAD_FOLDER).root, streaming=True, **options)
+    return _as_uploads(_binary_files(source.spark.readStream, folder, **options))
 
 
-def read_folder(
-    spark: SparkSession, path: str, streaming: bool = False, max_bytes: int = MAX_UPLOAD_BYTES, **options
-) -> DataFrame:
-    """Every non-empty file in a folder tree.
+def upload_folder(source: Warehouse) -> str | None:
+    """The folder that holds the uploads, or None if a table does."""
+    return None if source.exists(CSV_FILES) else source.area(UPLOAD_FOLDER).root
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every file in a folder tree. Content that is not UTF-8 is null, which reports its file as unreadable."""
+    return in_parts(_as_uploads(_binary_files(spark.read, path)).unionByName(empty_files(spark, path)))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files without bytes in a folder tree. Spark lists them, but none of its readers gives them a row."""
+    found = _binary_files(spark.read, path)
+    listed = constant_table(spark, file_path=input_paths(found)).selectExpr("string(file_path)")
+    dated = csv_ranges.with_modification_time(listed.subtract(found.select("path")))
+    landed_at = instant_in_utc("modified").alias("landed_at")
+    return dated.select("file_path", landed_at, F.lit(0).alias("size"), F.lit("").alias("content"))
+
+
+def in_parts(files: DataFrame) -> DataFrame:
+    """Replace each large CSV file of a folder by its parts, which share one verdict and one numbering of records."""
+    is_large = (F.col("size") > _part_bytes(files)) & F.col("file_path").endswith(".csv")
+    small, large = files.where(~is_large).drop("size"), pin(files.where(is_large).drop("content"))
+    if large.isEmpty():
+        return small
+    ranges = csv_ranges.record_ranges(large, _part_bytes(files)).join(large.drop("size"), "file_path")
+    judged = _parsed(_with_content(ranges), ranges.columns).select(
+        *ranges.columns,
+        F.array_size("records").alias("size"),
+        F.when(F.col("ends_in_quotes"), _UNCLOSED).otherwise(F.col("error")).alias("error"),
+    )
+    file = Window.partitionBy("file_path")
+    about_the_file = {
+        "records_before": F.sum("size").over(file.orderBy("part")) - F.col("size"),
+        "file_records": F.sum("size").over(file),
+        "file_error": F.max("error").over(file),
+    }
+    whole = _as_whole_files(small)
+    return whole.unionByName(_with_content(pin(judged.withColumns(about_the_file))).select(whole.columns))
 
-    The content is null for a file that is not UTF-8 or too large for a row, so that it is reported as
-    unreadable instead of failing the others.
-    """
-    reader = spark.readStream if streaming else spark.read
-    found = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options)
-    listed = (F.col("path").alias("file_path"), instant_in_utc("modificationTime").alias("landed_at"))
-    readable = found.where(F.col("length") <= max_bytes).select(*listed, utf8_text(F.col("content")).alias("content"))
-    return readable.unionByName(found.where(F.col("length") > max_bytes).select(*listed), allowMissingColumns=True)
+
+def has_parts(uploads: DataFrame) -> bool:
+    """Whether a file may take more than one row."""
+    return "part" in uploads.columns
 
 
 def with_names(uploads: DataFrame) -> DataFrame:
@@ -66,34 +104,25 @@ def with_names(uploads: DataFrame) -> DataFrame:
 
 
 def parse_uploads(uploads: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:
-    """One row per CSV file, optionally only of some tables, with ``header``, ``records`` and ``error``.
+    """One row per ``part`` of a CSV file, optionally only of some tables, with ``header`` and ``records``.
 
-    ``records`` holds each record's values, missing ones as null. ``error`` says why a broken file
-    cannot be loaded, and is null for the others.
+    ``records`` holds each record's values, missing ones as null. ``error`` and ``file_records`` are about the
+    whole file: why it cannot be loaded, or null, and how many records it has.
     """
-    table_name, lines, header = F.col("table_name"), F.col("lines"), F.col("header")
-    files = with_names(uploads).where(table_name.isNotNull() if tables is None else table_name.isin(*tables))
-    body = F.slice(lines, 2, F.array_size(lines))
-    parsed = F.struct(
-        split_fields(F.get(lines, 0)).alias("header"),
-        F.transform(body, lambda line: F.transform(split_fields(line), null_if_missing)).alias("records"),
-        ends_inside_quotes(F.try_element_at(lines, F.lit(-1))).alias("unclosed"),
-        lines.isNull().alias("unreadable"),
-    )
-    widest_record = F.array_max(F.transform("records", F.array_size))
-    error = (
-        F.when(F.col("unreadable"), "the file could not be read")
-        .when(header.isNull(), "the file has no header")
-        .when(F.col("unclosed"), "the file ends inside quotes")
-        .when(F.array_distinct(header) != header, "the header repeats a name")
-        .when(widest_record > F.array_size(header), "a record has more fields than the header")
-    )
-    kept = ("file_path", "landed_at", "folder", "file_name", "table_name")
-    return (
-        files.select(*kept, computed_once(split_records("content")).alias("lines"))
-        .select(*kept, F.inline(F.array(parsed)))
-        .select(*kept, "header", "records", error.alias("error"))
-    )
+    table_name = F.col("table_name")
+    named = with_names(uploads if has_parts(uploads) else _as_whole_files(uploads))
+    files = named.where(table_name.isNotNull() if tables is None else table_name.isin(*tables))
+    of_the_file = {
+        "error": F.coalesce("file_error", "error"),
+        "file_records": F.coalesce("file_records", F.array_size("records")),
+    }
+    kept = ("file_path", "landed_at", "folder", "file_name", "table_name", *_WHOLE_FILE)
+    return _parsed(files, kept).withColumns(of_the_file).drop("file_error")
+
+
+def first_parts(parsed: DataFrame) -> DataFrame:
+    """One row per parsed file."""
+    return parsed.where(F.col("part") == 0)
 
 
 def loadable(parsed: DataFrame) -> DataFrame:
@@ -108,12 +137,62 @@ def records_of(parsed: DataFrame, columns: Mapping[str, Column | str], keep: Seq
     gives one. ``keep`` names file columns to repeat on each record, or ``record_no``.
     """
     places = F.array(*(F.array_position("header", F.lit(name)) for name in columns.values()))
-    file_columns = [name for name in keep if name != "record_no"]
+    file_columns = ["records_before", *(name for name in keep if name != "record_no")]
     records = (
         loadable(parsed)
         .select(*file_columns, "records", places.alias("places"))
         .select(*file_columns, "places", F.posexplode("records").alias("index", "record"))
-        .withColumn("record_no", F.col("index").cast("bigint") + 1)
+        .withColumn("record_no", F.col("records_before") + F.col("index") + 1)
     )
     values = (f"get(record, int(places[{index}]) - 1)" for index in range(len(columns)))
     return records.selectExpr(*keep, *values).toDF(*keep, *columns)
+
+
+def _binary_files(reader, path: str, **options) -> DataFrame:
+    return reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options)
+
+
+def _part_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+
+
+def _as_uploads(found: DataFrame) -> DataFrame:
+    """Files with their ``size``. Only those that fit into one part are read here."""
+    path, size = F.col("path").alias("file_path"), F.col("length").alias("size")
+    listed = (path, instant_in_utc("modificationTime").alias("landed_at"), size)
+    fits = F.col("length") <= _part_bytes(found)
+    small = found.where(fits).select(*listed, utf8_text(F.col("content")).alias("content"))
+    return small.unionByName(found.where(~fits).select(*listed), allowMissingColumns=True)
+
+
+def _as_whole_files(uploads: DataFrame) -> DataFrame:
+    return uploads.withColumns({name: F.expr(value) for name, value in _WHOLE_FILE.items()})
+
+
+def _with_content(ranges: DataFrame) -> DataFrame:
+    return csv_ranges.with_bytes(ranges).withColumn("content", utf8_text(F.col("bytes")))
+
+
+def _parsed(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, and the ``header``, ``records`` and ``error`` of each row's ``content``."""
+    lines, header = F.col("lines"), F.col("header")
+    body = F.slice(lines, 2, F.array_size(lines))
+    parsed = F.struct(
+        split_fields(F.get(lines, 0)).alias("header"),
+        F.transform(body, lambda line: F.transform(split_fields(line), null_if_missing)).alias("records"),
+        ends_inside_quotes(F.try_element_at(lines, F.lit(-1))).alias("unclosed"),
+        lines.isNull().alias("unreadable"),
+    )
+    widest_record = F.array_max(F.transform("records", F.array_size))
+    error = (
+        F.when(F.col("unreadable"), "the file could not be read")
+        .when(header.isNull(), "the file has no header")
+        .when(F.col("unclosed"), _UNCLOSED)
+        .when(F.array_distinct(header) != header, "the header repeats a name")
+        .when(widest_record > F.array_size(header), "a record has more fields than the header")
+    )
+    return (
+        rows.select(*kept, computed_once(split_records("content")).alias("lines"))
+        .select(*kept, F.inline(F.array(parsed)))
+        .select(*kept, "header", "records", error.alias("error"))
+    )

@@ -1,14 +1,18 @@
 """A folder of tables, used both for a job's input and for its output."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.text import quoted
+from adloom.runtime import run_concurrently
 from adloom.sources import files
 from adloom.sources.csv_tables import read_csv, write_csv
 from adloom.sources.literals import empty_table
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(LookupError):
     """A table that a job cannot do without is absent."""
@@ -35,13 +39,12 @@ class Warehouse:
 
     def exists(self, name: str, file_format: str = "parquet") -> bool:
         """Whether the table is there. The leftovers of an unfinished write do not count."""
-        names = files.list_names(self.spark, self.path(name, file_format))
-        return any(not entry.startswith(("_", ".")) for entry in names)
+        return bool(self._data_names(self.path(name, file_format)))
 
     def find(self, name: str) -> DataFrame | None:
         """The table, or None if it is absent. All columns of a CSV table are text."""
         if self.exists(name):
-            return self.spark.read.parquet(self.path(name))
+            return self._read_parquet(self.path(name))
         if self.exists(name, "csv"):
             return read_csv(self.spark, self.path(name, "csv"))
         return None
@@ -76,10 +79,49 @@ class Warehouse:
         """Replace only the partitions that ``rows`` fall into."""
         self._overwrite(name, rows, partition_by, "dynamic")
 
+    def replace_split(self, rows: DataFrame, column: str, if_null: str, otherwise: str) -> DataFrame:
+        """Replace two tables from one pass over ``rows``, and return the first.
+
+        The table ``if_null`` gets the rows whose ``column`` is null, without that column. The table
+        ``otherwise`` gets the rest, partitioned by it.
+        """
+        no_rows = empty_table(self.spark, rows.schema.toNullable().toDDL())
+        plain = no_rows.drop(column)
+        with files.scratch_folder(self.spark, self.root) as folder:
+            rows.write.partitionBy(column).parquet(folder, mode="append")
+            nulls = f"{column}={_NULL_PARTITION}"
+            others = [entry for entry in self._data_names(folder) if entry != nulls]
+            resets = [(if_null, plain, ()), (otherwise, no_rows, [column] if others else ())]
+            run_concurrently(self.spark, (partial(self._overwrite, *reset, "static") for reset in resets))
+            self._move_in(if_null, f"{folder}/{nulls}", self._data_names(f"{folder}/{nulls}"))
+            self._move_in(otherwise, folder, others)
+        return self.spark.read.schema(plain.schema).parquet(self.path(if_null))
+
+    def add_files(self, name: str, rows: DataFrame, prefix: str) -> None:
+        """Add rows to an unpartitioned table, in files whose names start with ``prefix``. Each file arrives whole."""
+        with files.scratch_folder(self.spark, self.root) as folder:
+            rows.write.parquet(folder, mode="append")
+            self._move_in(name, folder, self._data_names(folder), prefix)
+
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Replace the CSV table of that name."""
         write_csv(rows, self.path(name, "csv"))
 
+    def _data_names(self, path: str) -> list[str]:
+        return [entry for entry in files.list_names(self.spark, path) if not entry.startswith(("_", "."))]
+
+    def _move_in(self, name: str, folder: str, entries: Sequence[str], prefix: str = "") -> None:
+        for entry in entries:
+            files.move(self.spark, f"{folder}/{entry}", f"{self.path(name)}/{prefix}{entry}")
+
+    def _read_parquet(self, path: str) -> DataFrame:
+        """Of a table that is written in batches, only complete ones are read, in the layout of the last."""
+        batches = [files.batch_folder(path, batch_id) for batch_id in files.batch_ids(self.spark, path)]
+        last = self.spark.read.parquet(batches[-1] if batches else path)
+        if len(batches) < 2 or files.SNAPSHOT_MARKER in files.list_names(self.spark, path):
+            return last
+        return self.spark.read.schema(last.schema).parquet(*batches)
+
     def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", scope).partitionBy(*partition_by)
         writer.parquet(self.path(name), mode="overwrite")

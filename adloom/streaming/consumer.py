@@ -1,15 +1,21 @@
 """What all streaming consumers share: a checkpoint, a trigger and a result that can be read at any time."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from adloom.sources.batch_tables import KeyedTable
+from adloom.schemas import ARRIVAL_ORDER
+from adloom.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
+from adloom.sources.files import scratch_folder
 from adloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Consumer(ABC):
     """Reads a stream into tables of a warehouse. Started on the same warehouse again, it resumes."""
@@ -108,3 +114,62 @@ class AccumulatingConsumer(UpsertingConsumer):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.table.accumulate([rows], batch_id)
+
+
+class OrderedConsumer(MicroBatchConsumer):
+    """Handles messages in arrival order, for answers that depend on what came before.
+
+    Stored files may be in any order, so a backlog must come as one micro-batch. It is worked off in steps
+    of whole hours of arrival with about ``max_step_rows`` each, and after a stop the finished steps are
+    skipped. Messages that arrived before one of an earlier batch are processed too, but the result may
+    then differ from true arrival order: they are logged and listed in ``<name>_out_of_order``.
+    """
+
+    ARRIVAL_SCHEMA = "arrived_at timestamp_ntz, msg_partition int, msg_offset bigint"
+    STEPS_PER_BATCH = 1_000_000
+    max_step_rows = 500_000_000
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        progress_schema = f"done_hour bigint, newest struct<{self.ARRIVAL_SCHEMA}>"
+        self.progress = SnapshotTable(self.state_area, "progress", progress_schema)
+        self.out_of_order = BatchTable(warehouse, f"{self.name}_out_of_order", self.ARRIVAL_SCHEMA)
+
+    @abstractmethod
+    def write_step(self, rows: DataFrame, step_id: int) -> None:
+        """Store what follows from the next messages, writing under ``step_id`` and reading state from before it."""
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        spark, hour, arrival = self.warehouse.spark, F.col("arrival_hour"), F.struct(*ARRIVAL_ORDER)
+        first_step = batch_id * self.STEPS_PER_BATCH
+        next_step = max([first_step - 1, *self.progress.batch_ids()]) + 1
+        dated = rows.withColumn("arrival_hour", F.unix_date(F.to_date("arrived_at")) * 24 + F.hour("arrived_at"))
+        if next_step > first_step:
+            dated = dated.where(hour > self.progress.read().first().done_hour)
+        with scratch_folder(spark) as folder:
+            waiting = Warehouse(spark, folder).replace("waiting", dated.sortWithinPartitions(hour))
+            if next_step == first_step > 0:
+                self._report_out_of_order(waiting, batch_id)
+            for step_id, (first_hour, last_hour) in enumerate(self._steps(waiting), start=next_step):
+                step = waiting.where(hour.between(first_hour, last_hour)).drop(hour)
+                self.write_step(step, step_id)
+                seen = self.progress.read(before=step_id).select("newest").union(step.select(arrival))
+                reached = seen.agg(F.lit(last_hour).alias("done_hour"), F.max("newest").alias("newest"))
+                self.progress.write(reached, step_id)
+
+    def _steps(self, waiting: DataFrame) -> list[list[int]]:
+        """The first and last hour of each step."""
+        steps, room = [], 0
+        for hour, count in sorted(waiting.groupBy("arrival_hour").count().collect()):
+            if count > room:
+                steps.append([hour, hour])
+                room = self.max_step_rows
+            steps[-1][1] = hour
+            room -= count
+        return steps
+
+    def _report_out_of_order(self, rows: DataFrame, batch_id: int) -> None:
+        overtaken = rows.where(F.struct(*ARRIVAL_ORDER) < self.progress.read().select(F.max("newest")).scalar())
+        if count := overtaken.count():
+            self.out_of_order.write(overtaken, batch_id)
+            log.warning("%d messages came out of arrival order; see %s", count, self.out_of_order.folder(batch_id))

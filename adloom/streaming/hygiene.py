@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from adloom.functions.evaluation import computed_once
 from adloom.functions.payloads import opens_object
-from adloom.functions.times import clock_time, hours
+from adloom.functions.times import clock_time, hours, is_before
 from adloom.operators.events import text_at, with_payload
 from adloom.runtime import broadcast_if_small, cached
 from adloom.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA
-from adloom.sources.batch_tables import BatchTable, KeyedTable
+from adloom.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 from adloom.sources.warehouse import Warehouse
-from adloom.streaming.consumer import AppendingConsumer, MicroBatchConsumer
+from adloom.streaming.consumer import AppendingConsumer, MicroBatchConsumer, OrderedConsumer
 
 
 class DeadLetters(AppendingConsumer):
@@ -32,12 +32,12 @@ class DeadLetters(AppendingConsumer):
         return with_payload(source).withColumn("reason", computed_once(reason)).where(F.isnotnull("reason"))
 
 
-class Deduplicator(MicroBatchConsumer):
+class Deduplicator(OrderedConsumer):
     """Passes a message unless one with the same topic and value arrived up to 24 hours before it.
 
-    Expects micro-batches in arrival order. Of a day's copies only the first can pass, so copies are
-    reduced to one row per day by aggregation, however many there are. Values are remembered by their
-    SHA-256 digest, and forgotten once they can no longer suppress anything.
+    Of a day's copies only the first can pass, so copies are reduced to one row per day by aggregation,
+    however many there are. Values are remembered by their SHA-256 digest. Once they can no longer
+    suppress anything they are not read, and later they are forgotten.
     """
 
     name = "deduplicated_messages"
@@ -47,25 +47,29 @@ class Deduplicator(MicroBatchConsumer):
         super().__init__(warehouse)
         self.passed = BatchTable(warehouse, self.name, MESSAGE_SCHEMA)
         schema = "topic string, digest binary, last_seen timestamp_ntz"
-        self.seen = KeyedTable(self.state_area, "seen", schema, self.VALUE, {"last_seen": F.max}, retain=_still_recent)
+        self.seen = KeyedTable(
+            self.state_area, "seen", schema, self.VALUE, {"last_seen": F.max}, retain=_still_recent, sort_by="last_seen"
+        )
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(F.isnotnull("msg_value")).withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def write_step(self, rows: DataFrame, step_id: int) -> None:
+        can_suppress = ~is_before("last_seen", rows.agg(F.min("arrived_at") - hours(24)).first()[0])
         days = rows.groupBy(*self.VALUE, F.to_date("arrived_at").alias("day")).agg(
             F.min(F.struct(*ARRIVAL_ORDER, "msg_key", "msg_value")).alias("first"),
             F.max("arrived_at").alias("last_seen"),
         )
         silence = F.col("first.arrived_at") - F.lag("last_seen").over(Window.partitionBy(*self.VALUE).orderBy("day"))
         with cached(days):
+            earlier = self.seen.read(before=step_id, only=days, where=can_suppress)
             passing = (
-                days.unionByName(self.seen.read(before=batch_id, only=days), allowMissingColumns=True)
+                days.unionByName(earlier, allowMissingColumns=True)
                 .withColumn("passes", silence.isNull() | (silence > hours(24)))
                 .where(F.col("passes") & F.isnotnull("first"))
             )
-            self.passed.write(passing.select("topic", "first.*"), batch_id)
-            self.seen.accumulate([days], batch_id)
+            self.passed.write(passing.select("topic", "first.*"), step_id)
+            self.seen.accumulate([days], step_id)
 
     def result(self) -> DataFrame:
         return self.passed.read()
@@ -91,13 +95,13 @@ class HeavyKeys(MicroBatchConsumer):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = "topic string, msg_key binary, keyed_messages bigint, estimated_messages bigint"
-        self.summaries = BatchTable(warehouse, self.name, schema)
+        self.summaries = SnapshotTable(warehouse, self.name, schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(F.isnotnull("msg_key")).select("topic", "msg_key", F.lit(1).alias("count"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = self.summaries.latest(before=batch_id)
+        earlier = self.summaries.read(before=batch_id)
         sizes = rows.select("topic", "count").union(earlier.select("topic", "keyed_messages").distinct())
         counts = rows.union(earlier.select("topic", "msg_key", "estimated_messages").dropna())
         topic = Window.partitionBy("topic")
@@ -115,5 +119,5 @@ class HeavyKeys(MicroBatchConsumer):
 
     def result(self) -> DataFrame:
         is_heavy = F.col("estimated_messages") >= F.col("keyed_messages") * self.REPORTED_SHARE
-        heavy = self.summaries.latest().where(is_heavy)
+        heavy = self.summaries.read().where(is_heavy)
         return heavy.select("topic", F.lower(F.hex("msg_key")).alias("key_hex"), "keyed_messages", "estimated_messages")

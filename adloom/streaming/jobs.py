@@ -18,7 +18,7 @@ from adloom.runtime import run_concurrently
 from adloom.schemas import COUNTS, FX_QUOTES, LIFECYCLE_TOPIC, STATUS_TOPIC, TOPICS, UNIFIED_COLUMNS
 from adloom.sources.feeds import stream_feeds
 from adloom.sources.topics import FileBroker
-from adloom.sources.uploads import stream_uploads
+from adloom.sources.uploads import stream_uploads, upload_folder
 from adloom.sources.warehouse import Warehouse
 from adloom.streaming import hygiene, loads, metrics, monitor, ordered
 from adloom.streaming.relay import Sink, StatusRelay
@@ -143,8 +143,9 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each new CSV upload to its raw table exactly once, and return the state of every table."""
-    uploads = stream_uploads(Warehouse(spark, data_dir), **_BOUNDED_BATCHES)
-    return loads.FileIngestion(Warehouse(spark, out_dir)).catch_up(uploads)
+    source = Warehouse(spark, data_dir)
+    consumer = loads.FileIngestion(Warehouse(spark, out_dir), upload_folder(source))
+    return consumer.catch_up(stream_uploads(source, **_BOUNDED_BATCHES))
 
 
 def stream_standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -169,7 +170,7 @@ def _messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
 
 
 def _whole_backlog(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
-    """For consumers that need arrival order: stored files may be in any order, so all new ones form one batch."""
+    """All new files as one batch, which a consumer that needs arrival order cuts into steps for itself."""
     return FileBroker(Warehouse(spark, data_dir)).subscribe(topics or None)
 
 

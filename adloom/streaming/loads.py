@@ -15,8 +15,9 @@ from adloom.operators.events import having, status_events, with_event_time
 from adloom.operators.star import Star
 from adloom.runtime import pin, run_concurrently
 from adloom.schemas import ADS_QUARANTINE, ARRIVAL_ORDER, UNIFIED_ADS, UNIFIED_SCHEMA
-from adloom.sources.batch_tables import BatchTable, KeyedTable
+from adloom.sources.batch_tables import BatchTable, GrowingTable, KeyedTable
 from adloom.sources.literals import constant_table
+from adloom.sources.uploads import empty_files, in_parts
 from adloom.sources.warehouse import Warehouse
 from adloom.streaming.consumer import AppendingConsumer, MicroBatchConsumer
 
@@ -25,7 +26,8 @@ class FileIngestion(MicroBatchConsumer):
     """Appends each arriving CSV file to its raw table once, and records every file's outcome.
 
     A table gains a column when a header first has it. The columns are listed in ``raw_columns``, so
-    reading a table needs no scan of its files' schemas.
+    reading a table needs no scan of its files' schemas. Name the watched ``folder`` if the stream is of
+    real files and not of a table's rows.
     """
 
     name = "ingested_files"
@@ -35,14 +37,16 @@ class FileIngestion(MicroBatchConsumer):
     )
     COLUMN_SCHEMA = "stored_as string, place int, name string, stored_name string"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
         super().__init__(warehouse)
+        self.folder = folder
         self.log = BatchTable(warehouse, self.name, self.LOG_SCHEMA)
         self.columns = BatchTable(warehouse, "raw_columns", self.COLUMN_SCHEMA)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         spark, known = self.warehouse.spark, self._layouts(before=batch_id)
-        with raw_tables.staged_uploads(rows) as staged:
+        uploads = rows if self.folder is None else self._folder_uploads(rows, batch_id)
+        with raw_tables.staged_uploads(uploads) as staged:
             writes, added = [], []
             for table, names in raw_tables.header_names(staged).items():
                 layout = raw_tables.stored_columns(names, known.get(table))
@@ -74,6 +78,14 @@ class FileIngestion(MicroBatchConsumer):
             .select("table_name", "files_loaded", "files_broken", "row_count", "column_count", "last_landed_at")
         )
 
+    def _folder_uploads(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """The batch with its large files in parts, and with the new empty files, for which a stream has no rows."""
+        empty = empty_files(self.warehouse.spark, self.folder)
+        if not empty.isEmpty():
+            reported = self.log.read(before=batch_id).where("NOT loaded")
+            files = files.unionByName(empty.join(reported, "file_path", "left_anti"))
+        return in_parts(files)
+
     def _append(self, staged: DataFrame, table: str, layout: Mapping[str, str], batch_id: int) -> None:
         self._table(table, layout).write(raw_tables.table_rows(staged, table, layout), batch_id)
 
@@ -127,7 +139,7 @@ class FactUpsert(MicroBatchConsumer):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         # The copy has dimensions of its own, since a table has one writer at a time.
-        copy = Star(warehouse.area("live_star"))
+        copy = Star(warehouse.area("live_star"), storage=GrowingTable)
         self.dimensions = (copy.platform, copy.time, copy.device)
         keys = ("ad_id", *(dimension.key for dimension in self.dimensions))
         self.facts = KeyedTable(copy.warehouse, self.name, self.SCHEMA, keys, {"versions": F.sum, "latest": F.max})

@@ -8,6 +8,8 @@ from adloom.functions.numbers import total, totals
 from adloom.functions.times import floor_hour, hours, whole_units
 from adloom.operators import events
 from adloom.schemas import COUNTS, STATUS_TOPIC, TOPICS
+from adloom.sources.batch_tables import SnapshotTable
+from adloom.sources.warehouse import Warehouse
 from adloom.streaming.consumer import AccumulatingConsumer, UpsertingConsumer
 
 
@@ -41,6 +43,10 @@ class QuarantineAlerts(UpsertingConsumer):
     keys = ("platform", "window_start")
     ALERT_TABLE = "quarantine_alerts"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.alerting = SnapshotTable(self.state_area, "alerting", self.schema)
+
     def transform(self, source: DataFrame) -> DataFrame:
         alert = (F.col("events") >= 10) & (F.col("quarantined") * 5 >= F.col("events"))
         return (
@@ -52,8 +58,10 @@ class QuarantineAlerts(UpsertingConsumer):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        super().write_batch(rows, batch_id)
-        self.warehouse.replace(self.ALERT_TABLE, self.table.read().where("alert"))
+        changed, earlier = self.table.upsert(rows, batch_id), self.alerting.read(before=batch_id)
+        unchanged = earlier.join(changed, [earlier[key].eqNullSafe(changed[key]) for key in self.keys], "left_anti")
+        alerts = self.alerting.write(unchanged.unionByName(changed.where("alert")), batch_id)
+        self.warehouse.replace(self.ALERT_TABLE, alerts)
 
 
 class Lateness(UpsertingConsumer):

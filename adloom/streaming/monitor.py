@@ -9,7 +9,7 @@ from adloom.functions.times import iso_millis_text
 from adloom.operators.events import monitor_events
 from adloom.operators.scans import with_position
 from adloom.schemas import ARRIVAL_ORDER, STATUS_TOPIC
-from adloom.sources.batch_tables import BatchTable
+from adloom.sources.batch_tables import SnapshotTable
 from adloom.sources.warehouse import Warehouse
 from adloom.streaming.consumer import AppendingConsumer, MicroBatchConsumer
 
@@ -61,7 +61,7 @@ class StatusCounters(MicroBatchConsumer):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = "total_events bigint, quarantined_count bigint, total_video_views bigint"
-        self.snapshots = BatchTable(warehouse, self.name, schema)
+        self.snapshots = SnapshotTable(warehouse, self.name, schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return monitor_events(source).agg(
@@ -78,7 +78,7 @@ class StatusCounters(MicroBatchConsumer):
             exact = F.try_divide(F.col(count).cast("decimal(19,0)") * 100, "total_events")
             return F.coalesce(F.bround(exact, 1), F.lit(0)).cast("decimal(4,1)")
 
-        latest = self.snapshots.latest()
+        latest = self.snapshots.read()
         # Summing the one stored row gives zeros before the first message too.
         counters = latest.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in latest.columns))
         return counters.withColumn("valid_count", F.col("total_events") - F.col("quarantined_count")).select(
@@ -104,7 +104,7 @@ class RecentEvents(MicroBatchConsumer):
     def __init__(self, warehouse: Warehouse, size: int = 20):
         super().__init__(warehouse)
         self.size = size
-        self.snapshots = BatchTable(warehouse, self.name, self.SCHEMA)
+        self.snapshots = SnapshotTable(warehouse, self.name, self.SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(F.col("topic") == STATUS_TOPIC)
@@ -114,19 +114,19 @@ class RecentEvents(MicroBatchConsumer):
         events = monitor_events(newest_first(rows).limit(10 * self.size))
         if events.count() < self.size:
             events = monitor_events(rows)
-        earlier = self.snapshots.latest(before=batch_id)
+        earlier = self.snapshots.read(before=batch_id)
         self.snapshots.write(newest_first(events.select(earlier.columns).union(earlier)).limit(self.size), batch_id)
 
     def result(self) -> DataFrame:
-        return with_position(self.snapshots.latest(), *map(F.desc, ARRIVAL_ORDER)).select("position", *self.SHOWN)
+        return with_position(self.snapshots.read(), *map(F.desc, ARRIVAL_ORDER)).select("position", *self.SHOWN)
 
     def device_counts(self) -> DataFrame:
         """The window's events per device, most frequent first."""
-        devices = self.snapshots.latest().where(F.isnotnull("device_type")).groupBy("device_type")
+        devices = self.snapshots.read().where(F.isnotnull("device_type")).groupBy("device_type")
         return with_position(devices.agg(F.count("*").alias("events")), F.desc("events"), "device_type")
 
     def views_by_platform(self) -> DataFrame:
         """The window's video views per platform."""
-        events = self.snapshots.latest().withColumnRenamed("source_platform", "platform")
+        events = self.snapshots.read().withColumnRenamed("source_platform", "platform")
         platforms = events.where(F.isnotnull("platform")).groupBy("platform")
         return platforms.agg(F.try_sum("video_views").alias("video_views"))

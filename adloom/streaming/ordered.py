@@ -1,8 +1,7 @@
 """Consumers whose answer depends on what arrived before: state changes and budget alerts.
 
-They expect micro-batches in arrival order; within a batch they sort for themselves. A stateful
-function per key would send all of a busy ad's messages through one task. These use blocked scans
-instead, starting from state that is kept in a table.
+A stateful function per key would send all of a busy ad's messages through one task. These use blocked
+scans instead, starting from state in a table, of which a step reads only the ads or days that it touches.
 """
 
 from decimal import Decimal
@@ -13,14 +12,14 @@ from pyspark.sql import functions as F
 from adloom.functions.labels import USD
 from adloom.operators.events import announcements, by_recency, having, status_events, with_event_time
 from adloom.operators.scans import RANGE_BLOCK, range_blocks, with_preceding
-from adloom.runtime import cached, pin
+from adloom.runtime import pin
 from adloom.schemas import ARRIVAL_ORDER
-from adloom.sources.batch_tables import BatchTable, KeyedTable
+from adloom.sources.batch_tables import BatchTable, KeyedTable, among_values_of
 from adloom.sources.warehouse import Warehouse
-from adloom.streaming.consumer import MicroBatchConsumer
+from adloom.streaming.consumer import OrderedConsumer
 
 
-class LifecycleChanges(MicroBatchConsumer):
+class LifecycleChanges(OrderedConsumer):
     """The announcements that change an ad id's state. One about an earlier time than seen before is stale."""
 
     name = "lifecycle_changes"
@@ -37,15 +36,14 @@ class LifecycleChanges(MicroBatchConsumer):
         super().__init__(warehouse)
         self.changes = BatchTable(warehouse, self.name, self.SCHEMA)
         combine = {"changes": F.max, "accepted": F.max}
-        self.state = KeyedTable(self.state_area, "state", self.STATE_SCHEMA, ["ad_id"], combine)
+        self.state = KeyedTable(self.state_area, "state", self.STATE_SCHEMA, ["ad_id"], combine, sort_by="ad_id")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return announcements(source)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            events = range_blocks(rows, "ad_id", *ARRIVAL_ORDER)
-        earlier = self.state.read(before=batch_id, only=events)
+    def write_step(self, rows: DataFrame, step_id: int) -> None:
+        events = range_blocks(rows, "ad_id", *ARRIVAL_ORDER)
+        earlier = self.state.read(before=step_id, only=events, where=among_values_of(rows, "ad_id"))
 
         def scan(scanned: DataFrame, **measures) -> DataFrame:
             return with_preceding(scanned, ["ad_id"], F.col(RANGE_BLOCK), ARRIVAL_ORDER, measures, earlier)
@@ -62,17 +60,17 @@ class LifecycleChanges(MicroBatchConsumer):
                 "to_status": F.col("lifecycle_status"),
             }
         )
-        stored = self.changes.write(numbered, batch_id)
+        stored = self.changes.write(numbered, step_id)
         self.state.accumulate(
             [events.select("ad_id", by_recency().alias("accepted")), stored.withColumnRenamed("change_no", "changes")],
-            batch_id,
+            step_id,
         )
 
     def result(self) -> DataFrame:
         return self.changes.read()
 
 
-class BudgetAlerts(MicroBatchConsumer):
+class BudgetAlerts(OrderedConsumer):
     """One alert per ad and event day, at the first message that takes its dollar spend to the budget."""
 
     name = "budget_alerts"
@@ -86,19 +84,18 @@ class BudgetAlerts(MicroBatchConsumer):
         self.alerts = BatchTable(warehouse, self.name, alert_schema)
         state_schema = f"{self.KEY_SCHEMA}, spent decimal(28,6), events bigint, alerted boolean"
         combine = {"spent": F.sum, "events": F.sum, "alerted": F.max}
-        self.state = KeyedTable(self.state_area, "state", state_schema, self.KEY, combine)
+        self.state = KeyedTable(self.state_area, "state", state_schema, self.KEY, combine, sort_by="day")
 
     def transform(self, source: DataFrame) -> DataFrame:
         in_dollars = status_events(source).where(F.col("currency") == USD)
         events = with_event_time(having(in_dollars, "platform", "ad_id", "spend"))
         return events.select("platform", "ad_id", F.to_date("event_time").alias("day"), *ARRIVAL_ORDER, "spend")
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            events = range_blocks(rows, *self.KEY, *ARRIVAL_ORDER)
+    def write_step(self, rows: DataFrame, step_id: int) -> None:
+        events = range_blocks(rows, *self.KEY, *ARRIVAL_ORDER)
         added = {"spent": F.col("spend"), "events": F.lit(1), "alerted": F.lit(False)}
         measures = {name: (self.state.combine[name], value) for name, value in added.items()}
-        earlier = self.state.read(before=batch_id, only=events)
+        earlier = self.state.read(before=step_id, only=events, where=among_values_of(rows, "day"))
         running = with_preceding(events, self.KEY, F.col(RANGE_BLOCK), ARRIVAL_ORDER, measures, earlier)
         progress = F.struct(
             (F.coalesce("events", F.lit(0)) + 1).alias("events_so_far"),
@@ -107,8 +104,8 @@ class BudgetAlerts(MicroBatchConsumer):
         )
         reached = running.where((progress.spend_so_far >= self.budget) & ~F.col("alerted").eqNullSafe(True))
         first = reached.groupBy(*self.KEY).agg(F.min(progress).alias("first")).select(*self.KEY, "first.*")
-        stored = self.alerts.write(first, batch_id)
-        self.state.accumulate([events.withColumns(added), stored.withColumn("alerted", F.lit(True))], batch_id)
+        stored = self.alerts.write(first, step_id)
+        self.state.accumulate([events.withColumns(added), stored.withColumn("alerted", F.lit(True))], step_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

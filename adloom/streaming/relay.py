@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Callable, Iterator
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.events import with_payload
-from adloom.runtime import cached
+from adloom.runtime import cached, pin
 from adloom.schemas import STATUS_TOPIC
 from adloom.sources.batch_tables import BatchTable
 from adloom.sources.topics import Broker
@@ -19,16 +21,24 @@ log = logging.getLogger(__name__)
 
 CHANNEL = "pipeline-updates"
 EVENT_NAME = "new-status"
+_POSITION = ["msg_partition", "msg_offset"]
 
 Sink = Callable[[DataFrame, int], object]
 Push = Callable[[str, str, str], object]
 
 
+class Refused(NamedTuple):
+    """What a sink returns if it could not deliver everything: the ``msg_partition`` and ``msg_offset`` of the rest."""
+
+    positions: DataFrame
+
+
 class StatusRelay(MicroBatchConsumer):
     """Hands each status message that is valid JSON to ``sink(messages, batch_id)``, unchanged.
 
-    The default sink is the ``status_relay`` table. After a stop the last batch may be delivered again
-    under the same id. Messages that are not JSON are logged in ``status_relay_skipped``.
+    Forwarded messages are recorded in the ``status_relay`` table, which serves as the sink if none is given.
+    After a stop the last batch may be delivered again under the same id. Messages that are not JSON or
+    that the sink has :class:`Refused` are logged in ``status_relay_skipped``.
     """
 
     name = "status_relay"
@@ -39,7 +49,7 @@ class StatusRelay(MicroBatchConsumer):
         super().__init__(warehouse)
         self.outbox = BatchTable(warehouse, self.name, self.SCHEMA)
         self.skipped = BatchTable(warehouse, f"{self.name}_skipped", self.POSITION)
-        self.sink = sink or self.outbox.write
+        self.sink = sink
 
     def listen(self, broker: Broker, first_start: datetime | None = None) -> DataFrame:
         """The relay's source: the status messages that arrive after its first start, by default now."""
@@ -56,11 +66,15 @@ class StatusRelay(MicroBatchConsumer):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            self.sink(rows.where(F.isnotnull("payload")), batch_id)
-            failing = rows.where(F.isnull("payload"))
+            forwarded, failing = rows.where(F.isnotnull("payload")), rows.where(F.isnull("payload")).select(_POSITION)
+            receipt = self.sink(forwarded, batch_id) if self.sink else None
+            if isinstance(receipt, Refused):
+                forwarded = forwarded.join(receipt.positions, _POSITION, "left_anti")
+                failing = failing.unionByName(receipt.positions)
+            self.outbox.write(forwarded, batch_id)
             if count := failing.count():
                 self.skipped.write(failing, batch_id)
-                log.warning("Skipped %d messages that are not JSON; see %s", count, self.skipped.folder(batch_id))
+                log.warning("Skipped %d messages that failed; see %s", count, self.skipped.folder(batch_id))
 
     def result(self) -> DataFrame:
         return self.outbox.read()
@@ -72,12 +86,14 @@ def push_sink(connect: Callable[[], Push]) -> Sink:
     A message whose push raises is logged and skipped.
     """
 
-    def push_all(messages: Iterator[Row]) -> None:
+    def push_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         push = connect()
-        for message in messages:
-            try:
-                push(message.channel, message.event_name, message.payload)
-            except Exception:
-                log.exception("Skipped offset %d of partition %d", message.msg_offset, message.msg_partition)
-
-    return lambda messages, _batch_id: messages.foreachPartition(push_all)
+        for batch in batches:
+            for place, message in enumerate(batch.to_pylist()):
+                try:
+                    push(message["channel"], message["event_name"], message["payload"])
+                except Exception:
+                    log.exception("Skipped offset %d of partition %d", message["msg_offset"], message["msg_partition"])
+                    yield batch.select(_POSITION).slice(place, 1)
+
+    return lambda messages, _batch_id: Refused(pin(messages.mapInArrow(push_all, StatusRelay.POSITION)))

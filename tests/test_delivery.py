@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from adloom.plans import delivery
+from adloom.quality import jobs as quality
 from adloom.schemas import LIFECYCLE_TOPIC, METRICS, STAGED_ADS, STATUS_TOPIC, TOPIC_MESSAGES, UNIFIED_SCHEMA
 from adloom.sources.database import Database, embedded_database
 from adloom.sources.topics import FileBroker, from_kafka_records, to_kafka_records
@@ -51,6 +52,19 @@ def test_each_run_sends_everything_again_and_consumers_can_read_it(spark, tmp_pa
     ]
 
 
+def test_offsets_stay_dense_and_publishing_reads_no_old_message(spark, small_dir, warehouse):
+    first = delivery.publish_events(spark, small_dir, warehouse.root).count()
+    old = {path: path.read_bytes() for path in Path(warehouse.path(TOPIC_MESSAGES)).rglob("part-*")}
+    for path in old:
+        # Deliberately corrupted, so that any read of an old message fails.
+        path.write_bytes(b"x")
+    assert delivery.publish_events(spark, small_dir, warehouse.root).count() == first
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert quality.topic_offset_gaps(spark, warehouse.root).isEmpty()
+    assert FileBroker(warehouse).read().select("topic", "msg_partition", "msg_offset").distinct().count() == 2 * first
+
+
 def test_the_files_of_a_stopped_run_are_never_published(spark, tmp_path, warehouse):
     left_behind = Path(warehouse.path(TOPIC_MESSAGES), "_temporary/0/task_1_0000_m_000000", f"topic={STATUS_TOPIC}")
     write_table(left_behind, "part-0", "msg_offset bigint", [(0,)])

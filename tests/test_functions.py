@@ -129,6 +129,27 @@ def test_exactly_one_json_value_is_accepted(spark):
     assert dict(tuples(parsed, "msg_value", "is_json")) == {value: is_json(value) for value in values}
 
 
+def test_messages_beyond_the_usual_parser_limits_are_sound(spark):
+    def nested(depth: int) -> str:
+        return "[" * depth + "]" * depth
+
+    long_key = '"' + "k" * 50_001
+    sound = [f'"v":"{"x" * 21_000_000}"', f'{long_key}":1', f'"v":{"9" * 1001}', f'"v":1.{"7" * 1001}']
+    sound += [f'"v":{nested(1001)}', f'"v":{nested(payloads.MAX_NESTING - 1)}']
+    unsound = [f'{long_key}\\q":1', f"{long_key}\":'a'", f'{long_key}":Infinity', f'"v":{nested(1001)}]']
+    unsound += [f'{long_key}":1}} trailing {{', f'"v":{nested(100_000)}']
+    values = [(number, f'{{{field}, "ad_id": "a"}}'.encode()) for number, field in enumerate(sound + unsound)]
+    fields = with_payload(frame(spark, "n int, msg_value binary", values)).select(
+        "n",
+        F.when(F.col("is_json"), payloads.text_field("payload", "ad_id")),
+        F.length(payloads.text_field("payload", "v")),
+        payloads.number_field("payload", "v", "bigint"),
+    )
+    rows = [row[1:] for row in sorted(tuples(fields))]
+    assert [row[0] for row in rows] == ["a"] * len(sound) + [None] * len(unsound)
+    assert rows[:4] == [("a", 21_000_000, None), ("a", None, None), ("a", None, None), ("a", None, 1)]
+
+
 def test_payload_fields_keep_their_json_types(spark):
     # The field as text, as a count, as a lenient count, and whether it is an object.
     expected = {

@@ -1,17 +1,19 @@
 """The stored side of the batch loads: tables written, keys kept and reruns."""
 
 import json
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from adloom import Warehouse
-from adloom.operators.merges import DailyHistory, HourlyFacts
+from adloom.operators.merges import AgeingFacts, DailyHistory, HourlyFacts
 from adloom.operators.star import FACT_TABLE, Star
 from adloom.plans import loads, unify
 from adloom.quality import warehouse as checks
-from adloom.schemas import FX_QUOTES, UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adloom.schemas import FX_QUOTES, STAGED_ADS, UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adloom.sources.feeds import META, Feed
 from adloom.sources.warehouse import MissingTableError
 from tests.support import (
     QUOTE_SCHEMA,
@@ -120,6 +122,88 @@ def test_label_keys_rise_with_the_load_and_never_change(spark, small_dir, wareho
     assert_same_rows(tuples(loads.label_dims_upsert(spark, small_dir, warehouse.root)), tuples(members))
 
 
+def test_a_later_label_load_adds_its_member_and_changes_no_key(spark, tmp_path, warehouse):
+    def load(rows: list[dict]) -> set[tuple]:
+        source = write_table(tmp_path / str(len(rows)), STAGED_ADS, UNIFIED_SCHEMA, rows)
+        return set(tuples(loads.label_dims_upsert(spark, source, warehouse.root)))
+
+    before = load([unified_row(), unified_row(device_type="tv", timestamp_utc=None)])
+    assert load([unified_row(device_type="car")]) == before | {("device", "car", 3, 3)}
+
+
+def test_the_feeds_are_read_once_for_both_tables(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    schema = "meta_ad_id string, hour_start_local string, spend int, currency string, pipeline_status string"
+    quotes = frame(spark, QUOTE_SCHEMA, [("2024-01-01 00:00", "EUR", Decimal(2))])
+    for statuses in (["VAL", "QRN"], ["VAL"], ["QRN"]):
+        rows = frame(spark, schema, [("a", "2024-01-01 00:00", 8, "EUR", status) for status in statuses])
+        unify.store_by_full_rules([Feed(META, rows.mapInArrow(counted, schema))], quotes, warehouse)
+        assert tuples(warehouse.read("unified_ads"), "spend", "currency") == [(4, "USD")] * ("VAL" in statuses)
+        set_aside = tuples(warehouse.read("ads_quarantine"), "spend", "currency", "reason")
+        assert set_aside == [(8, "EUR", "status")] * ("QRN" in statuses)
+    assert reads.value == 4
+
+
+def test_loading_the_star_writes_the_facts_once(spark, small_dir, monkeypatch):
+    replace, names = Warehouse.replace, []
+    monkeypatch.setattr(Warehouse, "replace", lambda *given, **more: names.append(given[1]) or replace(*given, **more))
+    loads.build_star(spark, small_dir)
+    assert names == [FACT_TABLE]
+
+
+def test_archiving_keeps_every_total_through_steps_stops_and_reruns(spark, tmp_path, warehouse):
+    rows = [unified_row(), unified_row(timestamp_utc=at(23), clicks=None), unified_row(device_type=None, clicks=None)]
+    rows += [unified_row(timestamp_utc=time) for time in (at(24), at(48), at(48), None)]
+    source = write_table(tmp_path, STAGED_ADS, UNIFIED_SCHEMA, rows)
+    loads.archive_old_facts(spark, source, warehouse.root, date(2024, 1, 2))
+    facts = AgeingFacts(warehouse)
+    facts.archive(date(2024, 1, 9))
+    Path(facts.hourly.folder(2), "_SUCCESS").unlink()
+    assert sum(count for (count,) in tuples(facts.read(), "facts")) == 6
+    days = [("day", at(0), "mobile", 2, 5, 2), ("day", at(0), None, 1, None, 1), ("day", at(24), "mobile", 1, 5, 1)]
+    for _ in range(2):
+        stored = loads.archive_old_facts(spark, "unused", warehouse.root, date(2024, 1, 3))
+        shown = tuples(stored, "grain", "period_start", "device_type", "facts", "clicks", "spend")
+        assert_same_rows(shown, days + [("hour", at(48), "mobile", 1, 5, 1)] * 2)
+
+
+def test_corrections_release_each_row_once(spark, tmp_path, warehouse):
+    time = "2024-01-01 00:00"
+    feed = [("fine", time, "VAL"), ("twice", time, "QRN"), ("twice", time, "QRN"), (None, "soon", "VAL")]
+    feed += [("still", time, "ERROR"), ("timeless", None, "QRN")]
+    schema = "meta_ad_id string, hour_start_local string, pipeline_status string, spend int, currency string"
+    write_table(tmp_path, "raw_meta_ads_hourly", schema, [(*row, 8, "EUR") for row in feed])
+    source = write_table(tmp_path, FX_QUOTES, QUOTE_SCHEMA, [("2024-01-01 05:00", "EUR", Decimal(2))])
+    sent = [("fine", time, "QRN", None), ("twice", time, "ERROR", None), ("twice", time, " pub", None)]
+    sent += [("twice", time, None, "never"), (None, "soon", None, "2024-01-01 07:30+02:00"), (None, "soon", None, "?")]
+    sent += [("timeless", None, "val", None), ("still ", time, "VAL", None)]
+    corrections = (
+        "correction_id bigint, received_at timestamp_ntz, platform string, ad_id string, reported_time string, "
+        "new_status string, new_time string, reported_hour int, impressions bigint"
+    )
+    expected = [("twice", at(0), 8, "USD", "PUBLISHED", "released", 3)] * 2 + [
+        ("UNKNOWN", at(5.5), 4, "USD", "VALIDATED", "released", 2),
+        ("still", at(0), 8, "EUR", "ERROR", "held_status", 0),
+        ("timeless", None, 8, "EUR", "VALIDATED", "held_time", 1),
+    ]
+    columns = ("ad_id", "timestamp_utc", "spend", "currency", "pipeline_status", "outcome", "corrections")
+    for after_release in ([], [("twice", time, "QRN", None)]):
+        rows = [(number, at(0), "meta", *row, 7, None) for number, row in enumerate(sent + after_release)]
+        write_table(tmp_path, "feed_corrections", corrections, rows)
+        assert_same_rows(tuples(unify.quarantine_replay(spark, source, warehouse.root), *columns), expected)
+        unified = warehouse.read("unified_ads")
+        assert tuple(unified.columns) == UNIFIED_COLUMNS
+        assert sorted(tuples(unified, "ad_id")) == [("UNKNOWN",), ("fine",), ("twice",), ("twice",)]
+        held = tuples(warehouse.read("ads_quarantine"), "ad_id", "reason")
+        assert dict(held) == {"still": "status", "timeless": "time"}
+
+
 def test_replacing_days_leaves_the_files_of_other_days_alone(spark, warehouse):
     history = DailyHistory(warehouse)
     stored = [unified_row(ad_id="replaced"), unified_row(platform="x"), unified_row(timestamp_utc=at(24))]

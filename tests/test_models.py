@@ -84,6 +84,17 @@ def test_forecasts_beat_last_week_and_ignore_later_rows(staged):
     assert_same_rows(tuples(blind, *columns), tuples(result, *columns))
 
 
+def test_weekday_factors_are_learned_from_all_history_and_all_ads(spark):
+    stopped_long_ago = [
+        unified_row(ad_id=str(ad), timestamp_utc=at(days=day), spend=1 if day % 7 else 3)
+        for ad in range(20)
+        for day in range(21)
+    ]
+    rows = frame(spark, UNIFIED_SCHEMA, [*stopped_long_ago, unified_row(timestamp_utc=at(days=55))])
+    monday, tuesday, *_ = sorted(tuples(forecast.forecast_spend(rows, date(2024, 2, 26)), "day", "forecast_spend"))
+    assert monday[1] > 1.5 * tuesday[1]
+
+
 def test_hour_factors_match_proportional_fitting(staged):
     fitted = {
         (platform, hour): factor

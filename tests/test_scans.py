@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adloom.operators import scans
 from adloom.operators.components import connected_components
 from adloom.operators.lookups import join_lookup
+from adloom.runtime import fixed_file_splits
 from tests.support import assert_same_rows, at, frame, tuples
 
 
@@ -50,10 +51,18 @@ def test_identical_rows_get_gapless_ids(spark, warehouse):
     assert sorted(tuples(scans.with_row_ids(stored, "id"))) == [(n, 1) for n in range(1, 101)]
 
 
-def test_row_ids_refuse_a_filtered_table(spark, warehouse):
-    stored = warehouse.replace("numbers", spark.range(10, numPartitions=1))
-    with pytest.raises(Exception, match="whole Parquet files"):
-        scans.with_row_ids(stored.where("id <> 3"), "number")
+def test_a_filtered_table_gets_gapless_ids_unless_its_blocks_change(spark, warehouse):
+    stored = warehouse.replace("numbers", spark.range(300, numPartitions=30)).where("id % 3 > 0")
+    with fixed_file_splits(spark):
+        numbered = scans.with_row_ids(stored, "number")
+        assert sorted(tuples(numbered, "number")) == list(zip(range(1, 201)))
+        assert "Exchange hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+        try:
+            with pytest.raises(Exception, match="split differently"):
+                numbered.select("id", "number").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

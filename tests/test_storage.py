@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adloom.runtime import run_concurrently, shared_folder
-from adloom.sources.batch_tables import BatchTable, KeyedTable
+from adloom.sources import batch_tables
+from adloom.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable, among_values_of
 from adloom.sources.csv_tables import with_inferred_types
 from adloom.sources.files import list_names, scratch_folder
 from adloom.sources.warehouse import MissingTableError, Warehouse
@@ -55,7 +56,7 @@ def test_an_incomplete_batch_is_ignored_and_then_replaced(spark, warehouse):
     assert tuples(table.read()) == [(0,)]
     table.write(spark.range(1, 2), 1)
     assert sorted(tuples(table.read())) == [(0,), (1,)]
-    assert tuples(table.latest(before=1)) == [(0,)]
+    assert tuples(table.read(before=1)) == [(0,)]
 
 
 def test_upserts_survive_retries_and_compaction(spark, warehouse):
@@ -69,6 +70,44 @@ def test_upserts_survive_retries_and_compaction(spark, warehouse):
     assert table.superseded_folders() == [table.changes.folder(0), table.changes.folder(1)]
 
 
+def batch_folders(warehouse: Warehouse) -> set[str]:
+    return {str(path) for path in Path(warehouse.root).rglob("batch_id=*")}
+
+
+def test_a_long_run_of_upserts_keeps_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batch_tables, "GRACE_BATCHES", 2)
+    table = KeyedTable(warehouse, "keyed", "key bigint, seen bigint", ["key"], {"seen": F.sum}, compact_every=2)
+    counts = []
+    for batch_id in [*range(16), *range(15, 25)]:
+        table.upsert(spark.sql(f"SELECT {batch_id % 5} AS key, 1 AS seen"), batch_id)
+        counts.append(len(batch_folders(warehouse)))
+    assert max(counts) <= 10 and max(counts[-8:]) <= max(counts[:-8])
+    assert_same_rows(tuples(table.read()), [(key, 5) for key in range(5)])
+    assert sum(seen for _, seen in tuples(table.read(before=24))) == 24
+
+
+def test_a_writer_removes_only_its_own_old_snapshots(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batch_tables, "GRACE_BATCHES", 1)
+    SnapshotTable(warehouse, "counter", "id bigint").write(spark.range(1), 0)
+    table = SnapshotTable(warehouse, "counter", "id bigint")
+    for batch_id in range(1, 6):
+        table.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert batch_folders(warehouse) == set(map(table.folder, (0, 4, 5)))
+    assert table.superseded_folders() == [table.folder(0)]
+    assert tuples(table.read(before=5)) == [(4,)] and tuples(warehouse.read("counter")) == [(5,)]
+
+
+def test_state_is_read_only_where_a_batch_touches_it(spark, warehouse):
+    table = KeyedTable(warehouse, "keyed", "id bigint, note string", ["id"], sort_by="id")
+    for batch_id in range(4):
+        table.upsert(spark.range(5000 * batch_id, 5000 * (batch_id + 1), numPartitions=1), batch_id)
+    for touched in (spark.range(5000, 5003), spark.range(5000, 7000)):
+        stored = table.changes.read().where(among_values_of(touched, "id"))
+        assert len(stored.collect()) == table.read(where=among_values_of(touched, "id")).count() == touched.count()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 5000
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_goes_away(spark):
     with scratch_folder(spark) as folder:
         assert folder.startswith(shared_folder(spark))

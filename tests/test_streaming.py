@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from adloom import Warehouse, catalog
 from adloom.schemas import (
@@ -92,7 +93,7 @@ def test_a_backlog_may_take_many_batches_and_outlive_a_compaction(spark, replay,
     consumer = QuarantineAlerts(warehouse)
     consumer.table.compact_every = 3
     windows = consumer.catch_up(broker.subscribe([STATUS_TOPIC]))
-    assert consumer.table.bases.batch_ids() == [2] and consumer.table.last_batch_id() == 4
+    assert consumer.table.tiers[1].batch_ids() == [2] and consumer.table.last_batch_id() == 4
     assert_matches_sql(windows, "stream_quarantine_alerts", medium_dir)
     assert_same_rows(tuples(warehouse.read(consumer.ALERT_TABLE)), tuples(windows.where("alert")))
 
@@ -153,13 +154,48 @@ def test_the_relay_starts_from_now_and_skips_what_fails(spark, replay, tmp_path)
     later = [
         message(n, value) for n, value in enumerate(["null", "{'a': 1}", '"refused"', "[ NaN ]", b"\xff"], start=1)
     ]
-    replay.through(jobs.relay_status_stream, [message(0, "42")], later, sink=sink, first_start=None)
+    sent = replay.through(jobs.relay_status_stream, [message(0, "42")], later, sink=sink, first_start=None)
+    assert sorted(tuples(sent, "msg_offset", "payload")) == [(1, "null"), (4, "[ NaN ]")]
     assert sorted(pushed.read_text().splitlines()) == [
         f"pipeline-updates new-status {each}" for each in ("[ NaN ]", "null")
     ]
     assert sorted(
         tuples(StatusRelay(Warehouse(spark, str(replay.target))).skipped.read(), "msg_offset")
-    ) == [(2,), (5,)]
+    ) == [(2,), (3,), (5,)]
+
+
+def test_the_relay_forwards_a_later_arrival_with_a_lower_offset_and_keeps_its_first_start(replay):
+    counts = []
+    options = {"sink": lambda messages, _: counts.append(messages.count())}
+    first = [message(offset, "1", arrived_at=at(hour)) for offset, hour in enumerate([1, 6, 2, 7])]
+    replay.through(jobs.relay_status_stream, first, first_start=at(5), **options)
+    sent = replay.through(jobs.relay_status_stream, [message(4, "1", arrived_at=at(8))], first_start=at(99), **options)
+    assert sorted(tuples(sent, "msg_offset")) == [(1,), (3,), (4,)] and counts == [2, 2, 1]
+
+
+def test_a_backlog_is_worked_off_in_steps_that_a_restart_does_not_repeat(spark, replay, warehouse):
+    hours = [0, 1, 20, 50, 60]
+    for piece in (hours[3:], hours[:3]):
+        replay.arrive(TOPIC_MESSAGES, arrow_table(MESSAGE_SCHEMA, [message(n, "x", arrived_at=at(n)) for n in piece]))
+    broker, steps = FileBroker(Warehouse(spark, str(replay.source))), []
+
+    class Stopping(Deduplicator):
+        max_step_rows = 2
+
+        def write_step(self, rows, step_id):
+            super().write_step(rows, step_id)
+            steps.append(sorted(offset for (offset,) in tuples(rows, "msg_offset")))
+            assert len(steps) != 2, "stopped"
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        Stopping(warehouse).catch_up(broker.subscribe())
+    assert sorted(tuples(Stopping(warehouse).catch_up(broker.subscribe()), "msg_offset")) == [(0,), (50,)]
+    assert steps == [[0, 1], [20, 50], [20, 50], [60]]
+
+    later = [message(70, "y", arrived_at=at(59)), message(71, "z", arrived_at=at(61))]
+    replay.arrive(TOPIC_MESSAGES, arrow_table(MESSAGE_SCHEMA, later))
+    assert Deduplicator(warehouse).catch_up(broker.subscribe()).count() == 4
+    assert tuples(warehouse.read("deduplicated_messages_out_of_order")) == [(at(59), 0, 70)]
 
 
 def test_a_dropped_copy_still_suppresses_the_next_and_old_values_are_forgotten(spark, replay, warehouse):
@@ -211,5 +247,5 @@ def test_heavy_keys_are_found_within_bounds_from_a_small_state(spark, replay):
     assert all(
         size == len(keys) - 1 and abs(estimate - true_counts[key]) <= 0.0025 * size for key, size, estimate in rows
     )
-    summaries = Warehouse(spark, str(replay.target)).read("heavy_keys")
+    summaries = spark.read.parquet(Warehouse(spark, str(replay.target)).path("heavy_keys"))
     assert max(Counter(tuples(summaries, "batch_id")).values()) <= 800

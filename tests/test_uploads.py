@@ -1,16 +1,17 @@
 """Loading and auditing uploaded files. The broken files and hostile names are made up for the tests."""
 
+import random
 from pathlib import Path
 
 import pytest
 
 from adloom import FeedSpec
 from adloom.operators.migrations import add_column
-from adloom.plans import ingestion, loads
+from adloom.plans import ingestion, loads, unify
 from adloom.quality import jobs as quality
 from adloom.quality.verdicts import passes
 from adloom.schemas import CSV_FILES, FX_QUOTES, UPLOAD_SCHEMA
-from adloom.sources.uploads import read_folder, with_names
+from adloom.sources.uploads import PART_BYTES_SETTING, parse_uploads, read_folder
 from adloom.sources.warehouse import MissingTableError
 from adloom.streaming.jobs import stream_ingest_files
 from tests.support import QUOTE_SCHEMA, START, assert_matches_sql, assert_same_rows, at, frame, tuples, write_table
@@ -74,15 +75,117 @@ def test_a_folder_of_real_files_loads_into_the_star(spark, tmp_path, warehouse):
     assert loads.run_elt(spark, source, warehouse.root).isEmpty()
 
 
-def test_files_that_cannot_be_held_as_text_are_listed_without_content(spark, tmp_path):
-    for name, content in {"fine.csv": b"a\n1", "latin.csv": b"a\n\xe9", "large.csv": b"a" * 100}.items():
-        (tmp_path / name).write_bytes(content)
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
-    try:
-        found = tuples(with_names(read_folder(spark, str(tmp_path), max_bytes=10)), "file_name", "content")
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
-    assert dict(found) == {"fine.csv": "a\n1", "latin.csv": None, "large.csv": None}
+@pytest.fixture
+def tiny_parts(spark):
+    """Files of over 40 bytes count as large, and reading one whole fails."""
+    settings = (PART_BYTES_SETTING, "spark.sql.sources.binaryFile.maxLength")
+    for setting in settings:
+        spark.conf.set(setting, "40")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def drop_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    for name, content in contents.items():
+        path = folder / "uploads" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def test_a_large_file_is_read_in_parts_by_the_same_rules(spark, tmp_path, tiny_parts):
+    rng = random.Random(0)
+    fields = ["a", "é", "NA", "", 'in"side', '"x,\ny"', '"""\n"""', '"\n\n' + "long\n" * 12 + '"', "w" * 90]
+
+    def record() -> str:
+        return ",".join(rng.choices(fields, k=rng.randint(0, 3))) + rng.choice(["\n", "\r\n"])
+
+    starts, ends = ["a,b,c\n", '\ufeff"a\n1",b,c\r\n', "\n" * 50 + "a,b,c\n"], ["", "z", "z", '"open\n', "1,2,3,4"]
+    contents = {
+        f"{number}.csv": rng.choice(starts) + "".join(record() for _ in range(number % 7)) + rng.choice(ends)
+        for number in range(24)
+    }
+
+    def whole(files) -> dict:
+        found = {}
+        columns = ("file_name", "error", "header", "file_records", "records_before", "records")
+        for name, error, header, count, before, records in tuples(parse_uploads(files).orderBy("part"), *columns):
+            file = found.setdefault(name, error or (header, count, []))
+            if not error:
+                assert (header, count, before) == (*file[:2], len(file[2]))
+                file[2].extend(records)
+        return found
+
+    in_parts = read_folder(spark, drop_files(tmp_path, contents))
+    assert in_parts.count() > 2 * len(contents)
+    in_one_piece = frame(spark, UPLOAD_SCHEMA, [(f"x/{name}", START, text) for name, text in contents.items()])
+    assert whole(in_parts) == whole(in_one_piece)
+
+
+def test_large_empty_and_unreadable_files_get_one_outcome_each(spark, tmp_path, warehouse, tiny_parts):
+    numbers = "n\n" + "".join(f"{number}\n" for number in range(60))
+    contents = {"a b%/large.csv": numbers, "a b%/empty.csv": "", "latin.csv": b"a\n\xe9", "big.bin": numbers}
+    source = drop_files(tmp_path / "input", contents | {"late.csv": numbers.encode() + b"\xe9"})
+    report = ingestion.ingest_csv_folder(spark, source, warehouse.root)
+    unreadable = [(name, None, "the file could not be read") for name in ("latin", "late")]
+    expected = [("large", 60, None), ("empty", None, "the file has no header"), *unreadable]
+    assert_same_rows(tuples(report, "table_name", "row_count", "error"), expected)
+    assert_same_rows(tuples(warehouse.area("raw").read("large")), [(str(number),) for number in range(60)])
+
+    for more in ({}, {"later/large.csv": numbers}):
+        state = stream_ingest_files(spark, drop_files(tmp_path / "input", more), str(tmp_path / "streamed"))
+    expected = [("large", 2, 0, 120), *((name, 0, 1, 0) for name in ("empty", "latin", "late"))]
+    assert_same_rows(tuples(state, "table_name", "files_loaded", "files_broken", "row_count"), expected)
+
+
+def test_audits_and_previews_see_a_large_file_as_one(spark, tmp_path, tiny_parts):
+    content = "n,device_type\n" + "1,TV\n" * 12 + "2.5,tv\n,pad\n"
+    source = drop_files(tmp_path, {"a/clean_meta_ads_hourly.csv": content})
+    assert tuples(ingestion.csv_infer_types(spark, source).where("position = 1"))[0][2:] == ("n", "double", 13, 1)
+    checked = quality.verify_clean_feeds(spark, source).where("outcome <> 'absent'")
+    assert tuples(checked, "outcome", "bad_rows", "bad_kinds") == [("bad_values", 13, 2)]
+    assert tuples(quality.overlapping_file_groups(spark, source), "group_files", "shared_records") == [(1, 0)]
+    shown = ingestion.preview_uploads(spark, source, records=13).where("position = 1")
+    assert sorted(tuples(shown, "record_no", "value")) == list(enumerate(["1"] * 12 + ["2.5"], start=1))
+
+
+def test_a_preview_shows_the_first_records_unless_the_file_is_broken(spark, tmp_path):
+    contents = {"x/a.csv": 'k,v\n\n1,"x,y"\nNA\n3,3', "x/b.csv": "k", "x/c.csv": "k\n1\n2\n3,4", "x/d.txt": "k"}
+    of_a = [(1, 1, "k", "1"), (1, 2, "v", "x,y"), (2, 1, "k", None), (2, 2, "v", None)]
+    others = [("x/b.csv", 0, 1, "k", None, False), ("x/c.csv", 0, 0, None, None, True)]
+    shown = ingestion.preview_uploads(spark, uploads(tmp_path, contents), records=2)
+    assert_same_rows(tuples(shown), [*(("x/a.csv", *cell, False) for cell in of_a), *others])
+
+
+def test_tables_of_unknown_schema_are_stored_typed_with_ids_as_text(spark, tmp_path, warehouse):
+    contents = {
+        "1/t.csv": "ad_id,n,x,flag,none,mixed\n007, +1,1,TRUE,NA,1\n08,-3,2,false,,2",
+        "2/t.csv": "ad_id,n,x,flag,none,mixed\n9,,2.5e0,true,, true",
+        "3/t.csv": "n\nbroken,file",
+        "4/u.csv": "only_header",
+    }
+    expected = [
+        ("t", "ad_id", "string", 3, 3, 1.0, 3.0, 6.0),
+        ("t", "n", "bigint", 3, 2, -3.0, 1.0, -2.0),
+        ("t", "x", "double", 3, 3, 1.0, 2.5, 5.5),
+        ("t", "flag", "boolean", 3, 3, 0.0, 1.0, 2.0),
+        ("t", "none", "double", 3, 0, None, None, None),
+        ("t", "mixed", "string", 3, 3, 1.0, 5.0, 7.0),
+    ]
+    totals = ingestion.ingest_typed_tables(spark, uploads(tmp_path, contents), warehouse.root)
+    assert_same_rows(tuples(totals), [*expected, ("u", "only_header", "double", 0, 0, None, None, None)])
+    assert warehouse.area("raw").read("t").dtypes == [row[1:3] for row in expected]
+
+
+def test_a_column_that_a_later_streamed_file_adds_reaches_standardizing(spark, tmp_path, warehouse):
+    header = "meta_ad_id,hour_start_local"
+    for number, content in enumerate([f"{header}\na,2024-01-01 00:00", f"{header},clicks_all\nb,2024-01-01 00:00,7"]):
+        source = drop_files(tmp_path / "input", {f"{number}/raw_meta_ads_hourly.csv": content})
+        stream_ingest_files(spark, source, warehouse.root)
+    raw = write_table(Path(warehouse.root, "raw"), FX_QUOTES, QUOTE_SCHEMA, [])
+    assert warehouse.area("raw").read("raw_meta_ads_hourly").columns == [*header.split(","), "clicks_all"]
+    assert dict(tuples(unify.standardize_feeds(spark, raw), "ad_id", "clicks")) == {"a": 0, "b": 7}
 
 
 def test_a_folder_of_real_files_can_be_watched(spark, tmp_path, warehouse):
