@@ -73,7 +73,8 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text and judge it by rules whose cutoffs are calibrated per language on the labels."""
     judged = apply_quality_rules(_documents(spark, data_dir), Warehouse(spark, data_dir).read("labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -20,8 +20,8 @@ TRICKY_TEXTS = (
     " ",
     "It's they'RE we'll 'd ''s I'm",
     "two  spaces,   three\tand a tab \t x\n\n y \n",
-    "no-break space   and em 　wide \u0085next \x1c\x1f unit ​ zero",
-    "Größe été naïve Ñandú Привет  мир 你好，世界 こんにちは 🙂🙂 é \U0001e4d0x",
+    "no-break\u00a0space \u00a0 and\u2003em \u3000wide \u0085next \x1c\x1f unit \u200b zero",
+    "Größe été naïve Ñandú Привет  мир 你好，世界 こんにちは 🙂🙂 e\u0301 \U0001e4d0x",
     "12345 3.14 ²½ x86_64 a1b2 ٣٤",
     "<|endoftext|> in a text\x00\x7f",
     "a" * 1001 + " " + "=" * 777 + " " * 300 + "ab" * 400,

@@ -19,7 +19,7 @@ def library_encoder(ranks: dict[bytes, int]):
 @pytest.mark.parametrize(("name", "common_words"), [(jobs.RANK_FILE, 0), ("byte_bpe_multi_50k.tiktoken", 300)])
 def test_ids_equal_the_tiktoken_library(spark, name, common_words):
     rng, ranks = random.Random(0), read_ranks(vocabulary(name))
-    alphabet = [*"aaeestll'' \n\t.!1=", " ", "é", " ", " ", "\x1c", "я", "語", "🙂"]
+    alphabet = [*"aaeestll'' \n\t.!1=", " ", "é", "\u00a0", "\u2003", "\x1c", "я", "語", "🙂"]
     noise = ["".join(rng.choices(alphabet, k=rng.randint(1, 60))) for _ in range(400)]
     rows = [*enumerate([*TRICKY_TEXTS, *noise, prose(rng, 20_000), "a" * 100_000]), (None, "no id"), (1, "")]
     encoded = tuples(encode_documents(corpus(spark, rows), ranks, common_words))

@@ -19,6 +19,7 @@ APACHE_HEADER = """# Copyright 2020 A. Nonymous. All rights reserved.
 
 import os
 """
+GPL_FILE = "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nMore"
 MIT_FILE = "MIT License\n\nCopyright (c) 2020 A. Nonymous\n\n" + TEMPLATES[3][1].replace(". ", ".\n\n")
 
 
@@ -29,7 +30,7 @@ def test_a_file_takes_its_header_or_else_the_nearest_licence_file(spark):
         "repo/src/deep/a.py": ("print(1)", "MIT", "inherited", "repo/LICENSE"),
         "repo/src/license.py": (None, "MIT", "inherited", "repo/LICENSE"),
         "repo/src/b.py": (APACHE_HEADER, "Apache-2.0", "header", "repo/src/b.py"),
-        "repo/gnu/COPYING": ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nMore", "GPL-2.0", "license_file", None),
+        "repo/gnu/COPYING": (GPL_FILE, "GPL-2.0", "license_file", None),
         "repo/gnu//lib/c.c": ("", "GPL-2.0", "inherited", "repo/gnu/COPYING"),
         "repo/gnuish/d.c": ("", "MIT", "inherited", "repo/LICENSE"),
         "repo/own/licence.txt": ("Ask us first.", "NOASSERTION", "license_file", None),

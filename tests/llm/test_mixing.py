@@ -11,6 +11,14 @@ SCHEMA = "doc_id bigint, text string, source string"
 WEIGHTS = "source string, weight double"
 
 
+def shared_out(words: float, weights: dict, sizes: dict) -> dict:
+    """Share the words by weight, fix the sources above three times their size, and share the rest again."""
+    shares = {source: words * weight / sum(weights.values()) for source, weight in weights.items()}
+    capped = {source: 3 * sizes[source] for source, share in shares.items() if share > 3 * sizes[source]}
+    others = {source: weight for source, weight in weights.items() if source not in capped}
+    return capped | shared_out(words - sum(capped.values()), others, sizes) if capped else shares
+
+
 def test_sources_reach_their_capped_targets_whatever_the_partitioning(spark, many_partitions):
     rng = random.Random(0)
     counts = {"Z": 600, "a": 200, "b": 5, "é": 50, None: 100}
@@ -26,11 +34,8 @@ def test_sources_reach_their_capped_targets_whatever_the_partitioning(spark, man
     for _, source, size, _, _, _, words in rows:
         sizes[source] += size
         taken[source] += words
-    capped = {source: 3 * sizes[source] for source in ("b", "é", None)}
-    level = max((sizes.total() - sum(list(capped.values())[:n])) / rest for n, rest in ((1, 6), (2, 5), (3, 3)))
-    level = max(level, (sizes.total() - capped["b"] - capped[None]) / 4)
-    targets = {source: min(3 * sizes[source], level * weight) for source, weight in tuples(weights)}
-    assert sum(targets.values()) == pytest.approx(sizes.total())
+    targets = shared_out(sizes.total(), dict(tuples(weights)), sizes)
+    assert sum(targets.values()) == pytest.approx(sizes.total()) and targets["b"] == 3 * sizes["b"]
     for _, source, size, source_size, target, copies, words in rows:
         assert source_size == sizes[source] and target == pytest.approx(targets[source])
         assert abs(copies - target / source_size) < 1 and words == copies * size
@@ -46,7 +51,8 @@ def test_long_and_short_documents_are_taken_equally_often(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c " * 100_000, "s"), (2, None, "s"), (3, "", "t"), (1, "a b", "u")]
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c " * 100_000, "s")]
+    rows += [(2, None, "s"), (3, "", "t"), (1, "a b", "u")]
     docs = corpus(spark, rows, SCHEMA)
     mixed = mix_sources(docs, frame(spark, WEIGHTS, [("s", 1.0), ("t", 1.0), ("u", None)]), total_share=9, max_copies=2)
     assert mixed.columns == docs.columns

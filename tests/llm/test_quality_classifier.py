@@ -19,7 +19,8 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
     for wanted, least in ((1, 0.98), (0, 0.85)):
-        assert np.mean([predicted == wanted for _, held, _, predicted, label in rows if held and label == wanted]) >= least
+        hits = [predicted == wanted for _, held_out, _, predicted, label in rows if held_out and label == wanted]
+        assert np.mean(hits) >= least
 
 
 def test_descent_reaches_the_widest_margin():

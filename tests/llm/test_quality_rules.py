@@ -60,7 +60,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_prove(spark):
 
     good = [(text(0), None)] * 3 + [(text(0), None) for _ in range(100)] + [(text(30), "code") for _ in range(100)]
     good += [(text(0), "rare")] * 200
-    probes = [(text(20), None), (text(20), "code"), (text(60), "code"), (text(60), "rare"), (text(10), None), (None, "x")]
+    probes = [(text(20), None), (text(20), "code"), (text(60), "code"), (text(60), "rare")]
+    probes += [(text(10), None), (None, "x")]
     rows = [(number, *row) for number, row in enumerate(probes + good)]
     docs = corpus(spark, [*rows, rows[0], (None, text(20), None)], SCHEMA)
     labels = frame(spark, LABELS, [(0, 0), (1, None), (None, 1), *((row[0], 1) for row in rows[len(probes) :])])

@@ -38,9 +38,10 @@ def test_elias_fano_is_near_the_least_possible_size():
 @pytest.mark.parametrize(("name", "end_id"), [(jobs.TOKENIZER_FILE, 0), ("word_bpe_49k.json", 70_000)])
 def test_files_hold_the_tokenizers_ids_in_document_order(spark, many_partitions, tmp_path, name, end_id):
     rng = random.Random(0)
-    noise = ["".join(rng.choices("ast' \n.1é  я ", k=rng.randint(1, 40))) for _ in range(600)]
+    noise = ["".join(rng.choices("ast' \n.1é\u00a0\u2003я ", k=rng.randint(1, 40))) for _ in range(600)]
     texts = [*TRICKY_TEXTS, *noise, prose(rng, 50_000)]
-    rows = [(-(2**63), "least"), *((7 * n, text) for n, text in enumerate(texts)), *[(2**63 - 1, "twice")] * 2, (None, "x")]
+    rows = [(-(2**63), "least"), *((7 * n, text) for n, text in enumerate(texts))]
+    rows += [(2**63 - 1, "twice"), (2**63 - 1, "twice"), (None, "x")]
     folder = tmp_path / "token ids"
     manifest = write_token_files(corpus(spark, rng.sample(rows, len(rows))), str(folder), vocabulary(name), end_id)
     stored = tuples(read_token_files(spark, str(folder)).orderBy("start"))

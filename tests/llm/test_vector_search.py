@@ -26,7 +26,8 @@ def test_many_blocks_with_coarse_cells_and_ties_match_brute_force(spark, many_pa
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     table = corpus(spark, vectors.items(), SCHEMA)
-    assert_same_rows(tuples(top_inner_products(table, table, 5, cell_bits=2, block_values=400)), brute_force(vectors, 5))
+    found = top_inner_products(table, table, 5, cell_bits=2, block_values=400)
+    assert_same_rows(tuples(found), brute_force(vectors, 5))
 
 
 def test_odd_vectors_have_defined_results(spark):
