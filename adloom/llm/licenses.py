@@ -98,22 +98,32 @@ def _terms(text: Column | str) -> Column:
 
 
 def _best_matches(texts: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
-    """``license`` and ``similarity`` for each ``file`` in whose lower-case text a passage matches a template."""
-    spark, cues = texts.sparkSession, index.cues(min_similarity)
+    """``license`` and ``similarity`` for each ``file`` in whose lower-case text a passage matches a template.
+
+    Very many files may share a header, so each different passage is scored only once.
+    """
+    cues = index.cues(min_similarity)
 
     def has_cue(text: str) -> Column:
         return F.exists(_terms(text), lambda term: term.isin(cues))
 
     whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
     cuts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), whole))
-    passages = texts.where(has_cue("text")).select("file", F.posexplode(cuts).alias("passage", "content"))
-    occurrences = passages.where(has_cue("content")).distinct().withColumn("term", F.explode(_terms("content")))
+    cut = texts.where(has_cue("text")).select("file", F.explode(cuts).alias("content"))
+    passages = pin(cut.where(has_cue("content")).withColumn("passage", F.unhex(F.sha1("content"))))
+    cosines = _cosines(passages.select("passage", "content").distinct(), index)
+    recognised = _best_per("passage", cosines.where(F.col("similarity") >= min_similarity))
+    return _best_per("file", join_lookup(passages.select("file", "passage"), recognised, ["passage"]))
+
 
+def _cosines(passages: DataFrame, index: TemplateIndex) -> DataFrame:
+    """The ``similarity`` of each ``passage`` to every template with which its ``content`` shares a term."""
+    spark, occurrences = passages.sparkSession, passages.withColumn("term", F.explode(_terms("content")))
     vocabulary = constant_table(spark, term=index.idf.keys(), idf=index.idf.values())
-    counts = occurrences.groupBy("file", "passage", "term").count().join(F.broadcast(vocabulary), "term", "left")
+    counts = occurrences.groupBy("passage", "term").count().join(F.broadcast(vocabulary), "term", "left")
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(index.unseen_idf))
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("file", "passage")))
-    vectors = counts.select("file", "passage", "term", (weight / norm).alias("weight"))
+    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage")))
+    vectors = counts.select("passage", "term", (weight / norm).alias("weight"))
 
     entries = [
         (number, index.licenses[number], term, value)
@@ -121,14 +131,16 @@ def _best_matches(texts: DataFrame, index: TemplateIndex, min_similarity: float)
         for term, value in vector.items()
     ]
     postings = constant_table(spark, **dict(zip(("template", "license", "term", "template_weight"), zip(*entries))))
-    cosines = (
+    return (
         vectors.join(F.broadcast(postings), "term")
-        .groupBy("file", "passage", "template", "license")
+        .groupBy("passage", "template", "license")
         .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
     )
+
+
+def _best_per(key: str, matches: DataFrame) -> DataFrame:
     best = F.min_by(F.struct("license", "similarity"), F.struct(*_preference()))
-    return cosines.groupBy("file").agg(best.alias("best")).select("file", "best.*")
+    return matches.groupBy(key).agg(best.alias("best")).select(key, "best.*")
 
 
 def _preference() -> list[Column]:
