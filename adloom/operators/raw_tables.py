@@ -38,10 +38,20 @@ def replace_raw_tables(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
         if staged.isEmpty():
             return report.limit(0)
 
-        def replace(table: str, names: list[str]) -> None:
-            raw.replace(table, table_rows(staged, table, stored_columns(names)))
-
-        writes = [partial(replace, table, names) for table, names in header_names(staged).items()]
+        def replace(names: tuple[str, ...], tables: list[str]) -> None:
+            columns = stored_columns(names)
+            if len(tables) == 1:
+                raw.replace(tables[0], table_rows(staged, tables[0], columns))
+                return
+            # No stored column is named like this one.
+            files = staged.where(F.col("stored_as").isin(tables)).withColumn(BATCH_ID, F.col("stored_as"))
+            rows = records_of(files, {stored: name for name, stored in columns.items()}, keep=[BATCH_ID])
+            raw.replace_each(rows, BATCH_ID, tables)
+
+        by_layout: dict[tuple[str, ...], list[str]] = {}
+        for table, names in header_names(staged).items():
+            by_layout.setdefault(tuple(names), []).append(table)
+        writes = [partial(replace, names, tables) for names, tables in by_layout.items()]
         return run_concurrently(warehouse.spark, [*writes, partial(warehouse.replace, INGEST_REPORT, report)])[-1]
 
 

@@ -1,6 +1,7 @@
 """A folder of tables, used both for a job's input and for its output."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,20 +86,26 @@ class Warehouse:
         The table ``if_null`` gets the rows whose ``column`` is null, without that column. The table
         ``otherwise`` gets the rest, partitioned by it.
         """
-        no_rows = empty_table(self.spark, rows.schema.toNullable().toDDL())
-        plain = no_rows.drop(column)
-        with files.scratch_folder(self.spark, self.root) as folder:
-            rows.write.partitionBy(column).parquet(folder, mode="append")
+        with self._partitioned(rows, column) as folder:
             nulls = f"{column}={_NULL_PARTITION}"
             others = [entry for entry in self._data_names(folder) if entry != nulls]
-            resets = [(if_null, plain, ()), (otherwise, no_rows, [column] if others else ())]
-            run_concurrently(self.spark, (partial(self._overwrite, *reset, "static") for reset in resets))
-            self._move_in(if_null, f"{folder}/{nulls}", self._data_names(f"{folder}/{nulls}"))
-            self._move_in(otherwise, folder, others)
-        return self.spark.read.schema(plain.schema).parquet(self.path(if_null))
+            self._install(if_null, rows.drop(column), f"{folder}/{nulls}", self._data_names(f"{folder}/{nulls}"))
+            self._install(otherwise, rows, folder, others, [column] if others else ())
+        return self.spark.read.schema(rows.drop(column).schema).parquet(self.path(if_null))
+
+    def replace_each(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
+        """Replace tables that share a layout from one pass over ``rows``, whose ``column`` names each row's table."""
+
+        def install(name: str, folder: str) -> None:
+            self._install(name, rows.drop(column), folder, self._data_names(folder))
+
+        with self._partitioned(rows, column) as parent:
+            run_concurrently(self.spark, (partial(install, name, f"{parent}/{column}={name}") for name in names))
 
     def add_files(self, name: str, rows: DataFrame, prefix: str) -> None:
         """Add rows to an unpartitioned table, in files whose names start with ``prefix``. Each file arrives whole."""
+        if any("=" in entry for entry in self._data_names(self.path(name))):
+            raise ValueError(f"{self.path(name)} is partitioned or written by a stream, so it cannot take single files")
         with files.scratch_folder(self.spark, self.root) as folder:
             rows.write.parquet(folder, mode="append")
             self._move_in(name, folder, self._data_names(folder), prefix)
@@ -110,6 +117,23 @@ class Warehouse:
     def _data_names(self, path: str) -> list[str]:
         return [entry for entry in files.list_names(self.spark, path) if not entry.startswith(("_", "."))]
 
+    @contextmanager
+    def _partitioned(self, rows: DataFrame, column: str) -> Iterator[str]:
+        """A scratch folder beside the tables that holds the rows, partitioned by a column."""
+        with files.scratch_folder(self.spark, self.root) as folder:
+            rows.write.partitionBy(column).parquet(folder, mode="append")
+            yield folder
+
+    def _install(
+        self, name: str, layout: DataFrame, folder: str, entries: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Make written files the whole content of a table."""
+        if entries and not self.exists(name):
+            files.make_folder(self.spark, self.path(name))
+        else:
+            self._overwrite(name, empty_table(self.spark, layout.schema.toNullable().toDDL()), partition_by, "static")
+        self._move_in(name, folder, entries)
+
     def _move_in(self, name: str, folder: str, entries: Sequence[str], prefix: str = "") -> None:
         for entry in entries:
             files.move(self.spark, f"{folder}/{entry}", f"{self.path(name)}/{prefix}{entry}")

@@ -6,16 +6,13 @@ without end, or on Kafka, call the consumer's ``start`` with a broker's subscrip
 
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import money_total, totals
 from adloom.operators.full_rules import conform
-from adloom.operators.scans import union_all
-from adloom.runtime import run_concurrently
-from adloom.schemas import COUNTS, FX_QUOTES, LIFECYCLE_TOPIC, STATUS_TOPIC, TOPICS, UNIFIED_COLUMNS
+from adloom.schemas import COUNTS, FX_QUOTES, LIFECYCLE_TOPIC, STATUS_TOPIC, TOPICS
 from adloom.sources.feeds import stream_feeds
 from adloom.sources.topics import FileBroker
 from adloom.sources.uploads import stream_uploads, upload_folder
@@ -152,14 +149,9 @@ def stream_standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str |
     """Append newly arrived feed rows to the unified and quarantine tables, and total both by day."""
     source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     conformed = conform(stream_feeds(source, **_BOUNDED_BATCHES))
-    consumers = (loads.UnifiedAppender(target, source.read(FX_QUOTES)), loads.QuarantineAppender(target))
-    tables = run_concurrently(spark, (partial(consumer.catch_up, conformed) for consumer in consumers))
-    named = [
-        rows.select(F.lit(consumer.name).alias("table_name"), *UNIFIED_COLUMNS)
-        for consumer, rows in zip(consumers, tables)
-    ]
     return (
-        union_all(named)
+        loads.FeedStandardizer(target, source.read(FX_QUOTES))
+        .catch_up(conformed)
         .groupBy("table_name", "platform", F.to_date("timestamp_utc").alias("day"))
         .agg(F.count("*").alias("row_count"), *totals(*COUNTS), money_total("spend").alias("spend"))
     )

@@ -12,14 +12,15 @@ from adloom.functions.payloads import is_object_field
 from adloom.functions.text import quoted
 from adloom.operators import full_rules, raw_tables
 from adloom.operators.events import having, status_events, with_event_time
+from adloom.operators.scans import union_all
 from adloom.operators.star import Star
-from adloom.runtime import pin, run_concurrently
+from adloom.runtime import cached, pin, run_concurrently
 from adloom.schemas import ADS_QUARANTINE, ARRIVAL_ORDER, UNIFIED_ADS, UNIFIED_SCHEMA
 from adloom.sources.batch_tables import BatchTable, GrowingTable, KeyedTable
 from adloom.sources.literals import constant_table
 from adloom.sources.uploads import empty_files, in_parts
 from adloom.sources.warehouse import Warehouse
-from adloom.streaming.consumer import AppendingConsumer, MicroBatchConsumer
+from adloom.streaming.consumer import MicroBatchConsumer
 
 
 class FileIngestion(MicroBatchConsumer):
@@ -100,28 +101,28 @@ class FileIngestion(MicroBatchConsumer):
         return layouts
 
 
-class UnifiedAppender(AppendingConsumer):
-    """Appends the accepted rows of a conformed stream to the unified table, in US dollars."""
+class FeedStandardizer(MicroBatchConsumer):
+    """Appends a conformed stream, which it reads once, to the unified table in US dollars and to the quarantine."""
 
-    name = UNIFIED_ADS
-    schema = UNIFIED_SCHEMA
+    name = "standardized_feeds"
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame):
         super().__init__(warehouse)
         self.quotes = quotes
+        self.unified = BatchTable(warehouse, UNIFIED_ADS, UNIFIED_SCHEMA)
+        self.quarantine = BatchTable(warehouse, ADS_QUARANTINE, f"{UNIFIED_SCHEMA}, reason string")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return full_rules.standardize(source, self.quotes)
+        return full_rules.converted_if_accepted(source, self.quotes)
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            self.unified.write(full_rules.accepted(rows), batch_id)
+            self.quarantine.write(full_rules.quarantined(rows), batch_id)
 
-class QuarantineAppender(AppendingConsumer):
-    """Appends the other rows of a conformed stream to the quarantine table."""
-
-    name = ADS_QUARANTINE
-    schema = f"{UNIFIED_SCHEMA}, reason string"
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        return full_rules.quarantined(source)
+    def result(self) -> DataFrame:
+        tables = {UNIFIED_ADS: self.unified.read(), ADS_QUARANTINE: self.quarantine.read()}
+        return union_all([rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()], True)
 
 
 class FactUpsert(MicroBatchConsumer):

@@ -51,6 +51,15 @@ def test_odd_file_and_column_names_stay_inside_the_raw_folder(spark, tmp_path, w
     assert tuple(row) == ("1", "2", "3", "4") and row["id"] == "2" and row["a.`b"] == "4"
 
 
+def test_tables_with_one_layout_are_written_together_and_replaced(spark, tmp_path, warehouse):
+    for contents in ({"a": "n\n1", "b": "n\n2", "c": "n"}, {"a": "m\n3\n4", "b": "m", "c": "m\n5"}):
+        source = uploads(tmp_path / contents["a"][0], {f"x/{name}.csv": text for name, text in contents.items()})
+        ingestion.ingest_csv_folder(spark, source, warehouse.root)
+        for name, text in contents.items():
+            table = warehouse.area("raw").read(name)
+            assert [*table.columns, *sorted(value for (value,) in tuples(table))] == text.split()
+
+
 def test_without_csv_files_nothing_is_written(spark, tmp_path, warehouse):
     assert ingestion.ingest_csv_folder(spark, uploads(tmp_path, {"x/notes.txt": "a"}), warehouse.root).collect() == []
     assert not Path(warehouse.root).exists()
