@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adloom.functions.labels import UNKNOWN_ID
 from adloom.functions.times import calendar_parts
 from adloom.operators.scans import hash_block, with_preceding
-from adloom.runtime import pin
+from adloom.runtime import broadcast_if_stored_small, pin
 from adloom.sources.batch_tables import BatchTable
 from adloom.sources.files import BATCH_ID
 from adloom.sources.literals import constant_table
@@ -45,7 +45,7 @@ class Dimension:
 
     def lookup(self) -> DataFrame:
         """The keys beside the members, named as in unified rows, ready to join either way."""
-        return self.read().select(self.key, F.col(self.member).alias(self.source))
+        return broadcast_if_stored_small(self.read().select(self.key, F.col(self.member).alias(self.source)))
 
     def next_load(self) -> int:
         """The lowest number that a load with new members may have."""

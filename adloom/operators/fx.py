@@ -1,7 +1,7 @@
 """Exchange rates and the conversion of spend to US dollars. A rate is units of its currency per dollar.
 
 Quotes are reduced to one per join key first, so a repeated quote never multiplies ad rows. The
-hourly joins carry no hint: Spark broadcasts the rates while their measured size allows it.
+hourly joins broadcast the rates while the stored size of the quotes allows it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from adloom.functions.numbers import divide_money
 from adloom.functions.times import clock_time, floor_hour, utc_time
 from adloom.operators.lookups import join_lookup
 from adloom.operators.scans import asof_join
+from adloom.runtime import broadcast_if_stored_small
 from adloom.schemas import RATE
 
 
@@ -99,4 +100,4 @@ def _rate() -> Column:
 
 def _with_rate_of_hour(rows: DataFrame, rates: DataFrame) -> DataFrame:
     keyed = rows.withColumn("rate_hour", floor_hour("timestamp_utc"))
-    return keyed.join(rates, ["currency", "rate_hour"], "left").drop("rate_hour")
+    return keyed.join(broadcast_if_stored_small(rates), ["currency", "rate_hour"], "left").drop("rate_hour")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from adloom.functions.times import instant_in_utc
 from adloom.operators.dimensions import AccountDimension, Dimension, TimeDimension
 from adloom.operators.scans import with_row_ids
-from adloom.runtime import fixed_file_splits, pin, run_concurrently
+from adloom.runtime import broadcast_if_stored_small, fixed_file_splits, pin, run_concurrently
 from adloom.schemas import STAGED_ADS, UNIFIED_COLUMNS
 from adloom.sources import files
 from adloom.sources.batch_tables import BatchTable
@@ -27,8 +27,8 @@ FACT_SCHEMA = (
 class Star:
     """The star in one warehouse. Its tables are created by the first load.
 
-    Dimensions are stored before the facts are joined to them. Spark therefore knows their true size,
-    and broadcasts them as long as they are small, so that loading shuffles no facts.
+    Dimensions are stored before the facts are joined to them. Their true size is therefore known,
+    and they are broadcast as long as they are small, so that loading shuffles no facts.
     """
 
     def __init__(self, warehouse: Warehouse, sunday_first: bool = False, storage: type[BatchTable] = BatchTable):
@@ -83,7 +83,7 @@ class Star:
         return (
             self.facts()
             .join(self.platform.lookup(), "platform_id")
-            .join(self.time.read(), "time_id")
+            .join(broadcast_if_stored_small(self.time.read()), "time_id")
             .join(self.status.lookup(), "status_id", "left")
             .join(self.device.lookup(), "device_id", "left")
             .withColumnRenamed("currency_code", "currency")

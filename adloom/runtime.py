@@ -14,6 +14,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 _TINY_BYTES = 512 * 1024
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
@@ -53,6 +54,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return rows.hint("broadcast") if rows.count() <= max_rows else rows
 
 
+def broadcast_if_stored_small(rows: DataFrame) -> DataFrame:
+    """Broadcast a selection or summary of a stored table if the table's files are small, whatever Spark's threshold.
+
+    Facts share very few keys with such tables, so a shuffle join would be badly skewed.
+    """
+    return rows.hint("broadcast") if _input_bytes(rows) <= MAX_BROADCAST_FILE_BYTES else rows
+
+
 def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work per row; leave a large one as it is.
 

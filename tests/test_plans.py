@@ -19,6 +19,12 @@ def test_standardizing_shuffles_only_the_rates(spark, small_dir):
     assert plan.count("BroadcastHashJoin") == 2 and "Python" not in plan
 
 
+def test_small_rates_are_broadcast_even_with_automatic_broadcasts_off(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert physical_plan(standardized_rows(Warehouse(session, small_dir))).count("BroadcastHashJoin") == 2
+
+
 @pytest.mark.parametrize("name", ["csv_typed_scan", "csv_infer_types", "conform_custom_feed", "csv_header_drift"])
 def test_uploads_are_parsed_once_and_without_a_shuffle(spark, small_dir, name):
     plan = physical_plan(catalog.jobs()[name](spark, small_dir))
