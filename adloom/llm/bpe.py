@@ -6,8 +6,10 @@ document are merged where the document is, so texts are never shuffled.
 """
 
 import base64
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,7 @@ from adloom.runtime import pin
 
 MAX_COMMON_WORD_BYTES = 32
 _SPARK_HASH_SEED = 42
+_FIRST_SIGN, _SIGN_BYTES = 0x10000, 4
 _PARTLY_ENCODED = "doc_id bigint, runs array<array<int>>, gaps array<int>, rare array<array<binary>>"
 
 
@@ -42,22 +45,20 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], max_common_wor
     At most ``max_common_words`` words of at most 32 bytes are broadcast; the ids do not depend on that
     number. A null or empty text has no ids. Rows are encoded one by one, whatever their id.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a rank for every single byte")
+    merges = Merges(ranks)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     frequent = _frequent_words(texts, max_common_words).mapInArrow(_with_matches, "word string, matches array<binary>")
-    common = frequent.select("word", _word_ids(F.col("matches"), ranks).alias("ids")).toArrow().combine_chunks()
+    common = frequent.select("word", _word_ids(F.col("matches"), merges).alias("ids")).toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(common)
     partly = texts.mapInArrow(partial(_look_up, shared), _PARTLY_ENCODED)
 
-    def filled(rare_ids: Column) -> Column:
-        def closed(run: Column, gap: Column) -> Column:
-            return F.when(gap.isNull(), run).otherwise(F.concat(run, rare_ids[gap]))
+    def segment(place: Column) -> Column:
+        half = F.shiftright(place, 1)
+        return F.when(place % 2 == 0, F.col("runs")[half]).otherwise(F.col("rare_ids")[F.col("gaps")[half]])
 
-        return F.flatten(F.zip_with("runs", "gaps", closed))
-
-    ids = let(F.transform("rare", lambda matches: _word_ids(matches, ranks)), filled)
-    return partly.select("doc_id", computed_once(ids).alias("ids"))
+    rare_ids = F.transform("rare", lambda matches: _word_ids(matches, merges))
+    ids = F.flatten(F.transform(indexes(F.size("runs") + F.size("gaps")), segment))
+    return partly.withColumn("rare_ids", computed_once(rare_ids)).select("doc_id", computed_once(ids).alias("ids"))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -65,70 +66,86 @@ def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
     by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
     pieces = large_literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
     # Spark joins only strings in one pass. It copies their bytes unchecked, so a piece may be part of a character.
-    as_strings = pieces.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(as_strings, token)), "").cast("binary")
+    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)).cast("array<string>"), "").cast("binary")
 
 
-def merge_bytes(match: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The ids of one match of the split pattern, given as bytes.
+class Merges:
+    """A vocabulary's ranked merges as a literal map, and the fold that applies them.
 
-    Each step merges the adjacent pieces of the lowest rank wherever they occur, from left to right. So a
-    long word takes no more steps than it uses different merges. The byte pieces are spelled in hexadecimal
-    with a blank on either side, which lets one ``replace`` do the merging.
+    During the fold a word is a byte array with one four-byte character per token, whose code point rises with
+    the rank. So a pair is a slice of the array, and one ``replace`` merges it wherever it occurs, from left to
+    right. A long word thus takes no more steps than it uses different merges.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(len(ranks))]
-    for token, rank in ranks.items():
-        key = token.hex().upper()
-        buckets[(xxhash.xxh64_intdigest(key.encode(), _SPARK_HASH_SEED) >> 1) % len(buckets)][key] = rank
-
-    def fold(rank_map: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            # Spark searches a map entry by entry, so the ranks are spread over many tiny maps.
-            return rank_map[(F.shiftrightunsigned(F.xxhash64(piece), 1) % len(buckets)).cast("int")][piece]
 
-        def merge_best(spelled: Column, pieces: Column) -> Column:
-            def merged_at(place: Column) -> Column:
-                left, right = F.concat(F.lit(" "), pieces[place - 1]), F.concat(pieces[place], F.lit(" "))
-                merged = F.replace(spelled, F.concat_ws("  ", left, right), F.concat(left, right))
-                return F.when(place.isNull(), _state(spelled, True)).otherwise(_state(merged, False))
-
-            pairs = F.transform(pieces, lambda piece, at: F.concat(piece, F.get(pieces, at + 1)))
-            best = let(F.transform(pairs, rank_of), lambda ranked: F.array_position(ranked, F.array_min(ranked)))
-            return let(best.cast("int"), merged_at)
+    def __init__(self, ranks: Mapping[bytes, int]):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("A byte-level vocabulary needs a rank for every single byte")
+        signs = {token: chr(_FIRST_SIGN + rank) for token, rank in ranks.items()}
+        self._byte_signs = "".join(signs[bytes([byte])] for byte in range(256))
+        # Spark searches a map entry by entry, so the merges are spread over many tiny maps by a hash.
+        self._mask = (1 << len(ranks).bit_length()) - 1
+        buckets: list[dict[str, str]] = [{} for _ in range(self._mask + 1)]
+        for token in ranks:
+            if halves := _last_merge(token, ranks):
+                pair = "".join(signs[half] for half in halves)
+                bucket = xxhash.xxh64_intdigest(pair.encode(), _SPARK_HASH_SEED) & self._mask
+                buckets[bucket][pair] = signs[token] + pair
+        self._rank_map = large_literal([bucket or None for bucket in buckets], "array<map<string, string>>")
+
+    def apply(self, match: Column) -> Column:
+        """The ids of one match of the split pattern, given as bytes."""
+        single_bytes = F.translate(F.decode(match, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), self._byte_signs)
+        return F.aggregate(
+            indexes(F.length(match) - 1),
+            _state(single_bytes, False),
+            lambda so_far, _: F.when(so_far.is_done, so_far).otherwise(self._step(so_far)),
+            lambda final: F.transform(_slices(final.word, 1), lambda sign: F.ascii(sign.cast("string")) - _FIRST_SIGN),
+        )
 
-        def step(so_far: Column) -> Column:
-            return let(_pieces(so_far.spelled), lambda pieces: merge_best(so_far.spelled, pieces))
+    def _step(self, so_far: Column) -> Column:
+        def merge_of(pair: Column) -> Column:
+            return self._rank_map[F.xxhash64(pair).bitwiseAND(self._mask)][pair.cast("string")]
 
-        # A fold copies its state at every turn, even when done. Nesting two folds skips most idle turns.
-        turns = indexes(F.ceil(F.sqrt(F.length(match) - 1)).cast("int"))
-        single_bytes = _state(F.regexp_replace(F.hex(match), "..", " $0 "), False)
-        final = _until_done(turns, single_bytes, lambda so_far: _until_done(turns, so_far, step))
-        return F.transform(_pieces(final.spelled), rank_of)
+        def merged(best: Column) -> Column:
+            word = F.replace(so_far.word.cast("string"), F.substring(best, 2, 2), F.substring(best, 1, 1))
+            return F.when(best.isNull(), _state(so_far.word, True)).otherwise(_state(word, False))
 
-    return let(large_literal(buckets, "array<map<string, int>>"), fold)
+        return let(F.array_min(F.transform(_slices(so_far.word, 2), merge_of)), merged)
 
 
-def _state(spelled: Column, is_done: bool) -> Column:
-    return F.struct(spelled.alias("spelled"), F.lit(is_done).alias("is_done"))
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes] | None:
+    """The two pieces that merge into a token. They are the same in every word, so rank files leave them out."""
+    pieces = [token[at : at + 1] for at in range(len(token))]
+    while len(pieces) > 2:
+        pair_ranks = [ranks.get(left + right, math.inf) for left, right in pairwise(pieces)]
+        at = pair_ranks.index(min(pair_ranks))
+        if pair_ranks[at] == math.inf:
+            return None
+        pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+    return pieces if len(pieces) == 2 else None
 
 
-def _pieces(spelled: Column) -> Column:
-    return F.split(F.trim(spelled), "  ")
+def _slices(word: Column, tokens: int) -> Column:
+    """Every stretch of so many tokens of a word, or the word itself if it is shorter."""
+    size = tokens * _SIGN_BYTES
+    starts = F.sequence(F.lit(1), F.greatest(F.length(word) - size + 1, F.lit(1)), F.lit(_SIGN_BYTES))
+    return F.transform(starts, lambda start: F.substring(word, start, size))
 
 
-def _until_done(turns: Column, start: Column, step: Callable[[Column], Column]) -> Column:
-    return F.aggregate(turns, start, lambda so_far, _: F.when(so_far.is_done, so_far).otherwise(step(so_far)))
+def _state(word: Column, is_done: bool) -> Column:
+    return F.struct(word.cast("binary").alias("word"), F.lit(is_done).alias("is_done"))
 
 
-def _word_ids(matches: Column, ranks: Mapping[bytes, int]) -> Column:
-    return F.flatten(F.transform(matches, lambda match: merge_bytes(match, ranks)))
+def _word_ids(matches: Column, merges: Merges) -> Column:
+    return F.flatten(F.transform(matches, merges.apply))
 
 
 def _frequent_words(texts: DataFrame, limit: int) -> DataFrame:
     """The short words that occur most often and more than once, at most ``limit`` of them."""
     totals = texts.select("text").mapInArrow(_count_words, "word string, uses bigint").groupBy("word").sum("uses")
-    # Half-octave bands of frequency: at most 128 rows, whatever the number of words.
-    banded = pin(totals.toDF("word", "uses").where("uses > 1").select("word", F.floor(2 * F.log2("uses")).alias("band")))
+    repeated = totals.toDF("word", "uses").where("uses > 1")
+    # Half-octave bands of frequency: at most 128, whatever the number of words.
+    banded = pin(repeated.select("word", F.floor(2 * F.log2("uses")).alias("band")))
     bands, room = [], limit
     for band, size in sorted(banded.groupBy("band").count().collect(), reverse=True):
         room -= size
@@ -155,13 +172,16 @@ def _with_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _look_up(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: the ``runs`` of ids of common words, and ``gaps`` between them that point into its ``rare`` words."""
+    """Per document, the ``runs`` of ids of common words, with ``gaps`` that point into its ``rare`` words."""
     common_words = shared.value["word"].combine_chunks()
     no_ids = pa.array([[]], shared.value["ids"].type)
     common_ids = pa.concat_arrays([*shared.value["ids"].chunks, no_ids])
     for batch in text_slices(batches):
         cut, rows = cut_texts(batch["text"]), np.arange(len(batch) + 1)
-        entry = pc.index_in(cut.words, common_words).fill_null(len(common_words)).to_numpy()
+        # The slice has fewer words than the table, so it is the side to hash.
+        code_of_entry = pc.index_in(common_words, cut.words).fill_null(-1).to_numpy()
+        entry = np.full(len(cut.words), len(common_words))
+        entry[code_of_entry[code_of_entry >= 0]] = np.flatnonzero(code_of_entry >= 0)
         places = np.flatnonzero((entry == len(common_words))[cut.codes])
         row_of_gap = np.searchsorted(cut.bounds, places, "right") - 1
         gap_bounds = np.searchsorted(row_of_gap, rows)

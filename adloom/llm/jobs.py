@@ -85,9 +85,12 @@ def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 def token_digests(ranks: Mapping[bytes, int]) -> tuple[Column, ...]:
     """From ``ids``: their number, and SHA-256 digests of their decimal spelling and of the bytes they decode to."""
+    # The JSON writer spells out integers without making a string for each.
+    listed = F.to_json("ids").cast("binary")
+    spelled = F.replace(F.substring(listed, 2, F.length(listed) - 2).cast("string"), F.lit(","), F.lit(" "))
     return (
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 
