@@ -61,11 +61,11 @@ def write_token_files(
     if store.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds token files")
     files.make_folder(spark, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     texts = docs.select(F.col("doc_id").cast("bigint"), document_key(), text_or_empty().alias("text"))
     order = (F.col("doc_id").asc_nulls_last(), F.col("doc.digest"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("doc")
-    write = partial(_write_shards, store.root, definition, end_id, shard_tokens)
+    write = partial(_write_shards, store.root, tokenizer, end_id, shard_tokens)
     shards = pin(ordered.mapInArrow(write, "task bigint, shard string, documents bigint, tokens bigint"))
     placed = with_preceding(shards, [], F.floor(F.col("task") / 1024), ["shard"], {"start": (F.sum, F.col("tokens"))})
     return store.replace(MANIFEST, placed.drop("task").fillna({"start": 0}))
@@ -162,12 +162,12 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_shards(
-    folder: str, definition: Broadcast, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    folder: str, tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     (system, root), task = _file_system(folder), TaskContext.get().partitionId()
-    for number, documents in enumerate(_encoded_shards(definition, end_id, shard_tokens, batches)):
+    for number, documents in enumerate(_encoded_shards(tokenizer, end_id, shard_tokens, batches)):
         name = f"shard-{task:08d}-{number:06d}.tok"
         unfinished = f"{root}/.{name}.{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished, compression=None) as file:
@@ -177,12 +177,14 @@ def _write_shards(
 
 
 def _encoded_shards(
-    definition: Broadcast, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.Table]:
-    encoder, held, tokens = None, [], 0
+    held, tokens = [], 0
     for batch in text_slices(batches):
-        encoder = encoder or _Encoder(definition.value, end_id)
-        ids = encoder.encode(batch["text"])
+        # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+        if "encoder" not in tokenizer.value:
+            tokenizer.value["encoder"] = _Encoder(tokenizer.value["definition"], end_id)
+        ids = tokenizer.value["encoder"].encode(batch["text"])
         held.append(pa.record_batch({"doc_id": batch["doc_id"], "ids": ids}))
         tokens += len(ids.values) + len(ids)
         if tokens >= shard_tokens:
