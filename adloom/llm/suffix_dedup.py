@@ -56,15 +56,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     suffixes = texts.mapInArrow(partial(_retain_suffixes, min_words), _SUFFIX_SCHEMA)
     suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     compared = suffix_array.mapInArrow(partial(_compare_neighbours, min_words), _MATCH_SCHEMA)
-    matches = pin(compared).withColumn("doc", F.struct("id", "digest"))
+    matches = _finish_phase(compared).withColumn("doc", F.struct("id", "digest"))
 
     stop = F.col("start") + F.col("windows") + min_words - 1
     whole = matches.where("is_whole").select("doc", "start", stop.alias("stop"))
-    edges = matches.where("NOT is_whole").groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("edges"))
+    partly = matches.where("NOT is_whole")
+    edges = partly.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("edges"))
     extensions = texts.join(edges, "doc").mapInArrow(
         partial(_extend, min_words), f"content bigint, doc {KEY_TYPE}, start int, stop int"
     )
-    passages = repeats.merge_spans(whole.unionByName(repeats.later_occurrences(pin(extensions))))
+    passages = repeats.merge_spans(whole.unionByName(repeats.later_occurrences(_finish_phase(extensions))))
 
     spans = F.col("spans")
     kept_words = repeats.without_spans(F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0), spans)
@@ -77,6 +78,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return attach(docs, passages, results)
 
 
+def _finish_phase(rows: DataFrame) -> DataFrame:
+    """Checkpoint a phase's small result and free its large shuffles, which would wait for garbage collection."""
+    pinned = pin(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return pinned
+
+
 class _Words:
     """The words of some texts end to end, with a fingerprint of any range of them in constant time."""
 
