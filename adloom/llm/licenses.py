@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.llm.documents import document_key
-from adloom.llm.expressions import indexes, text_or_empty
+from adloom.llm.expressions import indexes, let, text_or_empty
 from adloom.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from adloom.operators.lookups import join_lookup
 from adloom.runtime import pin
@@ -77,20 +77,23 @@ class TemplateIndex:
         norms = [math.hypot(*vector.values()) for vector in weights]
         self.vectors = [{term: x / norm for term, x in vector.items()} for vector, norm in zip(weights, norms)]
 
-    def cues(self, min_similarity: float) -> list[str]:
-        """Terms of which a passage needs one to reach the similarity, as the rest of each template weighs less.
+    def may_reach(self, terms: Column, similarity: float) -> Column:
+        """Whether a passage with these terms could be that similar to any template.
 
-        Long terms are taken first, since ordinary text holds them least often.
+        A cosine is at most the share of the passage's norm that lies in the templates' vocabulary. That share
+        is greatest if its known terms are equally frequent and have the highest weight, and the others occur once.
         """
-        cues = set()
-        for vector in self.vectors:
-            rest = 1.0
-            for term in sorted(vector, key=lambda term: (-len(term), term)):
-                if rest < min_similarity**2 - 1e-5:
-                    break
-                cues.add(term)
-                rest -= vector[term] ** 2
-        return sorted(cues)
+
+        def bounded(every: Column, known: Column) -> Column:
+            kinds = F.size(F.array_distinct(known))
+            inside = kinds * F.pow((1 + F.log(F.size(known) / kinds)) * max(self.idf.values()), 2)
+            outside = (F.size(F.array_distinct(every)) - kinds) * self.unseen_idf**2
+            return F.when(F.size(known) > 0, inside / (inside + outside) >= similarity**2 - 1e-5).otherwise(False)
+
+        def is_known(term: Column) -> Column:
+            return term.isin(list(self.idf))
+
+        return let(terms, lambda every: let(F.filter(every, is_known), lambda known: bounded(every, known)))
 
 
 def _terms(text: Column | str) -> Column:
@@ -102,15 +105,11 @@ def _best_matches(texts: DataFrame, index: TemplateIndex, min_similarity: float)
 
     Very many files may share a header, so each different passage is scored only once.
     """
-    cues = index.cues(min_similarity)
-
-    def has_cue(text: str) -> Column:
-        return F.exists(_terms(text), lambda term: term.isin(cues))
-
     whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
     cuts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), whole))
-    cut = texts.where(has_cue("text")).select("file", F.explode(cuts).alias("content"))
-    passages = pin(cut.where(has_cue("content")).withColumn("passage", F.unhex(F.sha1("content"))))
+    cut = texts.select("file", F.explode(cuts).alias("content"))
+    candidates = cut.where(index.may_reach(_terms("content"), min_similarity))
+    passages = pin(candidates.withColumn("passage", F.unhex(F.sha1("content"))))
     cosines = _cosines(passages.select("passage", "content").distinct(), index)
     recognised = _best_per("passage", cosines.where(F.col("similarity") >= min_similarity))
     return _best_per("file", join_lookup(passages.select("file", "passage"), recognised, ["passage"]))

@@ -47,7 +47,7 @@ def test_a_file_takes_its_header_or_else_the_nearest_licence_file(spark):
     assert_same_rows(tuples(result, "path", "license", "origin", "evidence"), expected + odd_results)
 
 
-def test_the_sparse_join_and_its_cues_match_dense_cosines(spark):
+def test_the_sparse_join_and_its_bound_match_dense_cosines(spark):
     rng, index = random.Random(1), TemplateIndex(TEMPLATES)
     texts = [" ".join(word for word in text.split() if rng.random() < 0.8) for _, text in TEMPLATES[:-1] * 2]
 
