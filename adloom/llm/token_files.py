@@ -9,8 +9,10 @@ Boundaries and document ids are Elias-Fano sequences, which take about two bytes
 where two tables of 64-bit numbers would take sixteen.
 """
 
+import codecs
 import json
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -43,6 +45,10 @@ _MAGIC = b"TOKEF001"
 _HEADER = "<8sQqQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _CACHED_BYTES = 8 << 20
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells a byte as itself if that is visible in Latin-1, and numbers the others from U+0100.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
 
 
 def write_token_files(
@@ -123,6 +129,7 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._type_code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -136,23 +143,31 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._has_independent_words:
-            return self._lists(self._packed(texts.to_pylist()))
+            return self._lists([self._text_ids(text) for text in texts.to_pylist()])
         if self._known_bytes > _CACHED_BYTES:
             self._known, self._known_bytes = {}, 0
         cut = cut_texts(texts)
         words = cut.words.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._packed(new)))
-        self._known_bytes += sum(map(len, new))
-        return cut.spell_out(self._lists([self._known[word] for word in words]), cut.bounds)
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self._type_code, encoding.ids).tobytes() for encoding in encodings]
+        packed = list(map(self._known.get, words))
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            word = words[place]
+            packed[place] = self._known[word] = self._word_ids(word)
+            self._known_bytes += len(word)
+        return cut.spell_out(self._lists(packed), cut.bounds)
+
+    def _text_ids(self, text: str) -> bytes:
+        return array(self._type_code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        """A word of Latin letters is a single match of the split pattern, so it goes straight to the model."""
+        if not _LATIN_WORD.fullmatch(word):
+            return self._text_ids(word)
+        tokens = self._model.tokenize(codecs.charmap_decode(word.encode(), "strict", _BYTE_ALPHABET)[0])
+        return array(self._type_code, [token.id for token in tokens]).tobytes()
 
     def _lists(self, packed: list[bytes]) -> pa.ListArray:
         ids = np.frombuffer(b"".join(packed), self._type_code)
-        return lists_of(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
+        return lists_of(offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize, ids)
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
