@@ -48,8 +48,9 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], max_common_wor
     merges = Merges(ranks)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     frequent = _frequent_words(texts, max_common_words).mapInArrow(_with_matches, "word string, matches array<binary>")
-    common = frequent.select("word", _word_ids(F.col("matches"), merges).alias("ids")).toArrow().combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    common = frequent.select("word", _word_ids(F.col("matches"), merges).alias("ids"))
+    shared = docs.sparkSession.sparkContext.broadcast(common.toArrow())
+    pa.default_memory_pool().release_unused()
     partly = texts.mapInArrow(partial(_look_up, shared), _PARTLY_ENCODED)
 
     def segment(place: Column) -> Column:
@@ -63,8 +64,10 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], max_common_wor
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that an array of ids stands for. Null gives null, and an unknown id gives no bytes."""
-    by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
-    pieces = large_literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    pieces = large_literal((token and base64.b64encode(token).decode() for token in tokens), "array<binary>")
     # Spark joins only strings in one pass. It copies their bytes unchecked, so a piece may be part of a character.
     return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)).cast("array<string>"), "").cast("binary")
 
@@ -80,17 +83,20 @@ class Merges:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for every single byte")
-        signs = {token: chr(_FIRST_SIGN + rank) for token, rank in ranks.items()}
-        self._byte_signs = "".join(signs[bytes([byte])] for byte in range(256))
+
+        def signs(tokens: Iterable[bytes]) -> str:
+            return "".join(chr(_FIRST_SIGN + ranks[token]) for token in tokens)
+
+        self._byte_signs = signs(bytes([byte]) for byte in range(256))
         # Spark searches a map entry by entry, so the merges are spread over many tiny maps by a hash.
         self._mask = (1 << len(ranks).bit_length()) - 1
-        buckets: list[dict[str, str]] = [{} for _ in range(self._mask + 1)]
+        buckets = [""] * (self._mask + 1)
         for token in ranks:
             if halves := _last_merge(token, ranks):
-                pair = "".join(signs[half] for half in halves)
-                bucket = xxhash.xxh64_intdigest(pair.encode(), _SPARK_HASH_SEED) & self._mask
-                buckets[bucket][pair] = signs[token] + pair
-        self._rank_map = large_literal([bucket or None for bucket in buckets], "array<map<string, string>>")
+                merge = signs([token, *halves])
+                buckets[xxhash.xxh64_intdigest(merge[1:].encode(), _SPARK_HASH_SEED) & self._mask] += f"{merge} "
+        maps = ({merge[1:]: merge for merge in bucket.split()} or None for bucket in buckets)
+        self._rank_map = large_literal(maps, "array<map<string, string>>")
 
     def apply(self, match: Column) -> Column:
         """The ids of one match of the split pattern, given as bytes."""

@@ -1,7 +1,7 @@
 """Column expressions that several operators share."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def large_literal(value: object, data_type: str) -> Column:
-    """A nested constant, sent to the JVM in one call and folded into a literal by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def large_literal(items: Iterable, data_type: str) -> Column:
+    """An array of nested constants, sent to the JVM in one call and folded into a literal by the optimizer."""
+    encoder = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
+    return F.from_json(F.lit(f"[{','.join(map(encoder.encode, items))}]"), data_type)

@@ -6,14 +6,16 @@ The n-grams are single and paired words and word shapes, hashed to a fixed numbe
 """
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import offsets_of, word_hashes
+from adloom.llm.batches import word_hashes
 from adloom.llm.documents import verdicts
 from adloom.llm.expressions import text_or_empty
 
@@ -58,10 +60,12 @@ def train_quality_model(
     examples = texts.select("doc_id", "is_good", _indicators(F.col("text")).alias("features")).distinct()
     so_far = Window.orderBy(draw, "doc_id", F.xxhash64("features")).rowsBetween(Window.unboundedPreceding, 0)
     fits = (F.sum(F.size("features")).over(so_far) <= max_features) & (F.count("*").over(so_far) <= max_examples)
-    sample = examples.withColumn("fits", fits).where("fits").select("is_good", "features").toArrow()
-    features = sample["features"].combine_chunks()
-    rows = np.split(features.flatten().to_numpy(), offsets_of(features.value_lengths().to_numpy())[1:-1])
-    return fit(rows, sample["is_good"].to_numpy(), cost)
+    # The window leaves the sample in one task, so the fit runs there and only the model is fetched.
+    sample = examples.withColumn("fits", fits).where("fits").select("is_good", "features")
+    fitted = sample.mapInArrow(partial(_fit_sample, cost), "ratios binary, weights binary, bias double")
+    for ratios, weights, bias in fitted.collect():
+        return QualityModel(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), bias)
+    return fit([], np.zeros(0, bool), cost)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -120,6 +124,16 @@ def fit(
     return QualityModel(ratios, weights, float(bias))
 
 
+def _fit_sample(cost: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, is_good = [], []
+    for batch in batches:
+        rows += [features.values.to_numpy() for features in batch["features"]]
+        is_good += batch["is_good"].to_pylist()
+    model = fit(rows, np.array(is_good, bool), cost)
+    arrays = {"ratios": [model.ratios.tobytes()], "weights": [model.weights.tobytes()]}
+    yield pa.record_batch(arrays | {"bias": [model.bias]})
+
+
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """The features' ratios as a unit vector, so that a text's length does not decide its score."""
     vector = ratios[features]
