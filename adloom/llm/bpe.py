@@ -6,6 +6,7 @@ document are merged where the document is, so texts are never shuffled.
 """
 
 import base64
+import heapq
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
@@ -30,6 +31,8 @@ from adloom.runtime import pin
 MAX_COMMON_WORD_BYTES = 32
 _SPARK_HASH_SEED = 42
 _FIRST_SIGN, _SIGN_BYTES = 0x10000, 4
+# The first merges fit so many words that trying each in turn is cheaper than searching for the best pair.
+_OPENING_MERGES = 48
 _PARTLY_ENCODED = "doc_id bigint, runs array<array<int>>, gaps array<int>, rare array<array<binary>>"
 
 
@@ -98,12 +101,19 @@ class Merges:
         maps = ({merge[1:]: merge for merge in bucket.split()} or None for bucket in buckets)
         self._rank_map = large_literal(maps, "array<map<string, string>>")
 
+        def spelled(tokens: Iterable[bytes]) -> str:
+            return "".join(token.decode("latin-1") if len(token) == 1 else signs([token]) for token in tokens)
+
+        self._opening = [(spelled(halves), spelled([token])) for token, halves in _opening_merges(ranks)]
+
     def apply(self, match: Column) -> Column:
         """The ids of one match of the split pattern, given as bytes."""
-        single_bytes = F.translate(F.decode(match, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), self._byte_signs)
+        opened = F.decode(match, "ISO-8859-1")
+        for pair, merged in self._opening:
+            opened = F.replace(opened, F.lit(pair), F.lit(merged))
         return F.aggregate(
             indexes(F.length(match) - 1),
-            _state(single_bytes, False),
+            _state(F.translate(opened, bytes(range(256)).decode("latin-1"), self._byte_signs), False),
             lambda so_far, _: F.when(so_far.is_done, so_far).otherwise(self._step(so_far)),
             lambda final: F.transform(_slices(final.word, 1), lambda sign: F.ascii(sign.cast("string")) - _FIRST_SIGN),
         )
@@ -119,6 +129,15 @@ class Merges:
         return let(F.array_min(F.transform(_slices(so_far.word, 2), merge_of)), merged)
 
 
+def _opening_merges(ranks: Mapping[bytes, int]) -> Iterator[tuple[bytes, list[bytes]]]:
+    """The lowest-ranked merges, for as long as each builds only on earlier ones and so can be applied in turn."""
+    for token in heapq.nsmallest(_OPENING_MERGES, (token for token in ranks if len(token) > 1), key=ranks.get):
+        halves = _last_merge(token, ranks)
+        if not halves or any(len(half) > 1 and ranks[half] > ranks[token] for half in halves):
+            return
+        yield token, halves
+
+
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes] | None:
     """The two pieces that merge into a token. They are the same in every word, so rank files leave them out."""
     pieces = [token[at : at + 1] for at in range(len(token))]
