@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from adloom.llm.batches import offsets_of
 from adloom.llm.documents import document_key
-from adloom.llm.expressions import text_or_empty
+from adloom.llm.expressions import large_literal, text_or_empty
 from adloom.operators.components import connected_components
 from adloom.operators.lookups import join_lookup
 from adloom.operators.scans import union_all
 from adloom.runtime import pin
-from adloom.sources.literals import constant_table
 
 _ALL_BITS = -1
+_CUT_TYPE = "struct<segment: bigint, fixed: bigint, is_lowest: boolean>"
 
 
 def near_duplicate_groups(
@@ -108,23 +108,25 @@ def _bits(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def _cuts(unused: int, max_distance: int) -> Iterator[tuple[int, int, int, bool]]:
-    """Every way to take a segment of the unused bits and make one of its bits a wildcard."""
+def _cuts(unused: int, max_distance: int) -> Iterator[dict]:
+    """Every way to take a ``segment`` of the unused bits and keep it ``fixed`` but for one wildcard."""
     singles = np.left_shift(np.int64(1), np.arange(64))
     for segment in np.array_split(singles[singles & unused != 0], max_distance // 2 + 1):
         if not len(segment):
             # Too few bits are left for one segment to be sure to match, so the bucket is kept whole.
-            yield unused, unused, 0, True
+            yield {"segment": unused, "fixed": 0, "is_lowest": True}
         for place, wildcard in enumerate(segment):
-            yield unused, int(segment.sum()), int(segment.sum() ^ wildcard), place == 0
+            yield {"segment": int(segment.sum()), "fixed": int(segment.sum() ^ wildcard), "is_lowest": place == 0}
 
 
 def _variants(members: DataFrame, patterns: list[int], max_distance: int) -> DataFrame:
     """The signatures of each member: the ``mask`` of bits that must match and their ``value``."""
-    columns = zip(*(cut for unused in patterns for cut in _cuts(unused, max_distance)))
-    cuts = constant_table(members.sparkSession, **dict(zip(("unused", "segment", "fixed", "is_lowest"), columns)))
+    cuts = large_literal([list(_cuts(unused, max_distance)) for unused in patterns], f"array<array<{_CUT_TYPE}>>")
+    own_cuts = cuts[F.array_position(large_literal(patterns, "array<bigint>"), F.col("unused")) - 1]
     mask = F.col("mask").bitwiseOR(F.col("fixed"))
-    return members.join(F.broadcast(cuts), "unused").select(
+    # A member turns into dozens of rows, so Spark must not merge these partitions by their present size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.repartition(tasks, "fingerprint").select("*", F.inline(own_cuts)).select(
         "fingerprint",
         "is_lowest",
         mask.alias("mask"),
