@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -34,6 +34,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def large_literal(items: Iterable, data_type: str) -> Column:
-    """An array of nested constants, sent to the JVM in one call and folded into a literal by the optimizer."""
-    encoder = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
-    return F.from_json(F.lit(f"[{','.join(map(encoder.encode, items))}]"), data_type)
+    """An array of nested constants as a literal, sent to the JVM in one call.
+
+    It is held in Spark's binary row format. As a tree of objects it would be spelled out in every
+    description of the plan and serialized object by object for every stage.
+    """
+    spark, encoder = SparkSession.active(), json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
+    parsed = F.from_json(F.lit(f"[{','.join(map(encoder.encode, items))}]"), data_type)
+    table = spark.sql("VALUES (0)").select(parsed.alias("items"))._jdf
+    packed = table.queryExecution().executedPlan().executeCollect()[0].getArray(0)
+    sql = spark._jvm.org.apache.spark.sql
+    literal = sql.catalyst.expressions.Literal(packed, table.schema().head().dataType())
+    return Column(sql.classic.ExpressionUtils.column(literal))
