@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, pin
+from adloom.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, fits_broadcast, pin
 
 ROWS_PER_SALT = 1_000_000
 
@@ -25,7 +25,7 @@ def join_lookup(
     for every part.
     """
     keys, lookup = list(keys), pin(lookup)
-    if lookup.count() <= max_broadcast_rows:
+    if fits_broadcast(lookup, max_broadcast_rows):
         return rows.join(F.broadcast(lookup), keys, how)
 
     parts = rows.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))

@@ -8,12 +8,14 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 100 * 1024 * 1024
 MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 _TINY_BYTES = 512 * 1024
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
@@ -44,14 +46,23 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a pinned table has at most ``max_rows`` and, written out as text, at most ``MAX_BROADCAST_BYTES``.
+
+    Ids, labels and paths can be of any length, so a row count alone bounds nothing.
+    """
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return count <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a join's smaller side, and broadcast it if it has at most ``max_rows``.
+    """Compute and measure a join's smaller side, and broadcast it if it :func:`fits_broadcast`.
 
     Spark cannot foresee that an aggregate is small, and would shuffle the large side before finding
     out. A side that is too large is left to a shuffle join.
     """
     rows = pin(rows)
-    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+    return rows.hint("broadcast") if fits_broadcast(rows, max_rows) else rows
 
 
 def broadcast_if_stored_small(rows: DataFrame) -> DataFrame:

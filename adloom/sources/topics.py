@@ -9,13 +9,14 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.times import instant_in_utc, is_before
-from adloom.runtime import MAX_BROADCAST_ROWS, pin, spread
+from adloom.runtime import fits_broadcast, pin, run_concurrently, spread
 from adloom.schemas import MESSAGE_SCHEMA, TOPIC_MESSAGES
 from adloom.sources import files
 from adloom.sources.batch_tables import BatchTable, SnapshotTable
@@ -163,9 +164,10 @@ class FileBroker:
         old = ends.read() if versions else self.read().groupBy(_PARTITION).agg((F.max("msg_offset") + 1).alias("size"))
         end = F.sum("size").over(Window.partitionBy(_PARTITION).orderBy("task"))
         numbered = pin(runs.unionByName(old, allowMissingColumns=True).withColumn("end", end))
-        ends.write(numbered.groupBy(_PARTITION).agg(F.max("end").alias("size")), max(versions, default=-1) + 1)
+        new_ends = numbered.groupBy(_PARTITION).agg(F.max("end").alias("size"))
+        store_ends = partial(ends.write, new_ends, max(versions, default=-1) + 1)
+        _, is_small = run_concurrently(self.warehouse.spark, [store_ends, partial(fits_broadcast, numbered)])
 
-        is_small = numbered.count() <= MAX_BROADCAST_ROWS
         joined = placed.join(F.broadcast(numbered) if is_small else numbered, [*_PARTITION, "task"])
         offset = (F.col("end") - 1 - (F.col("last") - F.col("place"))).alias("msg_offset")
         return joined.select("msg_key", "msg_value", *_PARTITION, offset)

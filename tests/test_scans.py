@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adloom.operators import scans
 from adloom.operators.components import connected_components
 from adloom.operators.lookups import join_lookup
-from adloom.runtime import fixed_file_splits
+from adloom.runtime import MAX_BROADCAST_BYTES, fixed_file_splits
 from tests.support import assert_same_rows, at, frame, tuples
 
 
@@ -84,6 +84,14 @@ def test_a_lookup_too_large_to_broadcast_splits_frequent_keys(spark, many_partit
     assert len({task for key, _, _, task in found if key == "hot"}) == 4
 
 
+@pytest.mark.parametrize(("name_bytes", "is_broadcast"), [(10, True), (MAX_BROADCAST_BYTES // 100, False)])
+def test_a_lookup_of_few_but_very_long_rows_is_not_broadcast(spark, name_bytes, is_broadcast):
+    names = spark.range(100).select("id", F.array(F.repeat(F.lit("x"), name_bytes)).alias("names"))
+    joined = join_lookup(spark.range(3), names, ["id"]).select("id", F.length(F.col("names")[0]))
+    assert ("_salt" not in joined._jdf.queryExecution().analyzed().toString()) == is_broadcast
+    assert_same_rows(tuples(joined), [(number, name_bytes) for number in range(3)])
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     generator = random.Random(3)
     chain = generator.sample(range(300), 300)
