@@ -22,6 +22,8 @@ from adloom.sources.warehouse import Warehouse
 # Raw tables have a folder of their own, so that no upload can replace a warehouse table.
 RAW_AREA = "raw"
 INGEST_REPORT = "ingest_report"
+# Names a row's table while several are written together. No stored column has this name.
+TABLE_COLUMN = BATCH_ID
 _TOTALS = {
     **dict.fromkeys(("table_name", "column_name", "data_type"), "string"),
     **dict.fromkeys(("row_count", "value_count"), "bigint"),
@@ -42,11 +44,8 @@ def replace_raw_tables(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
             columns = stored_columns(names)
             if len(tables) == 1:
                 raw.replace(tables[0], table_rows(staged, tables[0], columns))
-                return
-            # No stored column is named like this one.
-            files = staged.where(F.col("stored_as").isin(tables)).withColumn(BATCH_ID, F.col("stored_as"))
-            rows = records_of(files, {stored: name for name, stored in columns.items()}, keep=[BATCH_ID])
-            raw.replace_each(rows, BATCH_ID, tables)
+            else:
+                raw.replace_each(rows_of_tables(staged, tables, columns), TABLE_COLUMN, tables)
 
         by_layout: dict[tuple[str, ...], list[str]] = {}
         for table, names in header_names(staged).items():
@@ -129,6 +128,12 @@ def table_rows(staged: DataFrame, table: str, columns: Mapping[str, str]) -> Dat
     return records_of(staged.where(F.col("stored_as") == table), {stored: name for name, stored in columns.items()})
 
 
+def rows_of_tables(staged: DataFrame, tables: list[str], columns: Mapping[str, str]) -> DataFrame:
+    """As :func:`table_rows` for tables that share their ``columns``, with each row's table in ``TABLE_COLUMN``."""
+    files = staged.where(F.col("stored_as").isin(tables)).withColumn(TABLE_COLUMN, F.col("stored_as"))
+    return records_of(files, {stored: name for name, stored in columns.items()}, keep=[TABLE_COLUMN])
+
+
 def _control_totals(table: DataFrame, table_name: str, names: list[str]) -> DataFrame:
     """Per column, the counts and the extremes and sum of its values. A text counts as its length."""
 

@@ -44,6 +44,21 @@ class BatchTable:
         self._written.add(batch_id)
         return self.spark.read.schema(self.schema).parquet(self.folder(batch_id))
 
+    def adopt(self, scratch: str, batch_id: int) -> None:
+        """Make a scratch folder of Parquet files one batch. An absent folder gives a batch without rows.
+
+        The folder is moved into place. Only a retry, which has an earlier attempt to replace, copies the rows.
+        """
+        if not files.exists(self.spark, scratch):
+            self.write(empty_table(self.spark, self.schema), batch_id)
+        elif files.exists(self.spark, self.folder(batch_id)):
+            self.write(self.spark.read.schema(self.schema).parquet(scratch), batch_id)
+        else:
+            files.make_folder(self.spark, self.path)
+            files.move(self.spark, scratch, self.folder(batch_id))
+            files.mark_complete(self.spark, self.folder(batch_id))
+            self._written.add(batch_id)
+
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, all of them or those below ``before``."""
         return [batch_id for batch_id in files.batch_ids(self.spark, self.path) if before is None or batch_id < before]

@@ -12,6 +12,7 @@ from adloom.runtime import shared_folder
 BATCH_ID = "batch_id"
 # Stands in the folder of a table of which only the last batch counts.
 SNAPSHOT_MARKER = "_snapshots"
+_SUCCESS_MARKER = "_SUCCESS"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,6 +26,12 @@ def _as_texts(spark: SparkSession, java_array) -> list[str]:
     return joined.split("\0") if joined else []
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a plain file."""
     system, hadoop_path = _resolve(spark, path)
@@ -49,7 +56,7 @@ def batch_ids(spark: SparkSession, table_path: str) -> list[int]:
     """The complete batches of a table, in order."""
     names = (name.partition("=") for name in list_names(spark, table_path))
     ids = sorted(int(number) for key, _, number in names if key == BATCH_ID)
-    if ids and not is_file(spark, f"{batch_folder(table_path, ids[-1])}/_SUCCESS"):
+    if ids and not is_file(spark, f"{batch_folder(table_path, ids[-1])}/{_SUCCESS_MARKER}"):
         ids.pop()
     return ids
 
@@ -60,6 +67,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(hadoop_path)
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker with which Spark ends a successful write."""
+    system, marker = _resolve(spark, f"{folder}/{_SUCCESS_MARKER}")
+    system.create(marker).close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to an unused path in the same file system."""
     system, source_path = _resolve(spark, source)

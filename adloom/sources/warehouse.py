@@ -86,7 +86,7 @@ class Warehouse:
         The table ``if_null`` gets the rows whose ``column`` is null, without that column. The table
         ``otherwise`` gets the rest, partitioned by it.
         """
-        with self._partitioned(rows, column) as folder:
+        with self.partitioned(rows, column) as folder:
             nulls = f"{column}={_NULL_PARTITION}"
             others = [entry for entry in self._data_names(folder) if entry != nulls]
             self._install(if_null, rows.drop(column), f"{folder}/{nulls}", self._data_names(f"{folder}/{nulls}"))
@@ -99,7 +99,7 @@ class Warehouse:
         def install(name: str, folder: str) -> None:
             self._install(name, rows.drop(column), folder, self._data_names(folder))
 
-        with self._partitioned(rows, column) as parent:
+        with self.partitioned(rows, column) as parent:
             run_concurrently(self.spark, (partial(install, name, f"{parent}/{column}={name}") for name in names))
 
     def add_files(self, name: str, rows: DataFrame, prefix: str) -> None:
@@ -114,16 +114,16 @@ class Warehouse:
         """Replace the CSV table of that name."""
         write_csv(rows, self.path(name, "csv"))
 
-    def _data_names(self, path: str) -> list[str]:
-        return [entry for entry in files.list_names(self.spark, path) if not entry.startswith(("_", "."))]
-
     @contextmanager
-    def _partitioned(self, rows: DataFrame, column: str) -> Iterator[str]:
+    def partitioned(self, rows: DataFrame, column: str) -> Iterator[str]:
         """A scratch folder beside the tables that holds the rows, partitioned by a column."""
         with files.scratch_folder(self.spark, self.root) as folder:
             rows.write.partitionBy(column).parquet(folder, mode="append")
             yield folder
 
+    def _data_names(self, path: str) -> list[str]:
+        return [entry for entry in files.list_names(self.spark, path) if not entry.startswith(("_", "."))]
+
     def _install(
         self, name: str, layout: DataFrame, folder: str, entries: Sequence[str], partition_by: Sequence[str] = ()
     ) -> None:

@@ -28,7 +28,7 @@ class FileIngestion(MicroBatchConsumer):
 
     A table gains a column when a header first has it. The columns are listed in ``raw_columns``, so
     reading a table needs no scan of its files' schemas. Name the watched ``folder`` if the stream is of
-    real files and not of a table's rows.
+    real files and not of a table's rows. Tables that share a layout are written by one Spark job.
     """
 
     name = "ingested_files"
@@ -48,12 +48,15 @@ class FileIngestion(MicroBatchConsumer):
         spark, known = self.warehouse.spark, self._layouts(before=batch_id)
         uploads = rows if self.folder is None else self._folder_uploads(rows, batch_id)
         with raw_tables.staged_uploads(uploads) as staged:
-            writes, added = [], []
+            by_layout, added = {}, []
             for table, names in raw_tables.header_names(staged).items():
                 layout = raw_tables.stored_columns(names, known.get(table))
-                writes.append(partial(self._append, staged, table, layout, batch_id))
+                by_layout.setdefault(tuple(layout.items()), []).append(table)
                 columns = [(table, place, *column) for place, column in enumerate(layout.items())]
                 added += columns[len(known.get(table, ())) :]
+            writes = [
+                partial(self._append, staged, tables, dict(layout), batch_id) for layout, tables in by_layout.items()
+            ]
             if added:
                 new_columns = dict(zip(("stored_as", "place", "name", "stored_name"), zip(*added)))
                 writes.append(partial(self.columns.write, constant_table(spark, **new_columns), batch_id))
@@ -87,8 +90,17 @@ class FileIngestion(MicroBatchConsumer):
             files = files.unionByName(empty.join(reported, "file_path", "left_anti"))
         return in_parts(files)
 
-    def _append(self, staged: DataFrame, table: str, layout: Mapping[str, str], batch_id: int) -> None:
-        self._table(table, layout).write(raw_tables.table_rows(staged, table, layout), batch_id)
+    def _append(self, staged: DataFrame, tables: list[str], layout: Mapping[str, str], batch_id: int) -> None:
+        if len(tables) == 1:
+            self._table(tables[0], layout).write(raw_tables.table_rows(staged, tables[0], layout), batch_id)
+            return
+
+        def adopt(parent: str, table: str) -> None:
+            self._table(table, layout).adopt(f"{parent}/{raw_tables.TABLE_COLUMN}={table}", batch_id)
+
+        rows = raw_tables.rows_of_tables(staged, tables, layout)
+        with self.warehouse.partitioned(rows, raw_tables.TABLE_COLUMN) as folder:
+            run_concurrently(self.warehouse.spark, (partial(adopt, folder, table) for table in tables))
 
     def _table(self, name: str, layout: Mapping[str, str]) -> BatchTable:
         schema = ", ".join(f"{quoted(column)} string" for column in layout.values())

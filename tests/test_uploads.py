@@ -14,6 +14,7 @@ from adloom.schemas import CSV_FILES, FX_QUOTES, UPLOAD_SCHEMA
 from adloom.sources.uploads import PART_BYTES_SETTING, parse_uploads, read_folder
 from adloom.sources.warehouse import MissingTableError
 from adloom.streaming.jobs import stream_ingest_files
+from adloom.streaming.loads import FileIngestion
 from tests.support import QUOTE_SCHEMA, START, assert_matches_sql, assert_same_rows, at, frame, tuples, write_table
 
 
@@ -28,6 +29,30 @@ def test_the_ingest_report_adds_up_to_the_stored_tables(spark, small_dir, wareho
         assert warehouse.area("raw").read(table).count() == count
 
 
+def test_streamed_tables_of_one_layout_are_written_together_and_a_retry_adds_nothing(spark, warehouse):
+    def batch(number: int, tables: int):
+        contents = {f"{number}/t{table}.csv": f"id,a\n{number},{table}" for table in range(tables)}
+        contents[f"{number}/bare.csv"] = "id,a"
+        return frame(spark, UPLOAD_SCHEMA, [(path, START, content) for path, content in contents.items()])
+
+    def jobs_to_write(number: int, tables: int) -> int:
+        group = f"{warehouse.root} {number}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            FileIngestion(warehouse).write_batch(batch(number, tables), number)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    for_two, for_twenty = jobs_to_write(0, 2), jobs_to_write(1, 20)
+    assert 0 < for_twenty <= for_two + 2
+    retried = FileIngestion(warehouse)
+    retried.write_batch(batch(1, 20), 1)
+    assert_same_rows(tuples(retried.table("t1")), [("0", "1"), ("1", "1")])
+    assert tuples(warehouse.area("raw").read("t19")) == [("1", "19")]
+    assert retried.table("bare").isEmpty() and warehouse.area("raw").read("bare").columns == ["id", "a"]
+
+
 def test_files_merge_by_header_and_broken_ones_add_nothing(spark, tmp_path, warehouse):
     broken = {"3/t.csv": None, "4/t.csv": "\n", "5/t.csv": "x,x\n", "6/t.csv": 'y\n"open', "7/t.csv": "z\n1\n1,2"}
     source = uploads(
