@@ -51,15 +51,17 @@ def train_quality_model(
 
     The fit uses a repeatable random sample of at most ``max_examples`` documents with at most
     ``max_features`` n-gram indicators in all, of four bytes each. That bounds the memory of the fit.
+    Rows that share an id give one example, the same in every run, however many they are.
     Unless the sample holds both classes, nothing is learned and every text scores 0.5.
     """
     draw = F.xxhash64("doc_id")
     present = verdicts(labels, label).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(present.orderBy(draw, "doc_id").limit(max_examples))
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
-    examples = texts.select("doc_id", "is_good", _indicators(F.col("text")).alias("features")).distinct()
-    so_far = Window.orderBy(draw, "doc_id", F.xxhash64("features")).rowsBetween(Window.unboundedPreceding, 0)
-    fits = (F.sum(F.size("features")).over(so_far) <= max_features) & (F.count("*").over(so_far) <= max_examples)
+    described = texts.select("doc_id", "is_good", _indicators(F.col("text")).alias("features"))
+    examples = described.groupBy("doc_id", "is_good").agg(F.max("features").alias("features"))
+    so_far = Window.orderBy(draw, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    fits = F.sum(F.size("features")).over(so_far) <= max_features
     # The window leaves the sample in one task, so the fit runs there and only the model is fetched.
     sample = examples.withColumn("fits", fits).where("fits").select("is_good", "features")
     fitted = sample.mapInArrow(partial(_fit_sample, cost), "ratios binary, weights binary, bias double")

@@ -31,7 +31,8 @@ def later_occurrences(stretches: DataFrame) -> DataFrame:
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Per ``doc``, its ``spans`` in order, with those that overlap or touch made one.
 
-    No span may end before one that starts earlier.
+    No span may end before one that starts earlier. Equal spans are gathered once, so a document's
+    length bounds its group however often its row repeats.
     """
 
     def merged(ordered: Column) -> Column:
@@ -41,7 +42,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         )
         return F.zip_with(opening, closing, lambda first, last: F.struct(first.start, last.stop)).cast(SPANS_TYPE)
 
-    gathered = spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    gathered = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     return gathered.withColumn("spans", merged(F.col("spans")))
 
 

@@ -57,7 +57,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row of ``docs`` per group of near duplicates: the earliest document, once even if its row repeats."""
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select("doc")
+    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select("doc").distinct()
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
     return keyed.join(firsts, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
 

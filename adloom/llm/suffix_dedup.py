@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     stop = F.col("start") + F.col("windows") + min_words - 1
     whole = matches.where("is_whole").select("doc", "start", stop.alias("stop"))
     partly = matches.where("NOT is_whole")
-    edges = partly.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("edges"))
+    edges = partly.groupBy("doc").agg(F.collect_set(F.struct("start", "windows")).alias("edges"))
     extensions = texts.join(edges, "doc").mapInArrow(
         partial(_extend, min_words), f"content bigint, doc {KEY_TYPE}, start int, stop int"
     )
