@@ -3,8 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last
 return the columns that they were given. A null text counts as empty, rows with null or repeated ids are
 processed like any other, and an empty table stays empty.
+
+Run it with ``spark-submit corpus_pipeline.py --data FOLDER --out FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from adloom.llm.mixing import cycled_weights, mix_sources
 from adloom.llm.quality_classifier import keep_good_documents
 from adloom.llm.simhash import drop_near_duplicates
 from adloom.runtime import spread
+from adloom.session import build_session
 from adloom.sources.warehouse import Warehouse
 
 
@@ -51,11 +57,34 @@ STAGES = [
     ("mix_sources", mix),
     ("bpe_encode", encode),
 ]
+STAGE_NAMES = [name for name, _ in STAGES]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as a table named after its stage; return the last."""
-    store, docs = Warehouse(spark, out_dir), Warehouse(spark, sf_dir).read("documents")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, start_at: str = STAGE_NAMES[0]) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as a table named after its stage; return the last.
+
+    To take up a run that stopped, name the stage to ``start_at``. It reads what its predecessor left in ``out_dir``.
+    """
+    store, first = Warehouse(spark, out_dir), STAGE_NAMES.index(start_at)
+    docs = store.read(STAGE_NAMES[first - 1]) if first else Warehouse(spark, sf_dir).read("documents")
+    for name, stage in STAGES[first:]:
         docs = store.replace(name, stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage stored."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--out", required=True, help="folder for each stage's table")
+    parser.add_argument("--start-at", choices=STAGE_NAMES, default=STAGE_NAMES[0], help="first stage to run")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    arguments = parser.parse_args(argv)
+    spark = build_session(arguments.master)
+    run(spark, arguments.data, arguments.out, arguments.start_at)
+    for name in STAGE_NAMES[STAGE_NAMES.index(arguments.start_at) :]:
+        print(f"{name}: {Warehouse(spark, arguments.out).read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
