@@ -1,7 +1,10 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from adloom import Warehouse
+from adloom.sources.warehouse import MissingTableError
 from tests.llm.corpora import corpus, prose
 from tests.support import tuples, write_table
 
@@ -39,3 +42,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     store_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_is_taken_up_from_the_stored_stage(spark, tmp_path, capsys):
+    store = Warehouse(spark, tmp_path / "out")
+    command = ["--data", str(tmp_path), "--out", store.root, "--start-at", "bpe_encode"]
+    with pytest.raises(MissingTableError, match="mix_sources"):
+        corpus_pipeline.main(command)
+    store.replace("mix_sources", corpus(spark, [(1, "Hello world", "en", "web", 11)] * 2, SCHEMA))
+    corpus_pipeline.main(command)
+    assert capsys.readouterr().out == "bpe_encode: 2 rows\n"
+    assert tuples(store.read("bpe_encode"), "doc_id", "ids") == [(1, [15496, 995])] * 2
