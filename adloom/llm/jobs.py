@@ -21,9 +21,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
-def dedup_lines(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
+def dedup_lines(spark: SparkSession, data_dir: str, min_lines: int = 3, min_words: int = 5) -> DataFrame:
     """Delete the runs of lines that repeat earlier ones, and return every document's remaining text."""
-    return remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"), min_lines)
+    return remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"), min_lines, min_words)
 
 
 def dedup_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:

@@ -2,21 +2,26 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) keeps the smallest hash of every window as a
 fingerprint. Two copies of a run that fills a window select the same line, so only the places of
-shared fingerprints need a closer look. Everything here is built from Spark's own functions.
+shared fingerprints need a closer look. Long lines are fingerprints too, which finds the repeats that
+have many words in few lines. Everything here is built from Spark's own functions.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm import repeats
 from adloom.llm.documents import attach, document_key
-from adloom.llm.expressions import WHITE_SPACE, indexes, let, text_or_empty
+from adloom.llm.expressions import WHITE_SPACE, indexes, let, text_or_empty, words
 from adloom.operators.lookups import join_lookup
 from adloom.runtime import pin
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from ``text`` every run of at least ``min_lines`` lines that also starts at an earlier place.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 5) -> DataFrame:
+    """Delete from ``text`` every run of lines that also starts at an earlier place and is too long to be chance.
+
+    That is a run of at least ``min_lines`` lines, or of at least ``min_words`` words, be it a single line.
 
     Earlier means in an earlier document or higher up in the same one, so the first copy stays. Lines
     end at a line feed and are compared by a 64-bit hash, without the white space around them. Blank
@@ -26,64 +31,81 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     Repeated rows are one document and do not count as copies of each other.
     """
     results = {"text": _remaining_text(), "removed_lines": repeats.covered(F.col("spans"))}
-    return attach(docs, repeated_runs(docs, min_lines), results)
+    return attach(docs, repeated_runs(docs, min_lines, min_words), results)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 5) -> DataFrame:
     """As :func:`remove_repeated_lines`, but add no column and leave out the rows that lose all their words."""
     has_words_left = F.col("spans").isNull() | _remaining_text().rlike(r"\S")
-    return attach(docs, repeated_runs(docs, min_lines), {"text": _remaining_text()}, keep=has_words_left)
+    return attach(docs, repeated_runs(docs, min_lines, min_words), {"text": _remaining_text()}, keep=has_words_left)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Each ``doc`` that repeats earlier lines, with the ``spans`` of those runs in line numbers."""
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
-    fingerprints = pin(winnow(docs, min_lines))
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
+    # A run that has enough words without filling a window has at least this many in one of its lines.
+    long_line = math.ceil(min_words / max(1, min_lines - 1))
+    fingerprints = winnow(docs, min_lines, long_line)
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = join_lookup(fingerprints, shared, ["fingerprint"])
-    return repeats.merge_spans(repeats.later_occurrences(_extensions(matches, min_lines)))
+    return repeats.merge_spans(repeats.later_occurrences(_extensions(matches, min_lines, min_words)))
+
 
+def winnow(docs: DataFrame, window: int, long_line: float = math.inf) -> DataFrame:
+    """One row per line that has a window's smallest hash or at least ``long_line`` words.
 
-def winnow(docs: DataFrame, window: int) -> DataFrame:
-    """One row per selected line: ``doc``, its hash as ``fingerprint``, and the lines within a window's reach."""
+    It holds ``doc``, the line's hash as ``fingerprint``, the ``hashes``, ``numbers`` and ``words`` of the lines
+    within a window's reach, and its own place ``at`` among them. The texts are read once.
+    """
+    hashes, place = F.col("hashes"), F.col("place")
 
-    def numbered(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(WHITE_SPACE))
-        return F.when(content != "", F.struct(number.alias("number"), F.xxhash64(content).alias("hash")))
+    def smallest(start: Column) -> Column:
+        held = F.slice(hashes, start + 1, window)
+        return start + F.array_position(held, F.array_min(held)).cast("int") - 1
 
-    def selected(lines: Column) -> Column:
-        def smallest(start: Column) -> Column:
-            hashes = F.array(*(lines[start + step].hash for step in range(window)))
-            return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    minima = F.transform(indexes(F.size(hashes) - window + 1), smallest)
+    long_lines = F.filter(indexes(F.size(hashes)), lambda line: F.col("words")[line] >= long_line)
+    selected = pin(_written_lines(docs)).withColumn("place", F.explode_outer(F.array_union(minima, long_lines)))
+    at = F.least(place, F.lit(window - 1))
+    around = (F.slice(name, place - at + 1, at + window).alias(name) for name in ("hashes", "numbers", "words"))
+    return selected.where(place.isNotNull()).select("doc", hashes[place].alias("fingerprint"), at.alias("at"), *around)
 
-        def with_surroundings(at: Column) -> Column:
-            around = F.array_compact(F.array(*(F.get(lines, at + step) for step in range(1 - window, window))))
-            return F.struct(lines[at].hash.alias("fingerprint"), around.alias("around"))
 
-        minima = F.transform(indexes(F.size(lines) - window + 1), smallest)
-        return F.transform(F.array_distinct(minima), with_surroundings)
+def _written_lines(docs: DataFrame) -> DataFrame:
+    """Per row, ``doc`` and the ``hashes``, line ``numbers`` and counts of ``words`` of its lines that are not blank."""
 
-    written_lines = F.array_compact(F.transform(F.split(text_or_empty(), "\n"), numbered))
-    per_document = docs.select(document_key(), let(written_lines, selected).alias("selected"))
-    return per_document.select("doc", F.inline_outer("selected")).where(F.col("fingerprint").isNotNull())
+    def described(lines: Column) -> Column:
+        written = F.array_remove(lines, "")
+        hashes = F.transform(written, lambda line: F.xxhash64(line))
+        numbers = F.filter(indexes(F.size(lines)), lambda number: lines[number] != "")
+        counts = F.transform(written, lambda line: F.size(words(line)))
+        return F.array(F.struct(hashes.alias("hashes"), numbers.alias("numbers"), counts.alias("words")))
 
+    trimmed = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return docs.select(document_key(), "text").select("doc", F.inline(let(trimmed, described)))
 
-def _extensions(matches: DataFrame, window: int) -> DataFrame:
-    """Extend each matched line backwards and forwards to a full window, in every way that its document allows.
 
-    Equal extensions are matches of the least length. Those of a longer run overlap and merge into it.
-    """
-    around = F.col("around")
+def _extensions(matches: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Extend each matched line backwards and forwards to every run that fills a window or has enough words in less.
 
-    def extension(first: Column) -> Column:
-        return F.struct(
-            F.xxhash64(*(around[first + step].hash for step in range(window))).alias("content"),
-            around[first].number.alias("start"),
-            (around[first + window - 1].number + 1).alias("stop"),
+    Equal extensions are matches. Those of a longer run overlap and merge into it.
+    """
+    hashes, numbers = F.col("hashes"), F.col("numbers")
+
+    def extension(back: int, length: int) -> Column:
+        places = [F.col("at") + (step - back) for step in range(length)]
+        run = F.struct(
+            F.xxhash64(*(hashes[place] for place in places)).alias("content"),
+            numbers[places[0]].alias("start"),
+            (numbers[places[-1]] + 1).alias("stop"),
         )
+        if length < window:
+            run = F.when(sum(F.col("words")[place] for place in places) >= min_words, run)
+        return F.when((places[0] >= 0) & (places[-1] < F.size(hashes)), run)
 
-    return matches.select("doc", F.inline(F.transform(indexes(F.size(around) - window + 1), extension)))
+    runs = F.array(*(extension(back, length) for length in range(1, window + 1) for back in range(length)))
+    return matches.select("doc", F.inline(runs)).where(F.col("start").isNotNull())
 
 
 def _remaining_text() -> Column:

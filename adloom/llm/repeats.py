@@ -31,8 +31,8 @@ def later_occurrences(stretches: DataFrame) -> DataFrame:
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Per ``doc``, its ``spans`` in order, with those that overlap or touch made one.
 
-    No span may end before one that starts earlier. Equal spans are gathered once, so a document's
-    length bounds its group however often its row repeats.
+    The longest span from a start may not end before one that starts earlier. Equal spans are gathered
+    once, so a document's length bounds its group however often its row repeats.
     """
 
     def merged(ordered: Column) -> Column:

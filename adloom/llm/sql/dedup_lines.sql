@@ -3,13 +3,16 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), written AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines
-), runs AS (
-    SELECT doc_id, number AS first_line, lead(number, 2) OVER down AS last_line,
-        [content, lead(content, 1) OVER down, lead(content, 2) OVER down] AS run
+), ahead AS (
+    SELECT doc_id, list(number) OVER down AS numbers, list(content) OVER down AS contents
     FROM written WHERE content <> ''
-    WINDOW down AS (PARTITION BY doc_id ORDER BY number)
+    WINDOW down AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, numbers[1] AS first_line, numbers[n_lines] AS last_line, contents[1:n_lines] AS run
+    FROM ahead, (VALUES (1), (2), (3)) AS lengths(n_lines) WHERE n_lines <= len(numbers)
 ), later AS (
-    SELECT * FROM runs WHERE last_line IS NOT NULL
+    SELECT * FROM runs
+    WHERE len(run) = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) >= 5
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS number, true AS is_removed FROM later

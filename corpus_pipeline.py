@@ -30,8 +30,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of three or more lines, and the documents that held nothing else."""
-    return drop_repeated_lines(docs, min_lines=3).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Delete later copies of runs of at least three lines or five words, and the documents that held nothing else."""
+    return drop_repeated_lines(docs, min_lines=3, min_words=5).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,18 +4,21 @@ import pytest
 
 from adloom.llm import jobs
 from adloom.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, winnow
-from tests.llm.corpora import CLASHING, corpus, repeated_places
+from tests.llm.corpora import CLASHING, corpus, repeated_places, words_of
 from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
-def brute_force(texts: list[str], min_lines: int) -> list[tuple]:
+def brute_force(texts: list[str], min_lines: int, min_words: int = 5) -> list[tuple]:
     split = [text.split("\n") for text in texts]
     numbers = [[number for number, line in enumerate(lines) if line.strip()] for lines in split]
     written = [[line.strip() for line in lines if line.strip()] for lines in split]
-    rows = []
-    for doc_id, starts in enumerate(repeated_places(written, min_lines)):
-        at = numbers[doc_id]
-        gone = {number for start in starts for number in range(at[start], at[start + min_lines - 1] + 1)}
+    rows, removed = [], [set() for _ in texts]
+    for length in range(1, min_lines + 1):
+        for at, lines, gone, starts in zip(numbers, written, removed, repeated_places(written, length)):
+            for start in starts:
+                if length >= min_lines or len(words_of(" ".join(lines[start : start + length]))) >= min_words:
+                    gone.update(range(at[start], at[start + length - 1] + 1))
+    for doc_id, gone in enumerate(removed):
         rows.append((doc_id, "\n".join(line for n, line in enumerate(split[doc_id]) if n not in gone), len(gone)))
     return rows
 
@@ -28,6 +31,24 @@ def test_every_repeated_run_goes_even_among_very_frequent_lines(spark, many_part
     assert_same_rows(tuples(result, "doc_id", "text", "removed_lines"), brute_force(texts, min_lines))
 
 
+def test_one_or_two_repeated_lines_go_if_they_have_enough_words(spark):
+    notice, pair = "sign up for our letter", "read more here\nshare this"
+    texts = [f"{notice}\nYes.", notice, f"a\n{notice}\nYes.\nb", pair, f"c\n{pair}", "Yes.\nread more here"]
+    expected = [(0, texts[0], 0), (1, "", 1), (2, "a\nb", 2), (3, pair, 0), (4, "c", 2), (5, texts[5], 0)]
+    docs = corpus(spark, enumerate(texts))
+    assert_same_rows(tuples(remove_repeated_lines(docs), "doc_id", "text", "removed_lines"), expected)
+    assert_same_rows(tuples(drop_repeated_lines(docs), "doc_id", "text"), [row[:2] for row in expected if row[1]])
+
+
+@pytest.mark.parametrize(("min_lines", "min_words"), [(3, 5), (5, 9)])
+def test_runs_of_long_and_short_lines_match_brute_force(spark, many_partitions, min_lines, min_words):
+    rng = random.Random(min_lines)
+    lines = ["", " ", *(" \t".join(letter * count) for letter in "ab" for count in (1, 2, 3, 4, 6))]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 14))) for _ in range(150)]
+    result = remove_repeated_lines(corpus(spark, enumerate(texts)), min_lines, min_words)
+    assert_same_rows(tuples(result, "doc_id", "text", "removed_lines"), brute_force(texts, min_lines, min_words))
+
+
 def test_odd_rows_have_defined_results(spark):
     long_text = "\n".join(f"line {number}" for number in range(20_000))
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "x\na\n\nb\nc\ny"), (None, "a\nb\nc"), (3, None), (4, ""), (5, "a\nb")]
