@@ -9,6 +9,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from adloom.sources.literals import constant_table
 
 UNRECOGNISED = "NOASSERTION"
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
+_SENTENCE_END = r"[.!?;]\s"
+# Inside a comment, the line between two paragraphs still holds the comment's mark.
+_LINE_WITHOUT_TERMS = r"\n[^a-z0-9\n]*+\n"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
 
 
@@ -30,7 +34,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row of ``(doc_id, path, text)``: ``doc_id``, ``path``, ``license``, ``similarity``, ``origin``, ``evidence``.
 
-    Every line and paragraph of a text may be its header, and a licence file is also compared whole.
+    Every sentence, line and paragraph of a text may be its header, and so may a run of paragraphs that opens in
+    the templates' words and has up to twice the terms of the longest one. A licence file is also compared whole.
     The most similar template wins, then the first licence by name, but any grant wins over a mere
     reservation of rights. ``origin`` is ``header``, ``license_file`` or ``inherited``, and ``evidence`` is the
     path of the file in which the licence was found. A licence file that matches no template gives
@@ -71,6 +76,7 @@ class TemplateIndex:
             raise ValueError("There must be templates, and each must hold a word")
         holders = Counter(term for of_template in counts for term in of_template)
         self.licenses = [name for name, _ in templates]
+        self.most_terms = max(of_template.total() for of_template in counts)
         self.unseen_idf = 1 + math.log(1 + len(counts))
         self.idf = {term: self.unseen_idf - math.log(1 + held) for term, held in holders.items()}
         weights = [{term: (1 + math.log(n)) * self.idf[term] for term, n in terms.items()} for terms in counts]
@@ -95,20 +101,70 @@ class TemplateIndex:
 
         return let(terms, lambda every: let(F.filter(every, is_known), lambda known: bounded(every, known)))
 
+    def may_cover(self, terms: Column, similarity: float) -> Column:
+        """Whether these terms include any of those that a passage needs to be that similar to a template.
+
+        A cosine is also at most the share of the template's norm that lies in the passage's terms, so the
+        template's lightest terms are not enough. This rules out short sentences of common words.
+        """
+        needed = set()
+        for vector in self.vectors:
+            ordered = sorted(vector, key=vector.get)
+            shares = accumulate(vector[term] ** 2 for term in ordered)
+            needed.update(term for term, share in zip(ordered, shares) if share >= similarity**2 - 1e-5)
+        return F.exists(terms, lambda term: term.isin(sorted(needed)))
+
 
 def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
+def _paragraph_runs(text: Column, index: TemplateIndex, min_similarity: float) -> Column:
+    """For each paragraph that may open a header, an array of it and the following ones that a header has room for."""
+    room = 2 * index.most_terms
+
+    def runs(paragraphs: Column, sizes: Column) -> Column:
+        def add(so_far: Column, size: Column) -> Column:
+            terms = so_far.terms + size
+            return F.struct(terms.alias("terms"), (so_far.fitting + (terms <= room).cast("int")).alias("fitting"))
+
+        def run(first: Column) -> Column:
+            nothing = F.struct(F.lit(0).alias("terms"), F.lit(0).alias("fitting"))
+            fitting = F.aggregate(F.slice(sizes, first + 1, room), nothing, add).fitting
+            return F.slice(paragraphs, first + 1, F.greatest(fitting, F.lit(1)))
+
+        def may_open(first: Column) -> Column:
+            return index.may_reach(_terms(paragraphs[first]), min_similarity)
+
+        return F.transform(F.filter(indexes(F.size(paragraphs)), may_open), run)
+
+    def measured(paragraphs: Column) -> Column:
+        return let(F.transform(paragraphs, lambda held: F.size(_terms(held))), lambda sizes: runs(paragraphs, sizes))
+
+    written = F.filter(F.split(text, _LINE_WITHOUT_TERMS), lambda paragraph: paragraph.rlike(_TERM))
+    return F.when(text.rlike(_LINE_WITHOUT_TERMS), let(written, measured)).otherwise(F.array())
+
+
+def _passages(texts: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
+    """Each ``file`` with the ``content`` of every passage that may be its header."""
+    text, run = F.col("text"), F.col("run")
+    # A sentence may wrap over several lines, or end with its line and no full stop.
+    breaks = (r"\n", r"\n\s*\n", rf"{_SENTENCE_END}|{_LINE_WITHOUT_TERMS}", rf"{_SENTENCE_END}|\n")
+    whole = F.array(F.when(F.col("is_license_file"), text))
+    singles = F.array_distinct(F.concat(*(F.split(text, pattern) for pattern in breaks), whole))
+    runs = F.concat(F.transform(singles, lambda single: F.array(single)), _paragraph_runs(text, index, min_similarity))
+    beginnings = F.transform(run, lambda _, last: F.array_join(F.slice(run, 1, last + 1), "\n"))
+    return texts.select("file", F.explode(runs).alias("run")).select("file", F.explode(beginnings).alias("content"))
+
+
 def _best_matches(texts: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
     """``license`` and ``similarity`` for each ``file`` in whose lower-case text a passage matches a template.
 
     Very many files may share a header, so each different passage is scored only once.
     """
-    whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
-    cuts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), whole))
-    cut = texts.select("file", F.explode(cuts).alias("content"))
-    candidates = cut.where(index.may_reach(_terms("content"), min_similarity))
+    terms = _terms("content")
+    may_match = F.when(index.may_reach(terms, min_similarity), index.may_cover(terms, min_similarity))
+    candidates = _passages(texts, index, min_similarity).where(may_match)
     passages = pin(candidates.withColumn("passage", F.unhex(F.sha1("content"))))
     cosines = _cosines(passages.select("passage", "content").distinct(), index)
     recognised = _best_per("passage", cosines.where(F.col("similarity") >= min_similarity))

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 from adloom.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
@@ -47,15 +48,44 @@ def test_a_file_takes_its_header_or_else_the_nearest_licence_file(spark):
     assert_same_rows(tuples(result, "path", "license", "origin", "evidence"), expected + odd_results)
 
 
+def test_a_header_of_several_paragraphs_is_scored_whole(spark):
+    cases = []
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        wording = next(text for license_name, text in TEMPLATES if license_name == name)
+        header = "\n\n".join(["Copyright 2020 A. Nonymous\nAll rights reserved.", *re.split(r"(?<=[.:]) ", wording)])
+        code = "\n\n".join(f"int value{number};" for number in range(500))
+        for mark in ("", "# ", " * "):
+            commented = textwrap.indent(header, mark, lambda line: True)
+            cases += [(f"{commented}\n\n{code}", name), (f"{code}\n\n{commented}".replace("\n", "\r\n"), name)]
+    result = scan_licenses(corpus(spark, [(n, f"{n}.c", text) for n, (text, _) in enumerate(cases)], SCHEMA))
+    expected = [(n, name, 1.0) for n, (_, name) in enumerate(cases)]
+    assert_same_rows(tuples(result, "doc_id", "license", "similarity"), expected)
+
+
+def test_a_notice_is_found_on_the_line_of_its_holder(spark):
+    notices = {
+        "Copyright (c) 2020 Jane Doe. Released under the MIT License.": "MIT",
+        "# Copyright (c) 2020 Jane Doe. Released under\n# the MIT License. Write to Jane for help.": "MIT",
+        "// (c) 2020 Jane Doe; released under the MIT License\nvar answer = compute(first, second)": "MIT",
+        "Copyright 2020 Acme Inc. All rights reserved.": ALL_RIGHTS_RESERVED,
+        "Copyright 2020 Acme Inc. Released in the spring.": None,
+    }
+    result = scan_licenses(corpus(spark, [(n, f"{n}.c", text) for n, text in enumerate(notices)], SCHEMA))
+    assert_same_rows(tuples(result, "doc_id", "license"), enumerate(notices.values()))
+
+
 def test_the_sparse_join_and_its_bound_match_dense_cosines(spark):
     rng, index = random.Random(1), TemplateIndex(TEMPLATES)
     texts = [" ".join(word for word in text.split() if rng.random() < 0.8) for _, text in TEMPLATES[:-1] * 2]
 
-    def best_cosine(text: str) -> float | None:
+    def dense_cosine(text: str) -> float:
         counts = Counter(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower()))
         weights = {term: (1 + math.log(n)) * index.idf.get(term, index.unseen_idf) for term, n in counts.items()}
         products = (sum(x * vector.get(term, 0) for term, x in weights.items()) for vector in index.vectors)
-        cosine = round(max(products) / (math.hypot(*weights.values()) or 1), 6)
+        return round(max(products) / (math.hypot(*weights.values()) or 1), 6)
+
+    def best_cosine(text: str) -> float | None:
+        cosine = max(map(dense_cosine, [text, *re.split(r"[.!?;] ", text)]))
         return cosine if cosine >= 0.8 else None
 
     result = scan_licenses(corpus(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], SCHEMA))
