@@ -1,6 +1,6 @@
 """Quality rules whose cutoffs are calibrated so that they rarely reject good documents.
 
-Each rule has a strictest limit. A stratum's cutoffs are these limits loosened by a common number of
+Each rule has a starting limit. A stratum's cutoffs are these limits loosened or tightened by a common number of
 steps. Following Learn then Test (Angelopoulos et al., 2021), the steps are tested from loose to strict
 on the stratum's labelled good documents, with an exact binomial test of "more than the allowed share is
 rejected". Testing in that fixed order needs no correction within a stratum; Bonferroni's correction
@@ -22,11 +22,13 @@ from adloom.runtime import pin
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 LOOSENING_STEP = 1.05
+# The strictest safe cutoff lies among the good documents, so a tightened one stays about half as much again above it.
+MARGIN_STEPS = 8
 _WINDOW_WORDS = 3
 
 
 class Rule(NamedTuple):
-    """Rejects a document in which one signal divided by another exceeds a cutoff, which is at least ``limit``."""
+    """Rejects a document in which one signal divided by another exceeds a cutoff, a multiple of ``limit``."""
 
     name: str
     numerator: str
@@ -34,9 +36,12 @@ class Rule(NamedTuple):
     limit: float
 
     def steps_to_pass(self) -> Column:
-        """By how many steps the limit must be loosened for the document to pass."""
+        """By how many steps the limit must be loosened for the document to pass.
+
+        Negative if it passes a stricter cutoff too, and null if it passes any.
+        """
         excess = F.try_divide(self.numerator, self.denominator) / self.limit
-        return F.ceil(F.log(F.greatest(excess, F.lit(1.0))) / math.log(LOOSENING_STEP))
+        return F.ceil(F.log(excess) / math.log(LOOSENING_STEP))
 
 
 RULES = (
@@ -64,14 +69,16 @@ def apply_quality_rules(
     rules reject in every stratum at most ``max_false_rejection`` of the good documents that pass the base
     rules. A rule's cutoff is its limit times ``loosening``. A stratum with too few good labels to prove that
     has a null ``loosening`` and is judged by the base rules alone. A value equal to its cutoff passes.
+    Cutoffs below the limits stay ``MARGIN_STEPS`` looser than the strictest that are proven safe.
 
     A null stratum is a stratum, and null and empty texts fail the base rules. Rows without an id are
     judged but calibrate nothing. Copies of a text, repeated rows among them, count once in calibration.
     """
     signals = pin(text_signals(docs, stratum)).withColumn("group", F.struct("stratum"))
-    needed = F.array_max(F.array(*(rule.steps_to_pass() for rule in rules))).alias("steps")
+    needed = F.coalesce(F.array_max(F.array(*(rule.steps_to_pass() for rule in rules))), F.lit(0)).alias("steps")
     good = signals.where("NOT base_failed").join(verdicts(holdout, label).where("is_good"), "doc_id", "left_semi")
     certified = calibrate(good.select("group", "digest", needed).distinct(), max_false_rejection, error_probability)
+    cutoffs = certified.withColumn("steps", F.greatest("steps", F.least(F.col("steps") + MARGIN_STEPS, F.lit(0))))
 
     broken = F.array_compact(F.array(*(F.when(rule.steps_to_pass() > F.col("steps"), rule.name) for rule in rules)))
     results = {
@@ -79,7 +86,7 @@ def apply_quality_rules(
         "failed_rules": broken,
         "loosening": F.pow(F.lit(LOOSENING_STEP), "steps"),
     }
-    return join_lookup(signals, certified, ["group"], "left").withColumns(results).drop("group", "digest", "steps")
+    return join_lookup(signals, cutoffs, ["group"], "left").withColumns(results).drop("group", "digest", "steps")
 
 
 def text_signals(docs: DataFrame, stratum: str) -> DataFrame:

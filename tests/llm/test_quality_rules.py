@@ -72,5 +72,18 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_prove(spark):
     assert_same_rows(tuples(verdicts), rejected + others)
 
 
+def test_clean_labels_tighten_the_cutoffs_but_leave_a_margin(spark):
+    rng = random.Random(3)
+
+    # Random four-letter words with stray symbols, made up for the test.
+    def text(symbols: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(100)).replace(" ", "# ", symbols)
+
+    texts = [text(9), text(5), *(text(0) for _ in range(100))]
+    docs = corpus(spark, [(number, held, "en") for number, held in enumerate(texts)], SCHEMA)
+    judged = apply_quality_rules(docs, frame(spark, LABELS, [(number, 1) for number in range(2, len(texts))]))
+    assert tuples(judged.where("NOT kept"), "doc_id", "failed_rules") == [(0, ["symbols_per_word"])]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(corpus(spark, [], SCHEMA), frame(spark, LABELS, [])).isEmpty()
