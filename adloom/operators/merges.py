@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from adloom.functions.labels import UNKNOWN_DEVICE
 from adloom.functions.numbers import money_total, totals, usd_spend
 from adloom.functions.times import instant_in_utc, is_before
-from adloom.runtime import clustered
-from adloom.schemas import COUNTS, MONEY_TOTAL, UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adloom.runtime import clustered, shuffled_by
+from adloom.schemas import AD, COUNTS, MONEY_TOTAL, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from adloom.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 from adloom.sources.warehouse import Warehouse
 
@@ -72,9 +72,10 @@ class HourlyFacts:
     def merge(self, unified: DataFrame) -> int:
         """Sum the different rows per key, update or insert those keys, and return this load's number."""
         load = (self.table.last_batch_id() or 0) + 1
+        rows = unified.where(F.isnotnull("timestamp_utc")).select(*UNIFIED_COLUMNS)
+        # The device changes between the two aggregations, so one shuffle serves both only without it.
         hourly = (
-            unified.where(F.isnotnull("timestamp_utc"))
-            .select(*UNIFIED_COLUMNS)
+            shuffled_by(rows, [*AD, "timestamp_utc"], aggregations=2)
             .distinct()
             .fillna({"device_type": UNKNOWN_DEVICE})
             .groupBy(*self.KEY)

@@ -1,7 +1,8 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints, size checks and concurrent actions."""
 
+import math
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -17,6 +18,8 @@ CONCURRENT_ACTIONS = 8
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 100 * 1024 * 1024
 MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
+GROUPED_BYTES_PER_TASK = 8 * 1024 * 1024
+_UNKNOWN_BYTES = 2**63 - 1
 _TINY_BYTES = 512 * 1024
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
@@ -94,13 +97,33 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def shuffled_by(rows: DataFrame, keys: Sequence[str], aggregations: int = 1) -> DataFrame:
+    """Shuffle rows once, for ``aggregations`` in a row that group by at least ``keys`` and keep most rows.
+
+    Each of them holds a task's groups in memory, so the number of tasks follows the size of the files read.
+    Left alone, Spark would first aggregate each whole file split, and then use a fixed number of tasks.
+    """
+    tasks = math.ceil(aggregations * _file_bytes(rows) / GROUPED_BYTES_PER_TASK)
+    return rows.repartition(max(tasks, _cores(rows)), *keys) if tasks > 1 else rows.repartition(*keys)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _input_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(source.stats().sizeInBytes() for source in _sources(rows))
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """Sources other than files do not count, because Spark's guess at their size can be any number."""
+    sizes = (source.stats().sizeInBytes() for source in _sources(rows) if source.nodeName() == "LogicalRelation")
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.runtime import shuffled_by
 from adloom.sources import files
 from adloom.sources.files import BATCH_ID, SNAPSHOT_MARKER
 from adloom.sources.literals import empty_table
@@ -201,6 +202,8 @@ class KeyedTable:
         if only is not None:
             rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
         if sum(map(len, batches.values())) > 1:
+            # The size of the files says nothing about how many rows ``only`` has left.
+            rows = shuffled_by(rows, self.keys) if only is None else rows
             rows = rows.groupBy(*self.keys).agg(*(self._merged(name) for name in columns if name not in self.keys))
         return rows.select(*columns)
 

@@ -6,8 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from adloom import Warehouse
+from adloom import Warehouse, runtime
 from adloom.operators.merges import AgeingFacts, DailyHistory, HourlyFacts
 from adloom.operators.star import FACT_TABLE, Star
 from adloom.plans import loads, unify
@@ -233,3 +234,23 @@ def test_a_restated_hour_replaces_the_stored_one_and_a_stop_loses_nothing(spark,
         assert_same_rows(
             tuples(facts.read(), "device_type", "clicks", "spend_usd"), [("unknown", 10, 2), ("mobile", 0, 0)]
         )
+
+
+def test_merging_and_reading_hourly_facts_give_each_task_a_bounded_share(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(runtime, "GROUPED_BYTES_PER_TASK", 16 * 1024, raising=False)
+    hours = 20_000
+    one_ad = [unified_row(timestamp_utc=at(hour)) for hour in range(hours)]
+    staged = Warehouse(spark, write_table(tmp_path, STAGED_ADS, UNIFIED_SCHEMA, one_ad)).read(STAGED_ADS)
+    facts = HourlyFacts(warehouse)
+    facts.merge(staged)
+    facts.merge(staged.withColumn("clicks", F.col("clicks") + 1))
+    for rows, task in ((facts.table.changes.read(), F.input_file_name()), (facts.read(), F.spark_partition_id())):
+        assert max(size for _, size in tuples(rows.groupBy(task.alias("task")).count())) < hours / 10
+    merged = tuples(facts.read(), "timestamp_utc", "clicks", "first_load", "last_load")
+    assert_same_rows(merged, [(at(hour), 6, 1, 2) for hour in range(hours)])
+
+
+def test_rows_of_unknown_size_can_be_merged(spark, warehouse):
+    facts = HourlyFacts(warehouse)
+    facts.merge(spark.createDataFrame([unified_row(), unified_row(clicks=1)], UNIFIED_SCHEMA))
+    assert tuples(facts.read(), "clicks") == [(6,)]
