@@ -4,7 +4,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+MAX_OPEN_FILES = 16
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 100 * 1024 * 1024
 MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
@@ -135,13 +136,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def fixed_file_splits(spark: SparkSession) -> Iterator[None]:
+def fixed_file_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, every scan of a table cuts it into the same tasks, even if executors come or go."""
-    setting = "spark.sql.files.minPartitionNum"
+    return _set_unless_fixed(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a partitioned write keeps a file open per partition instead of sorting its rows.
+
+    A task that reaches ``MAX_OPEN_FILES`` partitions sorts the rest of its rows.
+    """
+    return _set_unless_fixed(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+
+
+@contextmanager
+def _set_unless_fixed(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
     is_fixed = spark.conf.get(setting, None) is not None
     if not is_fixed:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        spark.conf.set(setting, value)
     try:
         yield
     finally:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.times import instant_in_utc, is_before
-from adloom.runtime import fits_broadcast, pin, run_concurrently, spread
+from adloom.runtime import fits_broadcast, pin, run_concurrently, spread, unsorted_writes
 from adloom.schemas import MESSAGE_SCHEMA, TOPIC_MESSAGES
 from adloom.sources import files
 from adloom.sources.batch_tables import BatchTable, SnapshotTable
@@ -25,6 +25,8 @@ from adloom.sources.warehouse import Warehouse
 
 _PARTITION = ["topic", "msg_partition"]
 _PARTITION_SCHEMA = "topic string, msg_partition int"
+# JSON packs much tighter with zstd. Each open file buffers one row group, so those are kept small.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024 * 1024}
 
 
 class Broker(Protocol):
@@ -110,11 +112,13 @@ class FileBroker:
 
     def publish(self, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
         spark, path = self.warehouse.spark, self.warehouse.path(TOPIC_MESSAGES)
-        enveloped = self._with_offsets(messages).withColumn("arrived_at", instant_in_utc(F.current_timestamp()))
-        old_files = set(files.input_paths(self.read()))
-        # Under an attempt id of its own, this write cannot commit files that a stopped one left behind.
-        writer = enveloped.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.partitionBy("topic").parquet(path, mode="append")
+        with unsorted_writes(spark), files.scratch_folder(spark) as folder:
+            numbered = self._with_offsets(self._staged(messages, folder))
+            enveloped = numbered.withColumn("arrived_at", instant_in_utc(F.current_timestamp()))
+            old_files = set(files.input_paths(self.read()))
+            # Under an attempt id of its own, this write cannot commit files that a stopped one left behind.
+            writer = enveloped.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+            writer.options(**_FILE_OPTIONS).partitionBy("topic").parquet(path, mode="append")
         own_files = [file for file in files.input_paths(self.read()) if file not in old_files]
         if not own_files:
             return empty_table(spark, MESSAGE_SCHEMA)
@@ -147,27 +151,32 @@ class FileBroker:
         marked = messages.join(log_end.read(), _PARTITION, "left")
         return marked.where(~is_old.eqNullSafe(True)).select(*messages.columns)
 
-    def _with_offsets(self, messages: DataFrame) -> DataFrame:
-        """Give each message a partition by its key, and that partition's next offset.
+    def _staged(self, messages: DataFrame, folder: str) -> DataFrame:
+        """Give each message a partition by its key, store it in a ``file`` of that partition, and add its ``place``."""
+        partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition")
+        rows = messages.select("msg_key", "msg_value", "topic", partition)
+        rows.write.options(**_FILE_OPTIONS).partitionBy(_PARTITION).parquet(folder, mode="append")
+        stored = self.warehouse.spark.read.schema(rows.schema).parquet(folder)
+        return stored.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS place")
 
-        Each task's messages for one partition form a run, so only the runs' sizes are added up. The new
+    def _with_offsets(self, staged: DataFrame) -> DataFrame:
+        """Give each staged message its partition's next offset.
+
+        The messages of one file form a run, so only the runs' sizes are added up and no message is sorted. The new
         ends are stored first: a publication that stops leaves a gap, and never an offset used twice.
         """
-        partitioned = messages.withColumn("msg_partition", F.pmod(F.hash("msg_key"), F.lit(self.partitions)))
-        places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-        placed = pin(partitioned.sortWithinPartitions(_PARTITION).withColumns(places))
-        runs = placed.groupBy(*_PARTITION, "task").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+        runs = staged.groupBy(*_PARTITION, "file").agg(F.count("*").alias("size"))
 
         ends = SnapshotTable(self.warehouse, "topic_end_offsets", f"{_PARTITION_SCHEMA}, size bigint")
         versions = ends.batch_ids()
         # Only a log that was written by other means has to be scanned, and only once.
         old = ends.read() if versions else self.read().groupBy(_PARTITION).agg((F.max("msg_offset") + 1).alias("size"))
-        end = F.sum("size").over(Window.partitionBy(_PARTITION).orderBy("task"))
+        end = F.sum("size").over(Window.partitionBy(_PARTITION).orderBy("file"))
         numbered = pin(runs.unionByName(old, allowMissingColumns=True).withColumn("end", end))
         new_ends = numbered.groupBy(_PARTITION).agg(F.max("end").alias("size"))
         store_ends = partial(ends.write, new_ends, max(versions, default=-1) + 1)
         _, is_small = run_concurrently(self.warehouse.spark, [store_ends, partial(fits_broadcast, numbered)])
 
-        joined = placed.join(F.broadcast(numbered) if is_small else numbered, [*_PARTITION, "task"])
-        offset = (F.col("end") - 1 - (F.col("last") - F.col("place"))).alias("msg_offset")
+        joined = staged.join(F.broadcast(numbered) if is_small else numbered, [*_PARTITION, "file"])
+        offset = (F.col("end") - F.col("size") + F.col("place")).alias("msg_offset")
         return joined.select("msg_key", "msg_value", *_PARTITION, offset)

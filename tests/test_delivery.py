@@ -1,14 +1,17 @@
 """Publishing to the topics and copying to a database."""
 
 import json
+from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adloom.plans import delivery
 from adloom.quality import jobs as quality
+from adloom.runtime import shared_folder
 from adloom.schemas import LIFECYCLE_TOPIC, METRICS, STAGED_ADS, STATUS_TOPIC, TOPIC_MESSAGES, UNIFIED_SCHEMA
 from adloom.sources.database import Database, embedded_database
 from adloom.sources.topics import FileBroker, from_kafka_records, to_kafka_records
@@ -65,6 +68,43 @@ def test_offsets_stay_dense_and_publishing_reads_no_old_message(spark, small_dir
     assert FileBroker(warehouse).read().select("topic", "msg_partition", "msg_offset").distinct().count() == 2 * first
 
 
+def numbered_messages(spark, start: int, end: int):
+    """Made-up messages whose value is their number, followed by text that packs badly."""
+    value = "binary(concat(id, ' ', sha2(string(id), 512))) AS msg_value"
+    key = "binary(string(nullif(id % 97, 0))) AS msg_key"
+    return spark.range(start, end, numPartitions=3).selectExpr("if(id % 2 = 0, 'a', '007') AS topic", key, value)
+
+
+def test_publishing_sorts_no_message_and_leaves_no_copy(spark, warehouse, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        if "msg_value" in writer._df.columns:
+            assert "Sort" not in writer._df._jdf.queryExecution().executedPlan().toString()
+            open_files.append(int(spark.conf.get(setting)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    assert FileBroker(warehouse).publish(numbered_messages(spark, 0, 20_000), ["a", "007"]).count() == 20_000
+    assert sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before if path.exists()) < 20_000
+    assert min(open_files) > 6 and spark.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize("partitions", [3, 20])
+def test_offsets_follow_the_order_of_publishing(spark, warehouse, partitions):
+    broker = FileBroker(warehouse, partitions)
+    for start, end in ((0, 0), (0, 600), (600, 600), (600, 900)):
+        assert broker.publish(numbered_messages(spark, start, end), ["a", "007"]).count() == end - start
+    log = tuples(broker.read(), "msg_value", "topic", "msg_partition", "msg_offset")
+    ends = Counter()
+    for _, topic, partition, offset in sorted(log, key=lambda row: int(row[0].split()[0])):
+        assert offset == ends[topic, partition]
+        ends[topic, partition] += 1
+    assert ends.total() == 900
+
+
 def test_the_files_of_a_stopped_run_are_never_published(spark, tmp_path, warehouse):
     left_behind = Path(warehouse.path(TOPIC_MESSAGES), "_temporary/0/task_1_0000_m_000000", f"topic={STATUS_TOPIC}")
     write_table(left_behind, "part-0", "msg_offset bigint", [(0,)])
